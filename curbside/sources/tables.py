@@ -122,8 +122,10 @@ class StoredTable:
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         rows = rows.select(*self.schema.names).to(self.schema)
         if self.summary and self.partition_by:
+            # The hash keeps Spark from reusing an aggregate's shuffle, which for so few rows is
+            # merged into one task that would then open every file in turn.
             tasks = self.spark.sparkContext.defaultParallelism
-            rows = rows.repartition(tasks, *self.partition_by)
+            rows = rows.repartition(tasks, F.xxhash64(*self.partition_by))
         elif self.partition_by:
             rows = rows.hint("rebalance", *self.partition_by)
         return rows.write.partitionBy(*self.partition_by)
