@@ -29,23 +29,22 @@ def with_json_object(
     # The parser stops after one value. Inside a list it has to go on to the closing zero, so
     # text that trails the object is noticed.
     listed = F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit(",0]")))
-    candidate = F.when(F.col(text).rlike(r"\A\s*\{"), listed)
-    # Filters are not pushed through a generator, which keeps it at one parse per row.
-    parsed = frame.withColumn(into, F.explode(F.array(candidate)))
+    parsed = frame.withColumn(into, F.when(F.col(text).rlike(r"\A\s*\{"), listed))
     document = F.col(into)
+    closed = F.try_variant_get(document, "$[1]", "variant").isNotNull()
     alone = F.try_variant_get(document, "$[2]", "variant").isNull()
-    closed = F.try_variant_get(document, "$[1]", "string") == "0"
-    fields = _typed(document, "$[0]", schema, any_value_as_text)
-    return parsed.withColumn(into, F.when(closed & alone, fields))
+    fields = F.when(closed & alone, _typed(document, "$[0]", schema, any_value_as_text))
+    # Filters are not pushed through a generator, which keeps it at one parse per row.
+    return parsed.withColumn(into, fields).withColumn(into, F.explode(F.array(into)))
 
 
 def _typed(document: Column, path: str, wanted: DataType, any_value_as_text: bool) -> Column:
     if isinstance(wanted, StructType):
-        members = {
-            field.name: _typed(document, f"{path}['{field.name}']", field.dataType, any_value_as_text)
+        members = (
+            _typed(document, f"{path}['{field.name}']", field.dataType, any_value_as_text)
             for field in wanted
-        }
-        return F.struct(*(value.alias(name) for name, value in members.items()))
+        )
+        return F.struct(*(value.alias(name) for name, value in zip(wanted.names, members)))
     if isinstance(wanted, ArrayType):
         elements = F.try_variant_get(document, path, "array<variant>")
         return F.transform(

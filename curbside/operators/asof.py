@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbside.functions.clock import time_slot
+from curbside.operators.salting import salt_of
 
 
 def join_latest(
@@ -24,7 +25,7 @@ def join_latest(
 
     Time is cut into short slots. Each slot is sorted on its own, holding its distinct event
     times, its readings and the last reading before it. Events then look up their time with a
-    plain join, so any number of them may share one instant.
+    salted join, so any number of them may share one instant.
     """
     others = [name for name in readings.columns if name not in (reading_time, tie_break)]
     at_instants = (
@@ -33,9 +34,10 @@ def join_latest(
         .agg(F.max(F.struct(reading_time, tie_break, *others)).alias("reading"))
         .withColumn("slot", time_slot("at", slot_seconds))
     )
+    salted = events.withColumn("salt", salt_of(*events.columns))
     asked = (
-        events.where(F.col(event_time).isNotNull())
-        .select(F.col(event_time).alias("at"))
+        salted.where(F.col(event_time).isNotNull())
+        .select(F.col(event_time).alias("at"), "salt")
         .distinct()
         .withColumn("slot", time_slot("at", slot_seconds))
     )
@@ -50,9 +52,10 @@ def join_latest(
     answers = (
         timeline.withColumn("latest", F.last("reading", ignorenulls=True).over(so_far))
         .where(is_event & (F.col("latest")[reading_time] >= F.col("at") - F.lit(max_age)))
-        .select(F.col("at").alias(event_time), "latest.*")
+        .select(F.col("at").alias(event_time), "salt", "latest.*")
     )
-    return events.join(answers, event_time, "left").select(*events.columns, *readings.columns)
+    joined = salted.join(answers, [event_time, "salt"], "left")
+    return joined.select(*events.columns, *readings.columns)
 
 
 def _carried_forward(readings: DataFrame, reach: int) -> DataFrame:

@@ -37,23 +37,21 @@ def clipped_means(rows: DataFrame, keys: Sequence[str], value: str, sigmas: int
         unsettled = state.where("NOT is_settled")
         if unsettled.isEmpty():
             break
-    weighted = F.sum(F.col("x").cast("decimal(18,0)") * F.col("count")).cast("double")
     return (
         reduce(DataFrame.unionByName, settled)
         .groupBy(*keys, "total", "kept", "passes")
-        .agg((weighted / F.col("kept")).alias("mean"))
+        .agg(F.expr("sum(count * x) / kept").alias("mean"))
     )
 
 
 def _clip_once(histogram: DataFrame, keys: Sequence[str], sigmas: int) -> DataFrame:
     """One pass. ``kept`` and ``passes`` describe the state before it; the next one updates them."""
     group = Window.partitionBy(*keys)
-    x, count = F.col("x").cast("decimal(12,0)"), F.col("count").cast("decimal(14,0)")
     measured = histogram.withColumns(
         {
             "n": F.sum("count").over(group),
-            "s": F.sum(x * count).over(group),
-            "q": F.sum(x * x * count).over(group),
+            "s": F.sum(F.expr("count * x")).over(group),
+            "q": F.sum(F.expr("double(count) * x * x")).over(group),
         }
     )
     return measured.where(_is_within(sigmas)).select(
@@ -69,14 +67,12 @@ def _clip_once(histogram: DataFrame, keys: Sequence[str], sigmas: int) -> DataFr
 def _is_within(sigmas: int) -> Column:
     """|x - mean| <= sigmas * deviation, multiplied out so that a value on the limit is kept.
 
-    With n values of sum s and sum of squares q that is (nx - s)^2 <= sigmas^2 (nq - s^2).
-    Doubles take over only where 38 digits are not enough.
+    With n values of sum s and sum of squares q that is (nx - s)^2 <= sigmas^2 (nq - s^2). Doubles
+    settle the clear cases. Close ones are settled in decimals, as long as q is below 2^53 and
+    therefore exact.
     """
-    return F.expr(
-        f"""coalesce(
-            try_multiply(n * CAST(x AS DECIMAL(12,0)) - s, n * CAST(x AS DECIMAL(12,0)) - s)
-                <= try_multiply({sigmas**2}, try_multiply(n, q) - try_multiply(s, s)),
-            pow(x - double(s) / n, 2)
-                <= {sigmas**2} * greatest(double(q) / n - pow(double(s) / n, 2), 0)
-        )"""
-    )
+    margin = f"{sigmas**2} * (n * q - double(s) * s) - pow(double(n) * x - s, 2)"
+    n, x, s, q = (f"CAST(bigint({name}) AS DECIMAL(19, 0))" for name in "nxsq")
+    exactly = f"({n} * {x} - {s}) * ({n} * {x} - {s}) <= {sigmas**2} * ({n} * {q} - {s} * {s})"
+    slack = "n * q * 1e-12"
+    return F.expr(f"if(abs({margin}) <= {slack} AND q < {2**53}, {exactly}, {margin} >= -{slack})")

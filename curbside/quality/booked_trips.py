@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from curbside.functions.money import cents, dollars
 from curbside.operators.quantiles import exact_percentiles
+from curbside.operators.salting import each_salt, salt_of, salts_seen
 from curbside.operators.trips import (
     ALL_BOOKED_SQL,
     BOOKED_TIMES,
@@ -25,26 +26,29 @@ PAYMENT_TYPES = (1, 2)
 def double_inserts(trips: DataFrame) -> DataFrame:
     """The trips whose ten values an earlier row already has, with that original's id.
 
-    Groups are summarized by aggregation, and only those with copies are joined back. No group
-    is gathered in one task, however many copies it has.
+    Groups are summarized by aggregation, and only those with copies are joined back, with a
+    salt. No group is gathered in one task, however many copies it has.
     """
-    values = TRIP_VALUES.names
+    salted = trips.withColumn("salt", salt_of("trip_id"))
     repeated = materialized(
-        trips.groupBy(*values)
+        salted.groupBy(*TRIP_VALUES.names)
         .agg(
             F.min(F.struct("created_at", "trip_id"))["trip_id"].alias("original_trip_id"),
             F.count("*").alias("group_size"),
+            salts_seen("salt").alias("salt"),
         )
         .where(F.col("group_size") > 1)
+        .withColumn("salt", each_salt("salt"))
     )
+    same_group = [salted[name].eqNullSafe(repeated[name]) for name in (*TRIP_VALUES.names, "salt")]
     return (
-        trips.join(repeated, [trips[name].eqNullSafe(repeated[name]) for name in values])
+        salted.join(repeated, same_group)
         .where(F.col("trip_id") != F.col("original_trip_id"))
         .select(
             "trip_id",
             "original_trip_id",
             "group_size",
-            trips["pickup_datetime"].cast("date").alias("pickup_date"),
+            salted["pickup_datetime"].cast("date").alias("pickup_date"),
         )
     )
 

@@ -1,6 +1,6 @@
 """What cleaning drops from the meter records, why, and what that does to revenue."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from curbside.errors import ReconciliationError
@@ -20,27 +20,26 @@ from curbside.operators.trips import (
 from curbside.schemas import METER_RECORD, TEXT, record
 from curbside.sources.lake import Lake
 from curbside.sources.snapshots import load
-from curbside.workspace import run_together
 
 COPIES_PER_CHUNK = 100_000
 
 
-def rejected_records(records: DataFrame, copies_per_chunk: int = COPIES_PER_CHUNK) -> DataFrame:
+def judge_records(records: DataFrame) -> DataFrame:
+    """Each distinct record with its ``count`` and the first ``broken_rule``, null if it is valid."""
+    broken = [F.when(fails(rule), reason) for reason, rule in cleaning_rules(YELLOW_TIMES).items()]
+    return records.groupBy(*records.columns).count().withColumn("broken_rule", F.coalesce(*broken))
+
+
+def rejected_records(judged: DataFrame, copies_per_chunk: int = COPIES_PER_CHUNK) -> DataFrame:
     """Every record that cleaning drops, with its ``reason``.
 
-    All but one of equal records are a ``duplicate``; the last is judged by the cleaning rules in
-    their order. Copies cross the shuffle as a count and are written out again in chunks, so even
-    a record with billions of them is spread over many tasks.
+    All but one of equal records are a ``duplicate``, and the last goes by its broken rule. Copies
+    cross the shuffle as a count and are written out again in chunks, so even a record with
+    billions of them is spread over many tasks.
     """
-    broken = [F.when(fails(rule), reason) for reason, rule in cleaning_rules(YELLOW_TIMES).items()]
-    surplus = F.col("count") - 1
-    chunk = F.col("chunk")
-    chunks = (
-        records.groupBy(*records.columns)
-        .count()
-        .withColumn("broken_rule", F.coalesce(*broken))
-        .where(F.col("broken_rule").isNotNull() | (surplus > 0))
-        .withColumn("chunk", F.explode(F.sequence(F.lit(0), F.ceil(surplus / copies_per_chunk))))
+    surplus, chunk = F.col("count") - 1, F.col("chunk")
+    chunks = judged.where(F.col("broken_rule").isNotNull() | (surplus > 0)).withColumn(
+        "chunk", F.explode(F.sequence(F.lit(0), F.ceil(surplus / copies_per_chunk)))
     )
     # Chunk 0 is the record itself, and the others are its copies.
     reason = F.when(chunk == 0, F.col("broken_rule")).otherwise("duplicate")
@@ -48,24 +47,26 @@ def rejected_records(records: DataFrame, copies_per_chunk: int = COPIES_PER_CHUN
     size = F.when(chunk == 0, 1).otherwise(F.least(remaining, F.lit(copies_per_chunk)))
     return (
         chunks.where(reason.isNotNull())
-        .repartition(records.sparkSession.sparkContext.defaultParallelism, *chunks.columns)
-        .select(*records.columns, F.explode(F.array_repeat(reason, size.cast("int"))).alias("reason"))
+        .repartition(judged.sparkSession.sparkContext.defaultParallelism, *chunks.columns)
+        .withColumn("reason", F.explode(F.array_repeat(reason, size.cast("int"))))
+        .drop("count", "broken_rule", "chunk")
     )
 
 
 def quarantine_rejects(lake: Lake, records: DataFrame) -> DataFrame:
     """Store the rejected records, and fail unless they and the kept trips add up to the input."""
     table = lake.table("quarantine/yellow_taxi", record(records.schema, reason=TEXT))
-    _, kept, raw = run_together(
-        lake.spark,
-        lambda: table.replace(rejected_records(records)),
-        valid_yellow(records).count,
-        records.count,
-    )
-    stored = table.read()
-    if kept + (rejected := stored.count()) != raw:
-        raise ReconciliationError(f"{kept} kept and {rejected} rejected of {raw} meter records")
-    return stored
+    on_the_way = Observation()
+    is_kept = F.col("broken_rule").isNull()
+    judged = judge_records(records).observe(on_the_way, F.count_if(is_kept).alias("kept"))
+    table.replace(rejected_records(judged))
+    raw, rejected = records.count(), table.read().count()
+    # Tasks that ran twice inflate an observed count, so a mismatch is confirmed by a recount.
+    if on_the_way.get.get("kept") != raw - rejected:
+        kept = valid_yellow(records).count()
+        if kept != raw - rejected:
+            raise ReconciliationError(f"{kept} kept and {rejected} rejected of {raw} records")
+    return table.read()
 
 
 def vendor_quality(records: DataFrame) -> DataFrame:

@@ -50,13 +50,11 @@ class StoredTable:
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """What is stored in the partitions that occur in ``rows``; no other file is opened."""
-        stored = self.read_or_empty()
-        if not self.partition_by:
-            return stored
-        (name,) = self.partition_by
-        values = {value for (value,) in rows.select(name).distinct().collect()}
-        listed = F.col(name).isin(sorted(values - {None}))
-        return stored.where(listed | F.col(name).isNull() if None in values else listed)
+        if not (self.partition_by and self.exists()):
+            return self.read_or_empty()
+        partition = F.to_json(F.struct(*self.partition_by))
+        touched = rows.select(*self.partition_by).distinct().select(partition).collect()
+        return self.read().where(partition.isin([name for (name,) in touched]))
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table; partitions that they lack disappear."""
@@ -74,11 +72,11 @@ class StoredTable:
         self._writer(rows).mode("append").parquet(self.path)
 
     def append_missing(self, rows: DataFrame, key: str, among: Column | None = None) -> None:
-        """Add the rows whose ``key`` is not stored yet, so that a retry adds none twice.
+        """Add the rows whose ``key`` is not in their partition yet, so a retry adds none twice.
 
         ``among`` narrows the stored rows that have to be searched.
         """
-        stored = self.read_or_empty()
+        stored = self.read_partitions_of(rows)
         searched = stored if among is None else stored.where(among)
         self.append(rows.join(searched.select(key), key, "left_anti"))
 
