@@ -8,6 +8,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from curbside.sources import files
+
 COMMON_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -18,6 +20,8 @@ COMMON_SETTINGS = {
     "spark.sql.hive.gatherFastStats": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 # Streaming state is kept for as long as late rows may come, so a cluster keeps it off the heap.
@@ -34,6 +38,7 @@ def local_settings(cores: int) -> dict[str, str]:
     return {
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": "8g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
@@ -48,4 +53,7 @@ def build_session(
     """Start a session on this machine, or, without ``local_cores``, where it was submitted."""
     placement = local_settings(local_cores) if local_cores else CLUSTER_SETTINGS
     chosen = {**COMMON_SETTINGS, **placement, **(settings or {})}
-    return SparkSession.builder.appName("curbside").config(map=chosen).getOrCreate()
+    spark = SparkSession.builder.appName("curbside").config(map=chosen).getOrCreate()
+    if local_cores:
+        files.skip_local_checksum_files(spark)
+    return spark

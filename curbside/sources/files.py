@@ -62,6 +62,15 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def skip_local_checksum_files(spark: SparkSession) -> None:
+    """Write no hidden ``.crc`` file next to each file on the local disk.
+
+    They double the number of files, and Parquet pages carry checksums of their own.
+    """
+    storage, _ = _locate(spark, "file:///")
+    storage.setWriteChecksum(False)
+
+
 class StagingFolder:
     """A folder under a fresh random name, which its maker may therefore discard again."""
 
