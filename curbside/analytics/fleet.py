@@ -57,24 +57,25 @@ def pooling_potential(trips: DataFrame, within_seconds: int = 300) -> DataFrame:
     """Per pickup zone, the trips that start within ``within_seconds`` of another on their route.
 
     A route is swept one day at a time. Seconds near midnight are also shown to the neighbouring
-    day, where they count as companions but are not judged again.
+    day, where they count as companions but are not judged again. Companions are the difference
+    of two running sums, since Spark would add up a sliding frame anew for every row.
     """
     second = F.col("second")
     first_day, own_day, last_day = (
-        F.floor((second + shift) / SECONDS_PER_DAY) for shift in (-within_seconds, 0, within_seconds)
-    )
-    nearby = (
-        Window.partitionBy(*ROUTE, "day")
-        .orderBy("second")
-        .rangeBetween(-within_seconds, within_seconds)
+        F.floor((second + side * within_seconds) / SECONDS_PER_DAY) for side in (-1, 0, 1)
     )
     starts, companions = F.col("count"), F.col("companions")
+    route_day = Window.partitionBy(*ROUTE, "day").orderBy("second")
+    too_early, not_too_late = (
+        F.sum(starts).over(route_day.rangeBetween(Window.unboundedPreceding, until))
+        for until in (-within_seconds - 1, within_seconds)
+    )
     return (
         trips.where(has_route())
         .groupBy(*ROUTE, whole_seconds(YELLOW_TIMES.pickup).alias("second"))
         .count()
         .withColumn("day", F.explode(F.sequence(first_day, last_day)))
-        .withColumn("companions", F.sum(starts).over(nearby) - 1)
+        .withColumn("companions", not_too_late - F.zeroifnull(too_early) - 1)
         .where(F.col("day") == own_day)
         .groupBy("pickup_location_id")
         .agg(

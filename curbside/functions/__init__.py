@@ -1 +1 @@
-"""Column expressions shared by all jobs: clock arithmetic, exact money, strict JSON."""
+"""Shared column expressions: clock arithmetic, exact money, checksums, strict JSON."""

@@ -5,15 +5,15 @@ whatever follows the first object. The weather jobs must tell these apart, so th
 into a variant once and each declared field is then taken only if its JSON type fits.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
-# The variant types that may fill a field of each declared type.
+# For each declared type, the test on a value's variant type that lets it fill such a field.
 _FITTING_TYPES = {
-    "double": "^(BIGINT|DECIMAL|DOUBLE)",
-    "int": "^BIGINT",
-    "string": "^STRING",
+    "double": "NOT IN ('STRING', 'BOOLEAN')",
+    "int": "= 'BIGINT'",
+    "string": "= 'STRING'",
 }
 
 
@@ -23,35 +23,33 @@ def with_json_object(
     """Add the struct column ``into``, read from the JSON object in column ``text``.
 
     The struct is null unless the text is exactly one well-formed object without repeated keys.
-    Absent and mistyped fields are null and leave their neighbours alone. With
-    ``any_value_as_text``, a string field accepts any value and holds its JSON text.
+    Absent and mistyped fields are null and leave their neighbours alone. An array field holds
+    just its first element. With ``any_value_as_text``, a string field accepts any value and
+    holds its JSON text.
     """
+
+    def typed(path: str, wanted: DataType) -> str:
+        if isinstance(wanted, StructType):
+            members = (f"{typed(f'{path}.{f.name}', f.dataType)} AS `{f.name}`" for f in wanted)
+            return f"struct({', '.join(members)})"
+        if isinstance(wanted, ArrayType):
+            return f"array({typed(f'{path}[0]', wanted.elementType)})"
+        value = extract(path, wanted.simpleString())
+        if any_value_as_text and isinstance(wanted, StringType):
+            return value
+        fits = _FITTING_TYPES[wanted.simpleString()]
+        return f"if(schema_of_variant({extract(path)}) {fits}, {value}, NULL)"
+
+    def extract(path: str, as_type: str = "variant") -> str:
+        return f"try_variant_get(`{into}`, '{path}', '{as_type}')"
+
     # The parser stops after one value. Inside a list it has to go on to the closing zero, so
     # text that trails the object is noticed.
     listed = F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit(",0]")))
-    parsed = frame.withColumn(into, F.when(F.col(text).rlike(r"\A\s*\{"), listed))
-    document = F.col(into)
-    closed = F.try_variant_get(document, "$[1]", "variant").isNotNull()
-    alone = F.try_variant_get(document, "$[2]", "variant").isNull()
-    fields = F.when(closed & alone, _typed(document, "$[0]", schema, any_value_as_text))
-    # Filters are not pushed through a generator, which keeps it at one parse per row.
-    return parsed.withColumn(into, fields).withColumn(into, F.explode(F.array(into)))
-
-
-def _typed(document: Column, path: str, wanted: DataType, any_value_as_text: bool) -> Column:
-    if isinstance(wanted, StructType):
-        members = (
-            _typed(document, f"{path}['{field.name}']", field.dataType, any_value_as_text)
-            for field in wanted
-        )
-        return F.struct(*(value.alias(name) for name, value in zip(wanted.names, members)))
-    if isinstance(wanted, ArrayType):
-        elements = F.try_variant_get(document, path, "array<variant>")
-        return F.transform(
-            elements, lambda element: _typed(element, "$", wanted.elementType, any_value_as_text)
-        )
-    value = F.try_variant_get(document, path, wanted.simpleString())
-    if any_value_as_text and isinstance(wanted, StringType):
-        return value
-    found = F.schema_of_variant(F.try_variant_get(document, path, "variant"))
-    return F.when(found.rlike(_FITTING_TYPES[wanted.simpleString()]), value)
+    is_whole = F.expr(f"{extract('$[1]')} IS NOT NULL AND {extract('$[2]')} IS NULL")
+    return (
+        frame.withColumn(into, F.when(F.col(text).rlike(r"\A\s*\{"), listed))
+        .withColumn(into, F.when(is_whole, F.expr(typed("$[0]", schema))))
+        # Filters are not pushed through a generator, which keeps it at one parse per row.
+        .withColumn(into, F.explode(F.array(into)))
+    )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from curbside.operators.kmeans import assign_to_centres, centres_literal, fit_centres
+from curbside.operators.kmeans import array_literal, assign_to_centres, fit_centres
 from curbside.operators.trips import valid_yellow
 from curbside.schemas import DOUBLE, INT, record
 from curbside.sources.lake import Lake
@@ -41,7 +41,7 @@ def cluster_zones(lake: Lake, trips: DataFrame, clusters: int = 4) -> DataFrame:
     """Store the cluster centres, and give each zone its cluster and its distance to the centre."""
     profiles = checkpointed(hourly_profiles(trips))
     centres = fit_centres(profiles, "pickup_location_id", "profile", clusters)
-    listed = F.posexplode(centres_literal(centres)).alias(*CLUSTER_CENTRE.names)
+    listed = F.posexplode(array_literal(centres, 2)).alias(*CLUSTER_CENTRE.names)
     centres_table(lake).replace(lake.spark.range(1, numPartitions=1).select(listed))
     return assign_to_centres(profiles, "profile", centres).drop("profile")
 

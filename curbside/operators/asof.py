@@ -2,11 +2,17 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbside.functions.clock import time_slot
-from curbside.operators.salting import salt_of
+from curbside.workspace import materialized
+
+EVENTS_PER_PIECE = 20_000
+
+# Events without a time share a slot that no reading can reach.
+_NO_SLOT = -(2**62)
+_SLOTS_PER_BLOCK = 10_000
 
 
 def join_latest(
@@ -17,45 +23,69 @@ def join_latest(
     tie_break: str,
     max_age: timedelta,
     slot_seconds: int = 120,
+    events_per_piece: int = EVENTS_PER_PIECE,
 ) -> DataFrame:
     """Give each event the columns of the latest reading at or before it, or nulls.
 
     Readings older than ``max_age`` do not count, and of simultaneous ones that with the highest
     ``tie_break`` wins.
 
-    Time is cut into short slots. Each slot is sorted on its own, holding its distinct event
-    times, its readings and the last reading before it. Events then look up their time with a
-    salted join, so any number of them may share one instant.
+    Time is cut into short slots, each sorted on its own with its events, its readings and the
+    last reading before it. The events of a crowded slot are dealt into pieces that each get a
+    copy of those readings. Events are thus shuffled once, and any number may share an instant.
     """
     others = [name for name in readings.columns if name not in (reading_time, tie_break)]
-    at_instants = (
+    at_instants = materialized(
         readings.where(F.col(reading_time).isNotNull())
         .groupBy(F.col(reading_time).alias("at"))
         .agg(F.max(F.struct(reading_time, tie_break, *others)).alias("reading"))
-        .withColumn("slot", time_slot("at", slot_seconds))
+        .withColumn("slot", _slot(slot_seconds))
+    )
+    slotted = events.withColumn("at", F.col(event_time)).withColumn("slot", _slot(slot_seconds))
+    crowded = materialized(_crowded_slots(slotted, at_instants, events_per_piece))
+    pieces = F.coalesce("pieces", F.lit(1))
+    dealt = slotted.join(crowded, "slot", "left").withColumn(
+        "piece", F.pmod(F.xxhash64(*events.columns), pieces)
     )
-    salted = events.withColumn("salt", salt_of(*events.columns))
-    asked = (
-        salted.where(F.col(event_time).isNotNull())
-        .select(F.col(event_time).alias("at"), "salt")
-        .distinct()
-        .withColumn("slot", time_slot("at", slot_seconds))
+    copied = (
+        _carried_forward(at_instants, reach=int(max_age.total_seconds()) // slot_seconds + 1)
+        .join(crowded, "slot", "left")
+        .withColumn("piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
     )
-    reach = int(max_age.total_seconds()) // slot_seconds + 1
-    timeline = _carried_forward(at_instants, reach).unionByName(asked, allowMissingColumns=True)
     is_event = F.col("reading").isNull()
     so_far = (
-        Window.partitionBy("slot")
+        Window.partitionBy("slot", "piece")
         .orderBy("at", is_event)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    answers = (
-        timeline.withColumn("latest", F.last("reading", ignorenulls=True).over(so_far))
-        .where(is_event & (F.col("latest")[reading_time] >= F.col("at") - F.lit(max_age)))
-        .select(F.col("at").alias(event_time), "salt", "latest.*")
+    is_fresh = F.col("latest")[reading_time] >= F.col("at") - F.lit(max_age)
+    found = (F.when(is_fresh, F.col("latest")[name]).alias(name) for name in readings.columns)
+    return (
+        dealt.unionByName(copied, allowMissingColumns=True)
+        .withColumn("latest", F.last("reading", ignorenulls=True).over(so_far))
+        .where(is_event)
+        .select(*events.columns, *found)
+    )
+
+
+def _slot(seconds: int) -> Column:
+    return F.coalesce(time_slot("at", seconds), F.lit(_NO_SLOT))
+
+
+def _crowded_slots(events: DataFrame, readings: DataFrame, events_per_piece: int) -> DataFrame:
+    """The slots that need several ``pieces``.
+
+    A piece takes at least as many events as the slot has readings, so that the copies of the
+    readings never outnumber the events.
+    """
+    piece_size = F.greatest(F.count_if(~F.col("is_event")), F.lit(events_per_piece))
+    return (
+        events.select("slot", F.lit(True).alias("is_event"))
+        .union(readings.select("slot", F.lit(False)))
+        .groupBy("slot")
+        .agg(F.ceil(F.count_if("is_event") / piece_size).alias("pieces"))
+        .where(F.col("pieces") > 1)
     )
-    joined = salted.join(answers, [event_time, "salt"], "left")
-    return joined.select(*events.columns, *readings.columns)
 
 
 def _carried_forward(readings: DataFrame, reach: int) -> DataFrame:
@@ -65,7 +95,7 @@ def _carried_forward(readings: DataFrame, reach: int) -> DataFrame:
     is thus carried too far, which is harmless: newer ones sort after it.
     """
     slot = F.col("slot")
-    block = Window.partitionBy(F.floor(slot / 10_000)).orderBy("slot")
+    block = Window.partitionBy(F.floor(slot / _SLOTS_PER_BLOCK)).orderBy("slot")
     until = F.least(F.lead("slot").over(block), slot + reach)
     carried = (
         readings.groupBy("slot")

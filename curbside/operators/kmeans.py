@@ -1,4 +1,9 @@
-"""k-means that gives the same, near-optimal clusters however its input is ordered or split."""
+"""k-means that gives the same, near-optimal clusters however its input is ordered or split.
+
+MLlib's ``KMeans`` makes a single attempt, from starting points that depend on the partitioning.
+Here many attempts advance together, one aggregation per step, and chance comes from hashes of
+the points' keys. Only the centres ever leave the executors.
+"""
 
 import json
 
@@ -6,81 +11,89 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SEED_POINTS = 2_000
-SEED_ATTEMPTS = 64
-MAX_STEPS = 300
+ATTEMPTS = 24
 
 
-def fit_centres(points: DataFrame, key: str, vector: str, k: int) -> np.ndarray:
-    """Up to ``k`` centres, each the mean of the points nearest to it.
+def fit_centres(
+    points: DataFrame, key: str, vector: str, k: int, attempts: int = ATTEMPTS
+) -> np.ndarray:
+    """Up to ``k`` centres in ascending order, each the mean of the points nearest to it.
 
-    The starting centres are the best of many attempts on a bounded sample. Lloyd's steps then
-    run on Spark over all points until no centre moves.
+    Every step reads ``points``, so they should be checkpointed.
     """
-    distinct = points.groupBy(vector).agg(F.min(key).alias("key"), F.count("*").alias("copies"))
-    sample = distinct.orderBy(F.xxhash64("key"), "key").take(SEED_POINTS)
-    if not sample:
-        return np.empty((0, 0))
-    centres = _starting_centres(
-        np.array([row[vector] for row in sample]), np.array([row.copies for row in sample]), k
-    )
-    mean = F.array(*(F.avg(F.col(vector)[i]) for i in range(centres.shape[1])))
-    for _ in range(MAX_STEPS):
-        moved = centres.copy()
-        clusters = assign_to_centres(points, vector, centres).groupBy("cluster_id").agg(mean)
-        for cluster_id, centre in clusters.collect():
-            moved[cluster_id] = centre
-        if np.allclose(moved, centres, rtol=0, atol=1e-12):
-            break
-        centres = moved
-    return centres
+    moving = _starting_centres(points, key, vector, k, attempts)
+    settled = []
+    while moving.size:
+        moved, costs = _move_to_means(points, vector, moving)
+        at_rest = np.isclose(moved, moving, rtol=1e-12, atol=1e-12).all(axis=(1, 2))
+        settled += zip(costs[at_rest].round(9), moved[at_rest].tolist())
+        moving = moved[~at_rest]
+    _, best = min(settled, key=lambda attempt: attempt[0], default=(0, []))
+    return np.array(sorted(best, key=lambda centre: np.round(centre, 9).tolist()))
 
 
 def assign_to_centres(points: DataFrame, vector: str, centres: np.ndarray) -> DataFrame:
     """Add the nearest centre's ``cluster_id`` and the Euclidean ``distance`` to it."""
-
-    def measured(centre, index):
-        squares = F.zip_with(vector, centre, lambda a, b: (a - b) * (a - b))
-        distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-        return F.struct(distance.alias("distance"), index.alias("cluster_id"))
-
-    nearest = F.array_min(F.transform(centres_literal(centres), measured))
-    return points.withColumn("nearest", nearest).select(
-        *points.columns, "nearest.cluster_id", "nearest.distance"
+    return points.withColumn("nearest", _nearest(vector, array_literal(centres, 2))).select(
+        *points.columns, "nearest.cluster_id", F.sqrt("nearest.squared").alias("distance")
     )
 
 
-def centres_literal(centres: np.ndarray) -> Column:
-    """The centres as one constant array of arrays."""
-    return F.from_json(F.lit(json.dumps(centres.tolist())), "array<array<double>>")
-
-
-def _starting_centres(sample: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
-    random = np.random.default_rng(0)
-    attempts = [_attempt(sample, weights, min(k, len(sample)), random) for _ in range(SEED_ATTEMPTS)]
-    best = min(attempts, key=lambda centres: weights @ _squared_distances(sample, centres).min(1))
-    return np.array(sorted(best.tolist()))
+def array_literal(values: np.ndarray, depth: int) -> Column:
+    """Nested arrays of doubles as a single constant."""
+    return F.from_json(F.lit(json.dumps(values.tolist())), f"{'array<' * depth}double{'>' * depth}")
 
 
-def _attempt(
-    sample: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
+def _starting_centres(
+    points: DataFrame, key: str, vector: str, k: int, attempts: int
 ) -> np.ndarray:
-    """k-means++ (Arthur and Vassilvitskii, 2007) on the sample."""
-    centres = sample[[random.choice(len(sample), p=weights / weights.sum())]]
-    while len(centres) < k:
-        pull = weights * _squared_distances(sample, centres).min(axis=1)
-        centres = np.vstack([centres, sample[random.choice(len(sample), p=pull / pull.sum())]])
-    for _ in range(MAX_STEPS):
-        nearest = _squared_distances(sample, centres).argmin(axis=1)
-        moved = centres.copy()
-        for cluster in np.unique(nearest):
-            members = nearest == cluster
-            moved[cluster] = np.average(sample[members], axis=0, weights=weights[members])
-        if np.array_equal(moved, centres):
+    """k-means++ (Arthur and Vassilvitskii, 2007) for all attempts at once.
+
+    Each further centre is drawn in proportion to the squared distance from those so far: every
+    point waits for an exponential time at that rate, and the first to finish is taken.
+    """
+    centres = np.empty((attempts, 0, 0))
+    for drawn in range(k):
+        lot = (F.pmod(F.xxhash64(key, "attempt", F.lit(drawn)), F.lit(2**52)) + 0.5) / 2**52
+        rate = F.coalesce("squared", F.lit(1.0))
+        first = F.min_by(vector, F.struct(-F.log(lot) / rate, key))
+        candidates = _per_attempt(points, vector, centres).where(rate > 0)
+        winners = sorted(candidates.groupBy("attempt").agg(first).collect())
+        if not winners:
             break
-        centres = moved
+        centres = np.array([[*centres[attempt], winner] for attempt, winner in winners])
     return centres
 
 
-def _squared_distances(sample: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((sample[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
+def _move_to_means(
+    points: DataFrame, vector: str, centres: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """One of Lloyd's steps for every attempt, and each attempt's cost before it.
+
+    An attempt that has lost a cluster costs infinitely much, so that any other is preferred.
+    """
+    attempts, k, dimensions = centres.shape
+    mean = F.expr(f"array({', '.join(f'avg(`{vector}`[{i}])' for i in range(dimensions))})")
+    clusters = _per_attempt(points, vector, centres).groupBy("attempt", "cluster_id")
+    moved, costs = centres.copy(), np.full((attempts, k), np.inf)
+    for attempt, cluster_id, centre, cost in clusters.agg(mean, F.sum("squared")).collect():
+        moved[attempt, cluster_id], costs[attempt, cluster_id] = centre, cost
+    return moved, costs.sum(axis=1)
+
+
+def _per_attempt(points: DataFrame, vector: str, centres: np.ndarray) -> DataFrame:
+    """Each point once per ``attempt``, with its ``cluster_id`` and ``squared`` distance there."""
+    return (
+        points.select("*", F.posexplode(array_literal(centres, 3)).alias("attempt", "centres"))
+        .withColumn("nearest", _nearest(vector, F.col("centres")))
+        .select(*points.columns, "attempt", "nearest.*")
+    )
+
+
+def _nearest(vector: str, centres: Column) -> Column:
+    def measured(centre: Column, index: Column) -> Column:
+        squares = F.zip_with(vector, centre, lambda a, b: (a - b) * (a - b))
+        squared = F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
+        return F.struct(squared.alias("squared"), index.alias("cluster_id"))
+
+    return F.array_min(F.transform(centres, measured))

@@ -7,6 +7,7 @@ from curbside.functions.money import dollars
 from curbside.operators.changes import VALID_CHANGED_TRIPS_SQL, latest_changes
 from curbside.operators.trips import VALID_BOOKED_SQL, valid_booked
 from curbside.schemas import BOOKED_TRIP, BOOLEAN, DATE, LONG, record
+from curbside.sources import files
 from curbside.sources.lake import Lake
 from curbside.sources.snapshots import load
 from curbside.workspace import materialized
@@ -25,6 +26,10 @@ class TripCopy:
     def __init__(self, lake: Lake):
         self.table = lake.table("current/booked_trips", _COPIED_TRIP, "pickup_date")
 
+    def is_started(self) -> bool:
+        """Whether a snapshot has been stored in full."""
+        return bool(files.finished_folders(self.table.spark, self.table.path))
+
     def replace(self, trips: DataFrame) -> None:
         """Start over from a snapshot of the operational table."""
         unchanged = {"change_id": F.lit(None), "is_deleted": F.lit(False), "pickup_date": _day()}
@@ -34,8 +39,8 @@ class TripCopy:
         """The current trips with their twelve columns."""
         return self.table.read().where(~F.col("is_deleted")).select(*BOOKED_TRIP.names)
 
-    def apply(self, change_log: DataFrame) -> None:
-        """Insert, update and delete trips, rewriting only the days that gain or lose one."""
+    def apply(self, change_log: DataFrame) -> int:
+        """Insert, update and delete trips, and say how many; only their days are rewritten."""
         self.table.recover()
         changes = materialized(self._unapplied(change_log))
         arrivals = changes.where(~F.col("is_deleted")).withColumn("pickup_date", _day())
@@ -47,6 +52,7 @@ class TripCopy:
             F.col("old_date").alias("pickup_date"),
         )
         self.table.upsert(arrivals.unionByName(markers, allowMissingColumns=True), ["trip_id"])
+        return changes.count()
 
     def _unapplied(self, change_log: DataFrame) -> DataFrame:
         """Deciding entries that are newer than the copy, with the day their trip is stored in."""
@@ -110,7 +116,8 @@ def _day() -> Column:
 
 
 def _versions(trips: DataFrame, in_old: Column, in_new: Column) -> DataFrame:
-    return trips.select("pickup_date", "total_cents", in_old.alias("in_old"), in_new.alias("in_new"))
+    counted = {"in_old": in_old, "in_new": in_new}
+    return trips.select("pickup_date", "total_cents").withColumns(counted)
 
 
 RESTATED_DAYS_SQL = f"""

@@ -1,11 +1,13 @@
 """The main batch job: from the three raw folders to the three summary tables."""
 
 import logging
-from collections.abc import Callable, Mapping
+import re
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from curbside.operators import summaries
 from curbside.operators.trips import valid_booked, valid_yellow
 from curbside.operators.weather_files import DATED_WEATHER_SQL, dated_weather, parse_files
 from curbside.plans import datasets
+from curbside.plans.importing import raw_lake
 from curbside.sources.lake import Lake
 from curbside.sources.snapshots import load
 from curbside.sources.tables import StoredTable
@@ -21,6 +24,8 @@ from curbside.workspace import checkpointed, run_together
 
 log = logging.getLogger(__name__)
 
+Stages = dict[str, DataFrame]
+
 PREVIEW_ROWS = {
     "booked_raw": 3,
     "booked_daily": 20,
@@ -29,6 +34,9 @@ PREVIEW_ROWS = {
     "joined": 20,
 }
 
+# Spark's error conditions for a source at fault; any other failure stops the job.
+_UNREADABLE = re.compile(r"\[(PATH_NOT_FOUND|FAILED_READ_FILE|CONFLICTING_DIRECTORY_STRUCTURES)")
+
 
 @dataclass(frozen=True)
 class EtlReport:
@@ -42,31 +50,30 @@ class EtlReport:
 def run_etl(lake: Lake, preview: bool = False) -> EtlReport:
     """Rebuild the summary tables from the raw folders, which are only read.
 
-    Meter records are required. If the booked or the weather folder is missing, the error is
-    logged and the joined table keeps its old files. Damaged data is not skipped in that way:
-    it fails the job.
+    Meter records are required. If the booked or the weather folder is missing or has a file that
+    cannot be read, the full error is logged and reported, the joined table keeps its old files,
+    and the two yellow tables are written all the same.
     """
-    source_errors: dict[str, str] = {}
+    errors: dict[str, str] = {}
     yellow = lake.yellow.read()
 
-    def rebuild_joined_table() -> dict[str, DataFrame]:
-        booked = _read_optional("booked", lake.booked.read, source_errors)
-        weather = _read_optional("weather", lake.weather.read, source_errors)
-        stages = joined_table_stages(booked, weather)
+    def rebuild_joined_table() -> dict[str, int]:
+        booked, weather = run_together(
+            lake.spark,
+            lambda: _optional("booked", lambda: booked_stages(lake.booked.read()), errors),
+            lambda: _optional("weather", lambda: weather_stages(lake.weather.read()), errors),
+        )
+        stages = with_joined_stage(booked | weather)
+        describe_stages(stages, preview)
         if "joined" in stages:
             lake.trips_with_weather.replace(stages["joined"])
-        return stages
+        return dict(count_stages({"yellow_raw": yellow, **stages}).collect())
 
-    _, stages = run_together(
+    _, stage_counts = run_together(
         lake.spark, lambda: rebuild_yellow_tables(lake, yellow), rebuild_joined_table
     )
-    describe_stages(stages, preview)
-    written = lake.summary_tables if "joined" in stages else (lake.daily, lake.hourly)
-    report = EtlReport(
-        written=[table.name for table in written],
-        stage_counts=dict(count_stages({"yellow_raw": yellow, **stages}).collect()),
-        source_errors=source_errors,
-    )
+    written = (lake.daily, lake.hourly) if errors else lake.summary_tables
+    report = EtlReport([table.name for table in written], stage_counts, errors)
     log.info("rebuilt %s; rows per stage: %s", report.written, report.stage_counts)
     return report
 
@@ -81,25 +88,30 @@ def rebuild_yellow_tables(lake: Lake, records: DataFrame) -> None:
     )
 
 
-def joined_table_stages(booked: DataFrame | None, weather: DataFrame | None) -> dict[str, DataFrame]:
-    """The frames on the way to the joined table, as far as the given sources allow.
+def booked_stages(trips: DataFrame) -> Stages:
+    """Raw booked trips and their daily figures.
 
-    Both sides are checkpointed while small, so counting and previewing stages rereads nothing,
-    and bad input fails before the old table is touched.
+    The figures are computed here and now, so that bad input shows before a table is touched.
     """
-    stages = {}
-    if booked is not None:
-        daily = summaries.booked_figures(valid_booked(booked), "pickup_date")
-        stages |= {"booked_raw": booked, "booked_daily": checkpointed(daily)}
-    if weather is not None:
-        records = checkpointed(weather)
-        stages |= {"weather_raw": records, "weather_clean": dated_weather(records)}
-    if booked is not None and weather is not None:
-        stages["joined"] = summaries.with_weather(stages["booked_daily"], stages["weather_clean"])
-    return stages
-
-
-def count_stages(stages: Mapping[str, DataFrame]) -> DataFrame:
+    daily = summaries.booked_figures(valid_booked(trips), "pickup_date")
+    return {"booked_raw": trips, "booked_daily": checkpointed(daily)}
+
+
+def weather_stages(records: DataFrame) -> Stages:
+    """All weather records, read here and now, and those of them that name a date."""
+    records = checkpointed(records)
+    return {"weather_raw": records, "weather_clean": dated_weather(records)}
+
+
+def with_joined_stage(stages: Stages) -> Stages:
+    """``stages`` and, if they have both sides, the rows of the joined table."""
+    if "booked_daily" not in stages or "weather_clean" not in stages:
+        return stages
+    joined = summaries.with_weather(stages["booked_daily"], stages["weather_clean"])
+    return stages | {"joined": joined}
+
+
+def count_stages(stages: Stages) -> DataFrame:
     """The number of rows ``n`` of each ``stage``, as one query."""
     counts = (
         frame.agg(F.lit(stage).alias("stage"), F.count("*").alias("n"))
@@ -108,7 +120,7 @@ def count_stages(stages: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, counts)
 
 
-def describe_stages(stages: Mapping[str, DataFrame], preview: bool) -> None:
+def describe_stages(stages: Stages, preview: bool) -> None:
     """Log the schemas of the raw stages and, on request, the first rows of each stage."""
     for stage, frame in stages.items():
         if stage.endswith("_raw"):
@@ -118,17 +130,6 @@ def describe_stages(stages: Mapping[str, DataFrame], preview: bool) -> None:
             log.info("first rows of %s:\n%s", stage, "\n".join(map(str, rows)))
 
 
-def import_snapshot(lake: Lake, data_dir: str) -> None:
-    """Fill the three raw folders of a new lake with the unchanged rows of a snapshot."""
-    spark = lake.spark
-    run_together(
-        spark,
-        lambda: lake.yellow.create(load(spark, data_dir, "yellow_trips")),
-        lambda: lake.booked.store(load(spark, data_dir, "booked_trips")),
-        lambda: lake.weather.import_files(load(spark, data_dir, "weather_files")),
-    )
-
-
 def control_totals(table: StoredTable) -> DataFrame:
     """One row with the rows, partitions, trips and revenue that a summary table holds."""
     return table.read().agg(
@@ -141,34 +142,31 @@ def control_totals(table: StoredTable) -> DataFrame:
 
 
 def lake_etl_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Import a snapshot into a lake, run the job, and give control totals of what it wrote."""
-    lake = Lake.scratch(spark)
-    import_snapshot(lake, data_dir)
+    """Lay a snapshot out as raw folders, run the job, and give control totals of what it wrote."""
+    lake = raw_lake(spark, data_dir)
     run_etl(lake)
     return reduce(DataFrame.unionByName, map(control_totals, lake.summary_tables))
 
 
 def etl_stage_counts(spark: SparkSession, data_dir: str, preview: bool = False) -> DataFrame:
     """A dry run of the job on a snapshot: the row count at each stage, with no table written."""
-    stages = joined_table_stages(
-        load(spark, data_dir, "booked_trips"),
-        parse_files(load(spark, data_dir, "weather_files")).drop("body"),
-    )
+    booked = booked_stages(load(spark, data_dir, "booked_trips"))
+    weather = weather_stages(parse_files(load(spark, data_dir, "weather_files")).drop("body"))
+    stages = with_joined_stage(booked | weather)
     describe_stages(stages, preview)
     return count_stages({"yellow_raw": load(spark, data_dir, "yellow_trips"), **stages})
 
 
-def _read_optional(
-    source: str, read: Callable[[], DataFrame], errors: dict[str, str]
-) -> DataFrame | None:
+def _optional(source: str, read: Callable[[], Stages], errors: dict[str, str]) -> Stages:
+    """The stages of a source, or none and an entry in ``errors`` if it cannot be read."""
     try:
         return read()
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
+    except (PySparkException, Py4JJavaError) as error:
+        if not _UNREADABLE.search(str(error)):
             raise
         log.exception("cannot read the %s source; the joined table is left as it is", source)
         errors[source] = str(error)
-        return None
+        return {}
 
 
 _CONTROL_TOTALS_SQL = """

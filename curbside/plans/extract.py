@@ -8,16 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbside.errors import ReconciliationError
+from curbside.functions.checksums import checksum_of
 from curbside.functions.clock import (
     UNDATED,
     between_dates,
     business_date_of,
     day_folder,
     day_folder_of,
+    on_dates,
 )
 from curbside.functions.money import exact_sum_of
 from curbside.operators.summaries import BOOKED_FIGURES_SQL, booked_figures
 from curbside.operators.trips import VALID_BOOKED_SQL, valid_booked
+from curbside.schemas import BOOKED_TRIP
 from curbside.sources.lake import Lake
 from curbside.sources.snapshots import load
 from curbside.workspace import checkpointed
@@ -84,6 +87,33 @@ def backfill(lake: Lake, trips: DataFrame) -> DataFrame:
     return folders.drop("source_rows")
 
 
+def repair_days(lake: Lake, trips: DataFrame) -> DataFrame:
+    """Extract again the days whose folder differs from the operational table, and list them.
+
+    Missed runs, late entries and corrections all show in a day's row count or checksum. Only
+    those two numbers per day are shuffled, and the files of all other days stay as they are. As
+    in ``extract_day``, a day on which the table has no trip is not written.
+    """
+    pickup_date = F.col("pickup_datetime").cast("date").alias("pickup_date")
+
+    def per_day(rows: DataFrame, when: str) -> DataFrame:
+        return rows.groupBy(pickup_date).agg(
+            F.count("*").alias(f"rows_{when}"), checksum_of(BOOKED_TRIP.names).alias(f"sum_{when}")
+        )
+
+    differing = checkpointed(
+        per_day(trips.where(F.col("pickup_datetime").isNotNull()), "after")
+        .join(per_day(lake.booked.read_or_empty(), "before"), "pickup_date", "left")
+        .where("NOT (rows_before <=> rows_after AND sum_before <=> sum_after)")
+    )
+    if dates := [day for (day,) in differing.select("pickup_date").collect()]:
+        lake.booked.replace_days(trips.where(on_dates("pickup_datetime", dates)))
+    log.info("extracted %d days again", len(dates))
+    return differing.fillna({"rows_before": 0}).select(
+        day_folder("pickup_date").alias("folder"), "rows_before", "rows_after"
+    )
+
+
 def hourly_figures(lake: Lake, first: date, last: date) -> DataFrame:
     """Booked trips per hour from ``first`` to ``last``, read from those days' folders only."""
     trips = valid_booked(lake.booked.read_days(first, last))

@@ -9,6 +9,7 @@ from datetime import UTC, datetime
 
 from curbside.errors import StepFailed
 from curbside.functions.clock import as_utc, business_date_of
+from curbside.operators.payloads import DEFAULT_CITY
 from curbside.plans.etl import run_etl
 from curbside.plans.extract import extract_day
 from curbside.plans.weather import ingest_weather
@@ -31,6 +32,9 @@ class Outcome:
     detail: str | None = None
     ended_at: str | None = None
 
+    def __str__(self) -> str:
+        return f"{self.step:9}{self.status:11}{self.detail or ''}".rstrip()
+
 
 class NightJournal:
     """The outcomes of one night, kept in the lake as one small file per attempted step."""
@@ -39,6 +43,13 @@ class NightJournal:
         self.spark = lake.spark
         self.path = lake.path(f"state/nights/{as_utc(run_time):%Y-%m-%dT%H%M%S}")
 
+    @classmethod
+    def latest(cls, lake: Lake, until: datetime) -> "NightJournal":
+        """The journal of the last night that started by ``until``; an empty one if none did."""
+        folders = files.matching(lake.spark, lake.path("state/nights/*"))
+        starts = [datetime.fromisoformat(folder.rpartition("/")[2]) for folder in folders]
+        return cls(lake, max((start for start in starts if start <= as_utc(until)), default=until))
+
     def outcomes(self) -> dict[str, Outcome]:
         """The latest outcome of every step, in the order of the steps."""
         latest = {step: Outcome(step) for step in STEPS}
@@ -57,7 +68,7 @@ class NightJournal:
 
 
 def run_night(
-    lake: Lake, run_time: datetime, operational: TripTable | None = None
+    lake: Lake, run_time: datetime, operational: TripTable | None = None, city: str = DEFAULT_CITY
 ) -> dict[str, Outcome]:
     """Run the five steps in order on what has landed in the lake.
 
@@ -72,7 +83,7 @@ def run_night(
     actions: dict[str, Callable[[], object]] = {
         "append": lambda: f"{trips.append(lake.landed_batches.read())} trips inserted",
         "extract": lambda: extract_day(lake, trips.read(), run_time),
-        "weather": lambda: ingest_weather(lake, lake.landed_payloads.read(), day),
+        "weather": lambda: ingest_weather(lake, lake.landed_payloads.read(), day, city),
         "etl": lambda: run_etl(lake),
         "catalog": lake.register_tables,
     }

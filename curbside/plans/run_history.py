@@ -5,7 +5,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from curbside.functions.clock import business_date, day_folder, day_parts, instant
+from curbside.functions.clock import as_utc, business_date, day_folder, day_parts, instant
+from curbside.plans.extract import repair_days
 from curbside.schemas import LONG, TEXT, TIME, record
 from curbside.sources import files
 from curbside.sources.lake import Lake
@@ -68,6 +69,14 @@ class IncrementalExtract:
         finished = self._finished()
         return datetime.fromisoformat(finished[-1].rpartition("/until-")[2]) if finished else None
 
+    def run(self, trips: DataFrame, run_time: datetime) -> DataFrame:
+        """Perform one run, whose id is the digits of its time, and give its part of the history."""
+        start = as_utc(run_time)
+        run_id = F.lit(int(f"{start:%Y%m%d%H%M%S}"))
+        one_run = self.spark.range(1, numPartitions=1).select(run_id, instant(start))
+        self.catch_up(trips, one_run.toDF("run_id", "started_at"))
+        return self.history().where(F.col("run_id") == run_id)
+
     def catch_up(self, trips: DataFrame, runs: DataFrame) -> None:
         """Perform all ``runs`` after the stored position, reading the source once."""
         position = self.position()
@@ -124,11 +133,14 @@ def _additions(trips: DataFrame, runs: DataFrame, first_start: datetime) -> Data
     )
 
 
-def run_business_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The business date that each recorded run was for, and the parts of its folder name."""
+def business_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The business date and day folder that each run and each weather call is filed under."""
+    runs, calls = load(spark, data_dir, "nightly_runs"), load(spark, data_dir, "weather_payloads")
     return (
-        load(spark, data_dir, "nightly_runs")
-        .select("run_id", "started_at", business_date("started_at").alias("business_date"))
+        runs.select(F.lit("run"), "run_id", "started_at")
+        .union(calls.select(F.lit("call"), "fetch_id", "fetched_at").distinct())
+        .toDF("kind", "id", "utc_time")
+        .withColumn("business_date", business_date("utc_time"))
         .withColumns(day_parts("business_date"))
     )
 
@@ -139,6 +151,13 @@ def booked_extract_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay_extracts(Lake.scratch(spark), trips, runs)
 
 
+def booked_lake_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Make up for what the recorded extracts missed, and list the days that needed it."""
+    lake, trips = Lake.scratch(spark), load(spark, data_dir, "booked_trips")
+    replay_extracts(lake, trips, load(spark, data_dir, "nightly_runs"))
+    return repair_days(lake, trips)
+
+
 def booked_incremental_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract by creation time at every recorded run, and say what each added to which folder."""
     extract = IncrementalExtract(Lake.scratch(spark))
@@ -146,17 +165,20 @@ def booked_incremental_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract.history()
 
 
-RUN_BUSINESS_DATES_SQL = """
-SELECT run_id, started_at, (started_at + INTERVAL 330 MINUTE)::DATE - 1 AS business_date,
+BUSINESS_DATES_SQL = """
+SELECT *, (utc_time + INTERVAL 330 MINUTE)::DATE - 1 AS business_date,
        strftime(business_date, '%Y') AS year, strftime(business_date, '%m') AS month,
        strftime(business_date, '%d') AS day
-FROM nightly_runs
+FROM (
+    SELECT 'run' AS kind, run_id AS id, started_at AS utc_time FROM nightly_runs
+    UNION SELECT 'call', fetch_id, fetched_at FROM weather_payloads
+)
 """
 
-REPLAYED_RUNS_SQL = f"""
+REPLAYED_RUNS_SQL = """
 WITH counted AS (
     SELECT run_id, started_at, business_date, count(trip_id) AS trips_extracted
-    FROM ({RUN_BUSINESS_DATES_SQL})
+    FROM (SELECT *, (started_at + INTERVAL 330 MINUTE)::DATE - 1 AS business_date FROM nightly_runs)
     LEFT JOIN booked_trips ON pickup_datetime::DATE = business_date AND created_at <= started_at
     GROUP BY ALL
 )
@@ -169,6 +191,13 @@ SELECT run_id, business_date, trips_extracted,
 FROM counted
 """
 
+REPAIRED_FOLDERS_SQL = f"""
+SELECT folder, coalesce(max(trips_extracted), 0) AS rows_before, count(*) AS rows_after
+FROM (SELECT strftime(pickup_datetime, 'year=%Y/month=%m/day=%d') AS folder FROM booked_trips)
+LEFT JOIN (SELECT * FROM ({REPLAYED_RUNS_SQL}) WHERE is_current) USING (folder)
+WHERE folder IS NOT NULL GROUP BY folder HAVING rows_before != rows_after
+"""
+
 INCREMENTAL_ADDITIONS_SQL = """
 WITH starts AS (SELECT started_at, min(run_id) AS run_id FROM nightly_runs GROUP BY started_at),
 added AS (

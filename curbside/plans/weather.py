@@ -27,6 +27,10 @@ class WeatherReport:
     days: list[Row]
     rejected: int
 
+    def __str__(self) -> str:
+        stored = ["{}: {}, {} F, in {}".format(*day) for day in self.days]
+        return "\n".join([f"{len(stored)} days stored, {self.rejected} payloads rejected", *stored])
+
 
 def flatten_payloads(
     lake: Lake, payloads: DataFrame, city: str = DEFAULT_CITY
@@ -57,9 +61,9 @@ def ingest_weather(
     lake.weather.replace_days(latest)
     path = F.concat(F.lit(f"{lake.weather.path}/"), day_folder("business_date")).alias("path")
     days = sorted(latest.select("date", "weather_condition", "temperature_f", path).collect())
-    for stored in days:
-        log.info("stored weather for %s: %s, %s F, in %s", *stored)
-    return WeatherReport(days, rejected)
+    report = WeatherReport(days, rejected)
+    log.info("weather: %s", report)
+    return report
 
 
 def repair_weather(lake: Lake, weather_records: DataFrame, payloads: DataFrame) -> DataFrame:

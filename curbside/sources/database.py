@@ -7,6 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from curbside.schemas import BOOKED_TRIP, BOOKING_BATCH, LONG, TRIP_VALUES, record
 from curbside.workspace import checkpointed
@@ -24,7 +25,8 @@ class JdbcTripTable:
     """A ``TripTable`` whose database generates ``trip_id``.
 
     ``properties`` go to the connection (user, password, sslmode and so on). Spark opens at most
-    ``connections`` at once. Finished batches are listed in the table ``<table>_batches``.
+    ``connections`` at once. Finished batches are listed in the table ``<table>_batches``. The
+    database's jar has to be passed with both ``--jars`` and ``--driver-class-path``.
     """
 
     def __init__(
@@ -44,6 +46,19 @@ class JdbcTripTable:
         self.connections = connections
         self._finished_batches = f"{table}_batches"
 
+    def create_if_missing(self) -> None:
+        """Create the empty table, with the index that lets the database find one day's trips."""
+        if self._has_table(self.table):
+            return
+        index = f"{self.table.rpartition('.')[2]}_by_pickup"
+        self._transaction(
+            f"CREATE TABLE {self.table} ("
+            "trip_id BIGINT GENERATED BY DEFAULT AS IDENTITY PRIMARY KEY, "
+            f"{_column_definitions(TRIP_VALUES)}, "
+            "created_at TIMESTAMP DEFAULT CURRENT_TIMESTAMP NOT NULL)",
+            f"CREATE INDEX {index} ON {self.table} (pickup_datetime)",
+        )
+
     def read(self) -> DataFrame:
         """Read ranges of ids in parallel; filters and column choices go to the database."""
         bounds = f"SELECT MIN(trip_id) AS first_id, MAX(trip_id) AS last_id FROM {self.table}"
@@ -65,13 +80,13 @@ class JdbcTripTable:
         Spark commits task by task, and a retried task may commit twice. Numbered rows let the
         final statement drop those repeats while it keeps rows that a batch really holds twice.
         """
+        self.create_if_missing()
         pending = batches.join(self._finished(), "batch_id", "left_anti")
         numbered = pending.withColumn("staged_id", F.monotonically_increasing_id())
         rows = checkpointed(numbered.select(*_STAGED_ROW.names))
         staging = f"{self.table}_staging_{uuid.uuid4().hex[:12]}"
-        columns = [f"{f.name} {_SQL_TYPES[f.dataType.simpleString()]}" for f in _STAGED_ROW]
         values = ", ".join(TRIP_VALUES.names)
-        self._transaction(f"CREATE TABLE {staging} ({', '.join(columns)})")
+        self._transaction(f"CREATE TABLE {staging} ({_column_definitions(_STAGED_ROW)})")
         try:
             self._stage(rows, staging)
             inserted, _ = self._transaction(
@@ -128,3 +143,7 @@ class JdbcTripTable:
                 connection.rollback()
             finally:
                 connection.close()
+
+
+def _column_definitions(schema: StructType) -> str:
+    return ", ".join(f"{f.name} {_SQL_TYPES[f.dataType.simpleString()]}" for f in schema)

@@ -39,6 +39,9 @@ class Lake:
 
         self.landed_batches = self.table("landing/booking_batches", schemas.BOOKING_BATCH)
         self.landed_payloads = self.table("landing/weather_payloads", schemas.LANDED_PAYLOAD)
+        self.landed_changes = self.table("landing/booked_changes", schemas.BOOKED_CHANGE)
+        self.landed_trips = self.table("landing/booked_trips", schemas.BOOKED_TRIP)
+        self.landed_records = self.table("landing/meter_records", schemas.METER_RECORD)
         self.operational = ParquetTripTable(spark, self.path("operational/taxi_trips"))
 
         self.yellow = MeterFolder(

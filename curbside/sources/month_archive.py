@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbside.errors import ReconciliationError
+from curbside.functions.checksums import checksum_of
 from curbside.functions.money import exact_sum_of
 from curbside.schemas import BOOKED_TRIP, DAY_FOLDER, TEXT, record
 from curbside.sources import files
@@ -106,7 +107,7 @@ class MonthArchive:
     @staticmethod
     def _check(source: DataFrame, written: DataFrame) -> DataFrame:
         """Measure the written months and fail unless counts and checksums match their source."""
-        checksum = F.sum(F.xxhash64(*BOOKED_TRIP.names).cast("decimal(28,0)"))
+        checksum = checksum_of(BOOKED_TRIP.names)
         expected = source.groupBy("year", "month").agg(
             F.count("*").alias("expected_rows"), checksum.alias("expected_checksum")
         )

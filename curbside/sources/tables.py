@@ -24,6 +24,8 @@ class StoredTable:
     partition is written by one task. Otherwise adaptive execution splits large partitions over
     several tasks and packs small ones together.
 
+    ``file_schema`` gives wider types to read the files with, where other tools write them too.
+
     A table has one writer at a time.
     """
 
@@ -32,6 +34,7 @@ class StoredTable:
     schema: StructType
     partition_by: Sequence[str] = ()
     summary: bool = False
+    file_schema: StructType | None = None
 
     @property
     def name(self) -> str:
@@ -42,7 +45,8 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The stored rows in declared column order; fails if the folder is missing."""
-        return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
+        stored = self.spark.read.schema(self.file_schema or self.schema).parquet(self.path)
+        return self._conformed(stored)
 
     def read_or_empty(self) -> DataFrame:
         """The stored rows, or none if nothing has been written yet."""
@@ -83,9 +87,7 @@ class StoredTable:
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """In the partitions that ``rows`` touch, put them in place of the rows with their keys.
 
-        The merged partitions are staged before any stored file is replaced, so a stop at any
-        point leaves either the old files or a complete stage for ``recover``. ``rows`` is read
-        several times and should be checkpointed or cached.
+        ``rows`` is read several times and should be checkpointed.
         """
         self.recover()
         if not self.exists():
@@ -94,13 +96,21 @@ class StoredTable:
         stored, changed = self.read_partitions_of(rows), rows.select(*key)
         same_key = [stored[name].eqNullSafe(changed[name]) for name in key]
         kept = stored.join(changed, same_key, "left_anti")
+        self.rewrite_partitions(kept.unionByName(rows.select(*self.schema.names)))
+
+    def rewrite_partitions(self, rows: DataFrame) -> None:
+        """``replace_partitions`` for rows that were computed from this very table.
+
+        They are staged before any stored file is replaced, so a stop at any point leaves either
+        the old files or a complete stage. Call ``recover`` before reading the table for them.
+        """
         stage = files.StagingFolder(self.spark, self._stages)
-        kept.unionByName(rows.select(*self.schema.names)).write.parquet(stage.path)
+        self._conformed(rows).write.parquet(stage.path)
         self._publish(stage.path)
         stage.discard()
 
     def recover(self) -> None:
-        """Finish an upsert that was stopped after it had staged its partitions."""
+        """Finish a rewrite that was stopped after it had staged its partitions."""
         for stage in files.finished_folders(self.spark, f"{self._stages}/*"):
             if not files.exists(self.spark, f"{stage}/_PUBLISHED"):
                 self._publish(stage)
@@ -117,8 +127,11 @@ class StoredTable:
         writer = self._writer(rows).mode("overwrite").option("partitionOverwriteMode", scope)
         writer.parquet(self.path)
 
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self.schema.names).to(self.schema)
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        rows = rows.select(*self.schema.names).to(self.schema)
+        rows = self._conformed(rows)
         if self.summary and self.partition_by:
             # The hash keeps Spark from reusing an aggregate's shuffle, which for so few rows is
             # merged into one task that would then open every file in turn.

@@ -6,11 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbside.functions.clock import day_parts
-from curbside.schemas import BOOKED_TRIP, DAY_FOLDER, record
+from curbside.schemas import BOOKED_TRIP, DAY_FOLDER, LONG, record
 from curbside.sources.month_archive import MonthArchive
 from curbside.sources.tables import StoredTable
 from curbside.workspace import run_together
 
+_FILED_TRIP = record(BOOKED_TRIP, DAY_FOLDER)
+# Day files that were exported through pandas hold every whole number in 64 bits.
+_ANY_DAY_FILE = record(_FILED_TRIP, passenger_count=LONG, payment_type=LONG)
+
 
 def with_day_folder(trips: DataFrame) -> DataFrame:
     """The twelve trip columns followed by the three that name the pickup's folder."""
@@ -26,7 +30,9 @@ class TripFolders:
     def __init__(self, spark: SparkSession, path: str, undated_path: str, archive_path: str):
         self.spark = spark
         self.path = path
-        self.days = StoredTable(spark, path, record(BOOKED_TRIP, DAY_FOLDER), DAY_FOLDER.names)
+        self.days = StoredTable(
+            spark, path, _FILED_TRIP, DAY_FOLDER.names, file_schema=_ANY_DAY_FILE
+        )
         self.undated = StoredTable(spark, undated_path, BOOKED_TRIP)
         self.archive = MonthArchive(self.days, archive_path)
 
@@ -36,6 +42,10 @@ class TripFolders:
             self.undated.read_or_empty(), allowMissingColumns=True
         )
 
+    def read_or_empty(self) -> DataFrame:
+        """``read``, or no rows if nothing has been written yet."""
+        return self.read() if self.days.exists() else self.days.read_or_empty()
+
     def read_days(self, first: date, last: date) -> DataFrame:
         """The trips of ``first`` to ``last``, without opening a file of any other day folder."""
         folder_date = F.concat_ws("-", *DAY_FOLDER.names)
@@ -58,7 +68,7 @@ class TripFolders:
         )
 
     def add_missing(self, trips: DataFrame, among: Column) -> None:
-        """Add the trips that are not stored yet, searching only stored rows that match ``among``."""
+        """Add the trips that are not stored yet, searching only rows that match ``among``."""
         dated = with_day_folder(trips.where(_is_dated()))
         run_together(
             self.spark,

@@ -4,5 +4,5 @@ None of them sets a watermark: trips are entered weeks late, and one broken cloc
 watermark years ahead. State is kept small by aggregating instead, or is kept in lake tables.
 
 Each job returns a ``DataStreamWriter`` with its checkpoint in the lake. Start it with any trigger,
-or pass it to ``runner.drain``. A batch that is run again after a stop has the same effect.
+or pass it to ``runner.drain``. A batch that is run again after a stop adds nothing twice.
 """

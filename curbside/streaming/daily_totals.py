@@ -4,109 +4,110 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from curbside.functions.money import cents, dollars
+from curbside.functions.money import exact_sum_of
 from curbside.operators.changes import VALID_CHANGED_TRIPS_SQL, latest_changes
-from curbside.operators.summaries import totals
-from curbside.operators.trips import BOOKED_TIMES, is_valid, valid_booked
+from curbside.operators.trips import BOOKED_TIMES, is_valid
 from curbside.schemas import DATE, DOUBLE, LONG, record
-from curbside.sources import files
 from curbside.sources.lake import Lake
 from curbside.sources.snapshots import load
-from curbside.streaming.runner import checkpointed_writer, drain, replay
-from curbside.workspace import checkpointed, materialized
+from curbside.streaming.runner import add_batch_once, checkpointed_writer, drain, replay
+from curbside.workspace import materialized
 
 DAILY_TOTAL = record(pickup_date=DATE, total_trips=LONG, total_revenue=DOUBLE)
 
-_OPENING_TOTAL = record(pickup_date=DATE, total_trips=LONG, total_cents=LONG)
-_SHARE = record(pickup_date=DATE, total_cents=LONG)
-_POSTING = record(trip_id=LONG, change_id=LONG, taken_back=_SHARE, added=_SHARE, batch_id=LONG)
+_SHARE = record(pickup_date=DATE, total_amount=DOUBLE)
+_POSTING = record(trip_id=LONG, change_id=LONG, taken_back=_SHARE, added=_SHARE)
+_LEDGER = "state/booked_daily_totals"
+_OPENING_BATCH = -1
 
 
 class LiveDailyTotals:
-    """Trips and revenue per pickup date of a fixed snapshot plus the changes streamed in since.
+    """Trips and revenue per pickup date of a snapshot plus the changes streamed in since.
 
-    Each batch posts to a ledger, for every trip that it changes, the share that is taken back
-    and the one that is added. No trip table is rewritten. A batch looks only at the postings of
-    earlier batches and replaces its own, so running it again gives the same totals.
+    For every trip that it changes, a batch posts to a narrow ledger the share that is taken back
+    and the one that is added, and then moves the totals by those postings. No trip table is
+    rewritten. A batch looks only at the postings of earlier batches and replaces its own, so
+    running it again gives the same totals.
     """
 
-    def __init__(self, lake: Lake, snapshot: DataFrame):
+    def __init__(self, lake: Lake):
         self.lake = lake
-        self.snapshot = snapshot
-        self.table = lake.summary("booked_daily_totals", DAILY_TOTAL)
-        self._opening = lake.table("state/booked_daily_totals/opening", _OPENING_TOTAL)
-        self._ledger = lake.table("state/booked_daily_totals/ledger", _POSTING, "batch_id")
-
-    def follow(self, change_log: DataFrame) -> DataStreamWriter:
-        """The stream job; the first call also stores the totals of the snapshot."""
-        if not files.finished_folders(self.lake.spark, self._opening.path):
-            self._opening.replace(totals(valid_booked(self.snapshot), "pickup_date"))
-        if not files.finished_folders(self.lake.spark, self.table.path):
-            self._publish()
+        self.table = lake.summary("booked_daily_totals", record(DAILY_TOTAL, batch_id=LONG))
+        self._ledger = lake.table(_LEDGER, record(_POSTING, batch_id=LONG), "batch_id")
+
+    def read(self) -> DataFrame:
+        """One row per pickup date that currently has a valid trip."""
+        return self.table.read().select(*DAILY_TOTAL.names)
+
+    def follow(self, snapshot: DataFrame, change_log: DataFrame) -> DataStreamWriter:
+        """The stream job. Only its very first start reads ``snapshot``, as the opening balance."""
+        self.table.recover()
+        if not self.table.exists():
+            opening = {"change_id": F.lit(None), "taken_back": F.lit(None), "added": _share()}
+            self._post(snapshot.withColumns(opening), _OPENING_BATCH)
         return checkpointed_writer(self.lake, self.table.name, change_log).foreachBatch(self._apply)
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         share = F.when(~F.col("is_deleted"), _share()).alias("added")
         changes = materialized(latest_changes(batch.select("trip_id", "change_id", share)))
+        compared = changes.join(self._standing(changes, batch_id), "trip_id", "left")
         is_newer = F.coalesce(F.col("change_id") > F.col("posted_id"), F.lit(True))
-        postings = changes.join(self._standing(changes, batch_id), "trip_id", "left").where(is_newer)
-        self._ledger.replace_partitions(postings.withColumn("batch_id", F.lit(batch_id)))
-        self._publish()
+        self._post(compared.where(is_newer), batch_id)
 
     def _standing(self, changes: DataFrame, batch_id: int) -> DataFrame:
         """For each changed trip, the share that it has in the totals and the change that set it.
 
-        The range of the changed ids lets the scans skip the files of older trips.
+        The range of the changed ids lets the scan skip the files of older trips.
         """
         first_id, last_id = changes.agg(F.min("trip_id"), F.max("trip_id")).first()
-        posted = self._ledger.read_or_empty().where(F.col("batch_id") < batch_id)
-        versions = posted.select("trip_id", "change_id", "added").union(
-            self.snapshot.select("trip_id", F.lit(None), _share())
-        )
         latest = F.max(F.struct("change_id", "added"))
         return (
-            versions.where(F.col("trip_id").between(F.lit(first_id), F.lit(last_id)))
+            self._ledger.read()
+            .where(F.col("batch_id") < batch_id)
+            .where(F.col("trip_id").between(F.lit(first_id), F.lit(last_id)))
             .join(changes.select("trip_id"), "trip_id", "left_semi")
             .groupBy("trip_id")
             .agg(latest["change_id"].alias("posted_id"), latest["added"].alias("taken_back"))
         )
 
-    def _publish(self) -> None:
-        movements = self._ledger.read_or_empty().select(
-            F.inline(F.array(_movement("taken_back", -1), _movement("added", 1)))
-        )
-        days = (
-            self._opening.read()
-            .unionByName(movements)
-            .where(F.col("pickup_date").isNotNull())
-            .groupBy("pickup_date")
-            .agg(
-                F.sum("total_trips").alias("total_trips"),
-                dollars(F.sum("total_cents")).alias("total_revenue"),
-            )
-        )
-        self.table.replace(checkpointed(days.where(F.col("total_trips") > 0)))
+    def _post(self, postings: DataFrame, batch_id: int) -> None:
+        page = self.lake.table(f"{_LEDGER}/batch_id={batch_id}", _POSTING)
+        page.replace(postings)
+        both_ways = F.array(_movement("taken_back", -1), _movement("added", 1))
+        add_batch_once(self.table, page.read().select(F.inline(both_ways)), batch_id, _balance)
 
 
 def stream_booked_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream a snapshot's change log into the daily booked totals, and read those back."""
-    live = LiveDailyTotals(Lake.scratch(spark), load(spark, data_dir, "booked_trips"))
-    drain(live.follow(replay(spark, data_dir, "booked_changes")))
-    return live.table.read()
+    live = LiveDailyTotals(Lake.scratch(spark))
+    change_log = replay(spark, data_dir, "booked_changes")
+    drain(live.follow(load(spark, data_dir, "booked_trips"), change_log))
+    return live.read()
 
 
 def _share() -> Column:
     """The date and amount with which a trip counts, null if it is not valid."""
     pickup_date = F.col("pickup_datetime").cast("date").alias("pickup_date")
-    counted = F.struct(pickup_date, cents("total_amount").alias("total_cents"))
-    return F.when(is_valid(BOOKED_TIMES), counted)
+    return F.when(is_valid(BOOKED_TIMES), F.struct(pickup_date, "total_amount"))
 
 
 def _movement(share: str, sign: int) -> Column:
     return F.struct(
         F.col(share)["pickup_date"].alias("pickup_date"),
         F.lit(sign).alias("total_trips"),
-        (F.col(share)["total_cents"] * sign).alias("total_cents"),
+        (F.col(share)["total_amount"] * sign).alias("total_revenue"),
+    )
+
+
+def _balance(movements: DataFrame) -> DataFrame:
+    return (
+        movements.where(F.col("pickup_date").isNotNull())
+        .groupBy("pickup_date")
+        .agg(
+            F.sum("total_trips").alias("total_trips"),
+            exact_sum_of("total_revenue").alias("total_revenue"),
+        )
+        .where(F.col("total_trips") > 0)
     )
 
 

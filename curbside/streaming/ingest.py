@@ -1,13 +1,14 @@
 """Continuous counterparts of the nightly steps that bring data into the lake."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from curbside.operators import payloads as payload_ops
 from curbside.operators.payloads import LATEST_READINGS_SQL
 from curbside.operators.summaries import yellow_hourly
 from curbside.plans.deliveries import absorb_delivery
-from curbside.schemas import DATE, DOUBLE, LONG, METER_RECORD, TEXT, TIME, record
+from curbside.schemas import DATE, DOUBLE, LONG, TEXT, TIME, record
 from curbside.sources.lake import Lake
 from curbside.sources.tables import StoredTable, empty_frame
 from curbside.sources.trip_folders import with_day_folder
@@ -32,6 +33,8 @@ def keep_hourly_table(lake: Lake, records: DataFrame) -> DataStreamWriter:
     Recomputing the touched dates from the lake needs no state, and a repeated batch is just
     more copies.
     """
+    if not lake.yellow.exists():
+        lake.yellow.create(empty_frame(lake.spark, records.schema))
 
     def store(batch: DataFrame) -> None:
         lake.hourly.replace_partitions(yellow_hourly(absorb_delivery(lake, batch)))
@@ -42,13 +45,17 @@ def keep_hourly_table(lake: Lake, records: DataFrame) -> DataStreamWriter:
 def land_booked_trips(lake: Lake, trips: DataFrame) -> DataStreamWriter:
     """Append every trip to the folder of its pickup date, exactly once.
 
-    The file sink lists its committed files in a log that Spark readers obey, so the day folders
-    must be left to this job: it replaces the nightly extract rather than running next to it.
+    Spark's file sink would hide the files that the nightly extract wrote before it, and show
+    those of failed tasks to other engines. Instead each batch leaves out the trips that their
+    folder already has, searching only its own range of ids.
     """
-    days = lake.booked.days
-    rows = with_day_folder(trips).hint("rebalance", *days.partition_by)
-    writer = checkpointed_writer(lake, days.name, rows).format("parquet")
-    return writer.partitionBy(*days.partition_by).option("path", days.path)
+
+    def store(batch: DataFrame) -> None:
+        first_id, last_id = batch.agg(F.min("trip_id"), F.max("trip_id")).first()
+        if first_id is not None:
+            lake.booked.add_missing(batch, among=F.col("trip_id").between(first_id, last_id))
+
+    return for_each_batch(lake, lake.booked.days.name, trips, "append", store)
 
 
 def current_weather_table(lake: Lake) -> StoredTable:
@@ -83,7 +90,6 @@ def keep_current_weather(lake: Lake, payloads: DataFrame) -> DataStreamWriter:
 def stream_yellow_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream a snapshot's meter records into the hourly table, and read the table back."""
     lake = Lake.scratch(spark)
-    lake.yellow.create(empty_frame(spark, METER_RECORD))
     drain(keep_hourly_table(lake, replay(spark, data_dir, "yellow_trips")))
     return lake.hourly.read_or_empty()
 
@@ -92,7 +98,7 @@ def stream_booked_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream a snapshot's booked trips into their day folders, and read those back."""
     lake = Lake.scratch(spark)
     drain(land_booked_trips(lake, replay(spark, data_dir, "booked_trips")))
-    return lake.booked.days.read_or_empty()
+    return lake.booked.read_or_empty()
 
 
 def stream_weather_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

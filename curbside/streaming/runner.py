@@ -4,24 +4,29 @@ import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from curbside.sources.lake import Lake
 from curbside.sources.snapshots import load, table_path
+from curbside.sources.tables import StoredTable
 from curbside.workspace import new_folder
 
 
 def file_stream(
-    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
+    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int
 ) -> DataFrame:
     """The rows of the Parquet files that are in ``folder`` or arrive there."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
 
 
+def arrivals(landing: StoredTable, files_per_batch: int = 1000) -> DataFrame:
+    """A landing folder as a stream, in which a long backlog is taken a part at a time."""
+    return file_stream(landing.spark, landing.path, landing.schema, files_per_batch)
+
+
 def replay(spark: SparkSession, data_dir: str, name: str, batches: int = 3) -> DataFrame:
     """A whole snapshot table as a stream of about ``batches`` batches.
 
@@ -50,6 +55,21 @@ def for_each_batch(
     return writer.foreachBatch(lambda batch, _: store(batch))
 
 
+def add_batch_once(
+    table: StoredTable, arrived: DataFrame, batch_id: int, combine: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Rewrite the partitions that a batch touches as ``combine`` of their rows and the batch's.
+
+    Rewritten rows are stamped with the ``batch_id``, so a batch that is run again after a stop
+    finds its stamp and adds nothing.
+    """
+    table.recover()
+    stored = table.read_partitions_of(arrived)
+    if stored.where(F.col("batch_id") == batch_id).isEmpty():
+        combined = combine(stored.drop("batch_id").unionByName(arrived))
+        table.rewrite_partitions(combined.withColumn("batch_id", F.lit(batch_id)))
+
+
 def drain(writer: DataStreamWriter) -> StreamingQuery:
     """Process everything that has arrived, batch by batch, and stop."""
     query = writer.trigger(availableNow=True).start()

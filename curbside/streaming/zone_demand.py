@@ -1,16 +1,24 @@
-"""Live booked demand per pickup zone. State is one row per zone and time slot, not per trip."""
+"""Live booked demand per pickup zone. What is kept grows with zones and time, not with trips."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from curbside.functions.clock import month_label, time_slot
-from curbside.functions.money import dollars
+from curbside.functions.money import dollars, exact_sum_of
 from curbside.operators.trips import VALID_BOOKED_SQL, valid_booked
 from curbside.schemas import DOUBLE, LONG, TEXT, TIME, record
 from curbside.sources.lake import Lake
 from curbside.sources.tables import StoredTable
-from curbside.streaming.runner import drain, for_each_batch, replay
+from curbside.streaming.runner import (
+    add_batch_once,
+    checkpointed_writer,
+    drain,
+    for_each_batch,
+    replay,
+)
 from curbside.workspace import checkpointed
 
 ZONE_WINDOW = record(
@@ -33,12 +41,7 @@ BUSY_SPELL = record(
 
 def sliding_demand_table(lake: Lake) -> StoredTable:
     """One row per zone and window with a pickup, kept by ``keep_sliding_demand``."""
-    return lake.summary("zone_sliding_demand", ZONE_WINDOW, "month")
-
-
-def busy_spells_table(lake: Lake) -> StoredTable:
-    """One row per spell, kept by ``keep_busy_spells``."""
-    return lake.table("processed/zone_busy_spells", BUSY_SPELL)
+    return lake.table("processed/zone_sliding_demand", ZONE_WINDOW, "month")
 
 
 def keep_sliding_demand(
@@ -65,29 +68,58 @@ def keep_sliding_demand(
     return for_each_batch(lake, table.name, windows, "update", store)
 
 
-def keep_busy_spells(lake: Lake, trips: DataFrame, max_gap_seconds: int = 1800) -> DataStreamWriter:
-    """Keep each zone's spells of pickups that are at most ``max_gap_seconds`` apart.
+class BusySpells:
+    """Each zone's spells of pickups that are at most ``max_gap`` apart.
 
-    A session window would send all of a zone's trips to one task. Here the stream sums them in
-    slots as long as the gap, inside which no spell can end. A late trip may unite spells of any
-    age, so each batch links all slots into spells anew.
+    A session window would send all of a zone's trips to one task and, without a watermark, hold
+    every spell in state. Here a batch sums its trips in slots as long as the gap, inside which no
+    spell can end, and links those to the stored spells. Spells are stored cut at the ends of
+    months, so a batch rewrites only the months of its own trips, however late they are.
     """
-    table = busy_spells_table(lake)
-    slots = (
-        _located(trips)
-        .groupBy("pickup_location_id", time_slot("pickup_datetime", max_gap_seconds).alias("slot"))
-        .agg(
-            F.min("pickup_datetime").alias("first_pickup"),
-            F.max("pickup_datetime").alias("last_pickup"),
-            F.count("*").alias("total_trips"),
-            F.sum("total_cents").alias("total_cents"),
-        )
-    )
 
-    def store(all_slots: DataFrame) -> None:
-        table.replace(checkpointed(_link_slots(all_slots, max_gap_seconds)))
+    def __init__(self, lake: Lake, max_gap: timedelta = timedelta(minutes=30)):
+        self.lake = lake
+        self.max_gap = max_gap
+        self.table = lake.table(
+            "processed/zone_busy_spells", record(BUSY_SPELL, batch_id=LONG, month=TEXT), "month"
+        )
 
-    return for_each_batch(lake, table.name, slots, "complete", store)
+    def read(self) -> DataFrame:
+        """One row per spell, with those that were cut at the end of a month whole again."""
+        stored, gap = self.table.read_or_empty(), F.lit(self.max_gap)
+        opens_in = F.trunc((F.col("first_pickup") - gap).cast("date"), "month")
+        closes_in = F.trunc((F.col("last_pickup") + gap).cast("date"), "month")
+        inside = stored.where(opens_in == closes_in).select(*BUSY_SPELL.names)
+        return inside.unionByName(self._link(stored.where(opens_in != closes_in)))
+
+    def follow(self, trips: DataFrame) -> DataStreamWriter:
+        """The stream job."""
+        return checkpointed_writer(self.lake, self.table.name, trips).foreachBatch(self._apply)
+
+    def _apply(self, batch: DataFrame, batch_id: int) -> None:
+        trips = _located(batch).withColumns(
+            {
+                "month": month_label("pickup_datetime"),
+                "first_pickup": F.col("pickup_datetime"),
+                "last_pickup": F.col("pickup_datetime"),
+                "total_trips": F.lit(1),
+                "total_revenue": F.col("total_amount"),
+            }
+        )
+        slot = time_slot("pickup_datetime", int(self.max_gap.total_seconds())).alias("slot")
+        slots = checkpointed(_merged(trips, "pickup_location_id", "month", slot).drop("slot"))
+        add_batch_once(self.table, slots, batch_id, lambda rows: self._link(rows, "month"))
+
+    def _link(self, stretches: DataFrame, *within: str) -> DataFrame:
+        """Merge a zone's stretches that overlap or lie no further apart than the gap."""
+        keys = ("pickup_location_id", *within)
+        in_order = Window.partitionBy(*keys).orderBy("first_pickup")
+        earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+        reach = F.max("last_pickup").over(earlier) + F.lit(self.max_gap)
+        numbered = stretches.withColumn("after_gap", F.col("first_pickup") > reach).withColumn(
+            "spell", F.count_if("after_gap").over(in_order)
+        )
+        return _merged(numbered, *keys, "spell").drop("spell")
 
 
 def stream_zone_sliding_demand(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,28 +131,22 @@ def stream_zone_sliding_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_zone_busy_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream a snapshot's booked trips into each zone's spells of unbroken demand."""
-    lake = Lake.scratch(spark)
-    drain(keep_busy_spells(lake, replay(spark, data_dir, "booked_trips")))
-    return busy_spells_table(lake).read_or_empty()
+    spells = BusySpells(Lake.scratch(spark))
+    drain(spells.follow(replay(spark, data_dir, "booked_trips")))
+    return spells.read()
 
 
 def _located(trips: DataFrame) -> DataFrame:
     return valid_booked(trips).where(F.col("pickup_location_id").isNotNull())
 
 
-def _link_slots(slots: DataFrame, max_gap_seconds: int) -> DataFrame:
-    in_zone = Window.partitionBy("pickup_location_id").orderBy("slot")
-    reach = F.lag("last_pickup").over(in_zone) + F.make_dt_interval(secs=F.lit(max_gap_seconds))
-    return (
-        slots.withColumn("after_gap", F.col("first_pickup") > reach)
-        .withColumn("spell", F.count_if("after_gap").over(in_zone))
-        .groupBy("pickup_location_id", "spell")
-        .agg(
-            F.min("first_pickup").alias("first_pickup"),
-            F.max("last_pickup").alias("last_pickup"),
-            F.sum("total_trips").alias("total_trips"),
-            dollars(F.sum("total_cents")).alias("total_revenue"),
-        )
+def _merged(stretches: DataFrame, *keys: str | Column) -> DataFrame:
+    """The stretches of each group as one."""
+    return stretches.groupBy(*keys).agg(
+        F.min("first_pickup").alias("first_pickup"),
+        F.max("last_pickup").alias("last_pickup"),
+        F.sum("total_trips").alias("total_trips"),
+        exact_sum_of("total_revenue").alias("total_revenue"),
     )
 
 

@@ -1,0 +1,67 @@
+"""The Spark session, an empty lake, and the snapshots that queries are tried on."""
+
+import os
+from collections.abc import Iterator
+
+import pytest
+from pyspark.sql import SparkSession
+
+from curbside.session import build_session
+from curbside.sources.lake import Lake
+from tests.awkward import awkward_tables
+from tests.rows import write_snapshot
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory) -> Iterator[SparkSession]:
+    """A session in a zone with daylight saving, which no result may depend on."""
+    folder = tmp_path_factory.mktemp("spark")
+    java_options = [
+        "-XX:+UseParallelGC",
+        "-XX:TieredStopAtLevel=1",
+        "-XX:ReservedCodeCacheSize=512m",
+        f"-Dderby.stream.error.file={folder / 'derby.log'}",
+    ]
+    session = build_session(
+        min(os.cpu_count(), 8),
+        {
+            "spark.checkpoint.dir": str(folder / "shared"),
+            "spark.driver.extraJavaOptions": " ".join(java_options),
+            "spark.sql.session.timeZone": "America/New_York",
+            "spark.sql.shuffle.partitions": "3",
+            "spark.sql.warehouse.dir": str(folder / "warehouse"),
+        },
+    )
+    session.sparkContext.setLogLevel("ERROR")
+    yield session
+    session.stop()
+
+
+@pytest.fixture
+def lake(spark) -> Lake:
+    return Lake.scratch(spark)
+
+
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory) -> str:
+    return write_snapshot(tmp_path_factory.mktemp("awkward"), awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory) -> str:
+    return write_snapshot(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(scope="session")
+def small() -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium() -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(params=["awkward", "empty", "small"])
+def snapshot(request) -> str:
+    return request.getfixturevalue(request.param)
