@@ -31,6 +31,7 @@ def train(hourly: DataFrame, weather: DataFrame, first_day: date, model_path: st
         F.col("actual_trips").cast("double"),
         lambda n: GeneralizedLinearRegression(family="poisson", regParam=1 / n, tol=1e-4),
         model_path,
+        untrained_prediction=0,
     )
 
 
@@ -41,8 +42,8 @@ def forecast(
     days = hourly.sparkSession.range((last_day - first_day).days + 1, numPartitions=1).select(
         F.date_add(F.lit(first_day), F.col("id").cast("int")).alias("pickup_date")
     )
-    scored = training.apply_saved(_all_hours(days, hourly, weather), _features(first_day), model_path)
-    return scored.select(
+    hours = _all_hours(days, hourly, weather)
+    return training.apply_saved(hours, _features(first_day), model_path).select(
         "pickup_date", "pickup_hour", "actual_trips", F.col("prediction").alias("predicted_trips")
     )
 

@@ -1,5 +1,6 @@
 """The ride time of a booked trip, from what is known at its pickup."""
 
+import math
 from datetime import date
 
 from pyspark.ml.regression import LinearRegression
@@ -18,6 +19,7 @@ from curbside.workspace import materialized, new_folder
 PLAUSIBLE_MINUTES = (1, 240)
 # A zone or hour needs about this many trips before its own effect outweighs the average.
 PRIOR_TRIPS = 5
+TYPICAL_MINUTES = 15
 
 
 def train(trips: DataFrame, weather: DataFrame, model_path: str) -> None:
@@ -29,16 +31,19 @@ def train(trips: DataFrame, weather: DataFrame, model_path: str) -> None:
         trips.join(weather, "pickup_date", "left"),
         _features(),
         F.log(clamp(_minutes(), *PLAUSIBLE_MINUTES)),
-        lambda n: LinearRegression(solver="normal", regParam=PRIOR_TRIPS / n, standardization=False),
+        lambda n: LinearRegression(
+            solver="normal", regParam=PRIOR_TRIPS / n, standardization=False
+        ),
         model_path,
+        untrained_prediction=math.log(TYPICAL_MINUTES),
     )
 
 
 def predict(trips: DataFrame, weather: DataFrame, model_path: str) -> DataFrame:
     """Each trip's actual and predicted minutes."""
-    scored = training.apply_saved(trips.join(weather, "pickup_date", "left"), _features(), model_path)
+    known = trips.join(weather, "pickup_date", "left")
     predicted = clamp(F.exp("prediction"), *PLAUSIBLE_MINUTES)
-    return scored.select(
+    return training.apply_saved(known, _features(), model_path).select(
         "trip_id", _minutes().alias("actual_mins"), predicted.alias("predicted_mins")
     )
 
@@ -75,7 +80,11 @@ def _minutes() -> Column:
 def _features() -> Features:
     log_miles = F.log(clamp(F.col("trip_distance"), 0.1, 100))
     return Features(
-        numbers={"log_miles": log_miles, "log_miles_squared": log_miles**2, **training.precipitation()},
+        numbers={
+            "log_miles": log_miles,
+            "log_miles_squared": log_miles**2,
+            **training.precipitation(),
+        },
         categories={
             "hour": training.hour_category(),
             "pickup_zone": training.zone_category("pickup_location_id"),

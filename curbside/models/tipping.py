@@ -4,7 +4,6 @@ from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,14 +34,14 @@ def train(trips: DataFrame, model_path: str) -> None:
             family="binomial", regParam=PRIOR_PRECISION / n, standardization=False, tol=1e-5
         ),
         model_path,
+        untrained_prediction=0.5,
     )
 
 
 def predict(trips: DataFrame, model_path: str) -> DataFrame:
     """Whether each trip was tipped, and how likely the model found that."""
-    probability = vector_to_array(F.col("probability"))[1]
     return training.apply_saved(trips, _features(), model_path).select(
-        "trip_id", _tipped().alias("tipped"), probability.alias("tip_probability")
+        "trip_id", _tipped().alias("tipped"), F.col("prediction").alias("tip_probability")
     )
 
 

@@ -6,7 +6,8 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,26 +39,36 @@ def fit_and_save(
     label: Column,
     make_estimator: Callable[[int], Estimator],
     model_path: str,
+    untrained_prediction: float,
 ) -> None:
-    """Fit the estimator that ``make_estimator`` gives for the number of rows, and save it."""
+    """Fit the estimator that ``make_estimator`` gives for the number of rows, and save it.
+
+    Without any row, as in a new city, the saved model always gives ``untrained_prediction``.
+    """
     examples = materialized(
         features.add_to(rows).select(*features.numbers, *features.categories, label.alias("label"))
     )
-    example_count = examples.count()
-    if example_count == 0:
-        raise ValueError("there is nothing to learn from in the training period")
-    encoded = [f"{name}_encoded" for name in features.categories]
-    stages = [
-        OneHotEncoder(inputCols=list(features.categories), outputCols=encoded, handleInvalid="keep"),
-        VectorAssembler(inputCols=[*features.numbers, *encoded], outputCol="features"),
-        make_estimator(example_count),
-    ]
+    if example_count := examples.count():
+        categories = list(features.categories)
+        encoded = [f"{name}_encoded" for name in categories]
+        stages = [
+            OneHotEncoder(inputCols=categories, outputCols=encoded, handleInvalid="keep"),
+            VectorAssembler(inputCols=[*features.numbers, *encoded], outputCol="features"),
+            make_estimator(example_count),
+        ]
+    else:
+        log.warning("nothing to learn from: %s predicts a constant", model_path)
+        constant = f"SELECT *, double({untrained_prediction}) AS prediction FROM __THIS__"
+        stages = [SQLTransformer(statement=constant)]
     Pipeline(stages=stages).fit(examples).save(model_path)
 
 
 def apply_saved(rows: DataFrame, features: Features, model_path: str) -> DataFrame:
-    """``rows`` with the output columns of the saved model."""
-    return PipelineModel.load(model_path).transform(features.add_to(rows))
+    """``rows`` with the saved model's ``prediction``; a classifier's is the chance of a yes."""
+    scored = PipelineModel.load(model_path).transform(features.add_to(rows))
+    if "probability" in scored.columns:
+        return scored.withColumn("prediction", vector_to_array(F.col("probability"))[1])
+    return scored
 
 
 def report_quality(spark: SparkSession, model_path: str, quality: Mapping[str, object]) -> None:

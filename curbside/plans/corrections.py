@@ -116,8 +116,8 @@ def _day() -> Column:
 
 
 def _versions(trips: DataFrame, in_old: Column, in_new: Column) -> DataFrame:
-    counted = {"in_old": in_old, "in_new": in_new}
-    return trips.select("pickup_date", "total_cents").withColumns(counted)
+    sides = (in_old.alias("in_old"), in_new.alias("in_new"))
+    return trips.select("pickup_date", "total_cents", *sides)
 
 
 RESTATED_DAYS_SQL = f"""

@@ -1,6 +1,6 @@
 """What cleaning drops from the meter records, why, and what that does to revenue."""
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbside.errors import ReconciliationError
@@ -14,18 +14,18 @@ from curbside.operators.trips import (
     cleaning_rules,
     fails,
     is_valid,
-    valid_yellow,
     with_measures,
 )
 from curbside.schemas import METER_RECORD, TEXT, record
 from curbside.sources.lake import Lake
 from curbside.sources.snapshots import load
+from curbside.workspace import materialized
 
 COPIES_PER_CHUNK = 100_000
 
 
 def judge_records(records: DataFrame) -> DataFrame:
-    """Each distinct record with its ``count`` and the first ``broken_rule``, null if it is valid."""
+    """Each distinct record with its ``count`` and first ``broken_rule``, null if it is valid."""
     broken = [F.when(fails(rule), reason) for reason, rule in cleaning_rules(YELLOW_TIMES).items()]
     return records.groupBy(*records.columns).count().withColumn("broken_rule", F.coalesce(*broken))
 
@@ -56,16 +56,16 @@ def rejected_records(judged: DataFrame, copies_per_chunk: int = COPIES_PER_CHUNK
 def quarantine_rejects(lake: Lake, records: DataFrame) -> DataFrame:
     """Store the rejected records, and fail unless they and the kept trips add up to the input."""
     table = lake.table("quarantine/yellow_taxi", record(records.schema, reason=TEXT))
-    on_the_way = Observation()
     is_kept = F.col("broken_rule").isNull()
-    judged = judge_records(records).observe(on_the_way, F.count_if(is_kept).alias("kept"))
-    table.replace(rejected_records(judged))
+    # Valid records without copies are only tallied, so the records are deduplicated just once.
+    suspect = F.when(~is_kept | (F.col("count") > 1), F.struct("*")).alias("suspect")
+    judged = judge_records(records).select(suspect, is_kept.alias("kept"))
+    tally = materialized(judged.groupBy("suspect").agg(F.count_if("kept").alias("kept")))
+    table.replace(rejected_records(tally.select("suspect.*")))
+    kept = tally.agg(F.sum("kept")).first()[0] or 0
     raw, rejected = records.count(), table.read().count()
-    # Tasks that ran twice inflate an observed count, so a mismatch is confirmed by a recount.
-    if on_the_way.get.get("kept") != raw - rejected:
-        kept = valid_yellow(records).count()
-        if kept != raw - rejected:
-            raise ReconciliationError(f"{kept} kept and {rejected} rejected of {raw} records")
+    if kept + rejected != raw:
+        raise ReconciliationError(f"{kept} kept and {rejected} rejected of {raw} records")
     return table.read()
 
 

@@ -1,8 +1,10 @@
 """Comparing Spark results with rows that were worked out another way."""
 
+import io
 import math
 import os
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -42,6 +44,13 @@ def assert_same_rows(
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
+def physical_plan(frame: DataFrame) -> str:
+    """What ``explain("formatted")`` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def _ordered(rows: DataFrame | Iterable[tuple]) -> list[tuple]:
     def key(row: tuple) -> list:
         return [(value is not None, value) for value in row]

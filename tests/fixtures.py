@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 from curbside.session import build_session
 from curbside.sources.lake import Lake
 from tests.awkward import awkward_tables
-from tests.rows import write_snapshot
+from tests.rows import batched, booked, cancellation, meter, payload, weather_file, write_snapshot
 
 
 @pytest.fixture(scope="session")
@@ -52,6 +52,20 @@ def empty(tmp_path_factory) -> str:
     return write_snapshot(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture(scope="session")
+def two_days(tmp_path_factory) -> str:
+    """The 4th and 5th of January 2025, as things stand before the night of the 5th."""
+    tables = {
+        "yellow_trips": [meter("2025-01-04"), meter(), meter(), meter("2025-01-05 11:00")],
+        "booked_trips": [booked(11, "2025-01-04"), booked(12), booked(13, None)],
+        "booking_batches": [batched(1), batched(1)],
+        "booked_changes": [cancellation(1, 11)],
+        "weather_files": [weather_file("2025-01-04"), weather_file(None)],
+        "weather_payloads": [payload(1, "2025-01-05 22:00")],
+    }
+    return write_snapshot(tmp_path_factory.mktemp("two-days"), tables)
+
+
 @pytest.fixture(scope="session")
 def small() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

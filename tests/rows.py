@@ -120,10 +120,20 @@ def frame(spark: SparkSession, schema: StructType, rows: Iterable[dict]) -> Data
     return spark.createDataFrame(_arrow_table(schema, rows), schema)
 
 
+def trip_ids(trips: DataFrame) -> list[int]:
+    """The ids of ``trips`` in order, repeats included."""
+    return sorted(trip.trip_id for trip in trips.select("trip_id").collect())
+
+
+def write_file(path: Path, schema: StructType, rows: Iterable[dict]) -> None:
+    """Write ``rows`` as one Parquet file, as a tool other than Spark would."""
+    pq.write_table(_arrow_table(schema, rows), path)
+
+
 def write_snapshot(folder: Path, tables: Mapping[str, Iterable[dict]]) -> str:
     """Write a snapshot folder in which the tables that are not given are empty."""
     for name, schema in {**DECLARED_SCHEMAS, "yellow_arrivals": DRIFTED_METER_RECORD}.items():
-        pq.write_table(_arrow_table(schema, tables.get(name, ())), folder / f"{name}.parquet")
+        write_file(folder / f"{name}.parquet", schema, tables.get(name, ()))
     return str(folder)
 
 
@@ -133,5 +143,11 @@ def data_files(folder: str | Path) -> dict[str, int]:
     return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in found}
 
 
+def spoil_files(folder: str) -> None:
+    """Overwrite the data files below ``folder`` with made-up junk, so that opening one fails."""
+    for name in data_files(folder):
+        Path(folder, name).write_text("this was a Parquet file")
+
+
 def _arrow_table(schema: StructType, rows: Iterable[dict]) -> pa.Table:
     return pa.Table.from_pylist(list(rows), to_arrow_schema(schema))
