@@ -5,14 +5,14 @@ import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbside.sources import files
-from curbside.workspace import materialized
+from curbside.workspace import temporary_table
 
 log = logging.getLogger(__name__)
 
@@ -32,6 +32,15 @@ class Features:
     def add_to(self, rows: DataFrame) -> DataFrame:
         return rows.withColumns({**self.numbers, **self.categories})
 
+    def encoding(self) -> list[Estimator | Transformer]:
+        """The pipeline stages that turn the inputs into the vector ``features``."""
+        categories = list(self.categories)
+        encoded = [f"{name}_encoded" for name in categories]
+        return [
+            OneHotEncoder(inputCols=categories, outputCols=encoded, handleInvalid="keep"),
+            VectorAssembler(inputCols=[*self.numbers, *encoded], outputCol="features"),
+        ]
+
 
 def fit_and_save(
     rows: DataFrame,
@@ -45,22 +54,15 @@ def fit_and_save(
 
     Without any row, as in a new city, the saved model always gives ``untrained_prediction``.
     """
-    examples = materialized(
-        features.add_to(rows).select(*features.numbers, *features.categories, label.alias("label"))
-    )
-    if example_count := examples.count():
-        categories = list(features.categories)
-        encoded = [f"{name}_encoded" for name in categories]
-        stages = [
-            OneHotEncoder(inputCols=categories, outputCols=encoded, handleInvalid="keep"),
-            VectorAssembler(inputCols=[*features.numbers, *encoded], outputCol="features"),
-            make_estimator(example_count),
-        ]
-    else:
-        log.warning("nothing to learn from: %s predicts a constant", model_path)
-        constant = f"SELECT *, double({untrained_prediction}) AS prediction FROM __THIS__"
-        stages = [SQLTransformer(statement=constant)]
-    Pipeline(stages=stages).fit(examples).save(model_path)
+    inputs = (*features.numbers, *features.categories)
+    with temporary_table(features.add_to(rows).select(*inputs, label.alias("label"))) as examples:
+        if example_count := examples.count():
+            stages = [*features.encoding(), make_estimator(example_count)]
+        else:
+            log.warning("nothing to learn from: %s predicts a constant", model_path)
+            constant = f"SELECT *, double({untrained_prediction}) AS prediction FROM __THIS__"
+            stages = [SQLTransformer(statement=constant)]
+        Pipeline(stages=stages).fit(examples).save(model_path)
 
 
 def apply_saved(rows: DataFrame, features: Features, model_path: str) -> DataFrame:

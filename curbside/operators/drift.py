@@ -51,7 +51,9 @@ def check_columns(delivered: StructType, expected: StructType = METER_RECORD) ->
         added=[name for name in found if name not in wanted],
         missing=[name for name in wanted if name not in found],
         retyped={
-            name: (kind, found[name]) for name, kind in wanted.items() if found.get(name, kind) != kind
+            name: (kind, found[name])
+            for name, kind in wanted.items()
+            if found.get(name, kind) != kind
         },
     )
 

@@ -1,14 +1,45 @@
-"""Spreading the rows of one join key over many tasks, at no cost to keys with few rows.
+"""Spreading the rows of a hot key over many tasks, at no cost to keys with few rows.
 
-The large side of a join gives each row a salt. The small side, an aggregate of the same rows,
-notes which salts occur under each key and repeats its row for exactly those. Adaptive execution
-splits whatever is still too large.
+For a write, ``hot_key_salt`` finds the hot keys and salts only those.
+
+For a join, the large side gives each row a salt. The small side, an aggregate of the same rows,
+notes which salts occur under each key and repeats its row for exactly those.
+
+In both cases adaptive execution splits whatever is still too large.
 """
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SALTS = 64
+MIN_ROWS_PER_SALT = 2_000
+
+# Pieces reach tasks by hash, so there are several per task to even out the luck of the draw.
+_PIECES_PER_TASK = 4
+
+
+def hot_key_salt(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A salt that varies under keys with more than one task's share of the rows, else zero.
+
+    It costs one count of the keys. There are fewer such keys than tasks, so they fit into the
+    expression. Even equal rows are spread, by the input split that they come from.
+    """
+    tasks, key = rows.sparkSession.sparkContext.defaultParallelism, F.xxhash64(*keys)
+    counted = rows.select(key.alias("key")).rollup("key").count()
+    sizes = dict(counted.orderBy(F.desc("count"), "key").take(tasks))
+    total = sizes.pop(None, 0)
+    rows_per_salt = max(MIN_ROWS_PER_SALT, total // (tasks * _PIECES_PER_TASK))
+    salts = [
+        f"{hot}L, {size // rows_per_salt}"
+        for hot, size in sizes.items()
+        if size * tasks > total and size >= 2 * rows_per_salt
+    ]
+    if not salts:
+        return F.lit(0)
+    lot = F.xxhash64(*rows.columns, F.spark_partition_id())
+    return F.zeroifnull(F.pmod(lot, F.try_element_at(F.expr(f"map({', '.join(salts)})"), key)))
 
 
 def salt_of(*columns: str) -> Column:

@@ -10,7 +10,7 @@ from curbside.schemas import BOOKED_TRIP, BOOLEAN, DATE, LONG, record
 from curbside.sources import files
 from curbside.sources.lake import Lake
 from curbside.sources.snapshots import load
-from curbside.workspace import materialized
+from curbside.workspace import temporary_table
 
 _COPIED_TRIP = record(BOOKED_TRIP, change_id=LONG, is_deleted=BOOLEAN, pickup_date=DATE)
 
@@ -42,21 +42,15 @@ class TripCopy:
     def apply(self, change_log: DataFrame) -> int:
         """Insert, update and delete trips, and say how many; only their days are rewritten."""
         self.table.recover()
-        changes = materialized(self._unapplied(change_log))
-        arrivals = changes.where(~F.col("is_deleted")).withColumn("pickup_date", _day())
-        moved = F.col("was_stored") & ~F.col("old_date").eqNullSafe(_day())
-        markers = changes.where(F.col("is_deleted") | moved).select(
-            "trip_id",
-            "change_id",
-            F.lit(True).alias("is_deleted"),
-            F.col("old_date").alias("pickup_date"),
-        )
-        self.table.upsert(arrivals.unionByName(markers, allowMissingColumns=True), ["trip_id"])
-        return changes.count()
-
-    def _unapplied(self, change_log: DataFrame) -> DataFrame:
-        """Deciding entries that are newer than the copy, with the day their trip is stored in."""
-        latest = materialized(latest_changes(change_log))
+        with (
+            temporary_table(latest_changes(change_log)) as latest,
+            temporary_table(self._unapplied(latest)) as changes,
+        ):
+            self.table.upsert(_rows_to_store(changes), ["trip_id"])
+            return changes.count()
+
+    def _unapplied(self, latest: DataFrame) -> DataFrame:
+        """The entries that are newer than the copy, with the day their trip is stored in."""
         is_trip = ~F.col("is_deleted")
         known = (
             self.table.read_or_empty()
@@ -115,6 +109,19 @@ def _day() -> Column:
     return F.col("pickup_datetime").cast("date")
 
 
+def _rows_to_store(changes: DataFrame) -> DataFrame:
+    """Each trip's new row, and a marker for the day that it leaves."""
+    arrivals = changes.where(~F.col("is_deleted")).withColumn("pickup_date", _day())
+    moved = F.col("was_stored") & ~F.col("old_date").eqNullSafe(_day())
+    markers = changes.where(F.col("is_deleted") | moved).select(
+        "trip_id",
+        "change_id",
+        F.lit(True).alias("is_deleted"),
+        F.col("old_date").alias("pickup_date"),
+    )
+    return arrivals.unionByName(markers, allowMissingColumns=True)
+
+
 def _versions(trips: DataFrame, in_old: Column, in_new: Column) -> DataFrame:
     sides = (in_old.alias("in_old"), in_new.alias("in_new"))
     return trips.select("pickup_date", "total_cents", *sides)

@@ -91,10 +91,12 @@ def yellow_hourly_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def yellow_schema_drift_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store both meter deliveries as one table, and give its control totals per month."""
     names = ("yellow_trips", "yellow_arrivals")
-    combined = combine_deliveries({name: load_as_delivered(spark, data_dir, name) for name in names})
+    deliveries = {name: load_as_delivered(spark, data_dir, name) for name in names}
+    combined = combine_deliveries(deliveries)
     path = new_folder(spark, "meter-records")
     combined.write.partitionBy("delivery").parquet(path)
     month_start = F.trunc(F.col(YELLOW_TIMES.pickup).cast("date"), "month")
+    passengers = F.col("passenger_count").cast("decimal(18,6)")
     return (
         spark.read.schema(combined.schema)
         .parquet(path)
@@ -103,7 +105,7 @@ def yellow_schema_drift_read(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count("*").alias("row_count"),
             F.count("passenger_count").alias("passenger_rows"),
             F.count("zone_fee").alias("zone_fee_rows"),
-            F.sum(F.col("passenger_count").cast("decimal(18,6)")).cast("double").alias("passengers"),
+            F.sum(passengers).cast("double").alias("passengers"),
             exact_sum_of("zone_fee").alias("zone_fees"),
             exact_sum_of("total_amount").alias("total_amount"),
         )

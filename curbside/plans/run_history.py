@@ -12,7 +12,7 @@ from curbside.sources import files
 from curbside.sources.lake import Lake
 from curbside.sources.snapshots import load
 from curbside.sources.tables import empty_frame
-from curbside.workspace import materialized
+from curbside.workspace import temporary_table
 
 RUN_ORDER = ("started_at", "run_id")
 
@@ -87,11 +87,11 @@ class IncrementalExtract:
         first_start, last_start = runs.agg(F.min("started_at"), F.max("started_at")).first()
         if last_start is None:
             return
-        taken = materialized(trips.where(is_new & (F.col("created_at") <= instant(last_start))))
-        self.lake.booked.add_missing(taken, among=is_new)
-        additions = _additions(taken, runs, first_start)
+        is_due = F.col("created_at") <= instant(last_start)
         reached = f"{self.path}/until-{last_start:%Y%m%dT%H%M%S.%f}"
-        additions.write.mode("overwrite").parquet(reached)
+        with temporary_table(trips.where(is_new & is_due)) as taken:
+            self.lake.booked.add_missing(taken, among=is_new)
+            _additions(taken, runs, first_start).write.mode("overwrite").parquet(reached)
 
     def history(self) -> DataFrame:
         """Per run and folder, the trips that the run added and those added up to then."""

@@ -54,9 +54,10 @@ def summarized_lake(spark: SparkSession, data_dir: str) -> Lake:
 def partition_inventory(catalog: Catalog, table: StoredTable) -> DataFrame:
     """Each partition that the catalog lists, with the rows and trips found by the table's name."""
     (column,) = table.partition_by
+    spec = F.concat(F.lit(f"{column}="), F.col(column).cast("string"))
     found = (
         catalog.read(table)
-        .groupBy(F.concat(F.lit(f"{column}="), F.col(column).cast("string")).alias("partition_spec"))
+        .groupBy(spec.alias("partition_spec"))
         .agg(F.count("*").alias("row_count"), F.sum("total_trips").alias("total_trips"))
     )
     listed = catalog.partitions(table).join(found, "partition_spec", "left").fillna(0)

@@ -19,7 +19,7 @@ from curbside.operators.trips import (
 from curbside.schemas import METER_RECORD, TEXT, record
 from curbside.sources.lake import Lake
 from curbside.sources.snapshots import load
-from curbside.workspace import materialized
+from curbside.workspace import temporary_table
 
 COPIES_PER_CHUNK = 100_000
 
@@ -60,9 +60,9 @@ def quarantine_rejects(lake: Lake, records: DataFrame) -> DataFrame:
     # Valid records without copies are only tallied, so the records are deduplicated just once.
     suspect = F.when(~is_kept | (F.col("count") > 1), F.struct("*")).alias("suspect")
     judged = judge_records(records).select(suspect, is_kept.alias("kept"))
-    tally = materialized(judged.groupBy("suspect").agg(F.count_if("kept").alias("kept")))
-    table.replace(rejected_records(tally.select("suspect.*")))
-    kept = tally.agg(F.sum("kept")).first()[0] or 0
+    with temporary_table(judged.groupBy("suspect").agg(F.count_if("kept").alias("kept"))) as tally:
+        table.replace(rejected_records(tally.select("suspect.*")))
+        kept = tally.agg(F.sum("kept")).first()[0] or 0
     raw, rejected = records.count(), table.read().count()
     if kept + rejected != raw:
         raise ReconciliationError(f"{kept} kept and {rejected} rejected of {raw} records")

@@ -32,7 +32,8 @@ class Catalog:
         self.spark.sql(
             f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {_quoted(self.location)}"
         )
-        if self.spark.catalog.tableExists(name):
+        is_known = self.spark.catalog.tableExists(name)
+        if is_known:
             self._require_location(name, table.path)
             known = self.spark.table(name).columns
             if added := StructType([field for field in schema if field.name not in known]):
@@ -44,7 +45,7 @@ class Catalog:
                 f"{partitioning if table.partition_by else ''} LOCATION {_quoted(table.path)}"
             )
         if table.partition_by:
-            self.spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
+            self.spark.sql(f"MSCK REPAIR TABLE {name} {'SYNC' if is_known else 'ADD'} PARTITIONS")
         self.spark.catalog.refreshTable(name)
 
     def read(self, table: StoredTable) -> DataFrame:

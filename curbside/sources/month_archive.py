@@ -15,7 +15,7 @@ from curbside.sources import files
 from curbside.sources.tables import StoredTable, empty_frame
 from curbside.workspace import checkpointed
 
-TARGET_FILE_BYTES = 512 * 1024 * 1024
+TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 _REPLACED_FILE = record(DAY_FOLDER, file=TEXT, compaction=TEXT)
 _FILE_KEY = [*DAY_FOLDER.names, "file"]

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from curbside.operators.salting import hot_key_salt
 from curbside.sources import files
 
 
@@ -21,8 +22,8 @@ class StoredTable:
     """Plain Hive-style Parquet that any engine can read.
 
     ``summary`` says that a partition holds a handful of rows, such as one per hour. Such a
-    partition is written by one task. Otherwise adaptive execution splits large partitions over
-    several tasks and packs small ones together.
+    partition is written by one task. Otherwise hot partitions are salted over many tasks, and
+    adaptive execution packs small ones together.
 
     ``file_schema`` gives wider types to read the files with, where other tools write them too.
 
@@ -138,5 +139,6 @@ class StoredTable:
             tasks = self.spark.sparkContext.defaultParallelism
             rows = rows.repartition(tasks, F.xxhash64(*self.partition_by))
         elif self.partition_by:
-            rows = rows.hint("rebalance", *self.partition_by)
+            salted = rows.withColumn("_salt", hot_key_salt(rows, self.partition_by))
+            rows = salted.hint("rebalance", *self.partition_by, "_salt").drop("_salt")
         return rows.write.partitionBy(*self.partition_by)

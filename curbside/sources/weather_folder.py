@@ -22,8 +22,8 @@ class WeatherFolder:
         The path is relative to the folder. An imported file keeps the path it came with.
         """
         texts = self.spark.read.text(self.path, wholetext=True, recursiveFileLookup=True)
-        uri = F.col("_metadata.file_path")
-        relative = _unescape(F.substring_index(uri, f"{files.uri_path(self.spark, self.path)}/", -1))
+        root = f"{files.uri_path(self.spark, self.path)}/"
+        relative = _unescape(F.substring_index("_metadata.file_path", root, -1))
         origin = F.nullif(F.regexp_extract(relative, "/imported=([^/]+)/", 1), F.lit(""))
         file_path = F.coalesce(F.url_decode(_unescape(origin)), relative)
         return texts.select(file_path.alias("file_path"), F.col("value").alias("body"))

@@ -11,7 +11,7 @@ from curbside.schemas import DATE, DOUBLE, LONG, record
 from curbside.sources.lake import Lake
 from curbside.sources.snapshots import load
 from curbside.streaming.runner import add_batch_once, checkpointed_writer, drain, replay
-from curbside.workspace import materialized
+from curbside.workspace import temporary_table
 
 DAILY_TOTAL = record(pickup_date=DATE, total_trips=LONG, total_revenue=DOUBLE)
 
@@ -49,10 +49,11 @@ class LiveDailyTotals:
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         share = F.when(~F.col("is_deleted"), _share()).alias("added")
-        changes = materialized(latest_changes(batch.select("trip_id", "change_id", share)))
-        compared = changes.join(self._standing(changes, batch_id), "trip_id", "left")
+        latest = latest_changes(batch.select("trip_id", "change_id", share))
         is_newer = F.coalesce(F.col("change_id") > F.col("posted_id"), F.lit(True))
-        self._post(compared.where(is_newer), batch_id)
+        with temporary_table(latest) as changes:
+            compared = changes.join(self._standing(changes, batch_id), "trip_id", "left")
+            self._post(compared.where(is_newer), batch_id)
 
     def _standing(self, changes: DataFrame, batch_id: int) -> DataFrame:
         """For each changed trip, the share that it has in the totals and the change that set it.

@@ -26,7 +26,9 @@ DAILY_DEMAND = record(
     weather_condition=TEXT,
     year=INT,
 )
-HOURLY_DEMAND = record(hour_start=TIME, total_trips=LONG, readings=LONG, avg_temp_f=DOUBLE, year=INT)
+HOURLY_DEMAND = record(
+    hour_start=TIME, total_trips=LONG, readings=LONG, avg_temp_f=DOUBLE, year=INT
+)
 
 
 def daily_demand_table(lake: Lake) -> StoredTable:
@@ -67,7 +69,8 @@ def keep_hourly_demand(lake: Lake, trips: DataFrame, payloads: DataFrame) -> Dat
     no trips in state and never pairs an hour's trips with its readings.
     """
     table = hourly_demand_table(lake)
-    pickups = valid_booked(trips).select(hour_start("pickup_datetime").alias("hour_start"), "trip_id")
+    pickup_hour = hour_start("pickup_datetime").alias("hour_start")
+    pickups = valid_booked(trips).select(pickup_hour, "trip_id")
     readings = (
         usable(parse_payloads(payloads))
         .select("fetch_id", hour_start("fetched_at").alias("hour_start"), "temperature_f")

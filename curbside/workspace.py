@@ -2,13 +2,16 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from curbside.sources.files import StagingFolder
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``; only a local session may do without."""
@@ -41,10 +44,18 @@ def materialized(frame: DataFrame) -> DataFrame:
     A join with the result is a broadcast if that size is below the session's threshold, and
     otherwise a shuffle join whose hot keys adaptive execution can split.
     """
+    return _written(frame, new_folder(frame.sparkSession, "table"))
+
+
+@contextmanager
+def temporary_table(frame: DataFrame) -> Iterator[DataFrame]:
+    """``materialized`` for the length of a block, after which its files are discarded."""
     spark = frame.sparkSession
-    path = new_folder(spark, "table")
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    folder = StagingFolder(spark, f"{shared_root(spark)}/curbside")
+    try:
+        yield _written(frame, folder.path)
+    finally:
+        folder.discard()
 
 
 def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
@@ -52,3 +63,8 @@ def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(max(1, len(jobs))) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [job.result() for job in running]
+
+
+def _written(frame: DataFrame, path: str) -> DataFrame:
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)

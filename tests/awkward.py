@@ -5,7 +5,7 @@ rows of each trip table are copies of one trip.
 """
 
 import random
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from tests.rows import at, batched, booked, cancellation, change, meter, payload, run, weather_file
 
@@ -139,7 +139,8 @@ def _meter_records(draw: random.Random, count: int) -> list[dict]:
 
 
 def _booked_trip(draw: random.Random, trip_id: int) -> dict:
-    trip = booked(trip_id, _time(draw), draw.choice(SECONDS), created_at=_time(draw), **_values(draw))
+    pickup, seconds = _time(draw), draw.choice(SECONDS)
+    trip = booked(trip_id, pickup, seconds, created_at=_time(draw), **_values(draw))
     return _with_nulls(draw, trip, "trip_id", "created_at")
 
 
@@ -181,10 +182,11 @@ def _payloads(draw: random.Random) -> list[dict]:
         {"notice": "x" * 50_000},
     ]
     calls = [
-        payload(fetch_id, _time(draw), **({"temp": draw.randrange(900) / 10} | draw.choice(variations)))
-        for fetch_id in range(220)
+        payload(n, _time(draw), **({"temp": draw.randrange(900) / 10} | draw.choice(variations)))
+        for n in range(220)
     ]
-    for fetch_id, body in enumerate([None, *BROKEN_JSON, payload(0, "2025-01-01")["body"] + "x"], 300):
+    broken = [None, *BROKEN_JSON, payload(0, "2025-01-01")["body"] + "x"]
+    for fetch_id, body in enumerate(broken, 300):
         calls.append({"fetch_id": fetch_id, "fetched_at": _time(draw), "body": body})
     calls += [payload(400, "2025-07-31 22:00"), *draw.sample(calls, 40)]
     draw.shuffle(calls)
@@ -192,7 +194,8 @@ def _payloads(draw: random.Random) -> list[dict]:
 
 
 def _weather_files() -> list[dict]:
-    odd_dates = [None, "", "soon", "2025-02-30", "2025-1-7", " 2025-01-07", "2025-01-07\n", 20250107]
+    nearly_dates = ["2025-02-30", "2025-1-7", " 2025-01-07", "2025-01-07\n", 20250107]
+    odd_dates = [None, "", "soon", *nearly_dates]
     return [
         weather_file("1969-12-31", temperature_f=-0.5, snow_1h_mm=2.5),
         weather_file("2024-07-01", weather_condition=" RAIN ", rain_1h_mm=1.5, temperature_f=80),

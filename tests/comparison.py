@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 
 from curbside.sources.snapshots import DECLARED_SCHEMAS, table_path
 
+Rows = DataFrame | Iterable[tuple]
+
 
 def duckdb_query(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     """Column names and rows of ``sql`` over the tables of a snapshot folder."""
@@ -33,9 +35,7 @@ def assert_matches_sql(frame: DataFrame, data_dir: str, sql: str, tolerance: flo
     assert_same_rows(frame, expected, tolerance)
 
 
-def assert_same_rows(
-    actual: DataFrame | Iterable[tuple], expected: DataFrame | Iterable[tuple], tolerance: float = 0.0
-) -> None:
+def assert_same_rows(actual: Rows, expected: Rows, tolerance: float = 0.0) -> None:
     """Both hold the same rows, as often, in any order; doubles are exact unless told otherwise."""
     actual, expected = _ordered(actual), _ordered(expected)
     for found, wanted in zip(actual, expected):
@@ -51,7 +51,7 @@ def physical_plan(frame: DataFrame) -> str:
     return printed.getvalue()
 
 
-def _ordered(rows: DataFrame | Iterable[tuple]) -> list[tuple]:
+def _ordered(rows: Rows) -> list[tuple]:
     def key(row: tuple) -> list:
         return [(value is not None, value) for value in row]
 

@@ -23,7 +23,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         f"-Dderby.stream.error.file={folder / 'derby.log'}",
     ]
     session = build_session(
-        min(os.cpu_count(), 8),
+        8,
         {
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.driver.extraJavaOptions": " ".join(java_options),

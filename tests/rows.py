@@ -14,14 +14,16 @@ from pyspark.sql.types import StructType
 from curbside.schemas import DOUBLE, METER_RECORD, record
 from curbside.sources.snapshots import DECLARED_SCHEMAS
 
+Time = str | datetime | None
+
 DRIFTED_METER_RECORD = record(METER_RECORD, passenger_count=DOUBLE, zone_fee=DOUBLE)
 
 
-def at(time: str | datetime | None) -> datetime | None:
+def at(time: Time) -> datetime | None:
     return datetime.fromisoformat(time) if isinstance(time, str) else time
 
 
-def meter(pickup: str | datetime | None = "2025-01-05 10:00", seconds: float = 600, **changes) -> dict:
+def meter(pickup: Time = "2025-01-05 10:00", seconds: float = 600, **changes) -> dict:
     """A valid meter record, unless ``changes`` spoil it."""
     start = at(pickup)
     return {
@@ -45,7 +47,7 @@ def meter(pickup: str | datetime | None = "2025-01-05 10:00", seconds: float = 6
 
 
 def booked(
-    trip_id: int, pickup: str | datetime | None = "2025-01-05 10:00", seconds: float = 600, **changes
+    trip_id: int, pickup: Time = "2025-01-05 10:00", seconds: float = 600, **changes
 ) -> dict:
     """A valid booked trip, unless ``changes`` spoil it."""
     start = at(pickup)
@@ -66,9 +68,9 @@ def booked(
     return trip | {"created_at": at(trip["created_at"])}
 
 
-def batched(batch_id: int, pickup: str | datetime | None = "2025-01-05 10:00", **changes) -> dict:
+def batched(batch_id: int, pickup: Time = "2025-01-05 10:00", **changes) -> dict:
     """A trip that waits in a booking batch."""
-    return booked(0, pickup) | {"batch_id": batch_id, "submitted_at": at("2025-01-05 21:00")} | changes
+    return booked(0, pickup, batch_id=batch_id, submitted_at=at("2025-01-05 21:00"), **changes)
 
 
 def change(change_id: int, trip: dict) -> dict:
@@ -81,7 +83,7 @@ def cancellation(change_id: int, trip_id: int) -> dict:
     return change(change_id, {"trip_id": trip_id}) | {"is_deleted": True}
 
 
-def payload(fetch_id: int, fetched_at: str | datetime, temp: object = 50.0, **fields) -> dict:
+def payload(fetch_id: int, fetched_at: Time, temp: object = 50.0, **fields) -> dict:
     """A usable answer of the weather service, unless ``fields`` spoil it."""
     body = {
         "main": {"temp": temp, "feels_like": 48.5, "humidity": 60},
@@ -110,13 +112,13 @@ def weather_file(day: object, file_path: str | None = None, **fields) -> dict:
     return {"file_path": file_path or f"weather_{day}.json", "body": json.dumps(body, indent=2)}
 
 
-def run(run_id: int, started_at: str | datetime) -> dict:
+def run(run_id: int, started_at: Time) -> dict:
     """A start of the nightly job."""
     return {"run_id": run_id, "started_at": at(started_at), "started_by": "schedule"}
 
 
 def frame(spark: SparkSession, schema: StructType, rows: Iterable[dict]) -> DataFrame:
-    """``rows`` as a DataFrame; keys that ``schema`` lacks are dropped, and missing ones are null."""
+    """``rows`` as a DataFrame; keys that ``schema`` lacks are dropped, missing ones are null."""
     return spark.createDataFrame(_arrow_table(schema, rows), schema)
 
 

@@ -57,9 +57,7 @@ def test_daily_fare_is_the_mean_total_and_a_night_trip_belongs_to_its_pickup(spa
 
 
 def test_booked_means_skip_nulls_and_count_zero_tips(spark):
-    trips = [
-        booked(trip_id, fare_amount=None, tip_amount=tip) for trip_id, tip in enumerate([0, 3, None])
-    ]
+    trips = [booked(n, fare_amount=None, tip_amount=tip) for n, tip in enumerate([0, 3, None])]
     day = summaries.booked_figures(valid_booked(frame(spark, BOOKED_TRIP, trips))).first()
     assert (day.total_trips, day.avg_fare, day.avg_tip) == (3, None, 1.5)
 

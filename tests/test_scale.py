@@ -82,11 +82,13 @@ def test_sides_too_large_to_broadcast_are_shuffled_instead(spark, awkward, confi
     assert_matches_sql(result, awkward, sql)
 
 
-def test_a_hot_partition_is_written_by_many_tasks_and_the_others_by_few(spark, lake, configure):
-    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+@pytest.mark.parametrize("value", ["xxhash64(id)", "7"], ids=["different", "copies"])
+def test_a_hot_partition_is_written_by_many_tasks_and_others_by_one(spark, lake, configure, value):
+    configure("spark.sql.shuffle.partitions", "64")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     table = lake.table("skewed", record(value=LONG, part=INT), "part")
-    rows = spark.range(100_000, numPartitions=8)
-    table.replace(rows.selectExpr("xxhash64(id) AS value", "if(id < 5, id + 1, 0) AS part"))
+    rows = spark.range(100_000, numPartitions=16)
+    table.replace(rows.selectExpr(f"{value} AS value", "if(id < 500, id % 5 + 1, 0) AS part"))
     assert len(data_files(f"{table.path}/part=0")) >= 4
     assert len(data_files(f"{table.path}/part=1")) == 1
     assert table.read().count() == 100_000

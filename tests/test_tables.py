@@ -6,8 +6,9 @@ from types import SimpleNamespace
 import pytest
 
 from curbside.schemas import INT, TEXT, record
+from curbside.sources import files
 from curbside.sources.tables import StoredTable
-from curbside.workspace import materialized, run_together, shared_root
+from curbside.workspace import materialized, run_together, shared_root, temporary_table
 from tests.comparison import assert_same_rows
 from tests.interruptions import stopping
 from tests.rows import data_files, frame
@@ -89,6 +90,13 @@ def test_intermediate_tables_go_to_the_configured_shared_folder(spark):
     assert written and all(spark.conf.get("spark.checkpoint.dir") in path for path in written)
 
 
+def test_a_temporary_table_is_discarded_after_its_block(spark):
+    with temporary_table(spark.range(3, numPartitions=1)) as table:
+        (written,) = table.inputFiles()
+        assert table.count() == 3
+    assert not files.exists(spark, written)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
