@@ -76,6 +76,7 @@ def build_parser() -> argparse.ArgumentParser:
     on_lake(commands.status, timed)
     on_lake(commands.append, database)
     on_lake(commands.extract, timed, database)
+    on_lake(commands.land_weather).add_argument("folder")
     on_lake(commands.weather, located).add_argument("--day", type=date.fromisoformat)
     on_lake(commands.etl).add_argument("--preview", action="store_true", help="log sample rows")
     on_lake(commands.catalog)

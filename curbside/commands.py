@@ -20,6 +20,7 @@ from curbside.plans.run_history import IncrementalExtract
 from curbside.sources.database import JdbcTripTable
 from curbside.sources.lake import Lake
 from curbside.sources.operational import TripTable
+from curbside.sources.payload_files import read_payload_files
 from curbside.streaming import ingest, weather_demand, zone_demand
 from curbside.streaming.daily_totals import LiveDailyTotals
 from curbside.streaming.runner import arrivals, drain
@@ -84,6 +85,12 @@ def extract(lake: Lake, args: Namespace) -> extracts.ExtractReport:
     return extracts.extract_day(lake, _operational(lake, args).read(), args.run_time)
 
 
+def land_weather(lake: Lake, args: Namespace) -> str:
+    """Land saved answers of the weather service, one JSON file per call, each only once."""
+    lake.landed_payloads.append_missing(read_payload_files(lake.spark, args.folder), "fetch_id")
+    return f"landed {args.folder} in {lake.landed_payloads.path}"
+
+
 def weather(lake: Lake, args: Namespace) -> weather_jobs.WeatherReport:
     """Turn the landed weather payloads into one record per business date, or for one day."""
     return weather_jobs.ingest_weather(lake, lake.landed_payloads.read(), args.day, args.city)

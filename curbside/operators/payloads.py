@@ -6,17 +6,17 @@ from pyspark.sql import functions as F
 from curbside.functions.clock import business_clock, business_date
 from curbside.functions.json_text import with_json_object
 from curbside.operators.weather_files import JSON_INTEGER_SQL, JSON_NUMBER_SQL, JSON_OBJECT_SQL
-from curbside.schemas import LANDED_PAYLOAD, PAYLOAD_BODY
+from curbside.schemas import LANDED_PAYLOAD, PAYLOAD_BODY, REJECTED_PAYLOAD
 
 DEFAULT_CITY = "New York"
 
 
 def parse_payloads(payloads: DataFrame, city: str = DEFAULT_CITY) -> DataFrame:
-    """Flatten every payload to the twelve weather fields and say whether it is ``usable``.
+    """Flatten every payload to the twelve weather fields, with its ``problem`` if it has one.
 
-    A usable payload has all the measured fields with the right JSON types. Visibility, rain and
-    snow are optional and default to zero. Only unusable payloads keep their ``body``, so the
-    large texts go no further than the scan.
+    The problem is ``no_body``, ``malformed``, or ``bad_`` and the first required field that is
+    absent or mistyped. Visibility, rain and snow are optional and default to zero. Only payloads
+    with a problem keep their ``body``, so the large texts go no further than the scan.
     """
     payload = F.col("payload")
     sky = F.get(payload["weather"], 0)
@@ -28,6 +28,11 @@ def parse_payloads(payloads: DataFrame, city: str = DEFAULT_CITY) -> DataFrame:
         "weather_description": sky["description"],
         "wind_speed_mph": payload["wind"]["speed"],
     }
+    problem = F.coalesce(
+        F.when(F.col("body").isNull(), "no_body"),
+        F.when(payload.isNull(), "malformed"),
+        *(F.when(value.isNull(), f"bad_{name}") for name, value in required.items()),
+    )
     flat = with_json_object(payloads, "body", PAYLOAD_BODY, "payload").select(
         *LANDED_PAYLOAD.names,
         business_date("fetched_at").alias("business_date"),
@@ -38,19 +43,19 @@ def parse_payloads(payloads: DataFrame, city: str = DEFAULT_CITY) -> DataFrame:
         F.coalesce(payload["visibility"], F.lit(0)).alias("visibility_meters"),
         F.coalesce(payload["rain"]["1h"], F.lit(0.0)).alias("rain_1h_mm"),
         F.coalesce(payload["snow"]["1h"], F.lit(0.0)).alias("snow_1h_mm"),
+        problem.alias("problem"),
     )
-    complete = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in required))
-    return flat.withColumns({"usable": complete, "body": F.when(~complete, F.col("body"))})
+    return flat.withColumn("body", F.when(F.col("problem").isNotNull(), F.col("body")))
 
 
 def usable(parsed: DataFrame) -> DataFrame:
     """The readings among ``parse_payloads``; repeated payloads are still repeated."""
-    return parsed.where("usable").drop("usable", "body")
+    return parsed.where(F.col("problem").isNull()).drop("problem", "body")
 
 
 def unusable(parsed: DataFrame) -> DataFrame:
-    """The rest of ``parse_payloads`` as it was landed, once per call."""
-    return parsed.where(~F.col("usable")).select(*LANDED_PAYLOAD.names).distinct()
+    """The rest of ``parse_payloads`` as it was landed, once per call, with its problem."""
+    return parsed.where(F.col("problem").isNotNull()).select(*REJECTED_PAYLOAD.names).distinct()
 
 
 def latest_per_business_date(readings: DataFrame) -> DataFrame:
@@ -64,7 +69,7 @@ def latest_per_business_date(readings: DataFrame) -> DataFrame:
     )
 
 
-USABLE_READINGS_SQL = f"""
+PARSED_PAYLOADS_SQL = f"""
 SELECT DISTINCT fetch_id, fetched_at,
        (fetched_at + INTERVAL 330 MINUTE)::DATE - 1 AS business_date,
        strftime(business_date, '%Y-%m-%d') AS date,
@@ -78,13 +83,21 @@ SELECT DISTINCT fetch_id, fetched_at,
        {JSON_NUMBER_SQL.format("wind.speed")} AS wind_speed_mph,
        coalesce({JSON_INTEGER_SQL.format("visibility")}, 0) AS visibility_meters,
        coalesce({JSON_NUMBER_SQL.format("rain.1h")}, 0) AS rain_1h_mm,
-       coalesce({JSON_NUMBER_SQL.format("snow.1h")}, 0) AS snow_1h_mm
+       coalesce({JSON_NUMBER_SQL.format("snow.1h")}, 0) AS snow_1h_mm,
+       CASE WHEN body IS NULL THEN 'no_body' WHEN doc IS NULL THEN 'malformed'
+            WHEN temperature_f IS NULL THEN 'bad_temperature_f'
+            WHEN feels_like_f IS NULL THEN 'bad_feels_like_f'
+            WHEN humidity_pct IS NULL THEN 'bad_humidity_pct'
+            WHEN json_type(doc, '$.weather[0].main') IS DISTINCT FROM 'VARCHAR'
+                THEN 'bad_weather_condition'
+            WHEN json_type(doc, '$.weather[0].description') IS DISTINCT FROM 'VARCHAR'
+                THEN 'bad_weather_description'
+            WHEN wind_speed_mph IS NULL THEN 'bad_wind_speed_mph' END AS problem
 FROM (SELECT *, {JSON_OBJECT_SQL} AS doc FROM weather_payloads)
-WHERE temperature_f + feels_like_f + humidity_pct + wind_speed_mph IS NOT NULL
-  AND json_type(doc, '$.weather[0].main') = 'VARCHAR'
-  AND json_type(doc, '$.weather[0].description') = 'VARCHAR'
 """
 
+USABLE_READINGS_SQL = f"SELECT * FROM ({PARSED_PAYLOADS_SQL}) WHERE problem IS NULL"
+
 LATEST_READINGS_SQL = f"""
 SELECT * FROM ({USABLE_READINGS_SQL})
 QUALIFY row_number() OVER (PARTITION BY business_date ORDER BY fetched_at DESC, fetch_id DESC) = 1

@@ -1,6 +1,6 @@
 """Spreading the rows of a hot key over many tasks, at no cost to keys with few rows.
 
-For a write, ``hot_key_salt`` finds the hot keys and salts only those.
+For a write, ``spread_by`` finds the hot keys and salts only those.
 
 For a join, the large side gives each row a salt. The small side, an aggregate of the same rows,
 notes which salts occur under each key and repeats its row for exactly those.
@@ -18,12 +18,14 @@ MIN_ROWS_PER_SALT = 2_000
 
 # Pieces reach tasks by hash, so there are several per task to even out the luck of the draw.
 _PIECES_PER_TASK = 4
+# Below this, adaptive execution might merge all keys into a task that opens every file in turn.
+_FEW_ROWS_PER_TASK = 500_000
 
 
-def hot_key_salt(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """A salt that varies under keys with more than one task's share of the rows, else zero.
+def spread_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Bring each key's rows together, but salt keys with more than one task's share of them.
 
-    It costs one count of the keys. There are fewer such keys than tasks, so they fit into the
+    It costs one count of the keys. There are fewer hot keys than tasks, so they fit into an
     expression. Even equal rows are spread, by the input split that they come from.
     """
     tasks, key = rows.sparkSession.sparkContext.defaultParallelism, F.xxhash64(*keys)
@@ -31,15 +33,17 @@ def hot_key_salt(rows: DataFrame, keys: Sequence[str]) -> Column:
     sizes = dict(counted.orderBy(F.desc("count"), "key").take(tasks))
     total = sizes.pop(None, 0)
     rows_per_salt = max(MIN_ROWS_PER_SALT, total // (tasks * _PIECES_PER_TASK))
-    salts = [
-        f"{hot}L, {size // rows_per_salt}"
-        for hot, size in sizes.items()
+    hot_keys = [
+        f"{hashed}L, {size // rows_per_salt}"
+        for hashed, size in sizes.items()
         if size * tasks > total and size >= 2 * rows_per_salt
     ]
-    if not salts:
-        return F.lit(0)
+    salts = F.try_element_at(F.expr(f"map({', '.join(hot_keys)})").cast("map<long,int>"), key)
     lot = F.xxhash64(*rows.columns, F.spark_partition_id())
-    return F.zeroifnull(F.pmod(lot, F.try_element_at(F.expr(f"map({', '.join(salts)})"), key)))
+    salted = rows.withColumn("_salt", F.pmod(lot, salts))
+    if total > tasks * _FEW_ROWS_PER_TASK:
+        return salted.hint("rebalance", *keys, "_salt").drop("_salt")
+    return salted.repartition(tasks, *keys, "_salt").drop("_salt")
 
 
 def salt_of(*columns: str) -> Column:

@@ -1,6 +1,7 @@
 """What makes a trip valid, and the measures that every summary derives from one."""
 
 import operator
+from datetime import date
 from functools import reduce
 from typing import NamedTuple
 
@@ -77,6 +78,13 @@ def valid_yellow(records: DataFrame) -> DataFrame:
     return with_measures(records.where(is_valid(YELLOW_TIMES)).distinct(), YELLOW_TIMES)
 
 
+def valid_pickup_dates(records: DataFrame) -> list[date]:
+    """The dates whose summaries these meter records bear on."""
+    pickup_date = F.col(YELLOW_TIMES.pickup).cast("date")
+    dates = records.where(is_valid(YELLOW_TIMES)).select(pickup_date).distinct()
+    return [day for (day,) in dates.collect()]
+
+
 def valid_booked(trips: DataFrame) -> DataFrame:
     """The valid booked trips with their measures; each has its own id, so none is a copy."""
     return with_measures(trips.where(is_valid(BOOKED_TIMES)), BOOKED_TIMES)

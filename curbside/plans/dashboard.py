@@ -13,6 +13,7 @@ from curbside.plans.reports import busiest_days
 from curbside.plans.summary_tables import summarized_lake
 from curbside.schemas import DOUBLE, TEXT, record
 from curbside.sources.lake import Lake
+from curbside.workspace import checkpointed
 
 PANEL_POINT = record(panel=TEXT, label=TEXT, series=TEXT, value=DOUBLE)
 
@@ -28,7 +29,7 @@ def refresh_dashboard(lake: Lake) -> DataFrame:
     fare_per_trip = (exact_sum_of("total_revenue") / F.sum("total_trips")).alias("fare_per_trip")
     months = daily.groupBy(month_label("pickup_date").alias("month")).agg(trips, fare_per_trip)
     hours = hourly.groupBy("pickup_hour").agg(trips, fare_per_trip)
-    booked_days = (
+    booked_days = checkpointed(
         lake.catalog.read(lake.trips_with_weather)
         .groupBy("pickup_date")
         .agg(

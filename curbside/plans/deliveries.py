@@ -11,7 +11,12 @@ from curbside.functions.clock import month_label
 from curbside.functions.money import exact_sum_of
 from curbside.operators import summaries
 from curbside.operators.drift import check_columns
-from curbside.operators.trips import MEASURED_TRIPS_SQL, YELLOW_TIMES, is_valid, valid_yellow
+from curbside.operators.trips import (
+    MEASURED_TRIPS_SQL,
+    YELLOW_TIMES,
+    valid_pickup_dates,
+    valid_yellow,
+)
 from curbside.plans import datasets
 from curbside.sources.lake import Lake
 from curbside.sources.snapshots import load_as_delivered, table_path
@@ -40,11 +45,11 @@ def absorb_delivery(lake: Lake, delivery: DataFrame) -> DataFrame:
     Totals cannot simply be added to, since a record may be one that was sent before. All copies
     of a record share a pickup date, so the raw records of the touched dates settle it.
     """
-    pickup_date = F.col(YELLOW_TIMES.pickup).cast("date")
-    touched = delivery.where(is_valid(YELLOW_TIMES)).select(pickup_date).distinct()
-    dates, _ = run_together(lake.spark, touched.collect, lambda: lake.yellow.add_delivery(delivery))
-    records = lake.yellow.read([day for (day,) in dates])
-    return checkpointed(summaries.hourly_totals(valid_yellow(records)))
+    check_columns(delivery.schema)
+    dates, _ = run_together(
+        lake.spark, lambda: valid_pickup_dates(delivery), lambda: lake.yellow.add_delivery(delivery)
+    )
+    return checkpointed(summaries.hourly_totals(valid_yellow(lake.yellow.read(dates))))
 
 
 def merge_daily(lake: Lake, hourly_totals: DataFrame) -> None:

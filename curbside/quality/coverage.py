@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from curbside.functions.clock import business_date
+from curbside.functions.clock import SECONDS_PER_DAY, business_date, month_label
 from curbside.functions.money import cents, dollars
 from curbside.operators.calendar import TRIPS_PER_CALENDAR_DAY_SQL, trips_per_calendar_day
 from curbside.operators.weather_files import DATED_WEATHER_SQL, parse_files
 from curbside.sources.snapshots import load
 
 BASELINE_WEEKS = 5
+NIGHTLY_RUN_HOUR = 22
 
 
 def reconcile_extracts(trips: DataFrame, runs: DataFrame) -> DataFrame:
@@ -39,6 +40,27 @@ def reconcile_extracts(trips: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
+def entry_lag(trips: DataFrame, run_hour: int = NIGHTLY_RUN_HOUR) -> DataFrame:
+    """Per pickup month, how many nights after their own extract the trips were entered.
+
+    ``captured_share`` is the part of the month's trips that the lake would hold if every run
+    also extracted that many earlier days again.
+    """
+    pickup_date = F.col("pickup_datetime").cast("date")
+    own_run = pickup_date.cast("timestamp_ntz") + F.make_dt_interval(hours=F.lit(run_hour))
+    days_after = F.timestamp_diff("MICROSECOND", own_run, "created_at") / (SECONDS_PER_DAY * 1e6)
+    nights_late = F.greatest(F.ceil(days_after), F.lit(0)).alias("nights_late")
+    month = Window.partitionBy("month")
+    captured = F.sum("trips").over(month.orderBy("nights_late"))
+    return (
+        trips.where(F.col("pickup_datetime").isNotNull())
+        .groupBy(F.trunc(pickup_date, "month").alias("month"), nights_late)
+        .agg(F.count("*").alias("trips"))
+        .withColumn("captured_share", captured / F.sum("trips").over(month))
+        .withColumn("month", month_label("month"))
+    )
+
+
 def weather_gaps(days: DataFrame, weather_records: DataFrame) -> DataFrame:
     """Stretches of calendar ``days`` with no weather file (missing) or several (repeated)."""
     files = weather_records.groupBy("pickup_date").agg(F.count("*").alias("files"))
@@ -86,6 +108,11 @@ def booked_lake_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def booked_entry_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late booked trips are entered, and so how far back an extract would have to reach."""
+    return entry_lag(load(spark, data_dir, "booked_trips"))
+
+
 def weather_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches that leave nulls or repeated days in the joined table."""
     days = trips_per_calendar_day(load(spark, data_dir, "booked_trips"))
@@ -115,6 +142,20 @@ SELECT pickup_date, last_run_at, count(*) AS source_trips,
 FROM trips GROUP BY pickup_date, last_run_at
 """
 
+ENTRY_LAG_SQL = """
+SELECT month, nights_late, count(*) AS trips, max(captured) AS captured_share
+FROM (
+    SELECT *, cume_dist() OVER (PARTITION BY month ORDER BY nights_late) AS captured
+    FROM (
+        SELECT strftime(pickup_datetime, '%Y-%m') AS month,
+               greatest(0, created_at::DATE - pickup_datetime::DATE
+                           + (created_at::TIME > TIME '22:00')::INT) AS nights_late
+        FROM booked_trips WHERE pickup_datetime IS NOT NULL
+    )
+)
+GROUP BY month, nights_late
+"""
+
 WEATHER_GAPS_SQL = f"""
 WITH days AS (
     SELECT day.pickup_date, trips,

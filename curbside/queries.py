@@ -28,9 +28,10 @@ from curbside.plans import (
     reports,
     run_history,
     summary_tables,
+    trip_history,
     weather,
 )
-from curbside.quality import booked_trips, coverage, meter_records, profile
+from curbside.quality import booked_trips, coverage, meter_records, profile, repeats, weather_calls
 from curbside.streaming import daily_totals, ingest, weather_demand, zone_demand
 
 Query = Callable[[SparkSession, str], DataFrame]
@@ -69,6 +70,7 @@ _LISTED: list[Query] = [
     compaction.booked_lake_compaction,
     corrections.booked_changes_upsert,
     corrections.booked_daily_restatement,
+    trip_history.booked_trip_history,
     # Weather on its way into the lake
     weather.weather_ingest,
     weather.weather_payload_flatten,
@@ -76,18 +78,22 @@ _LISTED: list[Query] = [
     weather.booked_weather_repair,
     # Later deliveries of meter records
     deliveries.yellow_schema_drift_read,
+    repeats.yellow_delivery_preview,
     deliveries.yellow_daily_merge,
     deliveries.yellow_hourly_upsert,
     # Data quality
     meter_records.yellow_reject_quarantine,
     meter_records.yellow_vendor_quality,
     meter_records.yellow_reversal_netting,
+    repeats.yellow_near_copies,
     profile.yellow_column_profile,
     booked_trips.booked_double_inserts,
     booked_trips.booked_rule_violations,
     booked_trips.booked_fare_outliers,
     coverage.booked_lake_reconciliation,
+    coverage.booked_entry_lag,
     coverage.weather_coverage_gaps,
+    weather_calls.weather_call_failures,
     coverage.daily_volume_alerts,
     # Analytics
     weather_effects.demand_by_weather_condition,

@@ -66,6 +66,7 @@ BOOKED_CHANGE = record(record(change_id=LONG, changed_at=TIME, is_deleted=BOOLEA
 DAY_FOLDER = record(year=TEXT, month=TEXT, day=TEXT)
 
 LANDED_PAYLOAD = record(fetch_id=LONG, fetched_at=TIME, body=TEXT)
+REJECTED_PAYLOAD = record(LANDED_PAYLOAD, problem=TEXT)
 PRECIPITATION = record(**{"1h": DOUBLE})
 PAYLOAD_BODY = record(
     main=record(temp=DOUBLE, feels_like=DOUBLE, humidity=INT),

@@ -54,7 +54,7 @@ class Lake:
             self.path("raw/rds_trips_by_month"),
         )
         self.weather = WeatherFolder(spark, weather_path or self.path("raw/weather"))
-        self.rejected_payloads = self.table("quarantine/weather_payloads", schemas.LANDED_PAYLOAD)
+        self.rejected_payloads = self.table("quarantine/weather_payloads", schemas.REJECTED_PAYLOAD)
 
         self.daily = self.summary("yellow_taxi_daily", schemas.YELLOW_DAILY, "pickup_month")
         self.hourly = self.summary("yellow_taxi_hourly", schemas.YELLOW_HOURLY, "pickup_date")

@@ -66,7 +66,9 @@ class MeterFolder:
 
     def _deliveries(self, columns: StructType) -> StoredTable:
         schema = record(columns, pickup_period=TEXT)
-        return StoredTable(self.spark, self.deliveries_path, schema, ["pickup_period"])
+        return StoredTable(
+            self.spark, self.deliveries_path, schema, ["pickup_period"], sort_by=YELLOW_TIMES.pickup
+        )
 
 
 def _widened(schema: StructType) -> StructType:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from curbside.operators.salting import hot_key_salt
+from curbside.operators.salting import spread_by
 from curbside.sources import files
 
 
@@ -23,8 +23,9 @@ class StoredTable:
 
     ``summary`` says that a partition holds a handful of rows, such as one per hour. Such a
     partition is written by one task. Otherwise hot partitions are salted over many tasks, and
-    adaptive execution packs small ones together.
+    small ones share a task.
 
+    ``sort_by`` orders the rows within a file, so that a filter on that column skips most of it.
     ``file_schema`` gives wider types to read the files with, where other tools write them too.
 
     A table has one writer at a time.
@@ -35,6 +36,7 @@ class StoredTable:
     schema: StructType
     partition_by: Sequence[str] = ()
     summary: bool = False
+    sort_by: str | None = None
     file_schema: StructType | None = None
 
     @property
@@ -139,6 +141,7 @@ class StoredTable:
             tasks = self.spark.sparkContext.defaultParallelism
             rows = rows.repartition(tasks, F.xxhash64(*self.partition_by))
         elif self.partition_by:
-            salted = rows.withColumn("_salt", hot_key_salt(rows, self.partition_by))
-            rows = salted.hint("rebalance", *self.partition_by, "_salt").drop("_salt")
+            rows = spread_by(rows, self.partition_by)
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*self.partition_by, self.sort_by)
         return rows.write.partitionBy(*self.partition_by)

@@ -31,7 +31,7 @@ class TripFolders:
         self.spark = spark
         self.path = path
         self.days = StoredTable(
-            spark, path, _FILED_TRIP, DAY_FOLDER.names, file_schema=_ANY_DAY_FILE
+            spark, path, _FILED_TRIP, DAY_FOLDER.names, sort_by="trip_id", file_schema=_ANY_DAY_FILE
         )
         self.undated = StoredTable(spark, undated_path, BOOKED_TRIP)
         self.archive = MonthArchive(self.days, archive_path)

@@ -3,13 +3,15 @@
 import io
 import math
 import os
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from contextlib import redirect_stdout
+from functools import partial
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from curbside.sources.snapshots import DECLARED_SCHEMAS, table_path
+from curbside.workspace import run_together
 
 Rows = DataFrame | Iterable[tuple]
 
@@ -44,6 +46,19 @@ def assert_same_rows(actual: Rows, expected: Rows, tolerance: float = 0.0) -> No
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
+def check_each(spark: SparkSession, snapshots: Iterable[str], check: Callable[[str], None]) -> None:
+    """Run ``check`` on several snapshots side by side; a failure names its snapshot."""
+
+    def named(snapshot: str) -> None:
+        try:
+            check(snapshot)
+        except Exception as failure:
+            failure.add_note(f"on the snapshot {snapshot}")
+            raise
+
+    run_together(spark, *(partial(named, snapshot) for snapshot in snapshots))
+
+
 def physical_plan(frame: DataFrame) -> str:
     """What ``explain("formatted")`` prints."""
     with redirect_stdout(io.StringIO()) as printed:

@@ -1,12 +1,13 @@
 """The command line, used the way an operator would over a few days."""
 
+import os
 import uuid
 
 import pytest
 
 from curbside.cli import main
 from curbside.queries import QUERIES
-from tests.rows import DRIFTED_METER_RECORD, meter, trip_ids, write_file
+from tests.rows import DRIFTED_METER_RECORD, at, meter, payload, trip_ids, write_file
 
 NIGHT = ("--run-time", "2025-01-05T22:00")
 
@@ -63,6 +64,16 @@ def test_a_night_against_a_database(curbside, lake, two_days):
     assert trip_ids(lake.booked.read().where("day = '05'")) == [1, 2]
 
 
+def test_a_saved_weather_answer_is_landed_once_with_its_file_time(curbside, lake, tmp_path):
+    saved, body = tmp_path / "answer.json", payload(0, None)["body"].replace(",", ",\n")
+    saved.write_text(body)
+    os.utime(saved, (0, at("2025-01-05 22:00Z").timestamp()))
+    for _ in range(2):
+        curbside("land-weather", str(tmp_path))
+    landed = lake.landed_payloads.read().drop("fetch_id")
+    assert landed.collect() == [(at("2025-01-05 22:00"), body)]
+
+
 def test_a_query_can_be_saved_as_parquet(spark, two_days, tmp_path):
     assert main(["--output", f"{tmp_path}/days", "query", "yellow_daily", two_days], spark) == 0
     assert spark.read.parquet(f"{tmp_path}/days").count() == 2

@@ -14,11 +14,12 @@ from curbside.plans import (
     reports,
     run_history,
     summary_tables,
+    trip_history,
     weather,
 )
-from curbside.quality import booked_trips, coverage, meter_records, profile
+from curbside.quality import booked_trips, coverage, meter_records, profile, repeats, weather_calls
 from curbside.streaming import daily_totals, ingest, weather_demand, zone_demand
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, check_each
 
 SQL_OF_QUERY = {
     etl.lake_etl_job: etl.SUMMARY_CONTROL_TOTALS_SQL,
@@ -48,22 +49,27 @@ SQL_OF_QUERY = {
     run_history.booked_incremental_extract: run_history.INCREMENTAL_ADDITIONS_SQL,
     corrections.booked_changes_upsert: changes.CHANGED_TRIPS_SQL,
     corrections.booked_daily_restatement: corrections.RESTATED_DAYS_SQL,
+    trip_history.booked_trip_history: trip_history.TRIP_VERSIONS_SQL,
     weather.weather_ingest: weather.INGESTED_WEATHER_SQL,
     weather.weather_payload_flatten: weather.FLAT_PAYLOADS_SQL,
     weather.weather_files_read: weather_files.PARSED_FILES_SQL,
     weather.booked_weather_repair: weather.REPAIRED_DAYS_SQL,
     deliveries.yellow_schema_drift_read: deliveries.DELIVERY_CONTROL_TOTALS_SQL,
+    repeats.yellow_delivery_preview: repeats.DELIVERY_PREVIEW_SQL,
     deliveries.yellow_daily_merge: deliveries.MERGED_DAILY_SQL,
     deliveries.yellow_hourly_upsert: deliveries.UPSERTED_HOURS_SQL,
     meter_records.yellow_reject_quarantine: meter_records.REJECTED_RECORDS_SQL,
     meter_records.yellow_vendor_quality: meter_records.VENDOR_QUALITY_SQL,
     meter_records.yellow_reversal_netting: meter_records.NET_REVENUE_SQL,
+    repeats.yellow_near_copies: repeats.NEAR_COPIES_SQL,
     profile.yellow_column_profile: profile.COLUMN_PROFILE_SQL,
     booked_trips.booked_double_inserts: booked_trips.DOUBLE_INSERTS_SQL,
     booked_trips.booked_rule_violations: booked_trips.RULE_VIOLATIONS_SQL,
     booked_trips.booked_fare_outliers: booked_trips.FARE_OUTLIERS_SQL,
     coverage.booked_lake_reconciliation: coverage.EXTRACT_RECONCILIATION_SQL,
+    coverage.booked_entry_lag: coverage.ENTRY_LAG_SQL,
     coverage.weather_coverage_gaps: coverage.WEATHER_GAPS_SQL,
+    weather_calls.weather_call_failures: weather_calls.FAILED_CALLS_SQL,
     coverage.daily_volume_alerts: coverage.VOLUME_ALERTS_SQL,
     weather_effects.demand_by_weather_condition: weather_effects.DEMAND_BY_CONDITION_SQL,
     weather_effects.weather_demand_correlation: weather_effects.CORRELATIONS_SQL,
@@ -111,6 +117,10 @@ UNROUNDED = {
 
 
 @pytest.mark.parametrize("query", SQL_OF_QUERY)
-def test_query_matches_its_sql(spark, snapshot, query):
+def test_query_matches_its_sql(spark, awkward, empty, small, query):
     tolerance = 1e-9 if query in UNROUNDED else 0.0
-    assert_matches_sql(query(spark, snapshot), snapshot, SQL_OF_QUERY[query], tolerance)
+
+    def check(snapshot):
+        assert_matches_sql(query(spark, snapshot), snapshot, SQL_OF_QUERY[query], tolerance)
+
+    check_each(spark, [awkward, empty, small], check)

@@ -2,15 +2,19 @@
 
 import random
 import re
+from collections import Counter
 from datetime import datetime, timedelta
 
 import pytest
 
 from curbside.analytics import fleet, routes, trends, zones
+from curbside.operators import salting
 from curbside.operators.asof import join_latest
 from curbside.plans import datasets
+from curbside.plans.trip_history import TRIP_VERSIONS_SQL, trip_versions
 from curbside.quality import booked_trips, meter_records, profile
 from curbside.schemas import INT, LONG, METER_RECORD, TIME, record
+from curbside.sources.snapshots import load
 from tests.comparison import assert_matches_sql, assert_same_rows, physical_plan
 from tests.rows import data_files, frame, meter
 
@@ -83,9 +87,7 @@ def test_sides_too_large_to_broadcast_are_shuffled_instead(spark, awkward, confi
 
 
 @pytest.mark.parametrize("value", ["xxhash64(id)", "7"], ids=["different", "copies"])
-def test_a_hot_partition_is_written_by_many_tasks_and_others_by_one(spark, lake, configure, value):
-    configure("spark.sql.shuffle.partitions", "64")
-    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+def test_a_hot_partition_is_written_by_many_tasks_and_others_by_one(spark, lake, value):
     table = lake.table("skewed", record(value=LONG, part=INT), "part")
     rows = spark.range(100_000, numPartitions=16)
     table.replace(rows.selectExpr(f"{value} AS value", "if(id < 500, id % 5 + 1, 0) AS part"))
@@ -94,6 +96,21 @@ def test_a_hot_partition_is_written_by_many_tasks_and_others_by_one(spark, lake,
     assert table.read().count() == 100_000
 
 
+def test_a_large_write_is_cut_by_size_beyond_the_number_of_cores(spark, configure, monkeypatch):
+    monkeypatch.setattr(salting, "_FEW_ROWS_PER_TASK", 1)
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    rows = spark.range(300_000, numPartitions=16).selectExpr("xxhash64(id) AS x", "id % 3 AS key")
+    tasks = salting.spread_by(rows, ["key"]).selectExpr("spark_partition_id() AS task", "x")
+    sizes = Counter(row.task for row in tasks.collect()).values()
+    assert sum(sizes) == 300_000 and max(sizes) < 300_000 / 16
+
+
+@pytest.mark.parametrize("changes_per_block", [1, 25])
+def test_trip_versions_are_linked_across_blocks_of_the_log(spark, awkward, changes_per_block):
+    trips, log = load(spark, awkward, "booked_trips"), load(spark, awkward, "booked_changes")
+    assert_matches_sql(trip_versions(trips, log, changes_per_block), awkward, TRIP_VERSIONS_SQL)
+
+
 def test_copies_of_one_record_are_quarantined_in_chunks(spark):
     judged = meter_records.judge_records(frame(spark, METER_RECORD, [meter(seconds=0)] * 101))
     rejected = meter_records.rejected_records(judged, copies_per_chunk=7)

@@ -54,7 +54,8 @@ def test_an_unusable_payload_is_quarantined_once_and_displaces_nothing(spark, la
     for _ in range(2):
         report = ingest_weather(lake, calls)
         assert (report.rejected, report.days[0].temperature_f) == (1, 41.0)
-    assert_same_rows(lake.rejected_payloads.read(), [tuple(unusable.values())])
+    problem = "bad_weather_condition"
+    assert_same_rows(lake.rejected_payloads.read(), [(*unusable.values(), problem)])
 
 
 def test_files_that_other_tools_wrote_are_read_under_their_own_paths(lake):
