@@ -21,12 +21,11 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     """Run one command and return its exit status, which a scheduler can alert on."""
     args = build_parser().parse_args(argv)
     if args.command == "list":
-        for name, query in QUERIES.items():
-            print(f"{name:30}{query.__doc__}")
+        print("\n".join(f"{name:30}{query.__doc__}" for name, query in QUERIES.items()))
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("curbside").setLevel(logging.INFO)
-    spark = spark or build_session(args.local_cores)
+    spark = spark or build_session(args.local_cores, dict(args.conf))
     try:
         if args.command == "query":
             result = QUERIES[args.name](spark, args.snapshot)
@@ -43,6 +42,14 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands; the help of each is the docstring of its function."""
     parser = argparse.ArgumentParser(prog="curbside", description=__doc__)
     parser.add_argument("--local-cores", type=int, help="run on this machine with so many cores")
+    parser.add_argument(
+        "--conf",
+        type=_setting,
+        action="append",
+        default=[],
+        metavar="KEY=VALUE",
+        help="a Spark setting that overrides Curbside's own",
+    )
     parser.add_argument("--output", help="write the resulting rows to this new Parquet folder")
     parser.add_argument("--show", type=int, default=20, help="else print so many of them")
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="command")
@@ -100,6 +107,11 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
 def _deliver(result: object, args: argparse.Namespace) -> None:
     if not isinstance(result, DataFrame):
         print(*(result if isinstance(result, list) else [result]), sep="\n")

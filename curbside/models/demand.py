@@ -3,7 +3,7 @@
 from datetime import date, timedelta
 
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curbside.functions.clock import between_dates
@@ -22,13 +22,16 @@ LEVEL_DAYS = 28
 def train(hourly: DataFrame, weather: DataFrame, first_day: date, model_path: str) -> None:
     """Fit a Poisson regression to the ``actual_trips`` of the hours before ``first_day``.
 
-    Empty hours count as zero, but days without any trip are taken for missing data.
+    Empty hours count as zero, but days without any trip are taken for missing data. An hour
+    counts with at most about twice the trips that its time of day has on a busy day, so that a
+    flood of records with one stuck clock cannot bend the fit.
     """
+    busy = F.percentile("actual_trips", 0.9).over(Window.partitionBy(training.hour_category()))
     history = hourly.where(F.col("pickup_date") < first_day)
     training.fit_and_save(
         _all_hours(history.select("pickup_date").distinct(), history, weather),
         _features(first_day),
-        F.col("actual_trips").cast("double"),
+        F.least("actual_trips", 2 * (busy + 1)),
         lambda n: GeneralizedLinearRegression(family="poisson", regParam=1 / n, tol=1e-4),
         model_path,
         untrained_prediction=0,

@@ -91,7 +91,8 @@ class IncrementalExtract:
         reached = f"{self.path}/until-{last_start:%Y%m%dT%H%M%S.%f}"
         with temporary_table(trips.where(is_new & is_due)) as taken:
             self.lake.booked.add_missing(taken, among=is_new)
-            _additions(taken, runs, first_start).write.mode("overwrite").parquet(reached)
+            additions = _additions(taken, runs, first_start)
+            files.marking_writer(additions).mode("overwrite").parquet(reached)
 
     def history(self) -> DataFrame:
         """Per run and folder, the trips that the run added and those added up to then."""

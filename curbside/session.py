@@ -20,8 +20,11 @@ COMMON_SETTINGS = {
     "spark.sql.hive.gatherFastStats": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # These two let later jobs and stream batches reuse generated code.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Nearly all meter records differ, so when copies are dropped a small first map only misses.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
 }
 
 # Streaming state is kept for as long as late rows may come, so a cluster keeps it off the heap.

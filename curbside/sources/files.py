@@ -2,7 +2,7 @@
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -37,6 +37,11 @@ def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
     return [path.removesuffix("/_SUCCESS") for path in matching(spark, f"{pattern}/_SUCCESS")]
 
 
+def marking_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer for ``finished_folders``: it leaves the mark whatever the cluster's default."""
+    return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that appears under its name only when it is complete."""
     storage, location = _locate(spark, path)

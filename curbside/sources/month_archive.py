@@ -83,7 +83,8 @@ class MonthArchive:
 
         earlier = self._replaced_files().where(in_these_months)
         replaced = day_files.select(*_FILE_KEY).union(earlier.select(*_FILE_KEY)).distinct()
-        replaced.withColumn("compaction", F.lit(name)).write.parquet(f"{self.path}/{name}/replaces")
+        manifest = replaced.withColumn("compaction", F.lit(name))
+        files.marking_writer(manifest).parquet(f"{self.path}/{name}/replaces")
         return report.select(
             F.format_string("year=%s/month=%s", "year", "month").alias("folder"),
             "row_count",

@@ -62,7 +62,7 @@ class ParquetTripTable:
 
     def _write(self, rows: DataFrame) -> str:
         load = f"{self.path}/load-{uuid.uuid4().hex}"
-        rows.to(_STORED_TRIP).write.parquet(load)
+        files.marking_writer(rows.to(_STORED_TRIP)).parquet(load)
         return load
 
     def _loads(self) -> list[str]:

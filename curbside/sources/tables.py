@@ -108,7 +108,7 @@ class StoredTable:
         the old files or a complete stage. Call ``recover`` before reading the table for them.
         """
         stage = files.StagingFolder(self.spark, self._stages)
-        self._conformed(rows).write.parquet(stage.path)
+        files.marking_writer(self._conformed(rows)).parquet(stage.path)
         self._publish(stage.path)
         stage.discard()
 
@@ -144,4 +144,4 @@ class StoredTable:
             rows = spread_by(rows, self.partition_by)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, self.sort_by)
-        return rows.write.partitionBy(*self.partition_by)
+        return files.marking_writer(rows).partitionBy(*self.partition_by)

@@ -1,0 +1,5 @@
+"""The tests of the library; failed comparisons in the helpers are explained like any other."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.comparison")

@@ -8,6 +8,7 @@ from pathlib import Path
 from statistics import mean, median
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -17,9 +18,9 @@ from curbside.operators.kmeans import assign_to_centres, fit_centres
 from curbside.operators.trips import VALID_BOOKED_SQL, VALID_YELLOW_SQL, valid_booked, valid_yellow
 from curbside.operators.weather_files import weather_by_day
 from curbside.schemas import DOUBLE, INT, record
-from curbside.sources.snapshots import load
+from curbside.sources.snapshots import load, table_path
 from tests.awkward import awkward_tables
-from tests.comparison import assert_same_rows, duckdb_rows
+from tests.comparison import assert_same_rows, check_each, duckdb_rows
 from tests.rows import frame, meter, write_snapshot
 
 LATER = "pickup_date >= '2025-06-01'"
@@ -68,10 +69,9 @@ def without_history(tmp_path_factory) -> str:
     return write_snapshot(tmp_path_factory.mktemp("without-history"), tables)
 
 
-@pytest.mark.parametrize("tables", ["awkward", "without_history", "empty"])
 @pytest.mark.parametrize("predicted", [predicted_durations, predicted_tips, predicted_demand])
-def test_every_later_row_gets_a_sane_prediction(spark, request, predicted, tables):
-    predicted(spark, request.getfixturevalue(tables))
+def test_every_later_row_gets_a_sane_prediction(spark, awkward, without_history, empty, predicted):
+    check_each(spark, [awkward, without_history, empty], lambda tables: predicted(spark, tables))
 
 
 def test_ride_times_beat_the_median_ride(spark, medium):
@@ -87,8 +87,20 @@ def test_tip_probabilities_rank_trips_and_are_calibrated(spark, medium):
     assert abs(probability.mean() - tipped.mean()) <= 0.05
 
 
-def test_the_forecast_beats_repeating_the_last_week(spark, medium):
-    rows, counts = predicted_demand(spark, medium), hourly_counts(medium)
+@pytest.fixture(scope="module")
+def flooded(medium, tmp_path_factory) -> str:
+    """The sample with a third of its trips in a single hour."""
+    names = ("yellow_trips", "weather_files")
+    tables = {name: pq.read_table(table_path(medium, name)).to_pylist() for name in names}
+    flood = range(len(tables["yellow_trips"]) // 2)
+    tables["yellow_trips"] += [meter("2025-06-11 08:00", vendor_id=n) for n in flood]
+    return write_snapshot(tmp_path_factory.mktemp("flooded"), tables)
+
+
+@pytest.mark.parametrize("history", ["medium", "flooded"])
+def test_the_forecast_beats_repeating_the_last_week(spark, request, history):
+    tables = request.getfixturevalue(history)
+    rows, counts = predicted_demand(spark, tables), hourly_counts(tables)
     last_week = {day.weekday(): day for day in (date(2025, 6, n) for n in range(24, 31))}
     repeated = [counts.get((last_week[day.weekday()], hour), 0) for day, hour, *_ in rows]
     error = mean(abs(row.predicted_trips - row.actual_trips) for row in rows)

@@ -12,7 +12,7 @@ import pytest
 from curbside.analytics.network import zone_catchments, zone_flow_rank, zone_travel_times
 from curbside.analytics.routes import route_duration_clipping
 from curbside.operators.trips import ROUTED_YELLOW_SQL
-from tests.comparison import assert_same_rows, duckdb_rows
+from tests.comparison import assert_same_rows, check_each, duckdb_rows
 from tests.rows import meter, write_snapshot
 
 
@@ -35,11 +35,6 @@ def tangled(tmp_path_factory) -> str:
     return write_snapshot(tmp_path_factory.mktemp("tangled"), {"yellow_trips": records})
 
 
-@pytest.fixture(params=["tangled", "awkward", "empty", "small"])
-def city(request) -> str:
-    return request.getfixturevalue(request.param)
-
-
 def trips_of(city):
     columns = "month, pickup_location_id, dropoff_location_id, seconds"
     return duckdb_rows(city, f"SELECT {columns} FROM ({ROUTED_YELLOW_SQL})")
@@ -52,18 +47,17 @@ def durations_by_route(city):
     return durations
 
 
-def test_flow_rank_solves_the_balance_equations(spark, city):
+def solved_balance_equations(city):
     routes = durations_by_route(city)
     zones = sorted({zone for route in routes for zone in route})
     n = len(zones)
     counts = np.array([len(routes.get(pair, ())) for pair in product(zones, zones)]).reshape(n, n)
     moves = np.array([row / row.sum() if row.any() else np.ones(n) / n for row in counts])
     scores = np.linalg.solve(np.eye(n) - 0.85 * moves.T, np.ones(n))
-    expected = zip(zones, counts.sum(1), counts.sum(0), scores / scores.sum())
-    assert_same_rows(zone_flow_rank(spark, city), expected, tolerance=1e-9)
+    return zip(zones, counts.sum(1), counts.sum(0), scores / scores.sum())
 
 
-def test_travel_times_are_the_shortest_chains_with_the_fewest_legs(spark, city):
+def shortest_chains(city):
     direct = {
         (source, target): median_low(durations)
         for (source, target), durations in durations_by_route(city).items()
@@ -74,11 +68,10 @@ def test_travel_times_are_the_shortest_chains_with_the_fewest_legs(spark, city):
         if source != target and (source, via) in best and (via, target) in best:
             chained = tuple(map(sum, zip(best[source, via], best[via, target])))
             best[source, target] = min(chained, best.get((source, target), (math.inf,)))
-    expected = [(*route, *chain, direct.get(route)) for route, chain in best.items()]
-    assert_same_rows(zone_travel_times(spark, city), expected)
+    return [(*route, *chain, direct.get(route)) for route, chain in best.items()]
 
 
-def test_catchments_are_the_connected_groups_of_each_month(spark, city):
+def connected_groups(city):
     flows = Counter(trip[:3] for trip in trips_of(city) if trip[1] != trip[2])
     main = {}
     for month, source, target in sorted(flows, key=lambda flow: (-flows[flow], flow[2])):
@@ -87,18 +80,34 @@ def test_catchments_are_the_connected_groups_of_each_month(spark, city):
     for (month, source), target in main.items():
         united = groups[month, source] | groups[month, target]
         groups.update({(month, zone): united for zone in united})
-    expected = [(*zone, main.get(zone), min(group), len(group)) for zone, group in groups.items()]
-    assert_same_rows(zone_catchments(spark, city), expected)
+    return [(*zone, main.get(zone), min(group), len(group)) for zone, group in groups.items()]
 
 
-def test_clipping_repeats_until_no_duration_is_beyond_three_sigmas(spark, city):
+def clipped_in_fractions(city):
     def clip(values, passes=0):
         centre, limit = mean(values), 9 * pvariance(values)
         kept = [value for value in values if (value - centre) ** 2 <= limit]
         return (len(kept), passes, float(centre)) if kept == values else clip(kept, passes + 1)
 
-    expected = [
+    return [
         (*route, len(durations), *clip(list(map(Fraction, durations))))
         for route, durations in durations_by_route(city).items()
     ]
-    assert_same_rows(route_duration_clipping(spark, city), expected)
+
+
+@pytest.mark.parametrize(
+    ("query", "solution", "tolerance"),
+    [
+        (zone_flow_rank, solved_balance_equations, 1e-9),
+        (zone_travel_times, shortest_chains, 0),
+        (zone_catchments, connected_groups, 0),
+        (route_duration_clipping, clipped_in_fractions, 0),
+    ],
+)
+def test_iteration_reaches_the_direct_solution(
+    spark, tangled, awkward, empty, small, query, solution, tolerance
+):
+    def check(city):
+        assert_same_rows(query(spark, city), solution(city), tolerance)
+
+    check_each(spark, [tangled, awkward, empty, small], check)
