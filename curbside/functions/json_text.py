@@ -7,14 +7,10 @@ into a variant once and each declared field is then taken only if its JSON type
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, DoubleType, StringType, StructType
 
-# For each declared type, the test on a value's variant type that lets it fill such a field.
-_FITTING_TYPES = {
-    "double": "NOT IN ('STRING', 'BOOLEAN')",
-    "int": "= 'BIGINT'",
-    "string": "= 'STRING'",
-}
+# The variant type that a value must have to fill a field of each declared type.
+_VARIANT_TYPES = {"int": "BIGINT", "string": "STRING"}
 
 
 def with_json_object(
@@ -34,11 +30,14 @@ def with_json_object(
             return f"struct({', '.join(members)})"
         if isinstance(wanted, ArrayType):
             return f"array({typed(f'{path}[0]', wanted.elementType)})"
+        if isinstance(wanted, DoubleType):
+            # Only a number has JSON text that reads as one.
+            return f"try_cast(to_json({extract(path)}) AS double)"
         value = extract(path, wanted.simpleString())
         if any_value_as_text and isinstance(wanted, StringType):
             return value
-        fits = _FITTING_TYPES[wanted.simpleString()]
-        return f"if(schema_of_variant({extract(path)}) {fits}, {value}, NULL)"
+        fitting = _VARIANT_TYPES[wanted.simpleString()]
+        return f"if(schema_of_variant({extract(path)}) = '{fitting}', {value}, NULL)"
 
     def extract(path: str, as_type: str = "variant") -> str:
         return f"try_variant_get(`{into}`, '{path}', '{as_type}')"

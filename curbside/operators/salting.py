@@ -14,35 +14,36 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SALTS = 64
-MIN_ROWS_PER_SALT = 2_000
 
-# Pieces reach tasks by hash, so there are several per task to even out the luck of the draw.
-_PIECES_PER_TASK = 4
-# Below this, adaptive execution might merge all keys into a task that opens every file in turn.
-_FEW_ROWS_PER_TASK = 500_000
+# A key is hot if it has more than one in so many of the rows.
+HOT_ONE_IN = 8
+ROWS_PER_TASK = 1_000_000
+# A hot key is cut into this many pieces even if it would fit into fewer, unless they get tiny.
+MIN_PIECES, MIN_PIECE_ROWS = 12, 2_000
 
 
-def spread_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Bring each key's rows together, but salt keys with more than one task's share of them.
+def spread_by(
+    rows: DataFrame, keys: Sequence[str], rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
+    """Bring each key's rows together, but salt those of hot keys over many tasks.
 
-    It costs one count of the keys. There are fewer hot keys than tasks, so they fit into an
-    expression. Even equal rows are spread, by the input split that they come from.
+    It costs one count of the keys. Even equal rows are spread, by the split that they come from.
     """
-    tasks, key = rows.sparkSession.sparkContext.defaultParallelism, F.xxhash64(*keys)
+    key = F.xxhash64(*keys)
     counted = rows.select(key.alias("key")).rollup("key").count()
-    sizes = dict(counted.orderBy(F.desc("count"), "key").take(tasks))
+    sizes = dict(counted.orderBy(F.desc("count"), "key").take(HOT_ONE_IN))
     total = sizes.pop(None, 0)
-    rows_per_salt = max(MIN_ROWS_PER_SALT, total // (tasks * _PIECES_PER_TASK))
-    hot_keys = [
-        f"{hashed}L, {size // rows_per_salt}"
-        for hashed, size in sizes.items()
-        if size * tasks > total and size >= 2 * rows_per_salt
-    ]
-    salts = F.try_element_at(F.expr(f"map({', '.join(hot_keys)})").cast("map<long,int>"), key)
+    pieces = F.lit(1)
+    for hashed, size in sizes.items():
+        if size * HOT_ONE_IN > total:
+            count = max(1, size // rows_per_task, min(MIN_PIECES, size // MIN_PIECE_ROWS))
+            pieces = F.when(key == hashed, count).otherwise(pieces)
     lot = F.xxhash64(*rows.columns, F.spark_partition_id())
-    salted = rows.withColumn("_salt", F.pmod(lot, salts))
-    if total > tasks * _FEW_ROWS_PER_TASK:
+    salted = rows.withColumn("_salt", F.pmod(lot, pieces))
+    if total > HOT_ONE_IN * rows_per_task:
         return salted.hint("rebalance", *keys, "_salt").drop("_salt")
+    # Adaptive execution might merge so few rows into one task that opens every file in turn.
+    tasks = rows.sparkSession.sparkContext.defaultParallelism
     return salted.repartition(tasks, *keys, "_salt").drop("_salt")
 
 

@@ -3,13 +3,14 @@
 import math
 import uuid
 from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbside.errors import ReconciliationError
 from curbside.functions.checksums import checksum_of
-from curbside.functions.money import exact_sum_of
+from curbside.functions.money import cents, dollars
 from curbside.schemas import BOOKED_TRIP, DAY_FOLDER, TEXT, record
 from curbside.sources import files
 from curbside.sources.tables import StoredTable, empty_frame
@@ -97,11 +98,12 @@ class MonthArchive:
         )
 
     def _write(self, trips: DataFrame, months: StoredTable, file_counts: dict[str, int]) -> None:
-        """Cut each month into slices by trip id, so a large month is written by many tasks."""
-        counts = F.create_map(*(F.lit(part) for pair in file_counts.items() for part in pair))
-        piece = F.pmod(F.xxhash64("trip_id"), counts.cast("map<string,int>")[_month()])
-        tasks = max(1, sum(file_counts.values()))
-        sliced = trips.repartition(tasks, "year", "month", piece)
+        """Cut each month into slices by trip id, and let a task of its own write each slice."""
+        counts = F.lit(list(file_counts.values())).cast("array<int>")
+        first_tasks = F.lit(list(accumulate(file_counts.values(), initial=0)))
+        nth = F.array_position(F.lit(list(file_counts)).cast("array<string>"), _month()) - 1
+        task = first_tasks[nth] + F.pmod(F.hash("trip_id"), counts[nth])
+        sliced = trips.repartitionById(max(1, sum(file_counts.values())), task)
         ordered = sliced.sortWithinPartitions("year", "month", "pickup_datetime")
         ordered.write.partitionBy(*months.partition_by).parquet(months.path)
 
@@ -113,15 +115,22 @@ class MonthArchive:
             F.count("*").alias("expected_rows"), checksum.alias("expected_checksum")
         )
         measured = (
-            written.withColumn("file", F.col("_metadata.file_name"))
-            .groupBy("year", "month")
+            written.groupBy(*DAY_FOLDER.names, F.col("_metadata.file_name").alias("file"))
             .agg(
                 F.count("*").alias("row_count"),
                 checksum.alias("checksum"),
-                F.size(F.collect_set("day")).cast("long").alias("days"),
                 F.min("trip_id").alias("min_trip_id"),
                 F.max("trip_id").alias("max_trip_id"),
-                exact_sum_of("total_amount").alias("total_amount"),
+                F.sum(cents("total_amount")).alias("total_cents"),
+            )
+            .groupBy("year", "month")
+            .agg(
+                F.sum("row_count").alias("row_count"),
+                F.sum("checksum").alias("checksum"),
+                F.count_distinct("day").alias("days"),
+                F.min("min_trip_id").alias("min_trip_id"),
+                F.max("max_trip_id").alias("max_trip_id"),
+                dollars(F.sum("total_cents")).alias("total_amount"),
                 F.count_distinct("file").alias("files_after"),
             )
         )

@@ -8,8 +8,8 @@ from datetime import datetime, timedelta
 import pytest
 
 from curbside.analytics import fleet, routes, trends, zones
-from curbside.operators import salting
 from curbside.operators.asof import join_latest
+from curbside.operators.salting import spread_by
 from curbside.plans import datasets
 from curbside.plans.trip_history import TRIP_VERSIONS_SQL, trip_versions
 from curbside.quality import booked_trips, meter_records, profile
@@ -96,11 +96,11 @@ def test_a_hot_partition_is_written_by_many_tasks_and_others_by_one(spark, lake,
     assert table.read().count() == 100_000
 
 
-def test_a_large_write_is_cut_by_size_beyond_the_number_of_cores(spark, configure, monkeypatch):
-    monkeypatch.setattr(salting, "_FEW_ROWS_PER_TASK", 1)
+def test_a_large_write_is_cut_by_size_beyond_the_number_of_cores(spark, configure):
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
     rows = spark.range(300_000, numPartitions=16).selectExpr("xxhash64(id) AS x", "id % 3 AS key")
-    tasks = salting.spread_by(rows, ["key"]).selectExpr("spark_partition_id() AS task", "x")
+    spread = spread_by(rows, ["key"], rows_per_task=30_000)
+    tasks = spread.selectExpr("spark_partition_id() AS task", "x")
     sizes = Counter(row.task for row in tasks.collect()).values()
     assert sum(sizes) == 300_000 and max(sizes) < 300_000 / 16
 
