@@ -158,7 +158,7 @@ def compact(lake: Lake, _: Namespace) -> DataFrame:
 
 
 def stream(lake: Lake, args: Namespace) -> str:
-    """Run a stream job over the landing folders; it stops when it has caught up."""
+    """Run a stream job over the landing folders, until it has caught up or for good."""
     writer = STREAMS[args.name](lake, _operational(lake, args))
     if args.every:
         writer.trigger(processingTime=args.every).start().awaitTermination()

@@ -19,17 +19,17 @@ def fit_centres(
 ) -> np.ndarray:
     """Up to ``k`` centres in ascending order, each the mean of the points nearest to it.
 
-    Every step reads ``points``, so they should be checkpointed.
+    Steps go on until the leading attempt has come to rest. Each of them reads ``points``, so
+    they should be checkpointed.
     """
-    moving = _starting_centres(points, key, vector, k, attempts)
-    settled = []
-    while moving.size:
-        moved, costs = _move_to_means(points, vector, moving)
-        at_rest = np.isclose(moved, moving, rtol=1e-12, atol=1e-12).all(axis=(1, 2))
-        settled += zip(costs[at_rest].round(9), moved[at_rest].tolist())
-        moving = moved[~at_rest]
-    _, best = min(settled, key=lambda attempt: attempt[0], default=(0, []))
-    return np.array(sorted(best, key=lambda centre: np.round(centre, 9).tolist()))
+    centres = _starting_centres(points, key, vector, k, attempts)
+    while centres.size:
+        moved, costs = _move_to_means(points, vector, centres)
+        leader = costs.round(9).argmin()
+        if np.allclose(moved[leader], centres[leader], rtol=1e-12, atol=1e-12):
+            return np.array(sorted(moved[leader], key=lambda centre: centre.round(9).tolist()))
+        centres = moved
+    return np.empty((0, 0))
 
 
 def assign_to_centres(points: DataFrame, vector: str, centres: np.ndarray) -> DataFrame:

@@ -29,9 +29,7 @@ class Catalog:
         New columns and partitions are added, and partitions whose folder is gone are forgotten.
         """
         name, schema = self.name_of(table), self._schema_of_files(table)
-        self.spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {_quoted(self.location)}"
-        )
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} {self._at(self.location)}")
         is_known = self.spark.catalog.tableExists(name)
         if is_known:
             self._require_location(name, table.path)
@@ -42,7 +40,7 @@ class Catalog:
             partitioning = f"PARTITIONED BY ({', '.join(table.partition_by)})"
             self.spark.sql(
                 f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet "
-                f"{partitioning if table.partition_by else ''} LOCATION {_quoted(table.path)}"
+                f"{partitioning if table.partition_by else ''} {self._at(table.path)}"
             )
         if table.partition_by:
             self.spark.sql(f"MSCK REPAIR TABLE {name} {'SYNC' if is_known else 'ADD'} PARTITIONS")
@@ -71,6 +69,7 @@ class Catalog:
         if files.uri_path(self.spark, location) != files.uri_path(self.spark, path):
             raise ValueError(f"{name} is already registered over {location}, not {path}")
 
-
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    def _at(self, path: str) -> str:
+        """A ``LOCATION`` clause; the catalog would place a relative path in its warehouse."""
+        escaped = files.qualified(self.spark, path).replace("\\", "\\\\").replace("'", "\\'")
+        return f"LOCATION '{escaped}'"

@@ -16,6 +16,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return storage.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` made absolute, with its scheme and host."""
+    storage, location = _locate(spark, path)
+    return storage.makeQualified(location).toString()
+
+
 def uri_path(spark: SparkSession, path: str) -> str:
     """The absolute, percent-encoded path of ``path`` without scheme and host."""
     storage, location = _locate(spark, path)

@@ -54,6 +54,7 @@ def test_single_steps_and_upkeep(curbside, lake, two_days, tmp_path):
     assert curbside("catalog").count(lake.catalog.database) == 3
     assert "1 trips changed" in curbside("apply-changes")
     assert "0 trips changed" in curbside("apply-changes")
+    assert "has stopped" in curbside("stream", "weather")
     write_file(tmp_path / "late.parquet", DRIFTED_METER_RECORD, [meter("2025-01-03")])
     assert "insert" in curbside("merge-delivery", str(tmp_path / "late.parquet"))
 

@@ -1,6 +1,7 @@
 """The batch job and the nightly run around it."""
 
 import logging
+import os
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -93,6 +94,16 @@ def test_a_failed_step_stops_the_night_and_a_restart_resumes_there(spark, filled
     assert_night_is_complete(filled)
 
 
+def test_a_lake_may_have_a_relative_root_with_odd_characters(spark, two_days, tmp_path):
+    lake = Lake(spark, os.path.relpath(tmp_path / "the city's lake+é"), "odd_root")
+    import_snapshot(lake, two_days)
+    run_night(lake, RUN_TIME)
+    lake.register_tables()
+    assert_night_is_complete(lake)
+    stored = lake.weather.read().where("date = '2025-01-05'").first()
+    assert stored.file_path.startswith("year=2025/month=01/day=05/")
+
+
 def test_a_stop_between_the_append_and_its_record_appends_nothing_twice(filled):
     with stopping(NightJournal, "record"):
         run_night(filled, RUN_TIME)

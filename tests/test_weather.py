@@ -59,6 +59,7 @@ def test_an_unusable_payload_is_quarantined_once_and_displaces_nothing(spark, la
 
 
 def test_files_that_other_tools_wrote_are_read_under_their_own_paths(lake):
+    # The cut-off and misdated files are made up for the test.
     bodies = {
         "year=2025/month=01/day=05/a b+c.json": weather_file("2025-01-05")["body"],
         "year=2025/month=01/day=06/cut.json": weather_file("2025-01-06")["body"][:-9],
