@@ -5,7 +5,7 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -60,19 +60,14 @@ class JdbcTripTable:
         )
 
     def read(self) -> DataFrame:
-        """Read ranges of ids in parallel; filters and column choices go to the database."""
-        bounds = f"SELECT MIN(trip_id) AS first_id, MAX(trip_id) AS last_id FROM {self.table}"
-        first_id, last_id = self._reader().option("query", bounds).load().first()
-        reader = self._reader().option("dbtable", self.table)
-        if first_id is not None:
-            reader = reader.options(
-                partitionColumn="trip_id",
-                lowerBound=first_id,
-                upperBound=last_id + 1,
-                numPartitions=self.connections,
-            )
+        """Read over all connections at once; filters and column choices go to the database.
+
+        Ids are dealt out by their remainder. Ranges of ids would leave one day's trips, which
+        lie close together, to a single connection.
+        """
+        shares = [f"ABS(MOD(trip_id, {self.connections})) = {n}" for n in range(self.connections)]
         typed = [F.col(field.name).cast(field.dataType).alias(field.name) for field in BOOKED_TRIP]
-        return reader.load().select(*typed)
+        return self._load(self.table, shares).select(*typed)
 
     def append(self, batches: DataFrame) -> int:
         """Load a staging table in parallel, then move its rows over in one transaction.
@@ -107,11 +102,11 @@ class JdbcTripTable:
             self._transaction(
                 f"CREATE TABLE {self._finished_batches} (batch_id BIGINT NOT NULL PRIMARY KEY)"
             )
-        return self._reader().option("dbtable", self._finished_batches).load().toDF("batch_id")
+        return self._load(self._finished_batches).toDF("batch_id")
 
-    def _reader(self) -> DataFrameReader:
-        options = {"preferTimestampNTZ": "true", "fetchsize": "10000", **self.properties}
-        return self.spark.read.format("jdbc").options(url=self.url, **options)
+    def _load(self, table: str, shares: list[str] | None = None) -> DataFrame:
+        properties = {"preferTimestampNTZ": "true", "fetchsize": "10000", **self.properties}
+        return self.spark.read.jdbc(self.url, table, predicates=shares, properties=properties)
 
     def _has_table(self, name: str) -> bool:
         with self._connection() as connection:

@@ -40,9 +40,13 @@ class MonthArchive:
         self.days = days
         self.path = path
 
+    def is_empty(self) -> bool:
+        """Whether no compaction has finished yet."""
+        return not self._compactions()
+
     def read(self) -> DataFrame:
         """Every trip once, from a month folder where that is current and else from its day."""
-        if not self._compactions():
+        if self.is_empty():
             return self.days.read()
         replaced = self._replaced_files()
         rewritten = self._day_files().join(replaced, _FILE_KEY, "left_anti")

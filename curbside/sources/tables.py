@@ -1,7 +1,9 @@
 """A folder of partitioned Parquet files and the ways in which jobs write to it."""
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +12,12 @@ from pyspark.sql.types import StructType
 from curbside.operators.salting import spread_by
 from curbside.sources import files
 
+# How Spark spells partition values in folder names: null has a name, and plain text is unchanged.
+_NULL_NAME = "__HIVE_DEFAULT_PARTITION__"
+_UNESCAPED = re.compile(r"[\w-]+", re.ASCII)
+# Up to this many partitions are looked up one by one instead of listing the whole table.
+_FEW_FOLDERS = 64
+
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame without rows that the optimizer knows to be empty."""
@@ -48,20 +56,29 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The stored rows in declared column order; fails if the folder is missing."""
-        stored = self.spark.read.schema(self.file_schema or self.schema).parquet(self.path)
-        return self._conformed(stored)
+        return self._scan(self.path)
 
     def read_or_empty(self) -> DataFrame:
         """The stored rows, or none if nothing has been written yet."""
         return self.read() if self.exists() else empty_frame(self.spark, self.schema)
 
+    def read_folders(self, folders: Iterable[str]) -> DataFrame:
+        """The rows below these subfolders, where they exist; no other folder is even listed."""
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        found = [path for path in paths if files.exists(self.spark, path)]
+        return self._scan(*found) if found else empty_frame(self.spark, self.schema)
+
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """What is stored in the partitions that occur in ``rows``; no other file is opened."""
         if not (self.partition_by and self.exists()):
             return self.read_or_empty()
-        partition = F.to_json(F.struct(*self.partition_by))
-        touched = rows.select(*self.partition_by).distinct().select(partition).collect()
-        return self.read().where(partition.isin([name for (name,) in touched]))
+        values = [F.coalesce(F.col(n).cast("string"), F.lit(_NULL_NAME)) for n in self.partition_by]
+        layout = "/".join(f"{name}=%s" for name in self.partition_by)
+        touched = rows.select(*self.partition_by).distinct().select(*values).collect()
+        folders = [layout % tuple(partition) for partition in touched]
+        if len(folders) <= _FEW_FOLDERS and all(map(_UNESCAPED.fullmatch, chain(*touched))):
+            return self.read_folders(folders)
+        return self.read().where(F.format_string(layout, *values).isin(folders))
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table; partitions that they lack disappear."""
@@ -130,6 +147,10 @@ class StoredTable:
         writer = self._writer(rows).mode("overwrite").option("partitionOverwriteMode", scope)
         writer.parquet(self.path)
 
+    def _scan(self, *paths: str) -> DataFrame:
+        reader = self.spark.read.schema(self.file_schema or self.schema)
+        return self._conformed(reader.option("basePath", self.path).parquet(*paths))
+
     def _conformed(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self.schema.names).to(self.schema)
 

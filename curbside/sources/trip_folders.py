@@ -50,7 +50,10 @@ class TripFolders:
         """The trips of ``first`` to ``last``, without opening a file of any other day folder."""
         folder_date = F.concat_ws("-", *DAY_FOLDER.names)
         folder_month = F.concat_ws("-", "year", "month")
-        return self.archive.read().where(
+        months = range(first.year * 12 + first.month - 1, last.year * 12 + last.month)
+        folders = (f"year={month // 12:04}/month={month % 12 + 1:02}" for month in months)
+        trips = self.days.read_folders(folders) if self.archive.is_empty() else self.archive.read()
+        return trips.where(
             folder_month.between(first.isoformat()[:7], last.isoformat()[:7])
             & folder_date.between(first.isoformat(), last.isoformat())
         )

@@ -79,9 +79,11 @@ def test_rows_that_retried_tasks_staged_twice_are_inserted_once(spark, database,
 def test_the_database_itself_selects_the_extracted_day(spark, lake, database):
     database.append(frame(spark, BOOKING_BATCH, BATCHES))
     day = date(2025, 1, 5)
-    plan = physical_plan(database.read().where(between_dates("pickup_datetime", day, day))).lower()
+    of_day = database.read().where(between_dates("pickup_datetime", day, day))
+    plan = physical_plan(of_day).lower()
     assert "numpartitions=2" in plan
     assert "*greaterthanorequal(pickup_datetime" in plan and "*lessthan(pickup_datetime" in plan
+    assert sorted(of_day.select(F.spark_partition_id()).collect()) == [(0,), (1,)]
     assert extract_day(lake, database.read(), at("2025-01-05 22:00")).row_count == 2
 
 

@@ -48,6 +48,19 @@ def test_upsert_matches_null_keys_in_the_null_partition(spark, table):
     assert data_files(f"{table.path}/part=2") == untouched
 
 
+def test_few_partitions_are_read_without_listing_the_others(spark, table):
+    found = table.read_partitions_of(entries(spark, (0, "", 2), (0, "", None), (0, "", 9)))
+    assert len(found.inputFiles()) == 2
+    assert_same_rows(found, STORED[2:])
+
+
+def test_upsert_finds_a_partition_whose_folder_name_is_escaped(spark, lake):
+    table = lake.table("by_text", ENTRY, "value")
+    table.replace(entries(spark, (1, "a/b=c", 0), (2, "d", 0)))
+    table.upsert(entries(spark, (3, "a/b=c", 0)), ["key"])
+    assert_same_rows(table.read(), [(1, "a/b=c", 0), (2, "d", 0), (3, "a/b=c", 0)])
+
+
 def test_the_next_write_finishes_an_upsert_that_stopped_after_staging(spark, table):
     with stopping(StoredTable, "_publish"):
         table.upsert(entries(spark, (1, "A", 1)), ["key"])
