@@ -17,9 +17,12 @@ from curbside.workspace import new_folder
 def file_stream(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int
 ) -> DataFrame:
-    """The rows of the Parquet files that are in ``folder`` or arrive there."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    """The rows of the Parquet files that are in ``folder`` or arrive there.
+
+    By default Spark would skip a late file whose modification time is a week behind the newest.
+    """
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+    return spark.readStream.schema(schema).options(**options).parquet(folder)
 
 
 def arrivals(landing: StoredTable, files_per_batch: int = 1000) -> DataFrame:

@@ -1,5 +1,6 @@
 """Stream jobs that are stopped at the worst moment, resumed, and fed late rows."""
 
+import os
 import random
 from collections.abc import Callable
 from pathlib import Path
@@ -121,6 +122,15 @@ def test_the_trip_stream_takes_over_folders_that_the_nightly_extract_filled(spar
     assert trip_ids(catch_up(lake, "booked-to-lake")) == [1, 2, 3]
 
 
+def test_a_file_that_arrives_with_an_old_modification_time_is_still_read(lake):
+    land(lake.landed_trips, [booked(1)])
+    catch_up(lake, "booked-to-lake")
+    late = Path(lake.landed_trips.path, "late.parquet")
+    write_file(late, BOOKED_TRIP, [booked(2)])
+    os.utime(late, (0, at("2020-01-01").timestamp()))
+    assert trip_ids(catch_up(lake, "booked-to-lake")) == [1, 2]
+
+
 def test_a_late_trip_unites_two_spells_across_the_end_of_a_month(lake):
     land(lake.landed_trips, [booked(1, "2025-01-31 23:20"), booked(2, "2025-02-01 00:20")])
     assert catch_up(lake, "busy-spells").count() == 2
