@@ -49,6 +49,11 @@ def marking_writer(rows: DataFrame) -> DataFrameWriter:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """``write_bytes`` for a text, in UTF-8."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file that appears under its name only when it is complete."""
     storage, location = _locate(spark, path)
     if storage.exists(location):
@@ -56,7 +61,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     _, draft = _locate(spark, f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}")
     stream = storage.create(draft, False)
     try:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content))
     finally:
         stream.close()
     if not storage.rename(draft, location):
