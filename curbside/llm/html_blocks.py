@@ -40,6 +40,7 @@ _MARKUP = re.compile(
     r"|[!?][^>]*+(?:>|\Z))",
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _NAMING = re.compile(r"""\s(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDDEN = re.compile(r"display\s*:\s*none|\shidden(?:=|\s*/?$|\s+[\w-]+=)", re.IGNORECASE)
@@ -81,7 +82,7 @@ def read_blocks(page: str) -> Iterator[tuple[str, Path, float]]:
             elif nested or ("hidden" in words and tag != "img"):
                 hiding.append(tag)
         elif tag:
-            if pending and (block := " ".join("".join(map(unescape, pending)).split())):
+            if pending and (block := " ".join("".join(map(_decoded, pending)).split())):
                 yield block, elements.paths[-1], min(linked / len(block), 1)
             pending, linked, hiding = [], 0, []
             if closing:
@@ -117,6 +118,11 @@ class _OpenElements:
         return tag
 
 
+def _decoded(text: str) -> str:
+    """Resolve character references; Python refuses numbers with thousands of digits."""
+    return unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
+
+
 @lru_cache(maxsize=4096)
 def _element(name: str | None, attributes: str | None) -> tuple[str, bool, frozenset[str]]:
     """A tag's name, whether it closes an element, and the words that describe the element."""

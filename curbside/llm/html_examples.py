@@ -68,11 +68,11 @@ class _PageWriter:
         body = "".join(self._passage() for _ in range(count))
         if self._maybe(0.2):
             body = self._region("article", body)
-        if title and self._maybe(0.15):
-            title = f"<header>{title}{self._some('tools', chance=0.5)}</header>"
         body += self._some("tools", "comments", chance=0.15)
         if self._maybe(0.1):
             return title + self._region("article", body)
+        if title and self._maybe(0.15):
+            title = f"<header>{title}{self._some('tools', chance=0.5)}</header>"
         return self._region("article", title + self._nested(body))
 
     def _passage(self) -> str:
@@ -87,6 +87,9 @@ class _PageWriter:
         if self._maybe(0.12):
             tag = self._draw.choice(["h2", "h3", "h4", "blockquote", "pre", "figcaption", "div"])
             return f"<{tag}>{self._kept(1, 8 if tag[0] == 'h' else 40)}</{tag}>"
+        if not self._unmarked and self._maybe(0.05):
+            self._main.append(self._draw.choice("|".join(PHRASES.values()).split("|")) + ".")
+            return f"<p>{self._main[-1]}</p>"
         text = self._kept(1, 6) if self._maybe(0.2) else self._kept(8, 90)
         if self._maybe(0.2) and text.count(" ") > 3:
             text = '<a href="/">' + text.replace(" ", "</a> ", 1)
@@ -102,11 +105,13 @@ class _PageWriter:
 
         links = [f'<a href="/">{says(4)}</a>' for _ in range(self._draw.randint(1, 7))]
         listed = f"<ul><li>{'<li>'.join(links)}</ul>" if self._maybe(0.7) else " | ".join(links)
-        level = self._draw.randint(1 if role == "header" else 2, 4)
-        heading = f"<h{level}>{says(4)}</h{level}>" * self._maybe(0.4)
+        level = 1 if role == "header" else self._draw.randint(2, 4)
+        heading = f"<h{level}>{says(4)}</h{level}>" * self._maybe(1.2 / level)
         text = self._draw.choice(["{}", "{}", "<p>{}</p>", "<div>{}</div>"]).format(says(45))
         if role == "menu":
             inside = listed
+        elif role == "header":
+            inside = heading + self._draw.choice(["", text, self._part("menu")])
         elif role == "form":
             inside = f"{heading}{text}<label>{says(3)}</label><input><button>{says(2)}</button>"
         elif role == "comments":
