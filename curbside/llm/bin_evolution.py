@@ -11,6 +11,8 @@ import numpy as np
 
 _MAX_INJECTED_BINS = 8
 _MAX_EMPTIED_BINS = 4
+_MAX_TRADES = 12
+_TRADED_ITEMS = 24
 
 
 class Island:
@@ -73,16 +75,24 @@ class Island:
         return packing
 
     def _trade_up(self, packing: np.ndarray) -> np.ndarray:
-        """Let each unplaced item displace a shorter one, which is then easier to fit."""
-        rooms = np.append(self._capacity - self._fills(packing), -self._capacity)
-        for item in self._unplaced(packing):
-            gains = self._lengths[item] - self._lengths
-            left_over = rooms[packing] - gains
-            possible = np.flatnonzero((gains > 0) & (left_over >= 0))
-            if len(possible):
-                other = possible[np.argmax(gains[possible] - self._capacity * left_over[possible])]
-                rooms[packing[other]] = left_over[other]
-                packing[item], packing[other] = packing[other], -1
+        """Fill bins better by letting one or two unplaced items displace a shorter one."""
+        rooms = np.append(self._capacity - self._fills(packing), 0)
+        for _ in range(_MAX_TRADES):
+            free = self._random.permutation(np.flatnonzero(packing < 0))[:_TRADED_ITEMS]
+            offers = np.add.outer(self._lengths[free], self._lengths[free])
+            np.fill_diagonal(offers, self._lengths[free])
+            # The longest offer that fits into each amount of space.
+            fitting = np.zeros(2 * self._capacity + 1, np.int64)
+            fitting[offers] = offers
+            spaces = rooms[packing] + self._lengths
+            taken = np.maximum.accumulate(fitting)[spaces]
+            left_over = np.where(taken > self._lengths, spaces - taken, self._capacity)
+            if (least := left_over.min()) == self._capacity:
+                break
+            displaced = self._random.choice(np.flatnonzero(left_over == least))
+            rooms[packing[displaced]] = least
+            packing[free[np.argwhere(offers == taken[displaced])[0]]] = packing[displaced]
+            packing[displaced] = -1
         return packing
 
     def _exact_fits(self) -> np.ndarray:
