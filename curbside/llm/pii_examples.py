@@ -11,7 +11,7 @@ import string
 # Formats that are personal data wherever they stand.
 CLEAR = {
     "email": ["~~~~~ [at] ~~~~~~ [dot] com", "~~~.~~~~(at)~~~~~.org", "~~~~## at ~~~~~ dot net"],
-    "ip": ["2001:db8:%%%%:%%%:%%%%:%%%%:%%:%%%%", "2001:db8::%%%%:%%%", "fe80::%%%:%%%%:%%%%:%%"],
+    "ip": ["2001:db8" + ":%%%%" * 6, "2001:db8::%%%%:%%%", "2%%%:%%%::%", "fe80::%%%:%%%%:%%%%:%%"],
     "card": ["4##############!", "51## #### #### ###!", "37## ###### ####!", "4###.####.####.###!"],
     "phone": ["(2##) ###-####", "4##-###-####", "6##.###.####", "0## #### ####", "0# ## ## ## ##"],
     "national_id": ["###-##-####"],
