@@ -103,3 +103,15 @@ def _shared(hashes: DataFrame) -> DataFrame:
     """The hashes that several rows have, once for each salt among those rows."""
     shared = hashes.where("size > 1").select("hash", each_salt("salts").alias("salt"))
     return broadcast_if_few(shared)
+
+
+EXACT_COPIES_SQL = r"""
+SELECT doc_id, first(doc_id) OVER ranked AS keep_id, count(*) OVER alike AS group_size,
+       row_number() OVER ranked = 1 AS kept, sha256(content) AS text_sha256
+FROM (
+    SELECT doc_id, coalesce(length(text), 0) AS n,
+           regexp_replace(coalesce(text, ''), '[ \x09-\x0D]', '', 'g') AS content
+    FROM documents
+)
+WINDOW alike AS (PARTITION BY content), ranked AS (alike ORDER BY n DESC, doc_id NULLS LAST)
+"""

@@ -9,6 +9,8 @@ that share a bucket end up either compared or already connected, yet their pairs
    its sets in memory and passes on only the edges that join components.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -212,3 +214,28 @@ def _edges_in_tile(tile: pa.Table, min_percent: int) -> pa.Table:
     similar = 100 * common >= min_percent * (sizes[:, None] + sizes - common)
     left, right = np.nonzero(similar & (components[:, None] < components))
     return spanning_edges(components[left], components[right])
+
+
+NEAR_COPIES_SQL = rf"""
+WITH RECURSIVE sets AS (
+    SELECT doc_id, list_distinct([
+        hash(words[n:n + 4]) FOR n IN range(1, greatest(len(words) - 4, sign(len(words))) + 1)
+    ]) AS shingles
+    FROM (
+        SELECT doc_id, translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')
+                       .regexp_extract_all('[^ \x09-\x0D]+') AS words
+        FROM documents
+    )
+), held AS (
+    SELECT doc_id, len(shingles) AS n, unnest(shingles) AS shingle FROM sets
+), links AS MATERIALIZED (
+    SELECT a.doc_id AS source, b.doc_id AS target FROM held a JOIN held b USING (shingle)
+    GROUP BY a.doc_id, b.doc_id, a.n, b.n HAVING 100 * count(*) >= 75 * (a.n + b.n - count(*))
+), reached AS (
+    SELECT doc_id, doc_id AS source FROM sets
+    UNION SELECT doc_id, target FROM reached JOIN links USING (source)
+)
+SELECT doc_id, len(any_value(shingles)) AS n_shingles, min(source) AS component_id,
+       doc_id = component_id AS kept
+FROM sets JOIN reached USING (doc_id) GROUP BY doc_id
+"""
