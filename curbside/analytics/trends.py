@@ -17,7 +17,7 @@ def monthly_trend(trips: DataFrame) -> DataFrame:
     instead of a comparison with whichever month came before it.
     """
     sent = totals(trips, "month_start").withColumn("lag", F.explode(F.lit([0, 1, 12])))
-    revenue = _lagged("total_cents", 0)
+    revenue = _lagged("total_cents", 0).cast("double")
     return (
         sent.groupBy(F.add_months("month_start", "lag").alias("month"))
         .agg(

@@ -1,13 +1,16 @@
 """Exact sums and means of amounts that have two decimals.
 
 Sums of doubles depend on the order of the rows, which shows when a mean lands on half a cent.
-Amounts are therefore added up as whole hundredths in 64-bit integers: exact, independent of
-partitioning, and cheaper than decimals.
+Amounts are therefore added up as whole hundredths: exact, independent of partitioning, and
+several times cheaper than adding decimals.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_CARRY = 2**32
+_WIDE = "decimal(38,0)"
+
 
 def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
@@ -18,9 +21,20 @@ def cents(amount: Column | str) -> Column:
     return F.rint(_column(amount) * 100).cast("long")
 
 
+def sum_of_cents(amount: Column | str) -> Column:
+    """Aggregate: the sum of an amount or distance as whole hundredths, in a wide decimal.
+
+    Each value is added in two parts, so that an absurd one cannot overflow 64 bits.
+    """
+    hundredths = F.rint(_column(amount) * 100)
+    high = F.rint(hundredths / _CARRY)
+    low = (hundredths - high * _CARRY).cast("long")
+    return F.sum(high).cast(_WIDE) * _CARRY + F.sum(low)
+
+
 def dollars(hundredths: Column | str) -> Column:
     """Whole hundredths as the nearest double."""
-    return _column(hundredths) / 100.0
+    return _column(hundredths).cast("double") / 100
 
 
 def rounded_mean(hundredths: Column | str, count: Column | str) -> Column:
@@ -29,15 +43,15 @@ def rounded_mean(hundredths: Column | str, count: Column | str) -> Column:
     Null when there is nothing to average.
     """
     total, divisor = _column(hundredths), _column(count)
-    half = F.when(total < 0, -divisor).otherwise(divisor)
-    return F.when(divisor > 0, dollars(F.call_function("div", total * 2 + half, divisor * 2)))
+    doubled = total.cast(_WIDE) * 2 + F.when(total < 0, -divisor).otherwise(divisor)
+    return F.when(divisor > 0, dollars((doubled - doubled % (divisor * 2)) / (divisor * 2)))
 
 
 def rounded_mean_of(column: str) -> Column:
     """Aggregate: the exact mean of a two-decimal column to two places, skipping nulls."""
-    return rounded_mean(F.sum(cents(column)), F.count(column))
+    return rounded_mean(sum_of_cents(column), F.count(column))
 
 
 def exact_sum_of(column: str) -> Column:
     """Aggregate: the exact sum of a two-decimal column, null without values."""
-    return dollars(F.sum(cents(column)))
+    return dollars(sum_of_cents(column))

@@ -3,15 +3,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbside.functions.money import cents, dollars, rounded_mean, rounded_mean_of
+from curbside.functions.money import dollars, rounded_mean, rounded_mean_of, sum_of_cents
 
 
 def totals(trips: DataFrame, *keys: str | Column) -> DataFrame:
     """Count and exact sums of valid trips per group; coarser totals are sums of these."""
     return trips.groupBy(*keys).agg(
         F.count("*").alias("total_trips"),
-        F.sum("total_cents").alias("total_cents"),
-        F.sum(cents("trip_distance")).alias("distance_hundredths"),
+        sum_of_cents("total_amount").alias("total_cents"),
+        sum_of_cents("trip_distance").alias("distance_hundredths"),
         F.sum("duration_seconds").alias("duration_seconds"),
     )
 
@@ -61,7 +61,7 @@ def booked_figures(trips: DataFrame, *keys: str) -> DataFrame:
         rounded_mean_of("trip_distance").alias("avg_distance_miles"),
         rounded_mean_of("fare_amount").alias("avg_fare"),
         rounded_mean_of("tip_amount").alias("avg_tip"),
-        dollars(F.sum("total_cents")).alias("total_revenue"),
+        dollars(sum_of_cents("total_amount")).alias("total_revenue"),
         _mean_minutes(F.sum("duration_seconds"), F.count("*")).alias("avg_duration_mins"),
     )
 
