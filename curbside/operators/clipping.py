@@ -40,19 +40,20 @@ def clipped_means(rows: DataFrame, keys: Sequence[str], value: str, sigmas: int
     return (
         reduce(DataFrame.unionByName, settled)
         .groupBy(*keys, "total", "kept", "passes")
-        .agg(F.expr("sum(count * x) / kept").alias("mean"))
+        .agg(F.expr(f"double(sum({_wide('count')} * x)) / kept").alias("mean"))
     )
 
 
 def _clip_once(histogram: DataFrame, keys: Sequence[str], sigmas: int) -> DataFrame:
     """One pass. ``kept`` and ``passes`` describe the state before it; the next one updates them."""
     group = Window.partitionBy(*keys)
-    measured = histogram.withColumns(
-        {
-            "n": F.sum("count").over(group),
-            "s": F.sum(F.expr("count * x")).over(group),
-            "q": F.sum(F.expr("double(count) * x * x")).over(group),
-        }
+    count = _wide("count")
+    measured = (
+        histogram.withColumns(
+            {"n": F.sum("count").over(group), "s": F.sum(F.expr(f"{count} * x")).over(group)}
+        )
+        .withColumns({"d": F.expr("x - s div n"), "r": F.expr("s % n")})
+        .withColumn("q", F.sum(F.expr(f"{count} * d * d")).over(group))
     )
     return measured.where(_is_within(sigmas)).select(
         *keys,
@@ -65,14 +66,17 @@ def _clip_once(histogram: DataFrame, keys: Sequence[str], sigmas: int) -> DataFr
 
 
 def _is_within(sigmas: int) -> Column:
-    """|x - mean| <= sigmas * deviation, multiplied out so that a value on the limit is kept.
+    """|x - mean| <= sigmas * deviation in whole numbers, so that a value on the limit is kept.
 
-    With n values of sum s and sum of squares q that is (nx - s)^2 <= sigmas^2 (nq - s^2). Doubles
-    settle the clear cases. Close ones are settled in decimals, as long as q is below 2^53 and
-    therefore exact.
+    Values are taken as distances d from the whole part of the mean. With n of them, of sum r and
+    sum of squares q, the test is (1 + sigmas^2) r^2 / n <= sigmas^2 q - n d^2 + 2 d r. The right
+    side is whole, so the left may be rounded up. Even for a trillion durations of thousands of
+    years, every term fits into 38 digits.
     """
-    margin = f"{sigmas**2} * (n * q - double(s) * s) - pow(double(n) * x - s, 2)"
-    n, x, s, q = (f"CAST(bigint({name}) AS DECIMAL(19, 0))" for name in "nxsq")
-    exactly = f"({n} * {x} - {s}) * ({n} * {x} - {s}) <= {sigmas**2} * ({n} * {q} - {s} * {s})"
-    slack = "n * q * 1e-12"
-    return F.expr(f"if(abs({margin}) <= {slack} AND q < {2**53}, {exactly}, {margin} >= -{slack})")
+    d, r = _wide("d"), _wide("r")
+    left = f"({1 + sigmas**2} * {r} * r + n - 1) div n"
+    return F.expr(f"{left} <= {sigmas**2} * q - {d} * d * n + 2 * {d} * r")
+
+
+def _wide(column: str) -> str:
+    return f"CAST({column} AS DECIMAL(38, 0))"

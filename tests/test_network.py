@@ -32,6 +32,8 @@ def tangled(tmp_path_factory) -> str:
     records += rides(14, 12, 120, 120, 120) + rides(3, 10, 500, 500, 500) + rides(14, 4, 1, 1)
     records += rides(30, 30, *[100] * 9, 200)
     records += rides(31, 31, *[100] * 30, *(200 * 6**n for n in range(7)))
+    for zone, usual in enumerate([1_000, 10_000_000, 200_000_000_000], 32):
+        records += rides(zone, zone, *[usual] * 100, usual + 1)
     return write_snapshot(tmp_path_factory.mktemp("tangled"), {"yellow_trips": records})
 
 
