@@ -14,6 +14,7 @@ from curbside.operators.trips import valid_yellow
 from curbside.schemas import DOUBLE, INT, METER_RECORD, TEXT, record
 from curbside.sources.lake import Lake
 from curbside.sources.snapshots import load
+from curbside.workspace import materialized
 
 NORMAL_RANGE = record(peer_group=INT, signal=TEXT, median=DOUBLE, spread=DOUBLE)
 
@@ -27,8 +28,11 @@ MIN_SPREAD = 0.1
 DECILE_RANGE = 2.563
 
 
-def learn_normal(trips: DataFrame) -> DataFrame:
-    """The median and spread of each signal, per peer group with enough trips and over all trips."""
+def learn_normal(trips: DataFrame, min_peers: int = MIN_PEERS) -> DataFrame:
+    """The median and spread of each signal, per peer group and over all trips.
+
+    A group of fewer than ``min_peers`` gets none, and its trips are scored against all trips.
+    """
     signals = _signals()
     on_grid = [F.rint(value * GRID).cast("long").alias(name) for name, value in signals.items()]
     groups = F.explode(F.array(_peer_group(), F.lit(ALL_TRIPS))).alias("peer_group")
@@ -37,7 +41,7 @@ def learn_normal(trips: DataFrame) -> DataFrame:
     spread = (F.col("high") - F.col("low")) / (GRID * DECILE_RANGE)
     return (
         exact_percentiles(values.dropna(), ["peer_group", "signal"], "value", percents)
-        .where((F.col("n") >= MIN_PEERS) | (F.col("peer_group") == ALL_TRIPS))
+        .where((F.col("n") >= min_peers) | (F.col("peer_group") == ALL_TRIPS))
         .select(
             "peer_group",
             "signal",
@@ -71,7 +75,7 @@ def score(trips: DataFrame, normal: DataFrame, threshold: float = 6.0) -> DataFr
 
 def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn and store what is normal, and score every valid street-hailed trip against it."""
-    trips = valid_yellow(load(spark, data_dir, "yellow_trips"))
+    trips = materialized(valid_yellow(load(spark, data_dir, "yellow_trips")))
     model = Lake.scratch(spark).table("models/normal_meter_records", NORMAL_RANGE)
     model.replace(learn_normal(trips))
     scored = score(trips, model.read())

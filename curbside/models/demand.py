@@ -1,12 +1,12 @@
 """Hourly street-hail demand for the coming weeks, from history, calendar and weather."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from curbside.functions.clock import between_dates
+from curbside.functions.clock import ONE_DAY, instant
 from curbside.models import training
 from curbside.models.training import Features
 from curbside.operators.trips import YELLOW_TIMES, valid_yellow
@@ -14,7 +14,8 @@ from curbside.operators.weather_files import weather_by_day
 from curbside.sources.snapshots import load
 from curbside.workspace import materialized, new_folder
 
-HISTORY = timedelta(weeks=104)
+# A date with no other date within so many days on which cabs ran comes from a broken clock.
+STRAY_DAYS = 7
 # Every period of this many days has a level of its own, and the latest one is carried forward.
 LEVEL_DAYS = 28
 
@@ -22,19 +23,24 @@ LEVEL_DAYS = 28
 def train(hourly: DataFrame, weather: DataFrame, first_day: date, model_path: str) -> None:
     """Fit a Poisson regression to the ``actual_trips`` of the hours before ``first_day``.
 
-    Empty hours count as zero, but days without any trip are taken for missing data. An hour
-    counts with at most about twice the trips that its time of day has on a busy day, so that a
-    flood of records with one stuck clock cannot bend the fit.
+    All history counts, however old. Empty hours count as zero, but days without any trip are
+    taken for missing data, and isolated dates for broken clocks. An hour with over twice the trips
+    of a busy hour of its period gets less weight, so that a flood of records with one stuck clock
+    cannot bend the fit.
     """
-    busy = F.percentile("actual_trips", 0.9).over(Window.partitionBy(training.hour_category()))
-    history = hourly.where(F.col("pickup_date") < first_day)
+    history, features = hourly.where(F.col("pickup_date") < first_day), _features(first_day)
+    period = Window.partitionBy(features.categories["level_period"])
+    busy = F.percentile("actual_trips", 0.95).over(period)
     training.fit_and_save(
-        _all_hours(history.select("pickup_date").distinct(), history, weather),
-        _features(first_day),
-        F.least("actual_trips", 2 * (busy + 1)),
-        lambda n: GeneralizedLinearRegression(family="poisson", regParam=1 / n, tol=1e-4),
+        _all_hours(_without_strays(history.select("pickup_date").distinct()), history, weather),
+        features,
+        F.col("actual_trips"),
+        lambda n: GeneralizedLinearRegression(
+            family="poisson", regParam=1 / n, tol=1e-4, weightCol="weight"
+        ),
         model_path,
         untrained_prediction=0,
+        weight=training.robust_weight(F.col("actual_trips"), 2 * (busy + 1)),
     )
 
 
@@ -68,8 +74,8 @@ def hourly_demand_forecast(
     first_day: date = date(2025, 7, 1),
     last_day: date = date(2025, 7, 31),
 ) -> DataFrame:
-    """Forecast every hour from ``first_day`` to ``last_day`` from the two years before."""
-    in_span = between_dates(YELLOW_TIMES.pickup, first_day - HISTORY, last_day)
+    """Forecast every hour from ``first_day`` to ``last_day`` from all earlier trips."""
+    in_span = F.col(YELLOW_TIMES.pickup) < instant(last_day + ONE_DAY)
     hourly = materialized(
         valid_yellow(load(spark, data_dir, "yellow_trips").where(in_span))
         .groupBy("pickup_date", "pickup_hour")
@@ -83,6 +89,12 @@ def hourly_demand_forecast(
     return predictions
 
 
+def _without_strays(days: DataFrame) -> DataFrame:
+    steps = F.lit([step for step in range(-STRAY_DAYS, STRAY_DAYS + 1) if step])
+    near = F.explode(F.transform(steps, lambda step: F.date_add("pickup_date", step)))
+    return days.join(days.select(near.alias("pickup_date")), "pickup_date", "left_semi")
+
+
 def _all_hours(days: DataFrame, hourly: DataFrame, weather: DataFrame) -> DataFrame:
     return (
         days.join(weather, "pickup_date", "left")

@@ -10,41 +10,57 @@ from pyspark.sql import functions as F
 from curbside.functions.clock import instant
 from curbside.models import training
 from curbside.models.training import Features, clamp
+from curbside.operators.quantiles import exact_percentiles
 from curbside.operators.trips import valid_booked
 from curbside.operators.weather_files import weather_by_day
 from curbside.sources.snapshots import load
 from curbside.workspace import materialized, new_folder
 
-# Rides are held to this range of minutes in training, so that stuck meters cannot bend the fit.
-PLAUSIBLE_MINUTES = (1, 240)
+# Distances outside this range are taken for faults of the odometer and count as its nearer end.
+CREDIBLE_MILES = (0.1, 100)
 # A zone or hour needs about this many trips before its own effect outweighs the average.
 PRIOR_TRIPS = 5
 TYPICAL_MINUTES = 15
 
 
-def train(trips: DataFrame, weather: DataFrame, model_path: str) -> None:
+def train(
+    trips: DataFrame,
+    weather: DataFrame,
+    model_path: str,
+    credible_miles: tuple[float, float] = CREDIBLE_MILES,
+) -> None:
     """Fit the logarithm of the ride time, so that hour, weather and zones act as factors.
 
-    The normal equations take a single pass over the trips.
+    Every ride counts with its true time. Those that lie far from the median, by the measure of
+    the quartiles, get less weight, so that stuck meters cannot bend the fit.
     """
+    found = exact_percentiles(trips, [], "duration_seconds", {"low": 25, "middle": 50, "high": 75})
+    low, middle, high = (math.log(seconds or 1) for seconds in found.drop("n").first())
     training.fit_and_save(
         trips.join(weather, "pickup_date", "left"),
-        _features(),
-        F.log(clamp(_minutes(), *PLAUSIBLE_MINUTES)),
+        _features(credible_miles),
+        F.log(_minutes()),
         lambda n: LinearRegression(
-            solver="normal", regParam=PRIOR_TRIPS / n, standardization=False
+            regParam=PRIOR_TRIPS / n, standardization=False, weightCol="weight"
         ),
         model_path,
         untrained_prediction=math.log(TYPICAL_MINUTES),
+        weight=training.robust_weight(
+            F.abs(F.log("duration_seconds") - middle), max(2 * (high - low), 1.0)
+        ),
     )
 
 
-def predict(trips: DataFrame, weather: DataFrame, model_path: str) -> DataFrame:
-    """Each trip's actual and predicted minutes."""
+def predict(
+    trips: DataFrame,
+    weather: DataFrame,
+    model_path: str,
+    credible_miles: tuple[float, float] = CREDIBLE_MILES,
+) -> DataFrame:
+    """Each trip's actual and predicted minutes; give ``credible_miles`` as in training."""
     known = trips.join(weather, "pickup_date", "left")
-    predicted = clamp(F.exp("prediction"), *PLAUSIBLE_MINUTES)
-    return training.apply_saved(known, _features(), model_path).select(
-        "trip_id", _minutes().alias("actual_mins"), predicted.alias("predicted_mins")
+    return training.apply_saved(known, _features(credible_miles), model_path).select(
+        "trip_id", _minutes().alias("actual_mins"), F.exp("prediction").alias("predicted_mins")
     )
 
 
@@ -77,17 +93,13 @@ def _minutes() -> Column:
     return F.col("duration_seconds") / 60
 
 
-def _features() -> Features:
-    log_miles = F.log(clamp(F.col("trip_distance"), 0.1, 100))
+def _features(credible_miles: tuple[float, float]) -> Features:
+    log_miles = F.log(clamp(F.col("trip_distance"), *credible_miles))
     return Features(
         numbers={
             "log_miles": log_miles,
             "log_miles_squared": log_miles**2,
             **training.precipitation(),
         },
-        categories={
-            "hour": training.hour_category(),
-            "pickup_zone": training.zone_category("pickup_location_id"),
-            "dropoff_zone": training.zone_category("dropoff_location_id"),
-        },
+        categories={"hour": training.hour_category(), **training.zones()},
     )

@@ -1,6 +1,7 @@
 """Whether a card-paid booked trip gets a tip. Cash tips are not recorded, so cannot be learnt."""
 
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -19,16 +20,23 @@ CARD_PAYMENT = 1
 PRIOR_PRECISION = 8
 
 
+class Credible(NamedTuple):
+    """Values outside these ranges are taken for faults of the meter and count as the nearer end."""
+
+    miles: tuple[float, float] = (0.1, 50)
+    minutes_per_mile: tuple[float, float] = (1, 30)
+
+
 def card_trips(trips: DataFrame) -> DataFrame:
     """The trips whose tip is known."""
     return trips.where((F.col("payment_type") == CARD_PAYMENT) & F.col("tip_amount").isNotNull())
 
 
-def train(trips: DataFrame, model_path: str) -> None:
+def train(trips: DataFrame, model_path: str, credible: Credible = Credible()) -> None:
     """Fit a logistic regression on distance, pace, time of day and zones."""
     training.fit_and_save(
         trips,
-        _features(),
+        _features(credible),
         _tipped().cast("double"),
         lambda n: LogisticRegression(
             family="binomial", regParam=PRIOR_PRECISION / n, standardization=False, tol=1e-5
@@ -38,9 +46,12 @@ def train(trips: DataFrame, model_path: str) -> None:
     )
 
 
-def predict(trips: DataFrame, model_path: str) -> DataFrame:
-    """Whether each trip was tipped, and how likely the model found that."""
-    return training.apply_saved(trips, _features(), model_path).select(
+def predict(trips: DataFrame, model_path: str, credible: Credible = Credible()) -> DataFrame:
+    """Whether each trip was tipped, and how likely the model found that.
+
+    Give ``credible`` as in training.
+    """
+    return training.apply_saved(trips, _features(credible), model_path).select(
         "trip_id", _tipped().alias("tipped"), F.col("prediction").alias("tip_probability")
     )
 
@@ -75,17 +86,14 @@ def _tipped() -> Column:
     return F.col("tip_amount") > 0
 
 
-def _features() -> Features:
-    miles = clamp(F.col("trip_distance"), 0.1, 50)
-    minutes_per_mile = clamp(F.col("duration_seconds") / 60 / miles, 1, 30)
+def _features(credible: Credible) -> Features:
+    miles = clamp(F.col("trip_distance"), *credible.miles)
+    minutes_per_mile = clamp(F.col("duration_seconds") / 60 / miles, *credible.minutes_per_mile)
     return Features(
         numbers={
             "miles": miles,
             "log_pace": F.log(minutes_per_mile),
             "is_night": (~F.col("pickup_hour").between(5, 21)).cast("double"),
         },
-        categories={
-            "pickup_zone": training.zone_category("pickup_location_id"),
-            "dropoff_zone": training.zone_category("dropoff_location_id"),
-        },
+        categories=training.zones(),
     )

@@ -6,7 +6,7 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
-from pyspark.ml.feature import OneHotEncoder, SQLTransformer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,28 +16,33 @@ from curbside.workspace import temporary_table
 
 log = logging.getLogger(__name__)
 
-# Zone ids are folded into this many categories, which bounds the model whatever ids turn up.
-ZONE_CATEGORIES = 307
 # Rain of this many millimetres an hour keeps people at home instead of sending them to cabs.
 STORM_MM = 10.0
 
 
 @dataclass(frozen=True)
 class Features:
-    """Model inputs by name: numbers, and categories as small whole numbers. None may be null."""
+    """Model inputs by name: numbers, which may not be null, and categories of any type.
+
+    The model saves an index of the categories that it was trained on, null among them. Any other
+    value gets no effect of its own.
+    """
 
     numbers: Mapping[str, Column]
     categories: Mapping[str, Column]
 
     def add_to(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumns({**self.numbers, **self.categories})
+        names = {key: F.concat_ws("=", F.lit(key), value) for key, value in self.categories.items()}
+        return rows.withColumns({**self.numbers, **names})
 
     def encoding(self) -> list[Estimator | Transformer]:
         """The pipeline stages that turn the inputs into the vector ``features``."""
         categories = list(self.categories)
+        indexed = [f"{name}_index" for name in categories]
         encoded = [f"{name}_encoded" for name in categories]
         return [
-            OneHotEncoder(inputCols=categories, outputCols=encoded, handleInvalid="keep"),
+            StringIndexer(inputCols=categories, outputCols=indexed, handleInvalid="keep"),
+            OneHotEncoder(inputCols=indexed, outputCols=encoded),
             VectorAssembler(inputCols=[*self.numbers, *encoded], outputCol="features"),
         ]
 
@@ -49,13 +54,16 @@ def fit_and_save(
     make_estimator: Callable[[int], Estimator],
     model_path: str,
     untrained_prediction: float,
+    weight: Column | float = 1.0,
 ) -> None:
     """Fit the estimator that ``make_estimator`` gives for the number of rows, and save it.
 
-    Without any row, as in a new city, the saved model always gives ``untrained_prediction``.
+    The estimator finds ``label`` and ``weight`` in columns of those names. Without any row, as in
+    a new city, the saved model always gives ``untrained_prediction``.
     """
-    inputs = (*features.numbers, *features.categories)
-    with temporary_table(features.add_to(rows).select(*inputs, label.alias("label"))) as examples:
+    weighted = features.add_to(rows.withColumns({"label": label, "weight": F.lit(weight)}))
+    columns = (*features.numbers, *features.categories, "label", "weight")
+    with temporary_table(weighted.select(*columns)) as examples:
         if example_count := examples.count():
             stages = [*features.encoding(), make_estimator(example_count)]
         else:
@@ -84,9 +92,17 @@ def clamp(value: Column, low: float, high: float) -> Column:
     return F.least(F.greatest(value, F.lit(float(low))), F.lit(float(high)))
 
 
-def zone_category(column: str) -> Column:
-    """A zone id as a category, with 0 for an unknown zone."""
-    return F.coalesce(F.pmod(column, F.lit(ZONE_CATEGORIES)) + 1, F.lit(0))
+def robust_weight(distance: Column, usual: Column | float) -> Column:
+    """1 for an example within the ``usual`` distance from the rest, and ever less beyond it.
+
+    An example's pull on a fit is its weight times its distance, so extreme ones pull least.
+    """
+    return F.when(distance > usual, (usual / distance) ** 2).otherwise(1.0)
+
+
+def zones() -> dict[str, Column]:
+    """Both ends of a trip as categories."""
+    return {f"{end}_zone": F.col(f"{end}_location_id") for end in ("pickup", "dropoff")}
 
 
 def hour_category() -> Column:

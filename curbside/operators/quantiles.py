@@ -7,20 +7,25 @@ from pyspark.sql import functions as F
 
 
 def exact_percentiles(
-    rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int]
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    percents: Mapping[str, int],
+    weight: str | None = None,
 ) -> DataFrame:
     """Per group its size ``n`` and, for each named percent, the value at ceil(n * percent / 100).
 
     Rows are first counted per distinct value, so the sort sees a group's different values and
     not its rows. ``value`` should be on a grid such as whole seconds or cents: then a group with
-    a third of all rows costs no more than any other.
+    a third of all rows costs no more than any other. ``weight`` names a column that says for
+    how many rows each one stands.
     """
     group = Window.partitionBy(*keys).orderBy(value)
     whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     up_to_here = group.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     histogram = (
         rows.groupBy(*keys, value)
-        .count()
+        .agg(F.sum(weight or F.lit(1)).alias("count"))
         .withColumns(
             {"n": F.sum("count").over(whole_group), "reached": F.sum("count").over(up_to_here)}
         )

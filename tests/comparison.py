@@ -8,6 +8,7 @@ from contextlib import redirect_stdout
 from functools import partial
 
 import duckdb
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 
 from curbside.sources.snapshots import DECLARED_SCHEMAS, table_path
@@ -59,6 +60,18 @@ def check_each(spark: SparkSession, snapshots: Iterable[str], check: Callable[[s
     run_together(spark, *(partial(named, snapshot) for snapshot in snapshots))
 
 
+def metered(frame: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a counter of how often one of them has been computed."""
+    reads = frame.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    return frame.mapInArrow(count, frame.schema), reads
+
+
 def physical_plan(frame: DataFrame) -> str:
     """What ``explain("formatted")`` prints."""
     with redirect_stdout(io.StringIO()) as printed:

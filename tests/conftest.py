@@ -68,14 +68,20 @@ def two_days(tmp_path_factory) -> str:
 
 @pytest.fixture(scope="session")
 def small() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _sample("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample("sf0.01")
 
 
 @pytest.fixture(params=["awkward", "empty", "small"])
 def snapshot(request) -> str:
     return request.getfixturevalue(request.param)
+
+
+def _sample(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the snapshot {name}", False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)

@@ -20,8 +20,8 @@ from curbside.operators.weather_files import weather_by_day
 from curbside.schemas import DOUBLE, INT, record
 from curbside.sources.snapshots import load, table_path
 from tests.awkward import awkward_tables
-from tests.comparison import assert_same_rows, check_each, duckdb_rows
-from tests.rows import frame, meter, write_snapshot
+from tests.comparison import assert_same_rows, check_each, duckdb_rows, metered
+from tests.rows import booked, frame, meter, write_snapshot
 
 LATER = "pickup_date >= '2025-06-01'"
 POINT = record(key=INT, vector=ArrayType(DOUBLE))
@@ -132,6 +132,30 @@ def test_the_forecast_does_not_look_at_its_own_month(spark, awkward, tmp_path):
     assert_same_rows(first.drop("actual_trips"), second.drop("actual_trips"), tolerance=1e-6)
 
 
+def test_the_forecast_learns_from_years_back_but_not_from_stray_dates(spark, tmp_path):
+    def forecast_at_three(more):
+        recent = [meter(f"2025-06-{day} 12:00") for day in range(10, 30)]
+        tables = write_snapshot(tmp_path, {"yellow_trips": recent + more})
+        hours = demand.hourly_demand_forecast(spark, tables).where("pickup_hour = 3")
+        return hours.agg(F.avg("predicted_trips")).first()[0]
+
+    plain = forecast_at_three([])
+    assert forecast_at_three([meter(f"2022-06-{day} 03:00") for day in range(10, 30)]) > 3 * plain
+    assert forecast_at_three([meter("2001-01-01 03:00")]) == pytest.approx(plain)
+
+
+def test_zones_keep_their_own_effects_and_predictions_have_no_ceiling(spark, tmp_path):
+    hours = {1: 5, 308: 10}
+    trips = [
+        booked(1000 * zone + n, "2025-01-06 10:00", 3600 * hours[zone], pickup_location_id=zone)
+        for zone, n in product(hours, range(200))
+    ]
+    trips += [booked(zone, "2025-06-02 10:00", pickup_location_id=zone) for zone in (1, 308, 615)]
+    found = duration.trip_duration_model(spark, write_snapshot(tmp_path, {"booked_trips": trips}))
+    minutes = dict(found.select("trip_id", "predicted_mins").collect())
+    assert minutes == pytest.approx({1: 300, 308: 600, 615: math.sqrt(300 * 600)}, rel=0.05)
+
+
 def test_quality_is_kept_next_to_the_model(spark, tmp_path):
     training.report_quality(spark, str(tmp_path), {"trips": 3})
     assert json.loads(Path(tmp_path, "quality.json").read_text()) == {"trips": 3}
@@ -194,3 +218,10 @@ def test_planted_anomalies_are_the_only_ones_flagged(spark, tmp_path):
         flagged.select("vendor_id", "main_signal"),
         [(2, "speed"), (3, "fare_per_mile"), (4, "unexplained_total")],
     )
+
+
+def test_anomaly_scores_read_and_deduplicate_the_records_once(spark, awkward, monkeypatch):
+    records, reads = metered(load(spark, awkward, "yellow_trips"))
+    monkeypatch.setattr(anomalies, "load", lambda *_: records)
+    anomalies.trip_anomaly_scores(spark, awkward).collect()
+    assert reads.value == len(awkward_tables()["yellow_trips"])
