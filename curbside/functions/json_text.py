@@ -18,11 +18,12 @@ def with_json_object(
 ) -> DataFrame:
     """Add the struct column ``into``, read from the JSON object in column ``text``.
 
-    The struct is null unless the text is exactly one well-formed object without repeated keys.
-    Absent and mistyped fields are null and leave their neighbours alone. An array field holds
-    just its first element. With ``any_value_as_text``, a string field accepts any value and
-    holds its JSON text.
+    The struct is null unless the text is exactly one well-formed object. Of repeated keys the last
+    counts; Spark offers that only as an option of the session, which this turns on. Absent and
+    mistyped fields are null and leave their neighbours alone. An array field holds just its first
+    element. With ``any_value_as_text``, a string field accepts any value and holds its JSON text.
     """
+    frame.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", True)
 
     def typed(path: str, wanted: DataType) -> str:
         if isinstance(wanted, StructType):
@@ -42,10 +43,11 @@ def with_json_object(
     def extract(path: str, as_type: str = "variant") -> str:
         return f"try_variant_get(`{into}`, '{path}', '{as_type}')"
 
-    # The parser stops after one value. Inside a list it has to go on to the closing zero, so
-    # text that trails the object is noticed.
-    listed = F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit(",0]")))
-    is_whole = F.expr(f"{extract('$[1]')} IS NOT NULL AND {extract('$[2]')} IS NULL")
+    # The parser stops after one value. Inside a list it has to go on, and the second element is
+    # the text's own hash, which the text cannot contain, only if nothing trails the object.
+    seal = F.xxhash64(text)
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit(","), seal, F.lit("]")))
+    is_whole = F.expr(extract("$[1]", "bigint")) == seal
     return (
         frame.withColumn(into, F.when(F.col(text).rlike(r"\A\s*\{"), listed))
         .withColumn(into, F.when(is_whole, F.expr(typed("$[0]", schema))))

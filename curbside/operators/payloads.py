@@ -20,6 +20,7 @@ def parse_payloads(payloads: DataFrame, city: str = DEFAULT_CITY) -> DataFrame:
     """
     payload = F.col("payload")
     sky = F.get(payload["weather"], 0)
+    metres = F.when(payload["visibility"] % 1 == 0, payload["visibility"].try_cast("int"))
     required = {
         "temperature_f": payload["main"]["temp"],
         "feels_like_f": payload["main"]["feels_like"],
@@ -40,7 +41,7 @@ def parse_payloads(payloads: DataFrame, city: str = DEFAULT_CITY) -> DataFrame:
         F.substring_index(business_clock("fetched_at").cast("string"), ".", 1).alias("timestamp"),
         F.lit(city).alias("city"),
         *(value.alias(name) for name, value in required.items()),
-        F.coalesce(payload["visibility"], F.lit(0)).alias("visibility_meters"),
+        F.coalesce(metres, F.lit(0)).alias("visibility_meters"),
         F.coalesce(payload["rain"]["1h"], F.lit(0.0)).alias("rain_1h_mm"),
         F.coalesce(payload["snow"]["1h"], F.lit(0.0)).alias("snow_1h_mm"),
         problem.alias("problem"),
@@ -81,7 +82,8 @@ SELECT DISTINCT fetch_id, fetched_at,
        doc ->> '$.weather[0].main' AS weather_condition,
        doc ->> '$.weather[0].description' AS weather_description,
        {JSON_NUMBER_SQL.format("wind.speed")} AS wind_speed_mph,
-       coalesce({JSON_INTEGER_SQL.format("visibility")}, 0) AS visibility_meters,
+       coalesce(CASE WHEN {JSON_NUMBER_SQL.format("visibility")} % 1 = 0
+                     THEN try_cast(doc ->> '$.visibility' AS INT) END, 0) AS visibility_meters,
        coalesce({JSON_NUMBER_SQL.format("rain.1h")}, 0) AS rain_1h_mm,
        coalesce({JSON_NUMBER_SQL.format("snow.1h")}, 0) AS snow_1h_mm,
        CASE WHEN body IS NULL THEN 'no_body' WHEN doc IS NULL THEN 'malformed'

@@ -7,22 +7,24 @@ from pyspark.sql import functions as F
 
 from curbside.functions.clock import month_label
 from curbside.functions.money import exact_sum_of
-from curbside.operators.weather_files import condition_label
+from curbside.operators.weather_files import WEATHER_BY_DAY_SQL, condition_label, weather_by_day
 from curbside.plans import datasets
 from curbside.plans.reports import busiest_days
 from curbside.plans.summary_tables import summarized_lake
 from curbside.schemas import DOUBLE, TEXT, record
 from curbside.sources.lake import Lake
+from curbside.sources.snapshots import load
 from curbside.workspace import checkpointed
 
 PANEL_POINT = record(panel=TEXT, label=TEXT, series=TEXT, value=DOUBLE)
 
 
-def refresh_dashboard(lake: Lake) -> DataFrame:
+def refresh_dashboard(lake: Lake, weather_files: DataFrame) -> DataFrame:
     """Recompute all panels from the registered summary tables, then store and register them.
 
     A row is one point: ``label`` is its place on the axis, and ``series`` the line or bar that
-    it belongs to. A day that two weather files repeat in the joined table is drawn once.
+    it belongs to. A day that two weather files repeat in the joined table is drawn once, with
+    the weather of the file that the analyses use too.
     """
     daily, hourly = lake.catalog.read(lake.daily), lake.catalog.read(lake.hourly)
     trips = F.sum("total_trips").alias("total_trips")
@@ -32,11 +34,8 @@ def refresh_dashboard(lake: Lake) -> DataFrame:
     booked_days = checkpointed(
         lake.catalog.read(lake.trips_with_weather)
         .groupBy("pickup_date")
-        .agg(
-            F.max("total_trips").alias("booked_trips"),
-            F.avg("temperature_f").alias("temperature_f"),
-            F.min("weather_condition").alias("weather_condition"),
-        )
+        .agg(F.max("total_trips").alias("booked_trips"))
+        .join(weather_by_day(weather_files), "pickup_date", "left")
     )
     conditions = booked_days.groupBy(condition_label().alias("condition")).agg(
         F.count("*").alias("days"), F.avg("booked_trips").alias("trips_per_day")
@@ -60,7 +59,8 @@ def refresh_dashboard(lake: Lake) -> DataFrame:
 
 def dashboard_panels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a snapshot's summary tables, and from them the points of all seven panels."""
-    return refresh_dashboard(summarized_lake(spark, data_dir))
+    weather_files = load(spark, data_dir, "weather_files")
+    return refresh_dashboard(summarized_lake(spark, data_dir), weather_files)
 
 
 def _panel(name: str, rows: DataFrame, label: Column, *series: str) -> DataFrame:
@@ -80,9 +80,9 @@ months AS (
            sum(total_revenue) AS revenue
     FROM ({datasets.YELLOW_HOURLY_SQL}) GROUP BY 1
 ), booked AS (
-    SELECT pickup_date::TEXT AS label, max(total_trips) AS trips, avg(temperature_f) AS temperature,
-           coalesce(nullif(lower(trim(min(weather_condition), ' ')), ''), 'unknown') AS condition
-    FROM ({datasets.TRIPS_WITH_WEATHER_SQL}) GROUP BY 1
+    SELECT pickup_date::TEXT AS label, total_trips AS trips, temperature_f AS temperature,
+           coalesce(nullif(lower(trim(weather_condition, ' ')), ''), 'unknown') AS condition
+    FROM ({datasets.BOOKED_DAILY_SQL}) LEFT JOIN ({WEATHER_BY_DAY_SQL}) USING (pickup_date)
 )
 SELECT 'daily_trips' AS panel, pickup_date::TEXT AS label, 'total_trips' AS series,
        total_trips::DOUBLE AS value FROM daily

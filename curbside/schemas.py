@@ -63,6 +63,7 @@ TRIP_VALUES = record(
 BOOKED_TRIP = record(record(trip_id=LONG), TRIP_VALUES, created_at=TIME)
 BOOKING_BATCH = record(record(batch_id=LONG, submitted_at=TIME), TRIP_VALUES)
 BOOKED_CHANGE = record(record(change_id=LONG, changed_at=TIME, is_deleted=BOOLEAN), BOOKED_TRIP)
+STORED_TRIP = record(BOOKED_TRIP, folder_date=DATE)
 DAY_FOLDER = record(year=TEXT, month=TEXT, day=TEXT)
 
 LANDED_PAYLOAD = record(fetch_id=LONG, fetched_at=TIME, body=TEXT)
@@ -72,7 +73,7 @@ PAYLOAD_BODY = record(
     main=record(temp=DOUBLE, feels_like=DOUBLE, humidity=INT),
     weather=ArrayType(record(main=TEXT, description=TEXT)),
     wind=record(speed=DOUBLE),
-    visibility=INT,
+    visibility=DOUBLE,
     rain=PRECIPITATION,
     snow=PRECIPITATION,
 )

@@ -5,17 +5,28 @@ from pyspark.sql import functions as F
 
 from curbside.functions.clock import from_whole_seconds
 
+# A date and time of day in a file's name, with or without separators: 2025-01-05T22-00-00.
+_NAMED_TIME = r"(?<!\d)\d{4}-?\d\d-?\d\d[T_-]?\d\d[-_.]?\d\d[-_.]?\d\d(?!\d)"
+_END_OF_9999 = 253_402_300_799
+
 
 def read_payload_files(spark: SparkSession, folder: str) -> DataFrame:
     """The files below ``folder`` as landed payloads.
 
-    A call's time is the second, in UTC, at which its file was written. Its id is a hash of that
-    and the file's path, so a file that is read again is recognized.
+    A call's time, in UTC, is the one in its file's name, else the Unix time ``dt`` in its body,
+    and only else the second at which the file was written, which copying may change. Its id is a
+    hash of that time and the file's path, so a file that is read again is recognized.
     """
     texts = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
-    written = F.unix_seconds("_metadata.file_modification_time")
+    digits = F.regexp_replace(F.regexp_extract("_metadata.file_name", _NAMED_TIME, 0), r"\D", "")
+    named = F.regexp_replace(digits, "(....)(..)(..)(..)(..)(..)", "$1-$2-$3 $4:$5:$6")
+    stated = F.get_json_object("value", "$.dt").try_cast("long")
+    seconds = F.when(stated.between(0, _END_OF_9999), stated).otherwise(
+        F.unix_seconds("_metadata.file_modification_time")
+    )
+    fetched_at = F.coalesce(named.try_cast("timestamp_ntz"), from_whole_seconds(seconds))
     return texts.select(
-        F.xxhash64("_metadata.file_path", written).alias("fetch_id"),
-        from_whole_seconds(written).alias("fetched_at"),
+        F.xxhash64("_metadata.file_path", fetched_at).alias("fetch_id"),
+        fetched_at.alias("fetched_at"),
         F.col("value").alias("body"),
     )

@@ -7,6 +7,7 @@ from curbside import schemas
 DECLARED_SCHEMAS = {
     "yellow_trips": schemas.METER_RECORD,
     "booked_trips": schemas.BOOKED_TRIP,
+    "booked_lake": schemas.STORED_TRIP,
     "booking_batches": schemas.BOOKING_BATCH,
     "booked_changes": schemas.BOOKED_CHANGE,
     "weather_payloads": schemas.LANDED_PAYLOAD,

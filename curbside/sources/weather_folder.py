@@ -5,8 +5,11 @@ from pyspark.sql import functions as F
 
 from curbside.functions.clock import day_parts
 from curbside.operators.weather_files import parse_files
-from curbside.schemas import DAY_FOLDER, WEATHER_RECORD
+from curbside.schemas import DAY_FOLDER, TEXT, WEATHER_RECORD, record
 from curbside.sources import files
+from curbside.sources.tables import StoredTable
+
+_ORIGIN = record(imported=TEXT, origin=TEXT)
 
 
 class WeatherFolder:
@@ -15,6 +18,7 @@ class WeatherFolder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self._origins = StoredTable(spark, f"{path}/_imports/origins", _ORIGIN)
 
     def read_files(self) -> DataFrame:
         """``file_path`` and ``body`` of every file; fails if the folder is missing.
@@ -24,9 +28,12 @@ class WeatherFolder:
         texts = self.spark.read.text(self.path, wholetext=True, recursiveFileLookup=True)
         root = f"{files.uri_path(self.spark, self.path)}/"
         relative = _unescape(F.substring_index("_metadata.file_path", root, -1))
-        origin = F.nullif(F.regexp_extract(relative, "/imported=([^/]+)/", 1), F.lit(""))
-        file_path = F.coalesce(F.url_decode(_unescape(origin)), relative)
-        return texts.select(file_path.alias("file_path"), F.col("value").alias("body"))
+        imported = F.regexp_extract(relative, "/imported=([^/]+)/", 1).alias("imported")
+        return (
+            texts.select(relative.alias("relative"), imported, F.col("value").alias("body"))
+            .join(self._origins.read_or_empty(), "imported", "left")
+            .select(F.coalesce("origin", "relative").alias("file_path"), "body")
+        )
 
     def read(self) -> DataFrame:
         """One row per file with the twelve fields, their date and the file's status."""
@@ -42,12 +49,16 @@ class WeatherFolder:
         """Restore exported files, each body as a file of its own; importing again replaces it.
 
         A file goes below the day that its ``date`` field names. Spark chooses file names itself,
-        so the original path becomes the name of a folder around the file.
+        so a hash of the original path names a folder around the file, and a side table that other
+        readers pass over keeps the paths.
         """
+        imported = F.md5("file_path").alias("imported")
+        origins = weather_files.select(imported, F.col("file_path").alias("origin"))
+        self._origins.append_missing(origins, "imported")
         rows = parse_files(weather_files).select(
             "body",
             *(part.alias(name) for name, part in day_parts("pickup_date").items()),
-            F.url_encode("file_path").alias("imported"),
+            imported,
         )
         writer = self._spread(rows, "imported").write.partitionBy(*DAY_FOLDER.names, "imported")
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").text(self.path)

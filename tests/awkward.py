@@ -5,7 +5,7 @@ rows of each trip table are copies of one trip.
 """
 
 import random
-from datetime import datetime
+from datetime import date, datetime
 
 from tests.rows import at, batched, booked, cancellation, change, meter, payload, run, weather_file
 
@@ -58,13 +58,25 @@ BROKEN_JSON = [
     '{"date": "2025-01-01"}\n{"date": "2025-01-07"}',
     '{"date": "2025-01-01"}, 0',
     '{"date": "2025-01-01"}]',
+    '{"date": "2025-01-01"},1] junk',
+    '{"date": "2025-01-01"},0]',
     "{'date': '2025-01-01'}",
 ]
 
 
 def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
-    """The rows of all nine tables."""
-    draw = random.Random(seed)
+    """The rows of all ten tables."""
+    tables = _inputs(random.Random(seed))
+    stored = [
+        trip | {"folder_date": trip["pickup_datetime"] and trip["pickup_datetime"].date()}
+        for trip in tables["booked_trips"]
+    ]
+    misfiled = [stored[1] | {"folder_date": None}, stored[2] | {"folder_date": date(1999, 9, 9)}]
+    outdated = stored[3] | {"tip_amount": 77.77}
+    return tables | {"booked_lake": [*misfiled, outdated, stored[4], *stored[4:]]}
+
+
+def _inputs(draw: random.Random) -> dict[str, list[dict]]:
     yellow = _meter_records(draw, 600)
     return {
         "yellow_trips": yellow,

@@ -75,6 +75,13 @@ def test_sums_and_means_agree_with_decimal_arithmetic(spark):
     )
 
 
+def test_an_absurd_amount_neither_overflows_nor_swallows_the_cents(spark):
+    values = [(1, 1e17), (1, 1e17), (2, 1e17), (2, 0.03), (2, -1e17)]
+    amounts = frame(spark, record(key=INT, x=DOUBLE), [{"key": k, "x": x} for k, x in values])
+    found = amounts.groupBy("key").agg(exact_sum_of("x"), rounded_mean_of("x"))
+    assert_same_rows(found, [(1, 2e17, 1e17), (2, 0.03, 0.01)])
+
+
 def test_checksum_notices_a_value_that_moves_into_a_null_column(spark):
     rows = frame(spark, record(key=INT, a=INT, b=INT), [{"key": 1, "a": 5}, {"key": 2, "b": 5}])
     sums = rows.groupBy("key").agg(checksum_of(["a", "b"]).alias("checksum"))
@@ -98,3 +105,8 @@ def test_a_mistyped_json_field_is_null_and_spares_its_neighbours(spark):
         (None, None, None),
         (None, None, "❄"),
     ]
+
+
+def test_the_last_of_repeated_keys_counts(spark):
+    bodies = ['{"real": 1, "sys": {"id": 1, "id": 1}}', '{"whole": 1, "date": "a", "whole": 2}']
+    assert parsed(spark, *bodies) == [(1.0, None, None), (None, 2, "a")]

@@ -4,12 +4,15 @@ import json
 from datetime import date
 from pathlib import Path
 
+from curbside.operators.payloads import parse_payloads
 from curbside.operators.weather_files import parse_files
 from curbside.plans import datasets
+from curbside.plans.dashboard import dashboard_panels
 from curbside.plans.weather import ingest_weather, repair_weather
 from curbside.schemas import LANDED_PAYLOAD, WEATHER_FILE
+from curbside.sources.payload_files import read_payload_files
 from tests.comparison import assert_same_rows
-from tests.rows import booked, data_files, frame, payload, weather_file, write_snapshot
+from tests.rows import at, booked, data_files, frame, payload, weather_file, write_snapshot
 
 
 def landed(spark, *payloads):
@@ -89,3 +92,37 @@ def test_repair_fills_the_weather_of_its_days_and_touches_nothing_else(spark, la
     filled = (*second[:7], 50.0, 48.5, 60, "Clouds", "patchy cover", 5.5, 0.0, 0.0)
     assert_same_rows(table.read(), [first, filled, third])
     assert data_files(f"{table.path}/pickup_date=2025-01-01") == untouched
+
+
+def test_a_whole_visibility_counts_however_it_is_written(spark):
+    given = [10000, 10000.0, 0.5, "far", 1e12]
+    calls = landed(spark, *(payload(1, "2025-01-05", visibility=each) for each in given))
+    metres = [row.visibility_meters for row in parse_payloads(calls).collect()]
+    assert metres == [10000, 10000, 0, 0, 0]
+
+
+def test_imported_files_keep_long_and_foreign_paths_however_often_they_come(spark, lake):
+    paths = [f"year=2025/month=01/day=05/{'погода' * 5}.json", "deep/" * 80 + "a b%2F.json"]
+    exported = frame(spark, WEATHER_FILE, [weather_file("2025-01-05", path) for path in paths])
+    for _ in range(2):
+        lake.weather.import_files(exported)
+    assert_same_rows(lake.weather.read().select("file_path", "status"), zip(paths, ["ok"] * 2))
+
+
+def test_a_saved_answer_is_timed_by_its_name_or_body_before_its_upload(spark, tmp_path):
+    body = payload(0, None, dt=int(at("2025-01-03 01:02:03Z").timestamp()))["body"]
+    for name in ("a_2025-03-09T02-30-00", "20250102220000", "2025-13-01T00-00-00", "answer"):
+        Path(tmp_path, f"{name}.json").write_text(body)
+    times = ["2025-03-09 02:30", "2025-01-02 22:00", *["2025-01-03 01:02:03"] * 2]
+    found = read_payload_files(spark, str(tmp_path)).select("fetched_at")
+    assert_same_rows(found, [(at(time),) for time in times])
+
+
+def test_the_dashboard_takes_a_doubled_day_from_one_file(spark, tmp_path):
+    files = [
+        weather_file("2025-01-05", "a.json", temperature_f=10.0, weather_condition="Snow"),
+        weather_file("2025-01-05", "b.json", temperature_f=50.0, weather_condition="Clear"),
+    ]
+    snapshot = write_snapshot(tmp_path, {"booked_trips": [booked(1)], "weather_files": files})
+    points = dashboard_panels(spark, snapshot).where("series IN ('temperature_f', 'days')")
+    assert_same_rows(points.select("label", "value"), [("2025-01-05", 10.0), ("snow", 1.0)])
