@@ -12,6 +12,10 @@ class ReconciliationError(RuntimeError):
 class StepFailed(RuntimeError):
     """A step of the nightly run failed; the original error is the cause."""
 
-    def __init__(self, step: str, error: BaseException):
+    def __init__(self, step: str, error: BaseException | str):
         super().__init__(f"step '{step}' failed: {error}")
         self.step = step
+
+
+class StepIncomplete(StepFailed):
+    """A step of the nightly run did what it could, but left a table out of date."""

@@ -6,11 +6,12 @@ import traceback
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
+from itertools import dropwhile
 
-from curbside.errors import StepFailed
+from curbside.errors import StepFailed, StepIncomplete
 from curbside.functions.clock import as_utc, business_date_of
 from curbside.operators.payloads import DEFAULT_CITY
-from curbside.plans.etl import run_etl
+from curbside.plans.etl import EtlReport, run_etl
 from curbside.plans.extract import extract_day
 from curbside.plans.weather import ingest_weather
 from curbside.sources import files
@@ -20,7 +21,7 @@ from curbside.sources.operational import TripTable
 log = logging.getLogger(__name__)
 
 STEPS = ("append", "extract", "weather", "etl", "catalog")
-SUCCEEDED, FAILED, NOT_RUN = "succeeded", "failed", "not_run"
+SUCCEEDED, INCOMPLETE, FAILED, NOT_RUN = "succeeded", "incomplete", "failed", "not_run"
 
 
 @dataclass(frozen=True)
@@ -51,10 +52,11 @@ class NightJournal:
         return cls(lake, max((start for start in starts if start <= as_utc(until)), default=until))
 
     def outcomes(self) -> dict[str, Outcome]:
-        """The latest outcome of every step, in the order of the steps."""
+        """The latest outcome of every step, in order. Repeating a step voids the later ones."""
         latest = {step: Outcome(step) for step in STEPS}
         for entry in self._entries():
             outcome = Outcome(**json.loads(files.read_text(self.spark, entry)))
+            latest |= {step: Outcome(step) for step in STEPS[STEPS.index(outcome.step) :]}
             latest[outcome.step] = outcome
         return latest
 
@@ -76,6 +78,9 @@ def run_night(
     built on incomplete data. Calling again with the same ``run_time`` resumes at that step.
     Every step can safely be repeated, which covers a stop between a step and its record.
 
+    If the batch job has to skip the joined table, it is recorded as incomplete. The night goes on
+    and then raises ``StepIncomplete``; calling again repeats that step and the one after it.
+
     ``operational`` is the table of booked trips; by default the lake's own Parquet one.
     """
     trips = operational or lake.operational
@@ -88,15 +93,18 @@ def run_night(
         "catalog": lake.register_tables,
     }
     journal = NightJournal(lake, run_time)
-    for step, earlier in journal.outcomes().items():
-        if earlier.status == SUCCEEDED:
-            log.info("step %s of %s succeeded earlier", step, day)
-            continue
+    earlier = journal.outcomes()
+    for step in dropwhile(lambda step: earlier[step].status == SUCCEEDED, STEPS):
         try:
             report = actions[step]()
         except Exception as error:
             log.exception("step %s of %s failed", step, day)
             journal.record(step, FAILED, traceback.format_exc())
             raise StepFailed(step, error) from error
-        journal.record(step, SUCCEEDED, str(report))
-    return journal.outcomes()
+        skipped = isinstance(report, EtlReport) and report.source_errors
+        journal.record(step, INCOMPLETE if skipped else SUCCEEDED, str(report))
+    outcomes = journal.outcomes()
+    for outcome in outcomes.values():
+        if outcome.status == INCOMPLETE:
+            raise StepIncomplete(outcome.step, outcome.detail)
+    return outcomes

@@ -2,11 +2,12 @@
 
 import logging
 import os
+from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
 
-from curbside.errors import StepFailed
+from curbside.errors import StepFailed, StepIncomplete
 from curbside.plans import etl
 from curbside.plans.etl import run_etl
 from curbside.plans.importing import import_snapshot
@@ -109,3 +110,21 @@ def test_a_stop_between_the_append_and_its_record_appends_nothing_twice(filled):
         run_night(filled, RUN_TIME)
     assert run_night(filled, RUN_TIME)["append"].detail == "0 trips inserted"
     assert_night_is_complete(filled)
+
+
+def test_a_night_that_skips_the_joined_table_says_so_and_can_be_resumed(filled):
+    folder = f"{filled.booked.path}/year=2025/month=01/day=04"
+    (stored,) = (Path(folder, name) for name in data_files(folder))
+    content = stored.read_bytes()
+    spoil_files(folder)
+    with pytest.raises(StepIncomplete, match="FAILED_READ_FILE"):
+        run_night(filled, RUN_TIME)
+    first = NightJournal(filled, RUN_TIME).outcomes()
+    assert statuses(first) == ["succeeded"] * 3 + ["incomplete", "succeeded"]
+    assert filled.catalog.read(filled.daily).count() == 2
+
+    stored.write_bytes(content)
+    with stopping(Lake, "register_tables"):
+        run_night(filled, RUN_TIME)
+    assert statuses(run_night(filled, RUN_TIME)) == ["succeeded"] * 5
+    assert_night_is_complete(filled)
