@@ -36,7 +36,7 @@ REPORTS: dict[str, Callable[[Lake], DataFrame]] = {
     "top-days": reports.busiest_days,
     "top-hours": reports.busiest_hours,
     "months": reports.compare_months,
-    "dashboard": refresh_dashboard,
+    "dashboard": lambda lake: refresh_dashboard(lake, lake.weather.read_files()),
 }
 
 STREAMS: dict[str, Callable[[Lake, TripTable], DataStreamWriter]] = {
@@ -102,7 +102,7 @@ def etl(lake: Lake, args: Namespace) -> EtlReport:
 
 
 def catalog(lake: Lake, _: Namespace) -> list[str]:
-    """Register the summary tables and their partitions under SQL names."""
+    """Register every table below processed/ and its partitions under a SQL name."""
     return lake.register_tables()
 
 
@@ -113,7 +113,7 @@ def report(lake: Lake, args: Namespace) -> DataFrame:
 
 
 def sql(lake: Lake, args: Namespace) -> DataFrame:
-    """Run a SQL statement over the summary tables."""
+    """Run a SQL statement over the tables below processed/."""
     lake.register_tables()
     lake.spark.catalog.setCurrentDatabase(lake.catalog.database)
     return lake.spark.sql(args.statement)
@@ -121,7 +121,7 @@ def sql(lake: Lake, args: Namespace) -> DataFrame:
 
 def backfill(lake: Lake, args: Namespace) -> DataFrame:
     """Export the whole operational table into day folders, and verify them."""
-    return extracts.backfill(lake, _operational(lake, args).read())
+    return extracts.backfill(lake, _operational(lake, args).read_whole())
 
 
 def extract_new(lake: Lake, args: Namespace) -> DataFrame:
@@ -131,7 +131,7 @@ def extract_new(lake: Lake, args: Namespace) -> DataFrame:
 
 def repair_days(lake: Lake, args: Namespace) -> DataFrame:
     """Extract again just those days whose folder differs from the operational table."""
-    return extracts.repair_days(lake, _operational(lake, args).read())
+    return extracts.repair_days(lake, _operational(lake, args).read_whole())
 
 
 def repair_weather(lake: Lake, _: Namespace) -> DataFrame:

@@ -4,6 +4,7 @@ import re
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,7 @@ class JdbcTripTable:
     ``properties`` go to the connection (user, password, sslmode and so on). Spark opens at most
     ``connections`` at once. Finished batches are listed in the table ``<table>_batches``. The
     database's jar has to be passed with both ``--jars`` and ``--driver-class-path``.
+    PostgreSQL connections require TLS unless the URL or the properties say otherwise.
     """
 
     def __init__(
@@ -43,6 +45,9 @@ class JdbcTripTable:
         self.url = url
         self.table = table
         self.properties = dict(properties or {})
+        chosen = {*self.properties, *re.findall(r"[?&](\w+)", url)}
+        if url.startswith("jdbc:postgresql:") and not chosen & {"ssl", "sslmode"}:
+            self.properties["sslmode"] = "require"
         self.connections = connections
         self._finished_batches = f"{table}_batches"
 
@@ -66,8 +71,14 @@ class JdbcTripTable:
         lie close together, to a single connection.
         """
         shares = [f"ABS(MOD(trip_id, {self.connections})) = {n}" for n in range(self.connections)]
-        typed = [F.col(field.name).cast(field.dataType).alias(field.name) for field in BOOKED_TRIP]
-        return self._load(self.table, shares).select(*typed)
+        return self._trips(shares)
+
+    def read_whole(self) -> DataFrame:
+        """Give each connection a range of ids, which the database finds by its primary key."""
+        ends = f"(SELECT MIN(trip_id) AS low_id, MAX(trip_id) AS high_id FROM {self.table}) ids"
+        low, high = (trip_id or 0 for trip_id in self._load(ends).first())
+        cuts = [low + (high + 1 - low) * n // self.connections for n in range(self.connections + 1)]
+        return self._trips([f"trip_id BETWEEN {a} AND {b - 1}" for a, b in pairwise(cuts)])
 
     def append(self, batches: DataFrame) -> int:
         """Load a staging table in parallel, then move its rows over in one transaction.
@@ -93,6 +104,10 @@ class JdbcTripTable:
             self._transaction(f"DROP TABLE {staging}")
         return inserted
 
+    def _trips(self, shares: list[str]) -> DataFrame:
+        typed = [F.col(field.name).cast(field.dataType).alias(field.name) for field in BOOKED_TRIP]
+        return self._load(self.table, shares).select(*typed)
+
     def _stage(self, rows: DataFrame, staging: str) -> None:
         writer = rows.write.format("jdbc").options(url=self.url, **self.properties)
         writer.options(dbtable=staging, numPartitions=self.connections).mode("append").save()

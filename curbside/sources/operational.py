@@ -11,13 +11,18 @@ from curbside.sources import files
 from curbside.sources.tables import empty_frame
 
 _STORED_TRIP = record(BOOKED_TRIP, batch_id=LONG)
+_BATCH_SUMMARY = record(batch_id=LONG, last_id=LONG)
+_SUMMARY = "_summary/batches"
 
 
 class TripTable(Protocol):
     """What the jobs need from the operational table."""
 
     def read(self) -> DataFrame:
-        """All trips with their twelve columns."""
+        """All trips with their twelve columns, laid out for picking a day or a night of them."""
+
+    def read_whole(self) -> DataFrame:
+        """The same trips, laid out for reading them all."""
 
     def append(self, batches: DataFrame) -> int:
         """Insert the batches that are not in the table yet, and say how many rows that was.
@@ -48,10 +53,12 @@ class ParquetTripTable:
     def read(self) -> DataFrame:
         return self._stored().drop("batch_id")
 
+    def read_whole(self) -> DataFrame:
+        return self.read()
+
     def append(self, batches: DataFrame) -> int:
-        stored = self._stored()
-        finished = stored.select("batch_id").where(F.col("batch_id").isNotNull()).distinct()
-        last_id = stored.agg(F.max("trip_id")).first()[0] or 0
+        finished = self._finished_batches()
+        last_id = finished.agg(F.max("last_id")).first()[0] or 0
         rows = batches.join(finished, "batch_id", "left_anti").select(
             (F.monotonically_increasing_id() + (last_id + 1)).alias("trip_id"),
             *TRIP_VALUES.names,
@@ -60,9 +67,27 @@ class ParquetTripTable:
         )
         return self.spark.read.schema(_STORED_TRIP).parquet(self._write(rows)).count()
 
+    def _finished_batches(self) -> DataFrame:
+        """Each stored batch with its last id. A load is scanned for these once, not every night."""
+        loads = self._loads()
+        known = set(files.finished_folders(self.spark, f"{self.path}/load-*/{_SUMMARY}"))
+        for load in loads:
+            if f"{load}/{_SUMMARY}" not in known:
+                self._summarize(load)
+        if not loads:
+            return empty_frame(self.spark, _BATCH_SUMMARY)
+        summaries = (f"{load}/{_SUMMARY}" for load in loads)
+        return self.spark.read.schema(_BATCH_SUMMARY).parquet(*summaries)
+
+    def _summarize(self, load: str) -> None:
+        trips = self.spark.read.schema(_STORED_TRIP).parquet(load)
+        batches = trips.groupBy("batch_id").agg(F.max("trip_id").alias("last_id"))
+        files.marking_writer(batches).mode("append").parquet(f"{load}/{_SUMMARY}")
+
     def _write(self, rows: DataFrame) -> str:
         load = f"{self.path}/load-{uuid.uuid4().hex}"
         files.marking_writer(rows.to(_STORED_TRIP)).parquet(load)
+        self._summarize(load)
         return load
 
     def _loads(self) -> list[str]:

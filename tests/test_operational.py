@@ -6,6 +6,7 @@ process. They start no server and open no port.
 
 import uuid
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -89,7 +90,8 @@ def test_the_database_itself_selects_the_extracted_day(spark, lake, database):
 
 def test_backfill_takes_a_database_table(spark, lake, database):
     database.append(frame(spark, BOOKING_BATCH, BATCHES))
-    backfill(lake, database.read())
+    assert database.read_whole().select(F.spark_partition_id()).distinct().count() == 2
+    backfill(lake, database.read_whole())
     assert_same_rows(lake.booked.read().select(*BOOKED_TRIP.names), database.read())
 
 
@@ -102,3 +104,25 @@ def test_batch_append_keeps_old_rows_and_adds_every_new_one(spark, snapshot):
     assert len({row.trip_id for row in table} - {None}) == len(table)
     assert_same_rows([row for row in table if row.trip_id in old_ids], old)
     assert_same_rows([row[1:] for row in table if row.trip_id not in old_ids], new)
+
+
+@pytest.mark.parametrize(
+    ("url", "given", "mode"),
+    [
+        ("jdbc:postgresql://db.example/trips", {}, "require"),
+        ("jdbc:postgresql://db.example/trips", {"sslmode": "verify-full"}, "verify-full"),
+        ("jdbc:postgresql://db.example/trips?sslmode=disable", {}, None),
+        ("jdbc:derby:memory:trips", {}, None),
+    ],
+)
+def test_postgresql_requires_tls_unless_told_otherwise(spark, url, given, mode):
+    assert JdbcTripTable(spark, url, properties=given).properties.get("sslmode") == mode
+
+
+def test_an_append_does_not_scan_the_older_trips_again(spark, lake):
+    table, batches = lake.operational, frame(spark, BOOKING_BATCH, BATCHES)
+    for _ in range(2):
+        table.append(batches.where("batch_id = 1"))
+    for stored in Path(table.path).glob("load-*/*.parquet"):
+        stored.write_text("made-up junk that fails any scan")
+    assert table.append(batches) == 1
