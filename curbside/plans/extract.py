@@ -4,17 +4,17 @@ import logging
 from dataclasses import dataclass
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbside.errors import ReconciliationError
 from curbside.functions.checksums import checksum_of
 from curbside.functions.clock import (
-    UNDATED,
     between_dates,
     business_date_of,
     day_folder,
     day_folder_of,
+    day_parts,
     on_dates,
 )
 from curbside.functions.money import exact_sum_of
@@ -23,7 +23,8 @@ from curbside.operators.trips import VALID_BOOKED_SQL, valid_booked
 from curbside.schemas import BOOKED_TRIP
 from curbside.sources.lake import Lake
 from curbside.sources.snapshots import load
-from curbside.workspace import checkpointed
+from curbside.sources.trip_folders import folder_date, pickup_date
+from curbside.workspace import checkpointed, temporary_table
 
 log = logging.getLogger(__name__)
 
@@ -56,62 +57,58 @@ def extract_day(lake: Lake, trips: DataFrame, run_time: datetime) -> ExtractRepo
 def backfill(lake: Lake, trips: DataFrame) -> DataFrame:
     """Export the whole operational table in one job, and describe every folder as stored.
 
-    Days are replaced rather than added to, so a stopped backfill is simply started again. It
-    fails if a folder does not hold as many rows as the source has for it.
+    The source is read once, so it may go on changing meanwhile. Days are replaced rather than
+    added to, and those that the source no longer has become empty, so a stopped backfill is simply
+    started again. It fails if a folder does not hold as many rows as were read for it.
     """
-    lake.booked.store(trips)
-    dated = F.format_string("year=%s/month=%s/day=%s", "year", "month", "day")
-    stored = (
-        lake.booked.read()
-        .groupBy("year", "month", "day")
-        .agg(
+    with temporary_table(trips) as source:
+        lake.booked.store(source)
+        by_folder = lake.booked.read().groupBy(folder_date())
+        stored = by_folder.agg(
             F.count("*").alias("row_count"),
             F.min("trip_id").alias("min_trip_id"),
             F.max("trip_id").alias("max_trip_id"),
             F.max("pickup_datetime").alias("last_pickup"),
             exact_sum_of("total_amount").alias("total_amount"),
         )
-        .withColumn("folder", F.when(F.col("year").isNull(), UNDATED).otherwise(dated))
-        .drop("year", "month", "day")
-    )
-    expected = (
-        trips.groupBy(F.col("pickup_datetime").cast("date").alias("pickup_date"))
-        .agg(F.count("*").alias("source_rows"))
-        .select(day_folder("pickup_date").alias("folder"), "source_rows")
-    )
-    folders = checkpointed(stored.join(expected, "folder", "full"))
-    if wrong := folders.where(F.col("source_rows") != F.coalesce("row_count", F.lit(0))).first():
+        expected = source.groupBy(pickup_date()).agg(F.count("*").alias("source_rows"))
+        folders = checkpointed(_named(stored).join(_named(expected), "folder", "full"))
+    if wrong := folders.where("NOT source_rows <=> row_count").first():
         raise ReconciliationError(
-            f"{wrong.folder} holds {wrong.row_count or 0} rows, the source {wrong.source_rows}"
+            f"{wrong.folder} holds {wrong.row_count or 0} rows, the source {wrong.source_rows or 0}"
         )
     return folders.drop("source_rows")
 
 
 def repair_days(lake: Lake, trips: DataFrame) -> DataFrame:
-    """Extract again the days whose folder differs from the operational table, and list them.
+    """Extract again the folders that differ from the operational table, and list them.
 
-    Missed runs, late entries and corrections all show in a day's row count or checksum. Only
-    those two numbers per day are shuffled, and the files of all other days stay as they are. As
-    in ``extract_day``, a day on which the table has no trip is not written.
+    Missed runs, late entries, corrections and misfiled rows all show in a folder's row count or
+    checksum. Only those two numbers per folder are shuffled, and the files of all others stay as
+    they are. A day on which the table has no trip any more becomes empty.
     """
-    pickup_date = F.col("pickup_datetime").cast("date").alias("pickup_date")
 
-    def per_day(rows: DataFrame, when: str) -> DataFrame:
-        return rows.groupBy(pickup_date).agg(
+    def per_folder(rows: DataFrame, day: Column, when: str) -> DataFrame:
+        return rows.groupBy(F.struct(day).alias("key")).agg(
             F.count("*").alias(f"rows_{when}"), checksum_of(BOOKED_TRIP.names).alias(f"sum_{when}")
         )
 
     differing = checkpointed(
-        per_day(trips.where(F.col("pickup_datetime").isNotNull()), "after")
-        .join(per_day(lake.booked.read_or_empty(), "before"), "pickup_date", "left")
+        per_folder(trips, pickup_date(), "after")
+        .join(per_folder(lake.booked.read_or_empty(), folder_date(), "before"), "key", "full")
         .where("NOT (rows_before <=> rows_after AND sum_before <=> sum_after)")
+        .select("key.folder_date", "rows_before", "rows_after")
+        .fillna(0)
     )
-    if dates := [day for (day,) in differing.select("pickup_date").collect()]:
-        lake.booked.replace_days(trips.where(on_dates("pickup_datetime", dates)))
-    log.info("extracted %d days again", len(dates))
-    return differing.fillna({"rows_before": 0}).select(
-        day_folder("pickup_date").alias("folder"), "rows_before", "rows_after"
-    )
+    rows = dict(differing.select("folder_date", "rows_after").collect())
+    if dates := [day for day in rows if day and rows[day]]:
+        with temporary_table(trips.where(on_dates("pickup_datetime", dates))) as of_dates:
+            lake.booked.replace_days(of_dates)
+    if None in rows:
+        lake.booked.replace_undated(trips)
+    lake.booked.archive.supersede([day for day in rows if day and not rows[day]])
+    log.info("extracted %d folders again", len(rows))
+    return _named(differing)
 
 
 def hourly_figures(lake: Lake, first: date, last: date) -> DataFrame:
@@ -149,6 +146,15 @@ def booked_lake_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfill(Lake.scratch(spark), load(spark, data_dir, "booked_trips"))
 
 
+def booked_lake_resync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restore a snapshot's day folders with all their mishaps, and repair those that need it."""
+    lake, stored = Lake.scratch(spark), load(spark, data_dir, "booked_lake")
+    dated = stored.where("folder_date IS NOT NULL")
+    lake.booked.days.append(dated.withColumns(day_parts("folder_date")))
+    lake.booked.undated.append(stored.where("folder_date IS NULL"))
+    return repair_days(lake, load(spark, data_dir, "booked_trips"))
+
+
 def booked_hourly_range(
     spark: SparkSession,
     data_dir: str,
@@ -161,6 +167,11 @@ def booked_hourly_range(
     return hourly_figures(lake, first, last)
 
 
+def _named(folders: DataFrame) -> DataFrame:
+    """Rows per ``folder_date`` with the folder's name in its place."""
+    return folders.select(day_folder("folder_date").alias("folder"), "*").drop("folder_date")
+
+
 LATEST_BUSINESS_DATE_SQL = """
 SELECT (max(started_at) + INTERVAL 330 MINUTE)::DATE - 1 FROM nightly_runs
 """
@@ -182,6 +193,21 @@ SELECT coalesce(strftime(pickup_datetime, 'year=%Y/month=%m/day=%d'), 'undated')
 FROM booked_trips GROUP BY folder
 """
 
+DIFFERING_FOLDERS_SQL = """
+SELECT coalesce(strftime(folder_date, 'year=%Y/month=%m/day=%d'), 'undated') AS folder,
+       sum(stored)::BIGINT AS rows_before, sum(due)::BIGINT AS rows_after
+FROM (
+    SELECT * EXCLUDE (is_stored), count(*) FILTER (is_stored) AS stored,
+           count(*) FILTER (NOT is_stored) AS due
+    FROM (
+        SELECT *, true AS is_stored FROM booked_lake
+        UNION ALL SELECT *, pickup_datetime::DATE, false FROM booked_trips
+    )
+    GROUP BY ALL
+)
+GROUP BY folder HAVING bool_or(stored != due)
+"""
+
 HOURLY_RANGE_SQL = f"""
 SELECT pickup_date, pickup_hour, total_trips, avg_fare, avg_tip, total_revenue
 FROM ({BOOKED_FIGURES_SQL.format(trips=VALID_BOOKED_SQL, keys="pickup_date, pickup_hour")})

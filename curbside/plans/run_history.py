@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curbside.functions.clock import as_utc, business_date, day_folder, day_parts, instant
@@ -12,11 +12,13 @@ from curbside.sources import files
 from curbside.sources.lake import Lake
 from curbside.sources.snapshots import load
 from curbside.sources.tables import empty_frame
+from curbside.sources.trip_folders import folder_date
 from curbside.workspace import temporary_table
 
 RUN_ORDER = ("started_at", "run_id")
 
 _ADDITION = record(run_id=LONG, started_at=TIME, folder=TEXT, new_trips=LONG)
+_COUNTED_ADDITION = record(run_id=LONG, folder=TEXT, new_trips=LONG, folder_trips=LONG)
 
 
 def replay_extracts(lake: Lake, trips: DataFrame, runs: DataFrame) -> DataFrame:
@@ -54,9 +56,10 @@ def replay_extracts(lake: Lake, trips: DataFrame, runs: DataFrame) -> DataFrame:
 class IncrementalExtract:
     """Adds the trips created since the previous run to their day folders, however old the day.
 
-    Each call ends by writing what it added to a folder named after the creation time it reached.
-    That is the stored position. A call that stops earlier is repeated from the old position,
-    and the trips that it had already added are recognized by their ids.
+    A call first notes how many trips each folder lacks, then adds them, and ends by counting the
+    folders into a record that is named after the creation time it reached. That is the stored
+    position. If a call stops after its note, the next one finishes it first; the trips that had
+    already been added are recognized by their ids.
     """
 
     def __init__(self, lake: Lake):
@@ -66,8 +69,7 @@ class IncrementalExtract:
 
     def position(self) -> datetime | None:
         """The creation time up to which all trips are in the lake."""
-        finished = self._finished()
-        return datetime.fromisoformat(finished[-1].rpartition("/until-")[2]) if finished else None
+        return self._latest("until")
 
     def run(self, trips: DataFrame, run_time: datetime) -> DataFrame:
         """Perform one run, whose id is the digits of its time, and give its part of the history."""
@@ -79,34 +81,60 @@ class IncrementalExtract:
 
     def catch_up(self, trips: DataFrame, runs: DataFrame) -> None:
         """Perform all ``runs`` after the stored position, reading the source once."""
-        position = self.position()
-        is_new = F.lit(True)
-        if position is not None:
-            runs = runs.where(F.col("started_at") > instant(position))
-            is_new = F.col("created_at") > instant(position)
+        if (noted := self._latest("planned")) and noted != self.position():
+            with temporary_table(self._due(trips, noted)) as taken:
+                self.lake.booked.add_missing(taken, among=self._after_position("created_at"))
+                self._conclude(taken, noted)
+
+        runs = runs.where(self._after_position("started_at"))
         first_start, last_start = runs.agg(F.min("started_at"), F.max("started_at")).first()
         if last_start is None:
             return
-        is_due = F.col("created_at") <= instant(last_start)
-        reached = f"{self.path}/until-{last_start:%Y%m%dT%H%M%S.%f}"
-        with temporary_table(trips.where(is_new & is_due)) as taken:
-            self.lake.booked.add_missing(taken, among=is_new)
-            additions = _additions(taken, runs, first_start)
-            files.marking_writer(additions).mode("overwrite").parquet(reached)
+        is_new = self._after_position("created_at")
+        with (
+            temporary_table(self._due(trips, last_start)) as taken,
+            temporary_table(self.lake.booked.missing(taken, among=is_new)) as lacking,
+        ):
+            self._write("planned", last_start, _additions(lacking, runs, first_start))
+            self.lake.booked.add(lacking)
+            self._conclude(taken, last_start)
 
     def history(self) -> DataFrame:
-        """Per run and folder, the trips that the run added and those added up to then."""
-        finished = self._finished()
-        additions = (
-            self.spark.read.schema(_ADDITION).parquet(*finished)
-            if finished
-            else empty_frame(self.spark, _ADDITION)
+        """Per run and folder, the trips that the run added and those in the folder after it."""
+        finished = files.finished_folders(self.spark, f"{self.path}/until-*")
+        if not finished:
+            return empty_frame(self.spark, _COUNTED_ADDITION)
+        return self.spark.read.schema(_COUNTED_ADDITION).parquet(*finished)
+
+    def _conclude(self, taken: DataFrame, reached: datetime) -> None:
+        """Count the folders; after a run, each held that many less what later runs added."""
+        stored = self.lake.booked.read_folders_of(taken).groupBy(folder_date()).count()
+        counts = stored.select(day_folder("folder_date").alias("folder"), "count")
+        planned = self.spark.read.schema(_ADDITION).parquet(self._folder("planned", reached))
+        in_order = Window.partitionBy("folder").orderBy(*RUN_ORDER)
+        later = F.sum("new_trips").over(in_order.rowsBetween(1, Window.unboundedFollowing))
+        counted = planned.join(counts, "folder").withColumn(
+            "folder_trips", F.col("count") - F.zeroifnull(later)
         )
-        so_far = F.sum("new_trips").over(Window.partitionBy("folder").orderBy(*RUN_ORDER))
-        return additions.select("run_id", "folder", "new_trips", so_far.alias("folder_trips"))
+        self._write("until", reached, counted)
+
+    def _due(self, trips: DataFrame, until: datetime) -> DataFrame:
+        is_due = F.col("created_at") <= instant(until)
+        return trips.where(self._after_position("created_at") & is_due)
+
+    def _after_position(self, column: str) -> Column:
+        position = self.position()
+        return F.lit(True) if position is None else F.col(column) > instant(position)
 
-    def _finished(self) -> list[str]:
-        return files.finished_folders(self.spark, f"{self.path}/until-*")
+    def _write(self, kind: str, reached: datetime, rows: DataFrame) -> None:
+        files.marking_writer(rows).mode("overwrite").parquet(self._folder(kind, reached))
+
+    def _folder(self, kind: str, reached: datetime) -> str:
+        return f"{self.path}/{kind}-{reached:%Y%m%dT%H%M%S.%f}"
+
+    def _latest(self, kind: str) -> datetime | None:
+        finished = files.finished_folders(self.spark, f"{self.path}/{kind}-*")
+        return datetime.fromisoformat(finished[-1].rpartition("-")[2]) if finished else None
 
 
 def _additions(trips: DataFrame, runs: DataFrame, first_start: datetime) -> DataFrame:
@@ -194,9 +222,12 @@ FROM counted
 
 REPAIRED_FOLDERS_SQL = f"""
 SELECT folder, coalesce(max(trips_extracted), 0) AS rows_before, count(*) AS rows_after
-FROM (SELECT strftime(pickup_datetime, 'year=%Y/month=%m/day=%d') AS folder FROM booked_trips)
+FROM (
+    SELECT coalesce(strftime(pickup_datetime, 'year=%Y/month=%m/day=%d'), 'undated') AS folder
+    FROM booked_trips
+)
 LEFT JOIN (SELECT * FROM ({REPLAYED_RUNS_SQL}) WHERE is_current) USING (folder)
-WHERE folder IS NOT NULL GROUP BY folder HAVING rows_before != rows_after
+GROUP BY folder HAVING rows_before != rows_after
 """
 
 INCREMENTAL_ADDITIONS_SQL = """

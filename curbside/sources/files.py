@@ -28,10 +28,18 @@ def uri_path(spark: SparkSession, path: str) -> str:
     return storage.makeQualified(location).toUri().getRawPath()
 
 
-def matching(spark: SparkSession, pattern: str) -> list[str]:
+def matching(spark: SparkSession, pattern: str, folders_only: bool = False) -> list[str]:
     """The paths that match a glob pattern, in order."""
     storage, location = _locate(spark, pattern)
-    return sorted(found.getPath().toString() for found in storage.globStatus(location) or [])
+    found = storage.globStatus(location) or []
+    wanted = (each for each in found if not folders_only or each.isDirectory())
+    return sorted(each.getPath().toString() for each in wanted)
+
+
+def sizes(spark: SparkSession, pattern: str) -> dict[str, int]:
+    """The length in bytes of each file that matches a glob pattern."""
+    storage, location = _locate(spark, pattern)
+    return {each.getPath().toString(): each.getLen() for each in storage.globStatus(location) or []}
 
 
 def finished_folders(spark: SparkSession, pattern: str) -> list[str]:

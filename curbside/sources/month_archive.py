@@ -1,7 +1,12 @@
 """Month folders with few files that stand in for the many small files of their days."""
 
+import json
 import math
 import uuid
+from collections import defaultdict
+from collections.abc import Collection, Iterable
+from dataclasses import asdict, dataclass, field
+from datetime import date
 from functools import reduce
 from itertools import accumulate
 
@@ -10,29 +15,39 @@ from pyspark.sql import functions as F
 
 from curbside.errors import ReconciliationError
 from curbside.functions.checksums import checksum_of
-from curbside.functions.money import cents, dollars
-from curbside.schemas import BOOKED_TRIP, DAY_FOLDER, TEXT, record
+from curbside.functions.clock import day_folder_of
+from curbside.functions.money import dollars, sum_of_cents
+from curbside.schemas import BOOKED_TRIP, DAY_FOLDER
 from curbside.sources import files
-from curbside.sources.tables import StoredTable, empty_frame
+from curbside.sources.tables import StoredTable
 from curbside.workspace import checkpointed
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
-_REPLACED_FILE = record(DAY_FOLDER, file=TEXT, compaction=TEXT)
-_FILE_KEY = [*DAY_FOLDER.names, "file"]
-_DAY_FILE = r"/year=(\d+)/month=(\d+)/day=(\d+)/([^/]+)$"
+_ANY_MONTH = "year=*/month=*"
+_DATA_FILE = "[^._]*"
+
+
+@dataclass
+class _MonthRecord:
+    """The edition that holds each archived day of a month, and the day files that are void."""
+
+    version: int = 0
+    editions: dict[str, str] = field(default_factory=dict)
+    retired: list[str] = field(default_factory=list)
 
 
 class MonthArchive:
-    """Compacted copies of the day folders, and the reader that prefers them.
+    """Editions of whole days, stored by month, and the reader that combines them with day files.
+
+    A day consists of its rows in the edition that its month's record names, plus those of its day
+    files that the record has not retired. A file that is added later therefore adds to the day.
 
-    A compaction writes its month folders to a new place, checks them, and only then records
-    which day files they replace. Until that record is complete readers use the days, and
-    afterwards the months, so a stop at any point neither loses nor doubles a row.
+    An edition is written to a new place first, and one new record then names it and retires the
+    files that it replaces, so a stop at any point neither loses nor doubles a row. Nothing is
+    deleted here; a retention rule may expire retired files at any time.
 
-    A day that is written to again is read from its day folder until the next compaction. Day
-    files are never deleted here; a retention rule may expire those of days that take no more
-    writes.
+    Months and days go by their folder names, such as ``year=2025/month=01``.
     """
 
     def __init__(self, days: StoredTable, path: str):
@@ -41,63 +56,80 @@ class MonthArchive:
         self.path = path
 
     def is_empty(self) -> bool:
-        """Whether no compaction has finished yet."""
-        return not self._compactions()
-
-    def read(self) -> DataFrame:
-        """Every trip once, from a month folder where that is current and else from its day."""
-        if self.is_empty():
-            return self.days.read()
-        replaced = self._replaced_files()
-        rewritten = self._day_files().join(replaced, _FILE_KEY, "left_anti")
-        current = (
-            replaced.join(rewritten, DAY_FOLDER.names, "left_anti")
-            .groupBy("compaction")
-            .agg(F.collect_set(_month()).alias("months"), F.collect_set(_day()).alias("days"))
-            .collect()
-        )
-        archived = [day for source in current for day in source.days]
+        """Whether the day folders alone hold all trips."""
+        return not files.exists(self.spark, f"{self.path}/records")
+
+    def read(self, dates: Collection[date] | None = None) -> DataFrame:
+        """Every trip once, or those filed under ``dates``; no other month is then even listed."""
+        wanted = None if dates is None else set(map(day_folder_of, dates))
+        live, archived = [], defaultdict(list)
+        for month in self._months() if wanted is None else _by_month(wanted):
+            record = self._record(month)
+            live += self._live_files(month, record) if record.version else [month]
+            for day, edition in record.editions.items():
+                archived[edition].append(day)
         parts = [
-            self._month_folders(source.compaction)
-            .read()
-            .where(_month().isin(source.months) & _day().isin(source.days))
-            for source in current
+            self._edition(edition).read_folders(_by_month(days)).where(_day().isin(days))
+            for edition, days in archived.items()
         ]
-        return reduce(DataFrame.unionByName, parts, self.days.read().where(~_day().isin(archived)))
+        trips = reduce(DataFrame.unionByName, parts, self.days.read_folders(live))
+        if wanted is None:
+            return trips
+        # The plain test of the day is one that the scan of a month's files can skip by.
+        numbers = sorted({day[-2:] for day in wanted})
+        return trips.where(F.col("day").isin(numbers) & _day().isin(sorted(wanted)))
+
+    def holds(self, dates: Collection[date]) -> set[date]:
+        """Those of ``dates`` that have archived rows."""
+        records = map(self._record, _by_month(map(day_folder_of, dates)))
+        archived = {day for record in records for day in record.editions}
+        return {day for day in dates if day_folder_of(day) in archived}
+
+    def supersede(self, dates: Collection[date], trips: DataFrame | None = None) -> None:
+        """Make ``trips`` all that these days hold; without any, the days become empty."""
+        edition = uuid.uuid4().hex
+        if trips is not None:
+            self._edition(edition).append(trips)
+        for month, days in _by_month(map(day_folder_of, dates)).items():
+            record = self._record(month)
+            record.retired += [f for f in self._live_files(month, record) if _parent(f) in days]
+            record.editions = {day: at for day, at in record.editions.items() if day not in days}
+            if trips is not None:
+                record.editions |= dict.fromkeys(days, edition)
+            self._publish(month, record)
 
     def compact(self, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
-        """Rewrite the months that have uncompacted day files, and describe each new folder."""
-        name = f"{len(self._compactions()):06}-{uuid.uuid4().hex[:8]}"
-        listed = checkpointed(self._day_files())
-        new_files = listed.join(self._replaced_files(), _FILE_KEY, "left_anti")
-        day_files = listed.join(new_files, ["year", "month"], "left_semi")
-        before = day_files.groupBy("year", "month").agg(
-            F.count("*").alias("files_before"), F.sum("length").alias("bytes")
-        )
-        file_counts = {
-            f"{month.year}-{month.month}": min(
-                month.files_before, math.ceil(month.bytes / target_file_bytes)
-            )
-            for month in before.collect()
-        }
-        in_these_months = _month().isin(list(file_counts))
-        trips = self.read().where(in_these_months)
-        months = self._month_folders(name)
-        self._write(trips, months, file_counts)
-        report = self._check(trips, months.read()).join(before, ["year", "month"])
-
-        earlier = self._replaced_files().where(in_these_months)
-        replaced = day_files.select(*_FILE_KEY).union(earlier.select(*_FILE_KEY)).distinct()
-        manifest = replaced.withColumn("compaction", F.lit(name))
-        files.marking_writer(manifest).parquet(f"{self.path}/{name}/replaces")
+        """Rewrite the months that are not one edition yet, and describe each new folder."""
+        records, files_before, files_after = {}, {}, {}
+        for month in self._months():
+            record = self._record(month)
+            live, editions = self._live_files(month, record), set(record.editions.values())
+            if live or len(editions) > 1:
+                sizes = dict(live)
+                for edition in map(self._edition, editions):
+                    sizes |= files.sizes(self.spark, f"{edition.path}/{month}/{_DATA_FILE}")
+                needed = math.ceil(sum(sizes.values()) / target_file_bytes)
+                files_before[month], files_after[month] = len(sizes), min(len(sizes), needed)
+                records[month] = _MonthRecord(record.version, {}, [*record.retired, *live])
+
+        name = uuid.uuid4().hex
+        trips, edition = self.read().where(_month().isin(list(records))), self._edition(name)
+        self._write(trips, edition, files_after)
+        report = self._check(trips, edition.read())
+        for month, days in report.select(_month(), "days").collect():
+            records[month].editions = dict.fromkeys(days, name)
+        for month, record in records.items():
+            self._publish(month, record)
+
+        counts = F.from_json(F.lit(json.dumps(files_before)), "map<string, long>")
         return report.select(
-            F.format_string("year=%s/month=%s", "year", "month").alias("folder"),
+            _month().alias("folder"),
             "row_count",
-            "days",
+            F.size("days").cast("long").alias("days"),
             "min_trip_id",
             "max_trip_id",
             "total_amount",
-            "files_before",
+            counts[_month()].alias("files_before"),
             "files_after",
         )
 
@@ -125,13 +157,13 @@ class MonthArchive:
                 checksum.alias("checksum"),
                 F.min("trip_id").alias("min_trip_id"),
                 F.max("trip_id").alias("max_trip_id"),
-                F.sum(cents("total_amount")).alias("total_cents"),
+                sum_of_cents("total_amount").alias("total_cents"),
             )
             .groupBy("year", "month")
             .agg(
                 F.sum("row_count").alias("row_count"),
                 F.sum("checksum").alias("checksum"),
-                F.count_distinct("day").alias("days"),
+                F.collect_set(_day()).alias("days"),
                 F.min("min_trip_id").alias("min_trip_id"),
                 F.max("max_trip_id").alias("max_trip_id"),
                 dollars(F.sum("total_cents")).alias("total_amount"),
@@ -144,35 +176,51 @@ class MonthArchive:
             raise ReconciliationError(f"a compacted month differs from its days: {wrong}")
         return compared
 
-    def _month_folders(self, compaction: str) -> StoredTable:
-        path = f"{self.path}/{compaction}/trips"
-        return StoredTable(self.spark, path, self.days.schema, ["year", "month"])
+    def _edition(self, name: str) -> StoredTable:
+        path = f"{self.path}/editions/{name}"
+        return StoredTable(self.spark, path, self.days.schema, ["year", "month"], sort_by="day")
 
-    def _compactions(self) -> list[str]:
-        return files.finished_folders(self.spark, f"{self.path}/*/replaces")
+    def _months(self) -> list[str]:
+        roots = self.days.path, f"{self.path}/records"
+        found = (files.matching(self.spark, f"{root}/{_ANY_MONTH}") for root in roots)
+        return sorted({_last_parts(path, 2) for paths in found for path in paths})
 
-    def _replaced_files(self) -> DataFrame:
-        """Each replaced day file with the latest compaction that covers it."""
-        compactions = self._compactions()
-        if not compactions:
-            return empty_frame(self.spark, _REPLACED_FILE)
-        recorded = self.spark.read.schema(_REPLACED_FILE).parquet(*compactions)
-        return recorded.groupBy(*_FILE_KEY).agg(F.max("compaction").alias("compaction"))
+    def _record(self, month: str) -> _MonthRecord:
+        versions = files.matching(self.spark, f"{self.path}/records/{month}/*.json")
+        if not versions:
+            return _MonthRecord()
+        return _MonthRecord(**json.loads(files.read_text(self.spark, versions[-1])))
 
-    def _day_files(self) -> DataFrame:
-        """Name and length of every file in a day folder; none is opened."""
-        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        parts = [
-            F.regexp_extract("path", _DAY_FILE, group).alias(name)
-            for group, name in enumerate(_FILE_KEY, start=1)
-        ]
-        listing = reader.load(self.days.path).where(F.col("path").rlike(_DAY_FILE))
-        return listing.select(*parts, "length")
+    def _publish(self, month: str, record: _MonthRecord) -> None:
+        record.version += 1
+        path = f"{self.path}/records/{month}/{record.version:08}.json"
+        files.write_text(self.spark, path, json.dumps(asdict(record)))
+
+    def _live_files(self, month: str, record: _MonthRecord) -> dict[str, int]:
+        """The sizes of the month's day files that still count, by their path below the root."""
+        listed = files.sizes(self.spark, f"{self.days.path}/{month}/day=*/{_DATA_FILE}")
+        named = {_last_parts(path, 4): size for path, size in listed.items()}
+        return {name: named[name] for name in sorted(named.keys() - set(record.retired))}
+
+
+def _by_month(days: Iterable[str]) -> dict[str, set[str]]:
+    months = defaultdict(set)
+    for day in days:
+        months[_parent(day)].add(day)
+    return months
+
+
+def _parent(path: str) -> str:
+    return path.rpartition("/")[0]
+
+
+def _last_parts(path: str, count: int) -> str:
+    return "/".join(path.split("/")[-count:])
 
 
 def _month() -> Column:
-    return F.concat_ws("-", "year", "month")
+    return F.concat(F.lit("year="), "year", F.lit("/month="), "month")
 
 
 def _day() -> Column:
-    return F.concat_ws("-", *DAY_FOLDER.names)
+    return F.concat(_month(), F.lit("/day="), "day")

@@ -1,15 +1,15 @@
 """Raw booked trips in ``year=YYYY/month=MM/day=DD`` folders by pickup date."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbside.functions.clock import day_parts
+from curbside.functions.clock import day_parts, on_dates
 from curbside.schemas import BOOKED_TRIP, DAY_FOLDER, LONG, record
 from curbside.sources.month_archive import MonthArchive
 from curbside.sources.tables import StoredTable
-from curbside.workspace import run_together
+from curbside.workspace import run_together, temporary_table
 
 _FILED_TRIP = record(BOOKED_TRIP, DAY_FOLDER)
 # Day files that were exported through pandas hold every whole number in 64 bits.
@@ -21,6 +21,16 @@ def with_day_folder(trips: DataFrame) -> DataFrame:
     return trips.select(*BOOKED_TRIP.names).withColumns(day_parts("pickup_datetime"))
 
 
+def pickup_date() -> Column:
+    """The day under which a trip belongs, as ``folder_date``; null stands for the side folder."""
+    return F.col("pickup_datetime").cast("date").alias("folder_date")
+
+
+def folder_date() -> Column:
+    """The day under which a stored trip was found; null stands for the side folder."""
+    return F.make_date(*DAY_FOLDER.names).alias("folder_date")
+
+
 class TripFolders:
     """The day folders, a side folder for trips without a pickup time, and compacted months.
 
@@ -38,47 +48,74 @@ class TripFolders:
 
     def read(self) -> DataFrame:
         """Every stored trip with its folder columns; fails if the day folders are missing."""
-        return self.archive.read().unionByName(
-            self.undated.read_or_empty(), allowMissingColumns=True
-        )
+        dated = self.days if self.archive.is_empty() else self.archive
+        return self._with_undated(dated.read())
 
     def read_or_empty(self) -> DataFrame:
-        """``read``, or no rows if nothing has been written yet."""
-        return self.read() if self.days.exists() else self.days.read_or_empty()
+        """``read``, with no rows for what has not been written yet."""
+        return self.read() if self.days.exists() else self._with_undated(self.archive.read())
 
     def read_days(self, first: date, last: date) -> DataFrame:
         """The trips of ``first`` to ``last``, without opening a file of any other day folder."""
-        folder_date = F.concat_ws("-", *DAY_FOLDER.names)
-        folder_month = F.concat_ws("-", "year", "month")
-        months = range(first.year * 12 + first.month - 1, last.year * 12 + last.month)
-        folders = (f"year={month // 12:04}/month={month % 12 + 1:02}" for month in months)
-        trips = self.days.read_folders(folders) if self.archive.is_empty() else self.archive.read()
-        return trips.where(
-            folder_month.between(first.isoformat()[:7], last.isoformat()[:7])
-            & folder_date.between(first.isoformat(), last.isoformat())
-        )
+        return self.archive.read([first + timedelta(n) for n in range((last - first).days + 1)])
+
+    def read_folders_of(self, trips: DataFrame) -> DataFrame:
+        """What is stored in the folders into which ``trips`` belong."""
+        dates = _distinct(trips, pickup_date())
+        dated = self.archive.read(dates - {None})
+        return self._with_undated(dated) if None in dates else dated
 
     def replace_days(self, trips: DataFrame) -> None:
-        """Replace the folders of the days on which ``trips`` were picked up, and no others."""
-        self.days.replace_partitions(with_day_folder(trips.where(_is_dated())))
+        """Replace the days on which ``trips`` were picked up, and no others.
+
+        A day that has been compacted is replaced in the archive, where that takes a single step.
+        """
+        dated = with_day_folder(trips.where(_is_dated()))
+        if not self.archive.is_empty():
+            if archived := self.archive.holds(_distinct(dated, pickup_date())):
+                is_archived = on_dates("pickup_datetime", archived)
+                self.archive.supersede(archived, dated.where(is_archived))
+                dated = dated.where(~is_archived)
+        self.days.replace_partitions(dated)
+
+    def replace_undated(self, trips: DataFrame) -> None:
+        """Replace the side folder with those of ``trips`` that have no day."""
+        self.undated.replace(_undated(trips))
 
     def store(self, trips: DataFrame) -> None:
-        """``replace_days``, and replace the side folder with the trips that have no day."""
+        """Make ``trips`` all that is stored; days on which they have no trip become empty."""
+        earlier = _distinct(self.archive.read(), folder_date())
         run_together(
-            self.spark,
-            lambda: self.replace_days(trips),
-            lambda: self.undated.replace(_undated(trips)),
+            self.spark, lambda: self.replace_days(trips), lambda: self.replace_undated(trips)
         )
+        if earlier:
+            self.archive.supersede(earlier - _distinct(trips, pickup_date()))
 
-    def add_missing(self, trips: DataFrame, among: Column) -> None:
-        """Add the trips that are not stored yet, searching only rows that match ``among``."""
-        dated = with_day_folder(trips.where(_is_dated()))
+    def missing(self, trips: DataFrame, among: Column) -> DataFrame:
+        """The trips that their folder lacks, searching only stored rows that match ``among``."""
+        stored = self.read_folders_of(trips).where(among).select("trip_id")
+        return trips.join(stored, "trip_id", "left_anti")
+
+    def add(self, trips: DataFrame) -> None:
+        """Add ``trips`` to their folders."""
         run_together(
             self.spark,
-            lambda: self.days.append_missing(dated, "trip_id", among),
-            lambda: self.undated.append_missing(_undated(trips), "trip_id", among),
+            lambda: self.days.append(with_day_folder(trips.where(_is_dated()))),
+            lambda: self.undated.append(_undated(trips)),
         )
 
+    def add_missing(self, trips: DataFrame, among: Column) -> None:
+        """``add`` the ``missing`` trips, so that a retry adds none twice."""
+        with temporary_table(self.missing(trips, among)) as new_trips:
+            self.add(new_trips)
+
+    def _with_undated(self, dated: DataFrame) -> DataFrame:
+        return dated.unionByName(self.undated.read_or_empty(), allowMissingColumns=True)
+
+
+def _distinct(trips: DataFrame, day: Column) -> set[date | None]:
+    return {found for (found,) in trips.select(day).distinct().collect()}
+
 
 def _is_dated() -> Column:
     return F.col("pickup_datetime").isNotNull()

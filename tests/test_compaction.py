@@ -1,8 +1,10 @@
 """Month folders that stand in for day folders."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from curbside.errors import ReconciliationError
 from curbside.plans.compaction import COMPACTED_MONTHS_SQL, booked_lake_compaction
@@ -11,7 +13,7 @@ from curbside.sources.month_archive import MonthArchive
 from curbside.sources.trip_folders import TripFolders
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.interruptions import stopping
-from tests.rows import booked, frame, spoil_files, trip_ids
+from tests.rows import booked, data_files, frame, spoil_files, trip_ids
 
 DAYS = ["2025-01-05", "2025-01-05", "2025-01-06", "2025-01-31", "2025-02-01"]
 
@@ -69,3 +71,24 @@ def test_a_day_extracted_again_wins_and_only_its_month_is_compacted_again(spark,
     assert [month.folder for month in folders.archive.compact().collect()] == ["year=2025/month=01"]
     assert folders.archive.compact().isEmpty()
     assert trip_ids(folders.read()) == [2, 3, 4, 9]
+
+
+@pytest.mark.parametrize("expired", [False, True])
+def test_a_late_trip_adds_to_a_compacted_day_and_a_resent_one_does_not(spark, folders, expired):
+    folders.archive.compact()
+    for name in data_files(folders.path) if expired else ():
+        Path(folders.path, name).unlink()
+    arrivals = frame(spark, BOOKED_TRIP, [booked(9, "2025-01-05"), booked(1, "2025-01-05")])
+    for _ in range(2):
+        folders.add_missing(arrivals, among=F.lit(True))
+        assert trip_ids(folders.read()) == [0, 1, 2, 3, 4, 9]
+        folders.archive.compact()
+        assert trip_ids(folders.read()) == [0, 1, 2, 3, 4, 9]
+
+
+def test_reading_a_day_lists_only_its_own_month(spark, folders):
+    folders.archive.compact()
+    folders.add(frame(spark, BOOKED_TRIP, [booked(8, "2025-01-05"), booked(9, "2025-02-01")]))
+    day = folders.read_days(date(2025, 2, 1), date(2025, 2, 1))
+    assert trip_ids(day) == [4, 9]
+    assert all("month=02" in path for path in day.inputFiles())

@@ -12,7 +12,8 @@ from curbside.plans import run_history
 from curbside.plans.extract import backfill, extract_day, hourly_figures, repair_days
 from curbside.plans.run_history import IncrementalExtract, replay_extracts
 from curbside.schemas import BOOKED_TRIP, NIGHTLY_RUN
-from tests.comparison import assert_same_rows
+from curbside.sources.trip_folders import TripFolders
+from tests.comparison import assert_same_rows, metered
 from tests.interruptions import stopping
 from tests.rows import at, booked, data_files, frame, run, spoil_files, trip_ids
 
@@ -122,3 +123,40 @@ def test_incremental_extract_adds_late_entries_once_despite_a_stop(spark, lake):
     assert_same_rows(added, [(20250120000000, FIFTH, 1, 3)])
     assert trip_ids(lake.booked.read()) == [1, 2, 3, 4, 5, 6]
     assert IncrementalExtract(lake).position() == at("2025-01-20")
+
+
+@pytest.mark.parametrize("compacted", [False, True])
+@pytest.mark.parametrize("job", [backfill, repair_days])
+def test_a_used_lake_ends_up_equal_to_the_source(spark, lake, trips, job, compacted):
+    lake.booked.store(trips)
+    if compacted:
+        lake.booked.archive.compact()
+    moved, newly_dated = booked(1, "2025-01-05 12:00"), booked(5, "2025-02-01")
+    for source in (frame(spark, BOOKED_TRIP, [moved, *TRIPS[1:3], newly_dated]), trips):
+        job(lake, source)
+        assert_same_rows(lake.booked.read().select(*BOOKED_TRIP.names), source)
+    assert repair_days(lake, trips).isEmpty()
+
+
+def test_backfill_fails_when_a_folder_has_rows_that_the_source_lacks(lake, trips, monkeypatch):
+    backfill(lake, trips)
+    monkeypatch.setattr(lake.booked.archive, "supersede", lambda dates: None)
+    with pytest.raises(ReconciliationError, match="day=04 holds 1 rows, the source 0"):
+        backfill(lake, trips.where("trip_id != 1"))
+
+
+def test_backfill_reads_its_source_once(lake, trips):
+    source, reads = metered(trips)
+    backfill(lake, source).collect()
+    assert reads.value == len(TRIPS)
+
+
+def test_incremental_counts_are_those_of_the_folders_on_a_filled_lake(spark, lake, trips):
+    lake.booked.store(trips)
+    source = frame(spark, BOOKED_TRIP, [*TRIPS, LATE_ENTRY, booked(7, created_at="2025-01-21")])
+    with stopping(TripFolders, "add", after=True):
+        IncrementalExtract(lake).run(source, at("2025-01-20"))
+    IncrementalExtract(lake).run(source, at("2025-01-21"))
+    expected = [(20250120000000, FIFTH, 1, 3), (20250121000000, FIFTH, 1, 4)]
+    assert_same_rows(IncrementalExtract(lake).history(), expected)
+    assert trip_ids(lake.booked.read()) == [1, 2, 3, 4, 5, 6, 7]
