@@ -86,17 +86,26 @@ def on_dates(column: str, dates: Collection[date], max_ranges: int = 16) -> Colu
     A scan cannot skip data by a list of dates, so the list comes with a few time ranges that
     cover it and leave out its widest gaps.
     """
-    ordered = sorted(dates)
+    covered = around_spans(column, [(day, day + ONE_DAY) for day in dates], max_ranges)
+    return covered & F.col(column).cast("date").isin(sorted(dates))
+
+
+def around_spans(column: str, spans: Collection[tuple[date, date]], max_ranges: int) -> Column:
+    """A test that scans can skip by and that is true at least within the disjoint ``spans``.
+
+    A span excludes its end. The widest gaps between the spans are left out.
+    """
+    ordered = sorted(spans)
     if not ordered:
         return F.lit(False)
-    gaps = [gap for gap in pairwise(ordered) if gap[1] - gap[0] > ONE_DAY]
+    gaps = [(end, start) for (_, end), (start, _) in pairwise(ordered) if end < start]
     widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: max_ranges - 1])
-    firsts = [ordered[0], *(after for _, after in widest)]
-    lasts = [*(before for before, _ in widest), ordered[-1]]
+    starts = [ordered[0][0], *(start for _, start in widest)]
+    ends = [*(end for end, _ in widest), ordered[-1][1]]
     covered = F.lit(False)
-    for first, last in zip(firsts, lasts):
-        covered |= between_dates(column, first, last)
-    return covered & F.col(column).cast("date").isin(ordered)
+    for start, end in zip(starts, ends):
+        covered |= (F.col(column) >= instant(start)) & (F.col(column) < instant(end))
+    return covered
 
 
 def month_label(column: str) -> Column:

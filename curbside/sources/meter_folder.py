@@ -2,25 +2,30 @@
 
 import logging
 from collections.abc import Collection
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from curbside.functions.clock import month_label, on_dates
+from curbside.functions.clock import around_spans, month_label, on_dates
 from curbside.operators.drift import check_columns
 from curbside.operators.trips import YELLOW_TIMES
-from curbside.schemas import DOUBLE, TEXT, record
-from curbside.sources import files
+from curbside.schemas import DOUBLE, METER_RECORD, TEXT, record
+from curbside.sources import files, mixed_files
 from curbside.sources.tables import StoredTable
 
 log = logging.getLogger(__name__)
 
+_MAX_TIME_RANGES = 64
+
 
 class MeterFolder:
     """The original files decide which columns there are, and so what counts as a copy.
 
+    The files may differ: a column that a file lacks is null there, and numbers take the wider
+    type. If they have all the declared columns, those alone make up a record.
+
     Deliveries are kept by pickup month with all their columns, but are read with the original
     ones only: a record that is sent again with an added column is still the same trip.
     """
@@ -59,10 +64,27 @@ class MeterFolder:
             records = records.unionByName(delivered.drop("pickup_period"))
         return records if dates is None else records.where(on_dates(YELLOW_TIMES.pickup, dates))
 
+    def read_simultaneous(self, records: DataFrame) -> DataFrame:
+        """The stored records that share a pickup time with one of ``records``: all possible copies.
+
+        Files are sorted by that time, so the scan skips what lies outside each date's span.
+        """
+        pickup = YELLOW_TIMES.pickup
+        times = records.select(pickup).dropna()
+        days = times.groupBy(F.col(pickup).cast("date")).agg(F.min(pickup), F.max(pickup)).collect()
+        spans = {day: (first, last + timedelta.resolution) for day, first, last in days}
+        is_near = around_spans(pickup, spans.values(), _MAX_TIME_RANGES)
+        return self.read(spans.keys()).where(is_near).join(times, pickup, "left_semi")
+
     def _originals(self) -> DataFrame:
-        records = self.spark.read.parquet(self.path)
-        check_columns(records.schema)
-        return records
+        groups = mixed_files.schema_groups(self.spark, self.path)
+        columns = StructType()
+        for group in groups:
+            check_columns(group.schema, columns).require_combinable()
+            columns = record(columns, group.schema)
+        records = mixed_files.united(groups)
+        is_declared = set(METER_RECORD.names) <= set(records.columns)
+        return records.select(*METER_RECORD.names) if is_declared else records
 
     def _deliveries(self, columns: StructType) -> StoredTable:
         schema = record(columns, pickup_period=TEXT)

@@ -1,15 +1,19 @@
 """Later deliveries of meter records and their drifting schemas."""
 
+import shutil
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from curbside.errors import SchemaError
 from curbside.operators.drift import Drift, check_columns
-from curbside.plans.deliveries import combine_deliveries, merge_delivery
+from curbside.plans.deliveries import MERGED_DAILY_SQL, combine_deliveries, merge_delivery
 from curbside.plans.etl import rebuild_yellow_tables
 from curbside.schemas import METER_RECORD
-from tests.comparison import assert_same_rows
-from tests.rows import DRIFTED_METER_RECORD, data_files, frame, meter
+from curbside.sources.snapshots import table_path
+from tests.comparison import assert_matches_sql, assert_same_rows
+from tests.rows import DRIFTED_METER_RECORD, data_files, frame, meter, write_file
 
 ORIGINALS = [meter(day) for day in ("2024-01-05", "2025-01-05", "2025-01-06", "2025-03-01")]
 DELIVERY = [
@@ -80,3 +84,21 @@ def test_a_number_that_comes_as_text_is_refused(summarized, delivery):
         merge_delivery(summarized, as_text)
     with pytest.raises(SchemaError, match="total_amount"):
         merge_delivery(summarized, delivery.drop("total_amount"))
+
+
+@pytest.mark.parametrize("names", ["ab", "ba"])
+def test_files_of_both_schemas_may_share_the_raw_folder(lake, awkward, names):
+    Path(lake.yellow.path).mkdir(parents=True)
+    for table, name in zip(("yellow_trips", "yellow_arrivals"), names):
+        shutil.copy(table_path(awkward, table), f"{lake.yellow.path}/{name}.parquet")
+    rebuild_yellow_tables(lake, lake.yellow.read())
+    assert_matches_sql(lake.daily.read(), awkward, MERGED_DAILY_SQL)
+
+
+def test_a_file_that_lacks_a_column_collapses_no_trip_of_another(lake):
+    folder = Path(lake.yellow.path)
+    folder.mkdir(parents=True)
+    write_file(folder / "a.parquet", METER_RECORD[1:], [meter()])
+    write_file(folder / "b.parquet", METER_RECORD, [meter(vendor_id=1), meter(vendor_id=2)])
+    rebuild_yellow_tables(lake, lake.yellow.read())
+    assert lake.daily.read().first().total_trips == 3
