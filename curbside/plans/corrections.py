@@ -13,6 +13,9 @@ from curbside.sources.snapshots import load
 from curbside.workspace import temporary_table
 
 _COPIED_TRIP = record(BOOKED_TRIP, change_id=LONG, is_deleted=BOOLEAN, pickup_date=DATE)
+_ID_DAY = record(id_range=LONG, pickup_date=DATE)
+
+IDS_PER_RANGE = 4_096
 
 
 class TripCopy:
@@ -21,19 +24,26 @@ class TripCopy:
     Every row remembers the change that wrote it. A trip that is deleted or moves to another day
     leaves only a marker of id and change number in its old day. Logs can therefore be applied
     in any order and any number of times: an older entry never undoes a newer one.
+
+    An index lists the days that each range of ids has ever been stored in, so only those are
+    searched for a changed trip. It is written ahead of the table and may list too many.
     """
 
     def __init__(self, lake: Lake):
         self.table = lake.table("current/booked_trips", _COPIED_TRIP, "pickup_date")
+        self._index = lake.table("current/booked_trip_days", _ID_DAY)
 
     def is_started(self) -> bool:
         """Whether a snapshot has been stored in full."""
-        return bool(files.finished_folders(self.table.spark, self.table.path))
+        stored = files.finished_folders(self.table.spark, self.table.path)
+        return bool(stored) and self._index.exists()
 
     def replace(self, trips: DataFrame) -> None:
         """Start over from a snapshot of the operational table."""
         unchanged = {"change_id": F.lit(None), "is_deleted": F.lit(False), "pickup_date": _day()}
-        self.table.replace(trips.withColumns(unchanged))
+        with temporary_table(trips.withColumns(unchanged)) as rows:
+            self._index.replace(_index_entries(rows))
+            self.table.replace(rows)
 
     def read(self) -> DataFrame:
         """The current trips with their twelve columns."""
@@ -46,14 +56,17 @@ class TripCopy:
             temporary_table(latest_changes(change_log)) as latest,
             temporary_table(self._unapplied(latest)) as changes,
         ):
-            self.table.upsert(_rows_to_store(changes), ["trip_id"])
+            rows = _rows_to_store(changes)
+            self._index.append(_index_entries(rows).subtract(self._index.read_or_empty()))
+            self.table.upsert(rows, ["trip_id"])
             return changes.count()
 
     def _unapplied(self, latest: DataFrame) -> DataFrame:
         """The entries that are newer than the copy, with the day their trip is stored in."""
         is_trip = ~F.col("is_deleted")
+        ranges = latest.select(_id_range()).distinct()
         known = (
-            self.table.read_or_empty()
+            self.table.read_partitions_of(self._index.read_or_empty().join(ranges, "id_range"))
             .join(latest.select("trip_id"), "trip_id", "left_semi")
             .groupBy("trip_id")
             .agg(
@@ -109,6 +122,14 @@ def _day() -> Column:
     return F.col("pickup_datetime").cast("date")
 
 
+def _id_range() -> Column:
+    return F.expr(f"trip_id div {IDS_PER_RANGE}").alias("id_range")
+
+
+def _index_entries(rows: DataFrame) -> DataFrame:
+    return rows.select(_id_range(), "pickup_date").distinct()
+
+
 def _rows_to_store(changes: DataFrame) -> DataFrame:
     """Each trip's new row, and a marker for the day that it leaves."""
     arrivals = changes.where(~F.col("is_deleted")).withColumn("pickup_date", _day())

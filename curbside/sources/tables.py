@@ -1,5 +1,6 @@
 """A folder of partitioned Parquet files and the ways in which jobs write to it."""
 
+import json
 import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
@@ -9,6 +10,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from curbside.errors import ReconciliationError
 from curbside.operators.salting import spread_by
 from curbside.sources import files
 
@@ -107,16 +109,12 @@ class StoredTable:
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """In the partitions that ``rows`` touch, put them in place of the rows with their keys.
 
-        ``rows`` is read several times and should be checkpointed.
+        Only ``rows`` are staged, and each touched partition is written once. Repeating that write
+        changes nothing, which is how ``recover`` finishes an upsert that was stopped.
         """
         self.recover()
-        if not self.exists():
-            self._overwrite(rows, "dynamic")
-            return
-        stored, changed = self.read_partitions_of(rows), rows.select(*key)
-        same_key = [stored[name].eqNullSafe(changed[name]) for name in key]
-        kept = stored.join(changed, same_key, "left_anti")
-        self.rewrite_partitions(kept.unionByName(rows.select(*self.schema.names)))
+        pattern = "/".join([self.path, *(f"{name}=*" for name in self.partition_by)])
+        self._stage_and_publish(rows, {"key": key, "folders": files.matching(self.spark, pattern)})
 
     def rewrite_partitions(self, rows: DataFrame) -> None:
         """``replace_partitions`` for rows that were computed from this very table.
@@ -124,23 +122,40 @@ class StoredTable:
         They are staged before any stored file is replaced, so a stop at any point leaves either
         the old files or a complete stage. Call ``recover`` before reading the table for them.
         """
-        stage = files.StagingFolder(self.spark, self._stages)
-        files.marking_writer(self._conformed(rows)).parquet(stage.path)
-        self._publish(stage.path)
-        stage.discard()
+        self._stage_and_publish(rows, {})
 
     def recover(self) -> None:
         """Finish a rewrite that was stopped after it had staged its partitions."""
-        for stage in files.finished_folders(self.spark, f"{self._stages}/*"):
+        for plan in files.matching(self.spark, f"{self._stages}/*/_PLAN"):
+            stage = plan.removesuffix("/_PLAN")
             if not files.exists(self.spark, f"{stage}/_PUBLISHED"):
-                self._publish(stage)
+                noted = json.loads(files.read_text(self.spark, plan))
+                for folder in noted.get("folders", ()):
+                    if not files.exists(self.spark, folder):
+                        raise ReconciliationError(
+                            f"{folder} was being swapped; restore it from .spark-staging-*"
+                        )
+                self._publish(stage, noted.get("key"))
 
     @property
     def _stages(self) -> str:
         return f"{self.path.rstrip('/').rpartition('/')[0]}/_staged/{self.name}"
 
-    def _publish(self, stage: str) -> None:
-        self._overwrite(self.spark.read.schema(self.schema).parquet(stage), "dynamic")
+    def _stage_and_publish(self, rows: DataFrame, plan: dict) -> None:
+        stage = files.StagingFolder(self.spark, self._stages)
+        self._conformed(rows).write.parquet(stage.path)
+        files.write_text(self.spark, f"{stage.path}/_PLAN", json.dumps(plan))
+        self._publish(stage.path, plan.get("key"))
+        stage.discard()
+
+    def _publish(self, stage: str, key: Sequence[str] | None) -> None:
+        """Replace partitions by the staged rows and, with a ``key``, by their other rows."""
+        rows = self.spark.read.schema(self.schema).parquet(stage)
+        if key:
+            stored = self.read_partitions_of(rows)
+            same_key = [stored[name].eqNullSafe(rows[name]) for name in key]
+            rows = stored.join(rows, same_key, "left_anti").unionByName(rows)
+        self._overwrite(rows, "dynamic")
         files.write_text(self.spark, f"{stage}/_PUBLISHED", "")
 
     def _overwrite(self, rows: DataFrame, scope: str) -> None:

@@ -3,11 +3,11 @@
 import pytest
 
 from curbside.operators.changes import CHANGED_TRIPS_SQL
-from curbside.plans.corrections import TripCopy
+from curbside.plans.corrections import IDS_PER_RANGE, TripCopy
 from curbside.schemas import BOOKED_CHANGE, BOOKED_TRIP
 from curbside.sources.snapshots import load
 from tests.comparison import assert_matches_sql, assert_same_rows
-from tests.rows import at, booked, cancellation, change, data_files, frame
+from tests.rows import at, booked, cancellation, change, data_files, frame, spoil_files
 
 
 @pytest.fixture
@@ -41,3 +41,10 @@ def test_parts_of_a_log_may_be_applied_in_any_order(spark, lake, awkward):
     for part in (2, 0, 1):
         copy.apply(log.where(f"pmod(change_id, 3) = {part}"))
     assert_matches_sql(copy.read(), awkward, CHANGED_TRIPS_SQL)
+
+
+def test_only_the_days_that_hold_nearby_ids_are_searched(spark, lake):
+    copy, recent = TripCopy(lake), 5 * IDS_PER_RANGE
+    copy.replace(frame(spark, BOOKED_TRIP, [booked(1, "2020-01-01"), booked(recent)]))
+    spoil_files(f"{copy.table.path}/pickup_date=2020-01-01")
+    assert copy.apply(frame(spark, BOOKED_CHANGE, [cancellation(1, recent)])) == 1
