@@ -14,26 +14,29 @@ from curbside.streaming.runner import add_batch_once, checkpointed_writer, drain
 from curbside.workspace import temporary_table
 
 DAILY_TOTAL = record(pickup_date=DATE, total_trips=LONG, total_revenue=DOUBLE)
+IDS_PER_RANGE = 1_000_000
 
 _SHARE = record(pickup_date=DATE, total_amount=DOUBLE)
-_POSTING = record(trip_id=LONG, change_id=LONG, taken_back=_SHARE, added=_SHARE)
-_LEDGER = "state/booked_daily_totals"
+_POSTING = record(
+    trip_id=LONG, change_id=LONG, taken_back=_SHARE, added=_SHARE, batch_id=LONG, id_range=LONG
+)
 _OPENING_BATCH = -1
 
 
 class LiveDailyTotals:
     """Trips and revenue per pickup date of a snapshot plus the changes streamed in since.
 
-    For every trip that it changes, a batch posts to a narrow ledger the share that is taken back
-    and the one that is added, and then moves the totals by those postings. No trip table is
-    rewritten. A batch looks only at the postings of earlier batches and replaces its own, so
-    running it again gives the same totals.
+    A narrow ledger, stored by ranges of ids, holds each trip's latest posting: the share that it
+    took back from the totals and the one that it added. A batch reads and rewrites only the ranges
+    of its own trips, and then moves the totals by the postings that bear its number. If it is run
+    again it finds those same postings, so the totals come out the same.
     """
 
-    def __init__(self, lake: Lake):
+    def __init__(self, lake: Lake, ids_per_range: int = IDS_PER_RANGE):
         self.lake = lake
         self.table = lake.summary("booked_daily_totals", record(DAILY_TOTAL, batch_id=LONG))
-        self._ledger = lake.table(_LEDGER, record(_POSTING, batch_id=LONG), "batch_id")
+        self._ledger = lake.table("state/booked_trip_shares", _POSTING, "id_range")
+        self._id_range = F.expr(f"trip_id div {ids_per_range}")
 
     def read(self) -> DataFrame:
         """One row per pickup date that currently has a valid trip."""
@@ -44,38 +47,30 @@ class LiveDailyTotals:
         self.table.recover()
         if not self.table.exists():
             opening = {"change_id": F.lit(None), "taken_back": F.lit(None), "added": _share()}
-            self._post(snapshot.withColumns(opening), _OPENING_BATCH)
+            self._ledger.replace(self._stamped(snapshot.withColumns(opening), _OPENING_BATCH))
+            self._move_totals(self._ledger.read(), _OPENING_BATCH)
         return checkpointed_writer(self.lake, self.table.name, change_log).foreachBatch(self._apply)
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         share = F.when(~F.col("is_deleted"), _share()).alias("added")
         latest = latest_changes(batch.select("trip_id", "change_id", share))
         is_newer = F.coalesce(F.col("change_id") > F.col("posted_id"), F.lit(True))
-        with temporary_table(latest) as changes:
-            compared = changes.join(self._standing(changes, batch_id), "trip_id", "left")
-            self._post(compared.where(is_newer), batch_id)
-
-    def _standing(self, changes: DataFrame, batch_id: int) -> DataFrame:
-        """For each changed trip, the share that it has in the totals and the change that set it.
-
-        The range of the changed ids lets the scan skip the files of older trips.
-        """
-        first_id, last_id = changes.agg(F.min("trip_id"), F.max("trip_id")).first()
-        latest = F.max(F.struct("change_id", "added"))
-        return (
-            self._ledger.read()
-            .where(F.col("batch_id") < batch_id)
-            .where(F.col("trip_id").between(F.lit(first_id), F.lit(last_id)))
-            .join(changes.select("trip_id"), "trip_id", "left_semi")
-            .groupBy("trip_id")
-            .agg(latest["change_id"].alias("posted_id"), latest["added"].alias("taken_back"))
-        )
-
-    def _post(self, postings: DataFrame, batch_id: int) -> None:
-        page = self.lake.table(f"{_LEDGER}/batch_id={batch_id}", _POSTING)
-        page.replace(postings)
+        self._ledger.recover()
+        with temporary_table(self._stamped(latest, batch_id)) as changes:
+            standing = self._ledger.read_partitions_of(changes).select(
+                "trip_id", F.col("change_id").alias("posted_id"), F.col("added").alias("taken_back")
+            )
+            postings = changes.join(standing, "trip_id", "left").where(is_newer)
+            self._ledger.upsert(postings, ["trip_id"])
+            self._move_totals(self._ledger.read_partitions_of(changes), batch_id)
+
+    def _stamped(self, trips: DataFrame, batch_id: int) -> DataFrame:
+        return trips.withColumns({"batch_id": F.lit(batch_id), "id_range": self._id_range})
+
+    def _move_totals(self, postings: DataFrame, batch_id: int) -> None:
         both_ways = F.array(_movement("taken_back", -1), _movement("added", 1))
-        add_batch_once(self.table, page.read().select(F.inline(both_ways)), batch_id, _balance)
+        movements = postings.where(F.col("batch_id") == batch_id).select(F.inline(both_ways))
+        add_batch_once(self.table, movements, batch_id, _balance)
 
 
 def stream_booked_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,14 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from curbside.functions.money import sum_of_cents
 from curbside.operators import payloads as payload_ops
 from curbside.operators.payloads import LATEST_READINGS_SQL
-from curbside.operators.summaries import yellow_hourly
-from curbside.plans.deliveries import absorb_delivery
-from curbside.schemas import DATE, DOUBLE, LONG, TEXT, TIME, record
+from curbside.operators.summaries import hourly_totals, yellow_hourly
+from curbside.operators.trips import YELLOW_TIMES, is_valid, valid_yellow, with_measures
+from curbside.schemas import DATE, DOUBLE, LONG, TEXT, TIME, YELLOW_HOURLY, record
+from curbside.sources import files
 from curbside.sources.lake import Lake
 from curbside.sources.tables import StoredTable, empty_frame
-from curbside.streaming.runner import drain, for_each_batch, replay
+from curbside.streaming.runner import checkpointed_writer, drain, for_each_batch, replay
 from curbside.workspace import checkpointed, run_together
 
 CURRENT_WEATHER = record(
@@ -26,19 +28,28 @@ CURRENT_WEATHER = record(
 
 
 def keep_hourly_table(lake: Lake, records: DataFrame) -> DataStreamWriter:
-    """Treat each batch of meter records as a delivery, and rewrite the hours of its dates.
+    """Add to the hourly table those meter records of each batch that the lake has not seen yet.
 
     Dropping copies in the stream itself would keep every record ever seen in the state store.
-    Recomputing the touched dates from the lake needs no state, and a repeated batch is just
-    more copies.
+    Here a batch is compared only with the stored records of its own pickup times. Its new hours
+    are noted before anything changes, so a batch that is run again writes the same hours.
     """
     if not lake.yellow.exists():
         lake.yellow.create(empty_frame(lake.spark, records.schema))
+    if not files.finished_folders(lake.spark, lake.hourly.path):
+        lake.hourly.replace(yellow_hourly(hourly_totals(valid_yellow(lake.yellow.read()))))
 
-    def store(batch: DataFrame) -> None:
-        lake.hourly.replace_partitions(yellow_hourly(absorb_delivery(lake, batch)))
+    def store(batch: DataFrame, batch_id: int) -> None:
+        noted = lake.table(f"state/streams/{lake.hourly.name}/hours/{batch_id}", YELLOW_HOURLY)
+        if not files.finished_folders(lake.spark, noted.path):
+            noted.replace(_hours_after(lake, batch.where(is_valid(YELLOW_TIMES))))
+        run_together(
+            lake.spark,
+            lambda: lake.yellow.add_delivery(batch),
+            lambda: lake.hourly.replace_partitions(noted.read()),
+        )
 
-    return for_each_batch(lake, lake.hourly.name, records, "append", store)
+    return checkpointed_writer(lake, lake.hourly.name, records).foreachBatch(store)
 
 
 def land_booked_trips(lake: Lake, trips: DataFrame) -> DataStreamWriter:
@@ -107,4 +118,17 @@ def stream_weather_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_weather_table(lake).read_or_empty()
 
 
+def _hours_after(lake: Lake, valid: DataFrame) -> DataFrame:
+    """All hours of the dates that gain trips from these records, with those trips added."""
+    known = lake.yellow.read_simultaneous(valid)
+    fresh = valid.select(*known.columns).subtract(known)
+    gained = checkpointed(yellow_hourly(hourly_totals(with_measures(fresh, YELLOW_TIMES))))
+    both = lake.hourly.read_partitions_of(gained).unionByName(gained)
+    sums = both.groupBy("pickup_date", "pickup_hour").agg(
+        F.sum("total_trips").alias("total_trips"),
+        sum_of_cents("total_revenue").alias("total_cents"),
+    )
+    return yellow_hourly(sums)
+
+
 CURRENT_WEATHER_SQL = f"SELECT {', '.join(CURRENT_WEATHER.names)} FROM ({LATEST_READINGS_SQL})"

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from curbside.functions.clock import hour_start
-from curbside.functions.money import dollars, exact_sum_of
+from curbside.functions.clock import hour_start, month_label
+from curbside.functions.money import exact_sum_of
 from curbside.operators.payloads import USABLE_READINGS_SQL, parse_payloads, usable
 from curbside.operators.trips import VALID_BOOKED_SQL, valid_booked
 from curbside.operators.weather_files import WEATHER_BY_DAY_SQL, weather_by_day
@@ -13,7 +13,13 @@ from curbside.schemas import DATE, DOUBLE, INT, LONG, TEXT, TIME, record
 from curbside.sources.lake import Lake
 from curbside.sources.snapshots import load
 from curbside.sources.tables import StoredTable
-from curbside.streaming.runner import drain, for_each_batch, replay
+from curbside.streaming.runner import (
+    add_batch_once,
+    checkpointed_writer,
+    drain,
+    for_each_batch,
+    replay,
+)
 from curbside.workspace import checkpointed, materialized
 
 DAILY_DEMAND = record(
@@ -29,6 +35,10 @@ DAILY_DEMAND = record(
 HOURLY_DEMAND = record(
     hour_start=TIME, total_trips=LONG, readings=LONG, avg_temp_f=DOUBLE, year=INT
 )
+_HOURLY_SUMS = record(
+    hour_start=TIME, total_trips=LONG, readings=LONG, degrees=DOUBLE, batch_id=LONG, year=INT
+)
+_SEEN_CALL = record(fetch_id=LONG, month=TEXT)
 
 
 def daily_demand_table(lake: Lake) -> StoredTable:
@@ -49,7 +59,7 @@ def keep_daily_demand(lake: Lake, trips: DataFrame, weather: DataFrame) -> DataS
         .groupBy("pickup_date")
         .agg(
             F.count("*").alias("total_trips"),
-            dollars(F.sum("total_cents")).alias("total_revenue"),
+            exact_sum_of("total_amount").alias("total_revenue"),
             F.try_divide(exact_sum_of("fare_amount"), F.count("fare_amount")).alias("avg_fare"),
             F.try_divide(exact_sum_of("tip_amount"), F.count("tip_amount")).alias("avg_tip"),
         )
@@ -63,35 +73,44 @@ def keep_daily_demand(lake: Lake, trips: DataFrame, weather: DataFrame) -> DataS
 
 
 def keep_hourly_demand(lake: Lake, trips: DataFrame, payloads: DataFrame) -> DataStreamWriter:
-    """Upsert the hours that gained trips or readings, whichever stream brings them first.
+    """Add each batch's trips and readings to their hours, whichever stream brings them first.
 
-    The two streams meet in one aggregate on the hour. Unlike a stream-to-stream join this keeps
-    no trips in state and never pairs an hour's trips with its readings.
+    The two streams meet in stored sums per hour. Unlike a stream-to-stream join this keeps no
+    state and never pairs an hour's trips with its readings. Repeated calls are recognized in a
+    table of call ids by month, to which a batch adds its own only once they are counted.
     """
     table = hourly_demand_table(lake)
-    pickup_hour = hour_start("pickup_datetime").alias("hour_start")
-    pickups = valid_booked(trips).select(pickup_hour, "trip_id")
-    readings = (
-        usable(parse_payloads(payloads))
-        .select("fetch_id", hour_start("fetched_at").alias("hour_start"), "temperature_f")
-        .dropDuplicates(["fetch_id"])
-    )
-    hours = (
-        pickups.unionByName(readings, allowMissingColumns=True)
-        .groupBy("hour_start")
-        .agg(
-            F.count("trip_id").alias("total_trips"),
-            F.count("fetch_id").alias("readings"),
-            F.avg("temperature_f").alias("avg_temp_f"),
-        )
-        .where(F.col("total_trips") > 0)
-        .withColumn("year", F.year("hour_start"))
+    sums = lake.table(f"state/{table.name}/sums", _HOURLY_SUMS, "year")
+    seen = lake.table(f"state/{table.name}/calls", _SEEN_CALL, "month")
+    pickups = valid_booked(trips).select(hour_start("pickup_datetime").alias("hour_start"))
+    readings = usable(parse_payloads(payloads)).select(
+        hour_start("fetched_at").alias("hour_start"),
+        month_label("fetched_at").alias("month"),
+        "fetch_id",
+        F.col("temperature_f").alias("degrees"),
     )
 
-    def store(changed: DataFrame) -> None:
-        table.upsert(checkpointed(changed), ["hour_start"])
-
-    return for_each_batch(lake, table.name, hours, "update", store)
+    def summed(rows: DataFrame) -> DataFrame:
+        names = ("total_trips", "readings", "degrees")
+        hours = rows.groupBy("hour_start", F.year("hour_start").alias("year"))
+        return hours.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in names))
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        arrived = checkpointed(batch.groupBy(*batch.columns).agg(F.count("*").alias("total_trips")))
+        calls = arrived.where("fetch_id IS NOT NULL").drop("total_trips")
+        new_calls = calls.join(seen.read_partitions_of(calls), "fetch_id", "left_anti")
+        gains = arrived.where("fetch_id IS NULL").unionByName(
+            new_calls.withColumn("readings", F.lit(1)), allowMissingColumns=True
+        )
+        gains = checkpointed(summed(gains))
+        add_batch_once(sums, gains, batch_id, summed)
+        hours = sums.read_partitions_of(gains).where("total_trips > 0")
+        mean = F.try_divide("degrees", "readings")
+        table.replace_partitions(hours.withColumn("avg_temp_f", mean))
+        seen.append(new_calls)
+
+    both = pickups.unionByName(readings, allowMissingColumns=True)
+    return checkpointed_writer(lake, table.name, both).foreachBatch(store)
 
 
 def stream_booked_weather_daily(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,18 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from curbside.functions.clock import month_label, time_slot
-from curbside.functions.money import dollars, exact_sum_of
+from curbside.functions.money import exact_sum_of
 from curbside.operators.trips import VALID_BOOKED_SQL, valid_booked
-from curbside.schemas import DOUBLE, LONG, TEXT, TIME, record
+from curbside.schemas import DATE, DOUBLE, LONG, TEXT, TIME, record
 from curbside.sources.lake import Lake
 from curbside.sources.tables import StoredTable
-from curbside.streaming.runner import (
-    add_batch_once,
-    checkpointed_writer,
-    drain,
-    for_each_batch,
-    replay,
-)
+from curbside.streaming.runner import add_batch_once, checkpointed_writer, drain, replay
 from curbside.workspace import checkpointed
 
 ZONE_WINDOW = record(
@@ -28,7 +22,6 @@ ZONE_WINDOW = record(
     total_trips=LONG,
     passengers=LONG,
     total_revenue=DOUBLE,
-    month=TEXT,
 )
 BUSY_SPELL = record(
     pickup_location_id=LONG,
@@ -41,31 +34,41 @@ BUSY_SPELL = record(
 
 def sliding_demand_table(lake: Lake) -> StoredTable:
     """One row per zone and window with a pickup, kept by ``keep_sliding_demand``."""
-    return lake.table("processed/zone_sliding_demand", ZONE_WINDOW, "month")
+    schema = record(ZONE_WINDOW, batch_id=LONG, window_date=DATE)
+    return lake.summary("zone_sliding_demand", schema, "window_date")
 
 
 def keep_sliding_demand(
     lake: Lake, trips: DataFrame, length: str = "60 minutes", every: str = "15 minutes"
 ) -> DataStreamWriter:
-    """Upsert the trips, passengers and revenue of the windows that gained trips."""
+    """Add each batch's trips, passengers and revenue to the stored windows.
+
+    The table itself holds the sums, so the stream keeps no state, and a batch rewrites only the
+    dates of its own trips, however late they are.
+    """
     table = sliding_demand_table(lake)
-    windows = (
-        _located(trips)
-        .groupBy("pickup_location_id", F.window("pickup_datetime", length, every))
-        .agg(
-            F.count("*").alias("total_trips"),
-            F.sum("passenger_count").alias("passengers"),
-            dollars(F.sum("total_cents")).alias("total_revenue"),
+
+    def summed(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("pickup_location_id", "window_start", "window_end", "window_date").agg(
+            F.sum("total_trips").alias("total_trips"),
+            F.sum("passengers").alias("passengers"),
+            exact_sum_of("total_revenue").alias("total_revenue"),
         )
-        .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
-        .withColumn("month", month_label("window_start"))
-        .drop("window")
-    )
 
-    def store(changed: DataFrame) -> None:
-        table.upsert(checkpointed(changed), ["pickup_location_id", "window_start"])
+    def store(batch: DataFrame, batch_id: int) -> None:
+        windowed = _located(batch).withColumn("window", F.window("pickup_datetime", length, every))
+        shares = windowed.select(
+            "pickup_location_id",
+            F.col("window.start").alias("window_start"),
+            F.col("window.end").alias("window_end"),
+            F.col("window.start").cast("date").alias("window_date"),
+            F.lit(1).alias("total_trips"),
+            F.col("passenger_count").alias("passengers"),
+            F.col("total_amount").alias("total_revenue"),
+        )
+        add_batch_once(table, shares, batch_id, summed)
 
-    return for_each_batch(lake, table.name, windows, "update", store)
+    return checkpointed_writer(lake, table.name, trips).foreachBatch(store)
 
 
 class BusySpells:
@@ -126,7 +129,7 @@ def stream_zone_sliding_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream a snapshot's booked trips into each zone's last hour, every quarter of an hour."""
     lake = Lake.scratch(spark)
     drain(keep_sliding_demand(lake, replay(spark, data_dir, "booked_trips")))
-    return sliding_demand_table(lake).read_or_empty().drop("month")
+    return sliding_demand_table(lake).read_or_empty().select(*ZONE_WINDOW.names)
 
 
 def stream_zone_busy_spells(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,16 +13,28 @@ from pyspark.sql.streaming import DataStreamWriter
 from curbside.commands import STREAMS
 from curbside.plans.datasets import YELLOW_HOURLY_SQL
 from curbside.plans.extract import TRIPS_BY_DAY_FOLDER_SQL
-from curbside.schemas import BOOKED_TRIP
+from curbside.schemas import BOOKED_TRIP, METER_RECORD
 from curbside.sources.lake import Lake
+from curbside.sources.meter_folder import MeterFolder
 from curbside.sources.snapshots import load
 from curbside.sources.tables import StoredTable
 from curbside.streaming import daily_totals, ingest, weather_demand, zone_demand
-from curbside.streaming.runner import drain, for_each_batch, replay
+from curbside.streaming.runner import arrivals, drain, for_each_batch, replay
 from tests.awkward import awkward_tables
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.interruptions import STOP, stopping
-from tests.rows import at, booked, cancellation, change, frame, payload, trip_ids, write_file
+from tests.rows import (
+    at,
+    booked,
+    cancellation,
+    change,
+    frame,
+    meter,
+    payload,
+    spoil_files,
+    trip_ids,
+    write_file,
+)
 
 
 class Result(NamedTuple):
@@ -49,7 +61,7 @@ RESULTS = {
         daily_totals.CORRECTED_DAILY_TOTALS_SQL,
     ),
     "sliding-demand": Result(
-        lambda lake: zone_demand.sliding_demand_table(lake).read().drop("month"),
+        lambda lake: zone_demand.sliding_demand_table(lake).read().drop("batch_id", "window_date"),
         zone_demand.SLIDING_DEMAND_SQL,
     ),
     "busy-spells": Result(
@@ -155,3 +167,38 @@ def test_the_weather_stream_quarantines_a_bad_payload_once_and_goes_on(lake):
         current = catch_up(lake, "weather")
     assert [row.fetch_id for row in current.collect()] == [2]
     assert [row.fetch_id for row in lake.rejected_payloads.read().collect()] == [1]
+
+
+def test_shuffled_meter_batches_meet_only_their_own_copies_again(spark, lake, monkeypatch):
+    records = [meter(f"2025-01-0{1 + n % 2} 10:{n // 60:02}:{n % 60:02}") for n in range(600)]
+    lake.yellow.create(frame(spark, METER_RECORD, records[:100]))
+    arriving = random.Random(1).sample(records[95:] + records[300:305], 510)
+    compared, look_up = [], MeterFolder.read_simultaneous
+
+    def counting(folder, batch):
+        compared.append(look_up(folder, batch).count())
+        return look_up(folder, batch)
+
+    monkeypatch.setattr(MeterFolder, "read_simultaneous", counting)
+    for part in range(6):
+        land(lake.landed_records, arriving[part::6])
+    drain(ingest.keep_hourly_table(lake, arrivals(lake.landed_records, files_per_batch=1)))
+    assert len(compared) == 6 and sum(compared) <= 10
+    assert_same_rows(lake.hourly.read().select("total_trips", "total_revenue"), [(300, 3000.0)] * 2)
+
+
+@pytest.mark.parametrize("name", ["hourly-demand", "sliding-demand"])
+def test_no_state_is_kept_per_call_or_window(lake, name):
+    land(lake.landed_trips, [booked(1)])
+    land(lake.landed_payloads, [payload(1, "2025-01-05 10:00")])
+    assert not drain(STREAMS[name](lake, lake.operational)).lastProgress.stateOperators
+
+
+def test_a_correction_opens_only_the_ledger_of_its_own_range_of_ids(spark, lake):
+    live = daily_totals.LiveDailyTotals(lake, ids_per_range=10)
+    land(lake.landed_changes, [cancellation(1, 5), cancellation(2, 25)])
+    snapshot = frame(spark, BOOKED_TRIP, [booked(5), booked(15), booked(25)])
+    job = live.follow(snapshot, arrivals(lake.landed_changes))
+    spoil_files(lake.path("state/booked_trip_shares/id_range=1"))
+    drain(job)
+    assert live.read().first().total_trips == 1
