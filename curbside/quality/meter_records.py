@@ -45,9 +45,13 @@ def rejected_records(judged: DataFrame, copies_per_chunk: int = COPIES_PER_CHUNK
     reason = F.when(chunk == 0, F.col("broken_rule")).otherwise("duplicate")
     remaining = surplus - (chunk - 1) * copies_per_chunk
     size = F.when(chunk == 0, 1).otherwise(F.least(remaining, F.lit(copies_per_chunk)))
+    # A full chunk is one small row that grows a lot, so it cannot be dealt out by its size.
+    tasks = int(judged.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rejected, is_full = chunks.where(reason.isNotNull()), size == copies_per_chunk
     return (
-        chunks.where(reason.isNotNull())
-        .repartition(judged.sparkSession.sparkContext.defaultParallelism, *chunks.columns)
+        rejected.where(~is_full)
+        .hint("rebalance")
+        .union(rejected.where(is_full).repartition(tasks, *chunks.columns))
         .withColumn("reason", F.explode(F.array_repeat(reason, size.cast("int"))))
         .drop("count", "broken_rule", "chunk")
     )
