@@ -39,14 +39,20 @@ def booked_weather_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.trips_with_weather.read()
 
 
-def summarized_lake(spark: SparkSession, data_dir: str) -> Lake:
-    """A scratch lake that holds the three summary tables of a snapshot, registered by name."""
-    lake = Lake.scratch(spark)
+def write_summaries(lake: Lake, data_dir: str) -> None:
+    """Store the three summary tables of a snapshot."""
+    spark = lake.spark
     run_together(
         spark,
         lambda: rebuild_yellow_tables(lake, load(spark, data_dir, "yellow_trips")),
         lambda: lake.trips_with_weather.replace(datasets.trips_with_weather(spark, data_dir)),
     )
+
+
+def summarized_lake(spark: SparkSession, data_dir: str) -> Lake:
+    """A scratch lake that holds the three summary tables of a snapshot, registered by name."""
+    lake = Lake.scratch(spark)
+    write_summaries(lake, data_dir)
     lake.register_tables()
     return lake
 

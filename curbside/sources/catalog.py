@@ -1,13 +1,16 @@
 """Stored tables under SQL names."""
 
 import re
+from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from curbside.schemas import record
-from curbside.sources import files
+from curbside.sources import files, mixed_files
 from curbside.sources.tables import StoredTable
+from curbside.workspace import run_together
 
 
 class Catalog:
@@ -21,22 +24,59 @@ class Catalog:
         self.location = location
 
     def name_of(self, table: StoredTable) -> str:
-        return f"{self.database}.{table.name}"
+        """The SQL name: the folder's, with underscores for characters that SQL names lack."""
+        return f"{self.database}.{re.sub('[^A-Za-z0-9]', '_', table.name)}"
 
     def register(self, table: StoredTable) -> None:
         """Create the table over its folder if need be, and catch up with the folder's content.
 
         New columns and partitions are added, and partitions whose folder is gone are forgotten.
         """
-        name, schema = self.name_of(table), self._schema_of_files(table)
+        self._declare(table, self._schema_of_files(table))
+
+    def crawl(self, root: str, skip: Collection[str] = ()) -> list[str]:
+        """Register every folder directly below ``root`` that has data files, and give the names.
+
+        A table gets all columns of all its files, each in its widest type, and the partition
+        columns that their paths spell. Hidden folders and those named in ``skip`` are left out.
+        """
+        folders = files.matching(self.spark, f"{root}/[^._]*", folders_only=True)
+        wanted = [folder for folder in folders if folder.rpartition("/")[2] not in skip]
+        names = run_together(self.spark, *(partial(self._discover, folder) for folder in wanted))
+        return [name for name in names if name]
+
+    def read(self, table: StoredTable) -> DataFrame:
+        """The rows that a query by the table's name finds, in declared column order."""
+        return self.spark.table(self.name_of(table)).select(*table.schema.names)
+
+    def partitions(self, table: StoredTable) -> DataFrame:
+        """The partitions that the catalog lists, as ``column=value`` in ``partition_spec``."""
+        return self.spark.sql(f"SHOW PARTITIONS {self.name_of(table)}").toDF("partition_spec")
+
+    def _discover(self, folder: str) -> str | None:
+        data_files, partitions = mixed_files.layout(self.spark, folder)
+        if not data_files:
+            return None
+        columns = mixed_files.united(mixed_files.schema_groups(self.spark, folder)).schema
+        table = StoredTable(self.spark, folder, record(columns, partitions), partitions.names)
+        self._declare(table, table.schema)
+        return self.name_of(table)
+
+    def _declare(self, table: StoredTable, schema: StructType) -> None:
+        name = self.name_of(table)
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} {self._at(self.location)}")
         is_known = self.spark.catalog.tableExists(name)
         if is_known:
             self._require_location(name, table.path)
-            known = self.spark.table(name).columns
-            if added := StructType([field for field in schema if field.name not in known]):
+            known = record(self.spark.table(name).schema)
+            added = StructType([field for field in schema if field not in known])
+            if set(added.names) & {*known.names, *table.partition_by}:
+                # Only a new entry can change a type or the partitioning. The files stay.
+                self.spark.sql(f"DROP TABLE {name}")
+                is_known = False
+            elif added:
                 self.spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({added.toDDL()})")
-        else:
+        if not is_known:
             partitioning = f"PARTITIONED BY ({', '.join(table.partition_by)})"
             self.spark.sql(
                 f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet "
@@ -46,14 +86,6 @@ class Catalog:
             self.spark.sql(f"MSCK REPAIR TABLE {name} {'SYNC' if is_known else 'ADD'} PARTITIONS")
         self.spark.catalog.refreshTable(name)
 
-    def read(self, table: StoredTable) -> DataFrame:
-        """The rows that a query by the table's name finds, in declared column order."""
-        return self.spark.table(self.name_of(table)).select(*table.schema.names)
-
-    def partitions(self, table: StoredTable) -> DataFrame:
-        """The partitions that the catalog lists, as ``column=value`` in ``partition_spec``."""
-        return self.spark.sql(f"SHOW PARTITIONS {self.name_of(table)}").toDF("partition_spec")
-
     def _schema_of_files(self, table: StoredTable) -> StructType:
         """The columns of the last partition's files, or the declared ones while there is none."""
         pattern = "/".join([table.path, *(f"{name}=*" for name in table.partition_by)])

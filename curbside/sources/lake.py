@@ -82,7 +82,11 @@ class Lake:
         return StoredTable(self.spark, path, schema, partition_by, summary=True)
 
     def register_tables(self) -> list[str]:
-        """Register or refresh those of the three summary tables that have been written."""
+        """Register or refresh every table below ``processed``, and give their SQL names.
+
+        The three summary tables are known in advance, and so get a name even while they are empty.
+        """
         written = [table for table in self.summary_tables if table.exists()]
         run_together(self.spark, *(partial(self.catalog.register, table) for table in written))
-        return [self.catalog.name_of(table) for table in written]
+        others = self.catalog.crawl(self.path("processed"), [table.name for table in written])
+        return [*map(self.catalog.name_of, written), *others]

@@ -46,7 +46,7 @@ def test_single_steps_and_upkeep(curbside, lake, two_days, tmp_path):
     assert "day=05" in curbside("repair-days")
     assert "row_count=3" in curbside("extract", *NIGHT)
     assert "undated" in curbside("backfill")
-    assert "day=04" in curbside("extract-new", *NIGHT)
+    assert "day=" not in curbside("extract-new", *NIGHT)
     assert "year=2025/month=01" in curbside("compact")
     assert "'booked_raw': 5" in curbside("etl")
     assert "Clouds" in curbside("repair-weather")
@@ -55,6 +55,7 @@ def test_single_steps_and_upkeep(curbside, lake, two_days, tmp_path):
     assert "1 trips changed" in curbside("apply-changes")
     assert "0 trips changed" in curbside("apply-changes")
     assert "has stopped" in curbside("stream", "weather")
+    assert "Clouds" in curbside("sql", "SELECT weather_condition FROM current_weather")
     write_file(tmp_path / "late.parquet", DRIFTED_METER_RECORD, [meter("2025-01-03")])
     assert "insert" in curbside("merge-delivery", str(tmp_path / "late.parquet"))
 

@@ -1,10 +1,12 @@
 """Stored tables, their SQL names, and the shared folder."""
 
+import shutil
 from dataclasses import replace
 from types import SimpleNamespace
 
 import pytest
 
+from curbside.errors import ReconciliationError
 from curbside.schemas import INT, TEXT, record
 from curbside.sources import files
 from curbside.sources.tables import StoredTable
@@ -70,6 +72,30 @@ def test_the_next_write_finishes_an_upsert_that_stopped_after_staging(spark, tab
     assert_same_rows(table.read(), [(1, "A", 1), (2, "B", 1), *STORED[2:]])
 
 
+def test_a_partition_that_a_stopped_upsert_left_missing_is_noticed(spark, table):
+    with stopping(StoredTable, "_publish"):
+        table.upsert(entries(spark, (1, "A", 1)), ["key"])
+    shutil.rmtree(f"{table.path}/part=1")
+    with pytest.raises(ReconciliationError, match="part=1"):
+        table.recover()
+
+
+def test_a_crawl_finds_tables_widens_their_columns_and_rewrites_nothing(spark, lake):
+    root = lake.path("processed")
+    spark.sql("SELECT 1 AS x").write.parquet(f"{root}/odd-name/part=a b")
+    spark.sql("SELECT 1 AS x").write.parquet(f"{root}/_hidden")
+    files.write_text(spark, f"{root}/bare/_SUCCESS", "")
+    files.write_text(spark, f"{root}/notes.txt", "")
+    (name,) = lake.register_tables()
+    assert name == f"{lake.catalog.database}.odd_name"
+    spark.sql("SELECT 'new' AS y, 2.5D AS x").write.parquet(f"{root}/odd-name/part=c")
+    written = data_files(root)
+    for _ in range(2):
+        assert lake.register_tables() == [name]
+        assert_same_rows(spark.table(name), [(1.0, None, "a b"), (2.5, "new", "c")])
+    assert data_files(root) == written
+
+
 def test_refresh_follows_new_and_vanished_partitions_and_rewrites_nothing(spark, lake, table):
     lake.catalog.register(table)
     assert_same_rows(lake.catalog.read(table), STORED)
