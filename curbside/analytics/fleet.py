@@ -1,10 +1,10 @@
-"""How many cabs are needed, and how many trips could share one.
+"""How many cabs are needed, and how many trips could share one or take one over.
 
-Both questions are about trips that overlap in time. They are answered from counts per second,
+These questions are about trips that are close in time. They are answered from counts per second,
 so no two trips are ever paired and no sort holds more than a day's worth of seconds.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curbside.functions.clock import SECONDS_PER_DAY, from_whole_seconds, whole_seconds
@@ -87,6 +87,51 @@ def pooling_potential(trips: DataFrame, within_seconds: int = 300) -> DataFrame:
     )
 
 
+def cab_reuse(trips: DataFrame, max_wait_seconds: int = 900) -> DataFrame:
+    """Per pickup zone and date, the most trips that could take a cab freed there shortly before.
+
+    All cabs wait equally long, so it is best to give each pickup the cab that has waited longest.
+    With a day's cabs numbered in order of arrival, one pass over its seconds needs to remember
+    only how many cabs are gone. Cabs freed just before midnight are shown to both days.
+    """
+
+    def end(zone: str, time: str, frees: bool) -> Column:
+        second = whole_seconds(time).alias("second")
+        return F.struct(F.col(zone).alias("zone"), second, F.lit(frees).alias("frees"))
+
+    def serve(state: Column, second: Column) -> Column:
+        gone = F.greatest(state.gone, second.expired)
+        taken = F.least(second.pickups, second.arrived - gone)
+        return F.struct((gone + taken).alias("gone"), (state.reused + taken).alias("reused"))
+
+    ends = F.array(*map(end, ROUTE, YELLOW_TIMES, (False, True)))
+    own_day, last_day = (
+        F.floor((F.col("second") + wait) / SECONDS_PER_DAY) for wait in (0, max_wait_seconds)
+    )
+    zone_day = Window.partitionBy("zone", "day").orderBy("second")
+    expired, arrived = (
+        F.zeroifnull(F.sum("cabs").over(zone_day.rangeBetween(Window.unboundedPreceding, until)))
+        for until in (-max_wait_seconds - 1, 0)
+    )
+    seconds = F.sort_array(F.collect_list(F.struct("second", "pickups", "expired", "arrived")))
+    reused = F.aggregate(seconds, F.expr("struct(0L AS gone, 0L AS reused)"), serve).reused
+    pickup_date = F.date_from_unix_date(F.col("day").cast("int")).alias("pickup_date")
+    return (
+        trips.select(F.inline(ends))
+        .where(F.col("zone").isNotNull())
+        .groupBy("zone", "second")
+        .agg(F.count_if("frees").alias("cabs"), F.count_if(~F.col("frees")).alias("pickups"))
+        .withColumn("day", F.explode(F.sequence(own_day, last_day)))
+        .withColumns({"expired": expired, "arrived": arrived})
+        .where((F.col("day") == own_day) & (F.col("pickups") > 0))
+        .groupBy("zone", "day")
+        .agg(F.sum("pickups").alias("total_trips"), reused.alias("reused_cabs"))
+        .withColumnRenamed("zone", "pickup_location_id")
+        .select("pickup_location_id", pickup_date, "total_trips", "reused_cabs")
+        .withColumn("empty_approaches", F.col("total_trips") - F.col("reused_cabs"))
+    )
+
+
 def peak_concurrent_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's greatest number of street-hailed trips at once: a lower bound on the fleet."""
     return daily_peak_load(valid_yellow(load(spark, data_dir, "yellow_trips")))
@@ -97,6 +142,11 @@ def shareable_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return pooling_potential(valid_yellow(load(spark, data_dir, "yellow_trips")))
 
 
+def zone_cab_reuse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per zone and day, the pickups that a cab freed there within 15 minutes could serve."""
+    return cab_reuse(valid_yellow(load(spark, data_dir, "yellow_trips")))
+
+
 DAILY_PEAK_LOAD_SQL = f"""
 WITH trips AS ({VALID_YELLOW_SQL}),
 events AS (

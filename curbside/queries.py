@@ -20,6 +20,7 @@ from curbside.models import anomalies, demand, duration, tipping, zone_clusters
 from curbside.plans import (
     compaction,
     corrections,
+    crawling,
     dashboard,
     datasets,
     deliveries,
@@ -28,10 +29,20 @@ from curbside.plans import (
     reports,
     run_history,
     summary_tables,
+    trip_facts,
     trip_history,
     weather,
 )
-from curbside.quality import booked_trips, coverage, meter_records, profile, repeats, weather_calls
+from curbside.quality import (
+    booked_trips,
+    coverage,
+    meter_records,
+    profile,
+    recovery,
+    repeats,
+    value_drift,
+    weather_calls,
+)
 from curbside.streaming import daily_totals, ingest, weather_demand, zone_demand
 
 Query = Callable[[SparkSession, str], DataFrame]
@@ -54,6 +65,8 @@ _LISTED: list[Query] = [
     summary_tables.yellow_hourly_table,
     summary_tables.booked_weather_table,
     summary_tables.gold_catalog_refresh,
+    crawling.processed_catalog_crawl,
+    trip_facts.trip_fact_table,
     reports.top_days,
     reports.month_comparison,
     reports.top_hours,
@@ -66,6 +79,7 @@ _LISTED: list[Query] = [
     run_history.business_dates,
     run_history.booked_extract_replay,
     run_history.booked_lake_repair,
+    extract.booked_lake_resync,
     run_history.booked_incremental_extract,
     compaction.booked_lake_compaction,
     corrections.booked_changes_upsert,
@@ -79,10 +93,12 @@ _LISTED: list[Query] = [
     # Later deliveries of meter records
     deliveries.yellow_schema_drift_read,
     repeats.yellow_delivery_preview,
+    value_drift.yellow_value_drift,
     deliveries.yellow_daily_merge,
     deliveries.yellow_hourly_upsert,
     # Data quality
     meter_records.yellow_reject_quarantine,
+    recovery.yellow_reject_recovery,
     meter_records.yellow_vendor_quality,
     meter_records.yellow_reversal_netting,
     repeats.yellow_near_copies,
@@ -115,6 +131,7 @@ _LISTED: list[Query] = [
     routes.route_duration_clipping,
     fleet.peak_concurrent_trips,
     fleet.shareable_trips,
+    fleet.zone_cab_reuse,
     network.zone_flow_rank,
     network.zone_travel_times,
     network.zone_catchments,

@@ -6,6 +6,7 @@ from curbside.analytics import fares, fleet, readings, routes, trends, weather_e
 from curbside.operators import changes, weather_files
 from curbside.plans import (
     corrections,
+    crawling,
     dashboard,
     datasets,
     deliveries,
@@ -14,10 +15,20 @@ from curbside.plans import (
     reports,
     run_history,
     summary_tables,
+    trip_facts,
     trip_history,
     weather,
 )
-from curbside.quality import booked_trips, coverage, meter_records, profile, repeats, weather_calls
+from curbside.quality import (
+    booked_trips,
+    coverage,
+    meter_records,
+    profile,
+    recovery,
+    repeats,
+    value_drift,
+    weather_calls,
+)
 from curbside.streaming import daily_totals, ingest, weather_demand, zone_demand
 from tests.comparison import assert_matches_sql, check_each
 
@@ -36,6 +47,8 @@ SQL_OF_QUERY = {
     summary_tables.yellow_hourly_table: datasets.YELLOW_HOURLY_SQL,
     summary_tables.booked_weather_table: datasets.TRIPS_WITH_WEATHER_SQL,
     summary_tables.gold_catalog_refresh: summary_tables.PARTITION_INVENTORY_SQL,
+    crawling.processed_catalog_crawl: crawling.CRAWLED_COLUMNS_SQL,
+    trip_facts.trip_fact_table: trip_facts.TRIP_FACTS_SQL,
     reports.top_days: reports.TOP_DAYS_SQL,
     reports.month_comparison: reports.MONTH_COMPARISON_SQL,
     reports.top_hours: reports.TOP_HOURS_SQL,
@@ -46,6 +59,7 @@ SQL_OF_QUERY = {
     run_history.business_dates: run_history.BUSINESS_DATES_SQL,
     run_history.booked_extract_replay: run_history.REPLAYED_RUNS_SQL,
     run_history.booked_lake_repair: run_history.REPAIRED_FOLDERS_SQL,
+    extract.booked_lake_resync: extract.DIFFERING_FOLDERS_SQL,
     run_history.booked_incremental_extract: run_history.INCREMENTAL_ADDITIONS_SQL,
     corrections.booked_changes_upsert: changes.CHANGED_TRIPS_SQL,
     corrections.booked_daily_restatement: corrections.RESTATED_DAYS_SQL,
@@ -56,9 +70,11 @@ SQL_OF_QUERY = {
     weather.booked_weather_repair: weather.REPAIRED_DAYS_SQL,
     deliveries.yellow_schema_drift_read: deliveries.DELIVERY_CONTROL_TOTALS_SQL,
     repeats.yellow_delivery_preview: repeats.DELIVERY_PREVIEW_SQL,
+    value_drift.yellow_value_drift: value_drift.VALUE_DRIFT_SQL,
     deliveries.yellow_daily_merge: deliveries.MERGED_DAILY_SQL,
     deliveries.yellow_hourly_upsert: deliveries.UPSERTED_HOURS_SQL,
     meter_records.yellow_reject_quarantine: meter_records.REJECTED_RECORDS_SQL,
+    recovery.yellow_reject_recovery: recovery.RECOVERED_TRIPS_SQL,
     meter_records.yellow_vendor_quality: meter_records.VENDOR_QUALITY_SQL,
     meter_records.yellow_reversal_netting: meter_records.NET_REVENUE_SQL,
     repeats.yellow_near_copies: repeats.NEAR_COPIES_SQL,
@@ -109,6 +125,7 @@ UNROUNDED = {
     trends.monthly_weighted_trend,
     trends.source_daily_comparison,
     trends.weekday_hour_heatmap,
+    value_drift.yellow_value_drift,
     weather_demand.stream_booked_weather_daily,
     weather_demand.stream_trip_weather_join,
     weather_effects.demand_by_weather_condition,
