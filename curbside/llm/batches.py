@@ -24,11 +24,6 @@ Model = TypeVar("Model")
 SLICE_SIZE = 2 << 20
 
 
-def text_of(column: str = "text") -> Column:
-    """A text column with null as the empty text and broken UTF-8 as replacement characters."""
-    return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
-
-
 def slices(values: pa.Array, size: int = SLICE_SIZE) -> Iterator[pa.Array]:
     """Consecutive whole values, about ``size`` bytes or list elements at a time."""
     measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length

@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbside.llm.arrays import GOLDEN, from_lists, offsets_of, ranges, to_lists
-from curbside.llm.batches import SLICE_SIZE, batch_function, text_of
+from curbside.llm.batches import SLICE_SIZE, batch_function
+from curbside.llm.expressions import text_of
 from curbside.llm.pretokenize import split_pieces
 from curbside.llm.strings import cut_bytes, raw_bytes
 

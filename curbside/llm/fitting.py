@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbside.llm.batches import text_of
+from curbside.llm.expressions import text_of
 from curbside.workspace import materialized
 
 Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]

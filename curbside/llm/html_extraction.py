@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame
 
 from curbside.llm import arrays, lstm
 from curbside.llm.arrays import SparseRows
-from curbside.llm.batches import batch_function, text_of
+from curbside.llm.batches import batch_function
+from curbside.llm.expressions import text_of
 from curbside.llm.fitting import bounded_sample
 from curbside.llm.html_blocks import Blocks
 from curbside.llm.html_examples import example_pages

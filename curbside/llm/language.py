@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbside.llm import arrays
-from curbside.llm.batches import SLICE_SIZE, batch_function, ship_library, slices, text_of
+from curbside.llm.batches import SLICE_SIZE, batch_function, ship_library, slices
+from curbside.llm.expressions import text_of
 from curbside.llm.strings import Characters, Words, code_points_in
 
 UNDETERMINED = "und"

@@ -17,8 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbside.llm.arrays import from_lists
-from curbside.llm.batches import batch_function, text_of
+from curbside.llm.batches import batch_function
 from curbside.llm.components import EDGES, connected_components, spanning_edges, with_component
+from curbside.llm.expressions import text_of
 from curbside.llm.joins import block_count, block_of, broadcast_if_few, numbered, with_group_totals
 from curbside.llm.superminhash import SKETCH, Sketcher, overlaps
 from curbside.workspace import materialized

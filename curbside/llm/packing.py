@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbside.llm import arrays
-from curbside.llm.batches import batch_function, ship_library, text_of
+from curbside.llm.batches import batch_function, ship_library
 from curbside.llm.bin_evolution import Island
 from curbside.llm.bpe import ENCODING_SLICE, Vocabulary
+from curbside.llm.expressions import text_of
 from curbside.llm.joins import numbered
 from curbside.llm.strings import cut_bytes
 from curbside.workspace import materialized

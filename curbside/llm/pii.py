@@ -18,18 +18,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbside.llm.batches import text_of
 from curbside.llm.boosting import BoostedTrees
+from curbside.llm.expressions import let, running, text_of
 from curbside.llm.fitting import Calibration
-from curbside.llm.pii_candidates import (
-    FEATURES,
-    KINDS,
-    candidates,
-    features,
-    let,
-    passes_base_check,
-    running,
-)
+from curbside.llm.pii_candidates import FEATURES, KINDS, candidates, features, passes_base_check
 from curbside.llm.pii_examples import annotated_sentences
 
 ANNOTATED = "text string, spans array<struct<kind: string, start: int, end: int>>"

@@ -5,12 +5,13 @@ groups possessively and look behind for the start of a run, so that they take li
 stack on texts of any length.
 """
 
-from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from curbside.llm.expressions import let, running
+
 KINDS = ("email", "ip", "card", "phone", "national_id", "iban", "secret")
 CONTEXT = 32
 
@@ -92,34 +93,6 @@ FEATURES = (
     *("length", "checksum", "cue", "harmless_cue", "unit", "assigned"),
 )
 
-_BLOCK = 256
-
-
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with ``value`` computed once however often the body uses it."""
-    return F.transform(F.array(value), lambda held: body(held))[0]
-
-
-def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
-    """For each integer of an array, ``combine`` folded over those before it, starting from 0.
-
-    Appending to an array copies it, so the folding is done in blocks.
-    """
-
-    def scan(items: Column, start: Column) -> Column:
-        def step(done: Column, item: Column) -> Column:
-            return F.concat(done, F.array(combine(F.element_at(done, -1), item)))
-
-        folded = F.aggregate(items, F.array(start).cast("array<int>"), step)
-        return F.slice(folded, 1, F.size(items))
-
-    def across(blocks: Column) -> Column:
-        totals = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), combine))
-        return F.flatten(F.zip_with(blocks, let(totals, lambda each: scan(each, F.lit(0))), scan))
-
-    firsts = F.sequence(F.lit(1), F.size(values) + 1, F.lit(_BLOCK))
-    return let(F.transform(firsts, lambda first: F.slice(values, first, _BLOCK)), across)
-
 
 def candidates(text: Column) -> Column:
     """Every generator's leftmost matches: kind, base, start, end, value, before and after.

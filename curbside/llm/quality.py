@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from curbside.llm import arrays
 from curbside.llm.arrays import SPARSE_VECTOR, SparseRows
-from curbside.llm.batches import batch_function, text_of
+from curbside.llm.batches import batch_function
+from curbside.llm.expressions import text_of
 from curbside.llm.fitting import labelled_sample, minimize, sigmoid
 from curbside.llm.strings import Characters, code_points_in, hash_strings, split_words
 

@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 
 from curbside.llm import arrays
 from curbside.llm.arrays import SPARSE_VECTOR, SparseRows
-from curbside.llm.batches import batch_function, ship_library, slices, text_of
+from curbside.llm.batches import batch_function, ship_library, slices
 from curbside.llm.block_max import BlockMaxIndex
+from curbside.llm.expressions import text_of
 from curbside.llm.fitting import Calibration, labelled_sample
 from curbside.llm.strings import Words, alphanumeric_words
 from curbside.workspace import temporary_table
