@@ -45,7 +45,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     out by their lower end, so the many children of one root are spread over all tasks.
     """
     ship_library(links.sparkSession)
-    edges = links.toDF("node", "parent").mapInArrow(_contract, EDGES)
+    # In a fixed order, a task that is run again sends the same edges into the shuffle.
+    ordered = links.toDF("node", "parent").sortWithinPartitions("node", "parent")
+    edges = ordered.mapInArrow(_contract, EDGES)
     while True:
         edges = materialized(edges.repartition("node").mapInArrow(_contract, EDGES))
         if _only_stars(edges):

@@ -139,7 +139,9 @@ def pack(
     )
     for number in range(evolution.epochs):
         population = evolution.epoch(population, number, capacity)
-    winners = population.groupBy("shard").agg(F.min(F.struct("cost", "packing")).alias("best"))
+    # Stored, since a search that is repeated after a lost executor might end in another packing.
+    best = F.min(F.struct("cost", "packing")).alias("best")
+    winners = materialized(population.groupBy("shard").agg(best))
 
     placed = winners.join(shards, "shard").selectExpr(
         "shard", "inline(zip_with(pieces, best.packing, (p, bin) -> (p.number, p.length, bin)))"
