@@ -8,7 +8,6 @@ from importlib.resources import files as package_files
 from importlib.resources.abc import Traversable
 from typing import TypeVar
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession

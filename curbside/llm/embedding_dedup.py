@@ -19,7 +19,7 @@ from curbside.llm.batches import batch_function
 from curbside.llm.components import connected_components, union_find, with_component
 from curbside.llm.fitting import bounded_sample
 from curbside.llm.joins import block_count, block_of, numbered, with_group_totals
-from curbside.llm.multi_index import MultiIndex, as_matrix
+from curbside.llm.multi_index import MultiIndex, as_matrix, directions
 from curbside.workspace import materialized
 
 VECTORS_PER_CELL = 64
@@ -49,10 +49,7 @@ def mark_similar_vectors(
     names a component only if all its ids are null. Other columns are ignored, and an empty table
     gives an empty result.
     """
-    finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
-    usable = finite & F.exists("embedding", lambda value: value != 0)
-    vectors = embeddings.select("vec_id", F.when(usable, F.col("embedding")).alias("vector"))
-    rows = numbered(vectors, "number")
+    rows = numbered(_vectors(embeddings), "number")
     equal = materialized(
         with_group_totals(rows, "vector", "number", node=F.min("number"), weight=F.count("*"))
     )
@@ -72,6 +69,40 @@ def mark_similar_vectors(
     return every.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 
+def link_recall(
+    embeddings: DataFrame, marked: DataFrame, min_cosine: float = 0.9, max_queries: int = 2_000
+) -> float:
+    """The share of the true links that ``marked`` has found, to check an index on new data.
+
+    At most ``max_queries`` rows, chosen by a hash of their unique ids, are compared with all rows
+    in one pass. If they have no link at all, nothing was missed and the share is 1.
+    """
+    vectors = _vectors(embeddings).dropna(subset="vector")
+    drawn = bounded_sample(vectors.dropna(), "vec_id", max_queries)
+    queries = drawn.join(marked.select("vec_id", "n_links"), "vec_id").toArrow()
+    asked = queries["vector"].combine_chunks(), min_cosine
+    count = batch_function(embeddings.sparkSession, _count_similar, asked, "long", 1 << 16)
+    true = (vectors.agg(F.sum(count(F.col("vector")))).first()[0] or 0) - len(queries)
+    return float(queries["n_links"].to_numpy().sum() / true) if true > 0 else 1.0
+
+
+def _vectors(embeddings: DataFrame) -> DataFrame:
+    """(vec_id, vector), with null for a vector that has no direction."""
+    finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
+    usable = finite & F.exists("embedding", lambda value: value != 0)
+    return embeddings.select("vec_id", F.when(usable, F.col("embedding")).alias("vector"))
+
+
+def _count_similar(asked: tuple[pa.Array, float], vectors: pa.Array) -> pa.Array:
+    queries, min_cosine = asked
+    lengths, counts = vectors.value_lengths().to_numpy(), np.zeros(len(vectors), np.int64)
+    for length in np.unique(lengths):
+        others = directions(queries.filter(pc.equal(queries.value_lengths(), length)), length)
+        cosines = directions(vectors.filter(lengths == length), length) @ others.T
+        counts[lengths == length] = np.sum(cosines >= min_cosine, axis=1)
+    return pa.array(counts)
+
+
 def _fit_index(
     nodes: DataFrame, min_cosine: float, target_recall: float, max_sample: int
 ) -> MultiIndex:

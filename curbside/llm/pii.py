@@ -137,7 +137,7 @@ def _without(text: Column, spans: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
             part = F.substring(wide, start * _BYTES + 1, F.greatest(end - start, F.lit(0)) * _BYTES)
             # The decoder drops a leading byte order mark, which must not be one of the text's.
-            return F.decode(F.concat(F.lit("﻿".encode("utf-32-be")), part), _WIDE)
+            return F.decode(F.concat(F.lit("\ufeff".encode("utf-32-be")), part), _WIDE)
 
         def replaced(span: Column, reached: Column) -> Column:
             label = F.concat(F.lit("["), F.upper(span.kind), F.lit("]"))

@@ -29,6 +29,7 @@ class Generator(NamedTuple):
 
 
 _DIGIT, _MAILBOX, _FREE = "[0-9]", "[A-Za-z0-9._%+-]", r"(?<![\w.+-])"
+_NUMBER = rf"(?=\d){_FREE}"
 GENERATORS = (
     Generator(
         "email",
@@ -46,9 +47,9 @@ GENERATORS = (
         r"(?:(?: ?[\[(]dot[\])] ?| dot |\.)[\w-]++)++",
     ),
     Generator("ip", ":", r"(?<![\w:])(?:\p{XDigit}{0,4}:){2,7}\p{XDigit}{1,4}(?![\w:])"),
-    Generator("card", _DIGIT, rf"(?=\d){_FREE}\d{{4}}([ .-]?)\d{{4,6}}\1\d{{4,5}}(?:\1\d{{1,4}})?\b"),
+    Generator("card", _DIGIT, rf"{_NUMBER}\d{{4}}([ .-]?)\d{{4,6}}\1\d{{4,5}}(?:\1\d{{1,4}})?\b"),
     Generator("phone", _DIGIT, rf"(?=[(\d]){_FREE}\(?\d(?:[ ().-]{{0,2}}\d){{6,13}}(?!\w)"),
-    Generator("national_id", _DIGIT, rf"(?=\d){_FREE}\d{{3}}[ -]?\d\d[ -]?\d{{4}}(?![\w-])"),
+    Generator("national_id", _DIGIT, rf"{_NUMBER}\d{{3}}[ -]?\d\d[ -]?\d{{4}}(?![\w-])"),
     Generator("iban", _DIGIT, r"[A-Z](?<!\w.)[A-Z]\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?\d{1,3})?(?!\w)"),
     Generator("secret", "[0-9]|AKIA", r"(?<![\w-])(?=[\w-]{16})(?=AKIA|[\w-]*?\d)[\w-]++"),
     Generator(

@@ -32,7 +32,7 @@ ODD_ROWS: list[Document] = [
     (5, prose(5, 30)),
     (5, prose(5, 30)),
     (None, prose(6, 30)),
-    (7, "\x00 ﻿ 😀 é 日本語"),
+    (7, "\x00 \ufeff 😀 e\u0301 日本語"),
 ]
 
 

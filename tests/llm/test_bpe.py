@@ -19,7 +19,7 @@ from curbside.sources.snapshots import table_path
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import ODD_ROWS, documents, prose
 
-TRICKY = st.text("'' \n\t\x1c\x85\xa0　stmdrevlaAé1٣.!😀\U00011db0")
+TRICKY = st.text("'' \n\t\x1c\x85\xa0\u3000stmdrevlaAé1٣.!😀\U00011db0")
 TEXTS = st.lists(TRICKY | st.text(), min_size=1, max_size=6)
 
 
@@ -89,7 +89,7 @@ def test_a_table_survives_the_round_trip(spark, vocabulary, rows):
 def test_null_ids_and_half_a_character_are_decoded(spark, vocabulary, expected_ids):
     half = expected_ids("\U00010ffd")[0]
     encoded = spark.sql(f"VALUES (1, NULL), (2, array({half})) AS t(doc_id, ids)")
-    assert_same_rows(decode(encoded, vocabulary).drop("bytes"), [(1, ""), (2, "�")])
+    assert_same_rows(decode(encoded, vocabulary).drop("bytes"), [(1, ""), (2, "\ufffd")])
 
 
 def test_the_sample_has_the_digests_of_tiktoken(spark, small, expected_ids):

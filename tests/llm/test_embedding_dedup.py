@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql.types import ArrayType
 
-from curbside.llm.embedding_dedup import mark_similar_vectors
+from curbside.llm.embedding_dedup import link_recall, mark_similar_vectors
 from curbside.llm.multi_index import MultiIndex
 from curbside.llm.queries import similar_embeddings
 from curbside.schemas import DOUBLE, LONG, record
@@ -44,9 +44,12 @@ def test_pairs_just_above_the_threshold_are_recalled_and_none_below_it(spark):
     aside = unit(aside - base * np.sum(base * aside, axis=1, keepdims=True))
     cosines = np.tile([[0.9001], [0.8999]], (2_000, 1))
     rows = list(enumerate(np.vstack([base, cosines * base + np.sqrt(1 - cosines**2) * aside])))
-    marked = sorted(mark_similar_vectors(embeddings(spark, rows)).collect())
-    found, true = (np.array([row[1] for row in each]) for each in (marked, brute_force(rows)))
+    given = embeddings(spark, rows)
+    marked = mark_similar_vectors(given)
+    found = np.array([row.n_links for row in sorted(marked.collect())])
+    true = np.array([links for _, links, *_ in brute_force(rows)])
     assert (found <= true).all() and found.sum() >= 0.95 * true.sum() > 0
+    assert link_recall(given, marked, max_queries=len(rows)) == found.sum() / true.sum()
 
 
 def test_links_are_counted_once_in_a_crowd_that_spans_many_cells_and_tiles(spark):

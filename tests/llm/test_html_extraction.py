@@ -76,7 +76,7 @@ def test_blocks_of_unseen_pages_are_labelled_well():
         ("<P title='a>b'> x&amp;lt;\n <b>y</B>z&#33;<br>w", ["x&lt; yz! w"]),
         ('<script>t="</p><p>no"</script>a<!-- <p>no --> < b<style>no', ["a < b"]),
         ("<p>a<span hidden><span>no</span>no</span>b<svg/>c<p>d</div></p>e<a", ["abc", "d", "e"]),
-        ("&am<i></i>p;<hr>" + "&#" + "9" * 5_000 + ";", ["&amp;", "�"]),
+        ("&am<i></i>p;<hr>" + "&#" + "9" * 5_000 + ";", ["&amp;", "\ufffd"]),
     ],
     ids=["references", "unseen", "broken", "split"],
 )

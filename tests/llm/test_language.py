@@ -52,7 +52,7 @@ def test_mixed_text_is_cut_into_spans_but_one_stray_word_is_not(model):
 
 
 def test_odd_rows(spark, model):
-    rows = [*ODD_ROWS[:-1], (8, "12 ... ́"), (9, "αβγ"), (10, "ed " * 300 + VERY_LONG[:9999])]
+    rows = [*ODD_ROWS[:-1], (8, "12 ... \u0301"), (9, "αβγ"), (10, "ed " * 300 + VERY_LONG[:9999])]
     found = identify_languages(documents(spark, rows), model)
     expected = [(n, "und", 0.0) for n in (1, 2, 3, 8)] + [(9, "aa", 0.0)]
     expected += [(n, "aa", 1.0) for n in (4, 5, 5, None, 10)]

@@ -63,7 +63,7 @@ def test_base_spans_are_those_of_the_plain_patterns(spark, small, tmp_path):
 
 def test_format_and_context_decide_what_else_is_redacted(spark, model):
     redactions = {
-        "﻿😀 write to jo@mail.example.": "﻿😀 write to [EMAIL].",
+        "\ufeff😀 write to jo@mail.example.": "\ufeff😀 write to [EMAIL].",
         "jo [at] mail [dot] org is mine": "[EMAIL] is mine",
         "Please call 555-0134 today": "Please call [PHONE] today",
         "at (212) 555-0134 or 2001:db8::7334": "at [PHONE] or [IP]",
