@@ -113,6 +113,10 @@ class StoredTable:
         changes nothing, which is how ``recover`` finishes an upsert that was stopped.
         """
         self.recover()
+        if not self.partition_by:
+            # Spark empties such a table before it writes, so all of its rows have to be staged.
+            self.rewrite_partitions(self._merged(rows, key))
+            return
         pattern = "/".join([self.path, *(f"{name}=*" for name in self.partition_by)])
         self._stage_and_publish(rows, {"key": key, "folders": files.matching(self.spark, pattern)})
 
@@ -151,13 +155,14 @@ class StoredTable:
     def _publish(self, stage: str, key: Sequence[str] | None) -> None:
         """Replace partitions by the staged rows and, with a ``key``, by their other rows."""
         rows = self.spark.read.schema(self.schema).parquet(stage)
-        if key:
-            stored = self.read_partitions_of(rows)
-            same_key = [stored[name].eqNullSafe(rows[name]) for name in key]
-            rows = stored.join(rows, same_key, "left_anti").unionByName(rows)
-        self._overwrite(rows, "dynamic")
+        self._overwrite(self._merged(rows, key) if key else rows, "dynamic")
         files.write_text(self.spark, f"{stage}/_PUBLISHED", "")
 
+    def _merged(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        stored, changed = self.read_partitions_of(rows), rows.select(*key)
+        same_key = [stored[name].eqNullSafe(changed[name]) for name in key]
+        return stored.join(changed, same_key, "left_anti").unionByName(self._conformed(rows))
+
     def _overwrite(self, rows: DataFrame, scope: str) -> None:
         writer = self._writer(rows).mode("overwrite").option("partitionOverwriteMode", scope)
         writer.parquet(self.path)

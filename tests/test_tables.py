@@ -50,6 +50,13 @@ def test_upsert_matches_null_keys_in_the_null_partition(spark, table):
     assert data_files(f"{table.path}/part=2") == untouched
 
 
+def test_upsert_keeps_the_other_rows_of_a_table_without_partitions(spark, lake):
+    table = lake.table("flat", ENTRY)
+    for rows in (STORED, [(1, "A", 7)]):
+        table.upsert(entries(spark, *rows), ["key"])
+    assert_same_rows(table.read(), [(1, "A", 7), *STORED[1:]])
+
+
 def test_few_partitions_are_read_without_listing_the_others(spark, table):
     found = table.read_partitions_of(entries(spark, (0, "", 2), (0, "", None), (0, "", 9)))
     assert len(found.inputFiles()) == 2
