@@ -4,7 +4,6 @@ import json
 import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from itertools import chain
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +15,7 @@ from curbside.sources import files
 
 # How Spark spells partition values in folder names: null has a name, and plain text is unchanged.
 _NULL_NAME = "__HIVE_DEFAULT_PARTITION__"
-_UNESCAPED = re.compile(r"[\w-]+", re.ASCII)
+_UNESCAPED = "[A-Za-z0-9_-]+"
 # Up to this many partitions are looked up one by one instead of listing the whole table.
 _FEW_FOLDERS = 64
 
@@ -74,13 +73,10 @@ class StoredTable:
         """What is stored in the partitions that occur in ``rows``; no other file is opened."""
         if not (self.partition_by and self.exists()):
             return self.read_or_empty()
-        values = [F.coalesce(F.col(n).cast("string"), F.lit(_NULL_NAME)) for n in self.partition_by]
-        layout = "/".join(f"{name}=%s" for name in self.partition_by)
-        touched = rows.select(*self.partition_by).distinct().select(*values).collect()
-        folders = [layout % tuple(partition) for partition in touched]
-        if len(folders) <= _FEW_FOLDERS and all(map(_UNESCAPED.fullmatch, chain(*touched))):
+        folders = self._folders_of(rows)
+        if len(folders) <= _FEW_FOLDERS and all(map(self._is_unescaped, folders)):
             return self.read_folders(folders)
-        return self.read().where(F.format_string(layout, *values).isin(folders))
+        return self.read().where(self._folder().isin(folders))
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table; partitions that they lack disappear."""
@@ -113,12 +109,11 @@ class StoredTable:
         changes nothing, which is how ``recover`` finishes an upsert that was stopped.
         """
         self.recover()
-        if not self.partition_by:
+        if self.partition_by:
+            self._stage_and_publish(rows, key)
+        else:
             # Spark empties such a table before it writes, so all of its rows have to be staged.
             self.rewrite_partitions(self._merged(rows, key))
-            return
-        pattern = "/".join([self.path, *(f"{name}=*" for name in self.partition_by)])
-        self._stage_and_publish(rows, {"key": key, "folders": files.matching(self.spark, pattern)})
 
     def rewrite_partitions(self, rows: DataFrame) -> None:
         """``replace_partitions`` for rows that were computed from this very table.
@@ -126,7 +121,7 @@ class StoredTable:
         They are staged before any stored file is replaced, so a stop at any point leaves either
         the old files or a complete stage. Call ``recover`` before reading the table for them.
         """
-        self._stage_and_publish(rows, {})
+        self._stage_and_publish(rows, key=())
 
     def recover(self) -> None:
         """Finish a rewrite that was stopped after it had staged its partitions."""
@@ -134,25 +129,41 @@ class StoredTable:
             stage = plan.removesuffix("/_PLAN")
             if not files.exists(self.spark, f"{stage}/_PUBLISHED"):
                 noted = json.loads(files.read_text(self.spark, plan))
-                for folder in noted.get("folders", ()):
+                for folder in noted["folders"]:
                     if not files.exists(self.spark, folder):
                         raise ReconciliationError(
                             f"{folder} was being swapped; restore it from .spark-staging-*"
                         )
-                self._publish(stage, noted.get("key"))
+                self._publish(stage, noted["key"])
 
     @property
     def _stages(self) -> str:
         return f"{self.path.rstrip('/').rpartition('/')[0]}/_staged/{self.name}"
 
-    def _stage_and_publish(self, rows: DataFrame, plan: dict) -> None:
+    def _folder(self) -> Column:
+        """A row's partition as a folder name, though without the escapes that Spark would add."""
+        values = [F.coalesce(F.col(n).cast("string"), F.lit(_NULL_NAME)) for n in self.partition_by]
+        return F.format_string("/".join(f"{name}=%s" for name in self.partition_by), *values)
+
+    def _folders_of(self, rows: DataFrame) -> list[str]:
+        touched = rows.select(*self.partition_by).distinct().select(self._folder())
+        return [folder for (folder,) in touched.collect()]
+
+    def _is_unescaped(self, folder: str) -> bool:
+        return bool(re.fullmatch("/".join(f"{n}={_UNESCAPED}" for n in self.partition_by), folder))
+
+    def _stage_and_publish(self, rows: DataFrame, key: Sequence[str]) -> None:
+        """The plan that marks a stage complete lists the folders whose rows it relies on."""
         stage = files.StagingFolder(self.spark, self._stages)
         self._conformed(rows).write.parquet(stage.path)
+        staged = self.spark.read.schema(self.schema).parquet(stage.path)
+        paths = [f"{self.path}/{folder}" for folder in (self._folders_of(staged) if key else ())]
+        plan = {"key": key, "folders": [path for path in paths if files.exists(self.spark, path)]}
         files.write_text(self.spark, f"{stage.path}/_PLAN", json.dumps(plan))
-        self._publish(stage.path, plan.get("key"))
+        self._publish(stage.path, key)
         stage.discard()
 
-    def _publish(self, stage: str, key: Sequence[str] | None) -> None:
+    def _publish(self, stage: str, key: Sequence[str]) -> None:
         """Replace partitions by the staged rows and, with a ``key``, by their other rows."""
         rows = self.spark.read.schema(self.schema).parquet(stage)
         self._overwrite(self._merged(rows, key) if key else rows, "dynamic")
