@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences: filter, deduplicate, redact and pack.
 
 Each stage takes (spark, docs, sf_dir), where ``sf_dir`` is the snapshot folder, and works on all
-that the stage before it kept. Every stage but the last returns the columns of ``documents``.
+that the stage before it kept. Every stage but the last returns the columns of ``documents``,
+and passes any further ones through, whatever their names. All stages read whole texts, accept null
+in every column, and give an empty result for an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,29 +21,42 @@ from curbside.workspace import materialized
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model of the ratings in ``labels`` rejects, null and blank texts included.
 
-    If the ratings have fewer than two different grades, there is nothing to reject by.
+    Each row is judged by its text alone, so repeated rows share their fate, and one with even odds
+    stays. If the ratings have fewer than two different grades, nothing is rejected.
     """
     return keep_quality(docs, train_quality(docs, load_as_delivered(spark, sf_dir, "labels")))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of those whose texts differ only in white space."""
+    """Keep one row of those whose texts differ only in white space, repeated rows included.
+
+    The longest text stays, then the smallest id, a null id last. Null counts as the empty text.
+    """
     return drop_copies(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the smallest id, of each group of similar texts."""
+    """Keep one row, that with the smallest id, of each group of similar texts.
+
+    Of repeated rows one stays, and a null id loses. Texts without a word are like no other.
+    """
     return drop_near_copies(docs)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by placeholders and count ``n_chars`` anew. No row is dropped."""
+    """Replace personal data by placeholders and count ``n_chars`` anew. No row is dropped.
+
+    Each row is handled by itself. A null text stays null, and so does its ``n_chars``.
+    """
     redacted = pii.redact(docs, pii.default_model(spark))
     return redacted.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its place in a sequence of 1,024 tokens."""
+    """One row per piece of a document, with its place in a sequence of 1,024 tokens.
+
+    A null or empty text is one end-of-document token. Repeated rows are each packed.
+    """
     return packing_plan(docs)
 
 
