@@ -21,6 +21,7 @@ REGIONS = {
     "article": ("article article main", "article content post entry story main post-body text"),
 }
 LAYOUT_NAMES = "container wrapper page row col inner box layout grid site".split()
+MISLEADING_WRAPPERS = ['<form id="form">', '<div class="has-sidebar">', '<div class="top-header">']
 # What these parts tend to say, and words that are common anywhere.
 PHRASES = {
     "menu": "Home|About us|Contact|News|Shop|Log in|Next page|Skip to content",
@@ -45,7 +46,8 @@ def example_pages(count: int = 1_200, seed: int = 0) -> list[tuple[str, str]]:
 class _PageWriter:
     def __init__(self, draw: random.Random):
         self._draw = draw
-        self._unmarked = draw.random() < 0.15
+        self._unmarked = draw.random() < 0.2
+        self._box = draw.choice(['<div class="{0}">{1}</div>', "<table><tr><td>{1}</table>"])
         self._semantic_share = draw.choice([0, 0.5, 0.9])
         self._common_share = draw.choice([0, 0.3, 0.5])
         self._stop_share = draw.choice([0.1, 0.8, 0.9, 1])
@@ -60,7 +62,8 @@ class _PageWriter:
         if not self._unmarked and self._maybe(0.3):
             middle = self._region("article", middle)
         bottom = self._part("footer") * self._maybe(0.85) + self._some("notice", chance=0.2)
-        return self._nested(top + middle + bottom), "\n\n".join(self._main)
+        wrapper = self._draw.choice(MISLEADING_WRAPPERS) * self._maybe(0.12)
+        return wrapper + self._nested(top + middle + bottom), "\n\n".join(self._main)
 
     def _article(self) -> str:
         title = f"<h1>{self._kept(1, 14)}</h1>" if self._maybe(0.9) else ""
@@ -125,7 +128,7 @@ class _PageWriter:
     def _region(self, role: str, inside: str) -> str:
         tags, names = (each.split() for each in REGIONS[role])
         if self._unmarked:
-            return f'<div class="{self._word()}">{inside}</div>'
+            return self._box.format(self._word(), inside)
         if tags and self._maybe(self._semantic_share * (0.3 if role == "advert" else 1)):
             tag, name = self._draw.choice(tags), self._draw.choice(names) * self._maybe(0.3)
         else:

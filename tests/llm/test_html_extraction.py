@@ -32,10 +32,11 @@ LAYOUTS = [
     f"<header><h1>The Gazette</h1><nav>{LINKS}</nav></header><main><article>{BODY}</article>"
     f'<section id="comments"><h3>2 comments</h3>{REMARK * 2}</section></main>'
     f"<aside>{REMARK}</aside><footer><p>Printed by the Gazette since 1901.</p></footer>",
-    f'<div class="cookie-banner">This site uses cookies.<button>OK</button></div>'
+    '<div class="cookie-banner">This site uses cookies.<button>OK</button></div>'
     f'<div id="mainMenu">{LINKS}</div><div class="entry-content">{BODY}</div>'
     f'<div class="comment-body">{REMARK}</div><form><label>Name</label><input></form>'
     '<div class="footer">Imprint</div>',
+    f'<form id="pageForm"><table><tr><td>{LINKS}<td>{BODY}<tr><td>&copy; All rights reserved',
 ]
 
 
@@ -54,7 +55,7 @@ def test_the_sample_pages_give_exactly_their_articles(spark, medium):
     assert_same_rows(page_texts(spark, medium), [(*row[:2], *article(row.html)) for row in given])
 
 
-@pytest.mark.parametrize("layout", LAYOUTS, ids=["semantic", "classes"])
+@pytest.mark.parametrize("layout", LAYOUTS, ids=["semantic", "classes", "table"])
 def test_all_but_the_article_is_left_out(layout):
     page = layout.replace("@", '<div class="ad-slot">Warm boots at half the price.</div>')
     assert default_extractor().main_text(pa.array([page])).to_pylist() == ["\n\n".join(ARTICLE)]
