@@ -47,6 +47,8 @@ _HIDDEN = re.compile(r"display\s*:\s*none|\shidden(?:=|\s*/?$|\s+[\w-]+=)", re.I
 
 # A block's innermost tag, and the tags and class words of all the elements around it.
 Path = tuple[str, frozenset[str]]
+# Only runaway nesting gets this far, and its paths would take quadratic memory.
+_MAX_PATH_WORDS = 256
 
 
 class Blocks:
@@ -55,16 +57,20 @@ class Blocks:
     def __init__(self, pages: Iterable[str]):
         found = [list(read_blocks(page)) for page in pages]
         self.offsets = offsets_of(list(map(len, found)))
-        texts, paths, shares = zip(*chain.from_iterable(found)) if any(found) else ((), (), ())
+        texts, paths, shares, entered = zip(*chain(*found)) if any(found) else [()] * 4
         numbers = {path: number for number, path in enumerate(dict.fromkeys(paths))}
         self.texts = pa.array(texts, pa.string())
         self.paths: list[Path] = list(numbers)
         self.path_numbers = np.fromiter(map(numbers.get, paths), np.int64)
         self.link_shares = np.array(shares, np.float32)
+        self.entered = np.array(entered, np.int64)
 
 
-def read_blocks(page: str) -> Iterator[tuple[str, Path, float]]:
-    """Each block's decoded and trimmed text, its path, and the share of it that is in links."""
+def read_blocks(page: str) -> Iterator[tuple[str, Path, float, int]]:
+    """Each block's decoded and trimmed text, its path, and the share of it that is in links.
+
+    Last comes the number of elements around the block that were not around the one before it.
+    """
     first, *parts = _MARKUP.split(page)
     parts += [None, "hr", "", ""]
     elements = _OpenElements()
@@ -83,7 +89,7 @@ def read_blocks(page: str) -> Iterator[tuple[str, Path, float]]:
                 hiding.append(tag)
         elif tag:
             if pending and (block := " ".join("".join(map(_decoded, pending)).split())):
-                yield block, elements.paths[-1], min(linked / len(block), 1)
+                yield block, elements.paths[-1], min(linked / len(block), 1), elements.take_new()
             pending, linked, hiding = [], 0, []
             if closing:
                 elements.close(tag)
@@ -100,13 +106,21 @@ class _OpenElements:
     def __init__(self):
         self.paths: list[Path] = [("", frozenset())]
         self._counts: defaultdict[str, int] = defaultdict(int)
+        self._new = 0
+
+    def take_new(self) -> int:
+        """How many of the open elements were opened since the last call."""
+        count, self._new = self._new, 0
+        return count
 
     def open(self, tag: str, words: frozenset[str]) -> None:
         while self.paths[-1][0] in IMPLIED_ENDS.get(tag, ("p",)):
             self._pop()
         inherited = self.paths[-1][1]
-        self.paths.append((tag, inherited if words <= inherited else inherited | words))
+        adds = not words <= inherited and len(inherited) < _MAX_PATH_WORDS
+        self.paths.append((tag, inherited | words if adds else inherited))
         self._counts[tag] += 1
+        self._new += 1
 
     def close(self, tag: str) -> None:
         while self._counts[tag] and self._pop() != tag:
@@ -115,6 +129,7 @@ class _OpenElements:
     def _pop(self) -> str:
         tag = self.paths.pop()[0]
         self._counts[tag] -= 1
+        self._new -= self._new > 0
         return tag
 
 

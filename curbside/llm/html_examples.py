@@ -37,7 +37,7 @@ PHRASES = {
 COMMON_WORDS = "the of and to a in is for on this we you our your all by more us also may".split()
 
 
-def example_pages(count: int = 1_200, seed: int = 0) -> list[tuple[str, str]]:
+def example_pages(count: int = 1_500, seed: int = 0) -> list[tuple[str, str]]:
     """Pairs of a page and its main text."""
     draw = random.Random(seed)
     return [_PageWriter(draw).page() for _ in range(count)]
@@ -51,6 +51,7 @@ class _PageWriter:
         self._semantic_share = draw.choice([0, 0.5, 0.9])
         self._common_share = draw.choice([0, 0.3, 0.5])
         self._stop_share = draw.choice([0.1, 0.8, 0.9, 1])
+        self._insert_share = draw.choice([0, 0.05, 0.2])
         self._main: list[str] = []
 
     def page(self) -> tuple[str, str]:
@@ -79,7 +80,7 @@ class _PageWriter:
         return self._region("article", title + self._nested(body))
 
     def _passage(self) -> str:
-        if self._maybe(0.06):
+        if self._maybe(self._insert_share):
             return self._part(self._draw.choice(["advert", "advert", "sidebar", "form", "notice"]))
         if self._maybe(0.01):
             return f'<div style="display:none">{self._prose(3, 30)}</div>'
@@ -127,7 +128,7 @@ class _PageWriter:
 
     def _region(self, role: str, inside: str) -> str:
         tags, names = (each.split() for each in REGIONS[role])
-        if self._unmarked:
+        if self._unmarked and self._maybe(0.9 if role == "article" else 0.7):
             return self._box.format(self._word(), inside)
         if tags and self._maybe(self._semantic_share * (0.3 if role == "advert" else 1)):
             tag, name = self._draw.choice(tags), self._draw.choice(names) * self._maybe(0.3)

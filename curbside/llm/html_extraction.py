@@ -32,9 +32,9 @@ _BUCKETS = 1 << 18
 # A bucket gets an embedding if it is among the most frequent and occurs in so many blocks.
 _MAX_EMBEDDINGS, _MIN_BLOCKS = 1_000, 20
 _WIDTH = 16
-_MEASURES = 3
+_MEASURES = 4
 _BATCH_PAGES = 24
-_TRAINING_STEPS = 300
+_TRAINING_STEPS = 400
 
 
 @dataclass(frozen=True)
@@ -118,7 +118,9 @@ def _hashed(blocks: Blocks) -> lstm.Sequences:
     last = pc.utf8_slice_codeunits(blocks.texts, -1)
     is_sentence = pc.is_in(last, pa.array(list(".!?。"))).to_numpy(zero_copy_only=False)
     size = pc.binary_length(blocks.texts).to_numpy()
-    measures = np.column_stack([2 * size / (size + 100), blocks.link_shares, is_sentence])
+    measures = np.column_stack(
+        [2 * size / (size + 100), blocks.link_shares, is_sentence, blocks.entered.clip(max=4) - 1]
+    )
     bags = {"path": paths.take(blocks.path_numbers), "words": shares}
     return lstm.Sequences(blocks.offsets, bags, measures)
 
