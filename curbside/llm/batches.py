@@ -21,6 +21,8 @@ Model = TypeVar("Model")
 
 # Working arrays take some thirty times the text they describe, so this bounds a worker's memory.
 SLICE_SIZE = 2 << 20
+BATCH_BYTES = 2 * SLICE_SIZE
+_BATCH_BYTES_OPTION = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def slices(values: pa.Array, size: int = SLICE_SIZE) -> Iterator[pa.Array]:
@@ -39,7 +41,7 @@ def batch_function(
     slice_size: int = SLICE_SIZE,
 ) -> Callable[[Column], Column]:
     """The column function that broadcasts ``model`` and maps texts or lists through ``method``."""
-    ship_library(spark)
+    prepare_workers(spark)
     shared = spark.sparkContext.broadcast(model)
 
     def apply(values: pa.Array) -> pa.Array:
@@ -52,8 +54,14 @@ def batch_function(
 
 
 @cache
-def ship_library(spark: SparkSession) -> None:
-    """Make this library importable by the session's Python workers, wherever they run."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Make this library importable by the session's Python workers, wherever they run.
+
+    Unless the session has a limit of its own, it also gets ``BATCH_BYTES`` as the size of the
+    batches that are sent to them. The JVM and each worker hold several copies of a batch.
+    """
+    if spark.conf.get(_BATCH_BYTES_OPTION, None) is None:
+        spark.conf.set(_BATCH_BYTES_OPTION, BATCH_BYTES)
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
         for name, source in _sources(package_files("curbside"), "curbside"):

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbside.llm.batches import ship_library
+from curbside.llm.batches import prepare_workers
 from curbside.workspace import materialized
 
 EDGES = "node long, parent long"
@@ -44,7 +44,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     more, and the number of passes grows with the logarithm of the longest chain. Edges are dealt
     out by their lower end, so the many children of one root are spread over all tasks.
     """
-    ship_library(links.sparkSession)
+    prepare_workers(links.sparkSession)
     # In a fixed order, a task that is run again sends the same edges into the shuffle.
     ordered = links.toDF("node", "parent").sortWithinPartitions("node", "parent")
     edges = ordered.mapInArrow(_contract, EDGES)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbside.llm import arrays
-from curbside.llm.batches import SLICE_SIZE, batch_function, ship_library, slices
+from curbside.llm.batches import SLICE_SIZE, batch_function, prepare_workers, slices
 from curbside.llm.expressions import text_of
 from curbside.llm.strings import Characters, Words, code_points_in
 
@@ -153,7 +153,7 @@ def train_languages(examples: DataFrame, switch_penalty: float = SWITCH_PENALTY)
     languages = [row.lang for row in found.take(MAX_LANGUAGES + 1)] or [UNDETERMINED]
     if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} different values")
-    ship_library(examples.sparkSession)
+    prepare_workers(examples.sparkSession)
     partial_counts = labelled.mapInArrow(partial(_count_features, languages), "cell long, n double")
     totals = partial_counts.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros((len(languages), _BUCKETS + _SCRIPTS))

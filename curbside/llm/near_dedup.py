@@ -159,9 +159,11 @@ def _links_across(
     hopeful = _able_to_link(sets.join(waiting, "node", "left_semi"), min_percent)
     tiled = _tiles(materialized(waiting.join(hopeful, "node")), block_sets).join(sets, "node")
     tiles = tiled.select("hub", F.inline("tiles"), "component", "shingles")
-    return tiles.groupBy("hub", "low", "high").applyInArrow(
+    edges = tiles.groupBy("hub", "low", "high").applyInArrow(
         lambda tile: _edges_in_tile(tile, min_percent), EDGES
     )
+    # Stored, as a second Python step in the same stage would double the workers and their memory.
+    return materialized(edges)
 
 
 def _able_to_link(sets: DataFrame, min_percent: int) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbside.llm import arrays
-from curbside.llm.batches import batch_function, ship_library
+from curbside.llm.batches import batch_function, prepare_workers
 from curbside.llm.bin_evolution import Island
 from curbside.llm.bpe import ENCODING_SLICE, Vocabulary
 from curbside.llm.expressions import text_of
@@ -121,7 +121,7 @@ def pack(
     decreasing would. Pieces of equal length are interchangeable, repeated rows are all placed,
     and a length that is null or not from 1 to ``capacity`` is an error.
     """
-    ship_library(pieces.sparkSession)
+    prepare_workers(pieces.sparkSession)
     length = F.when(F.col("length").between(1, capacity), F.col("length").cast("int")).otherwise(
         F.raise_error(f"a piece's length must be from 1 to {capacity}")
     )

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from curbside.llm import arrays
 from curbside.llm.arrays import SPARSE_VECTOR, SparseRows
-from curbside.llm.batches import batch_function, ship_library, slices
+from curbside.llm.batches import batch_function, prepare_workers, slices
 from curbside.llm.block_max import BlockMaxIndex
 from curbside.llm.expressions import text_of
 from curbside.llm.fitting import Calibration, labelled_sample
@@ -111,7 +111,7 @@ def train_toxicity(
     A label above 0 means toxic. Null labels and labels of absent documents are ignored; an id or
     a text counts once, with its highest label. Without any example, every score is 0.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     sample = labelled_sample(docs, labels, label_column, max_examples).groupBy("text")
     once = sample.agg(F.min("doc_id").cast("long"), F.max("label") > 0)
     with temporary_table(once.toDF("text", "doc_id", "toxic")) as stored:
