@@ -3,8 +3,8 @@
 Rows with the same shingle set become one *node*, so copies cost nothing further. Any two nodes
 that share a bucket end up either compared or already connected, yet their pairs are never listed:
 
-1. Each node is compared with the first node of each of its buckets, which is linear work and
-   settles most groups of near copies.
+1. Each node is compared with the most central node, the *pivot*, of each of its buckets. That is
+   linear work and settles most groups of near copies.
 2. Buckets that still hold several components are cut into tiles of bounded size. A tile compares
    its sets in memory and passes on only the edges that join components.
 """
@@ -13,7 +13,7 @@ from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbside.llm.arrays import from_lists
@@ -97,27 +97,31 @@ def _rows_with_components(
         first=F.min("number"),
     )
     copies = materialized(alike.where("number != first").select("number", "first"))
-    members = worded.join(copies, "number", "left_anti").select(
-        F.col("number").alias("node"), F.explode("buckets").alias("bucket")
-    )
-    members = materialized(
-        with_group_totals(
-            members,
-            "bucket",
-            spread="node",
-            having=F.col("size") > 1,
-            size=F.count("*"),
-            first=F.min("node"),
-        )
-    )
+    members = _bucket_members(worded.join(copies, "number", "left_anti"))
     sets = _shingle_sets(docs, sketches, members, sketcher)
-    settled = connected_components(_links_to_firsts(members, sets, min_percent))
+    settled = connected_components(_links_to_pivots(members, sets, min_percent))
     further = _links_across(with_component(members, settled), sets, min_percent, block_sets)
     components = connected_components(settled.union(further).union(copies))
     rows = sketches.select("number", "key", "n_shingles")
     return materialized(with_component(rows, components, "number"))
 
 
+def _bucket_members(nodes: DataFrame) -> DataFrame:
+    """(bucket, node, size, pivot) for the buckets that hold several nodes.
+
+    A bucket's pivot is its node with the most company in all buckets together. Among near copies
+    that tends to be the original, which links with more of them than any copy does.
+    """
+    placed = nodes.select(F.col("number").alias("node"), F.explode("buckets").alias("bucket"))
+    members = materialized(
+        with_group_totals(placed, "bucket", "node", having=F.col("size") > 1, size=F.count("*"))
+    )
+    # A node has one row per band, so this window is small.
+    ranked = members.withColumn("company", F.sum("size").over(Window.partitionBy("node")))
+    pivot = F.max(F.struct("company", "node"))["node"]
+    return materialized(with_group_totals(ranked, "bucket", "node", pivot=pivot).drop("company"))
+
+
 def _shingle_sets(
     docs: DataFrame, sketches: DataFrame, members: DataFrame, sketcher: Sketcher
 ) -> DataFrame:
@@ -130,13 +134,13 @@ def _shingle_sets(
     return materialized(once.select("node", shingles(text_of()).alias("shingles")))
 
 
-def _links_to_firsts(members: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
-    """The verified links between nodes and the first nodes of their buckets."""
-    pairs = members.where("node != first").select("node", "first").distinct()
-    both = pairs.join(sets, "node").join(sets.toDF("first", "others"), "first")
+def _links_to_pivots(members: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
+    """The verified links between nodes and the pivots of their buckets."""
+    pairs = members.where("node != pivot").select("node", "pivot").distinct()
+    both = pairs.join(sets, "node").join(sets.toDF("pivot", "others"), "pivot")
     common = F.size(F.array_intersect("shingles", "others")).cast("long")
     total = F.size("shingles").cast("long") + F.size("others")
-    return both.where((100 + min_percent) * common >= min_percent * total).select("node", "first")
+    return both.where((100 + min_percent) * common >= min_percent * total).select("node", "pivot")
 
 
 def _links_across(
@@ -144,16 +148,16 @@ def _links_across(
 ) -> DataFrame:
     """Edges for all links between different components that meet in a bucket.
 
-    The buckets that have the same lowest component, their *hub*, are searched together, so a set
-    travels once per hub and not once per band. A bucket of two has been searched already.
+    The buckets whose pivots lie in the same component, their *hub*, are searched together, so a
+    set travels once per hub and not once per band. A bucket of two has been searched already.
     """
     mixed = with_group_totals(
         members.where("size > 2"),
         "bucket",
         spread="node",
-        having=F.col("hub") != F.col("highest"),
-        hub=F.min("component"),
-        highest=F.max("component"),
+        having=F.col("is_mixed"),
+        is_mixed=F.min("component") < F.max("component"),
+        hub=F.max(F.when(F.col("node") == F.col("pivot"), F.col("component"))),
     )
     waiting = materialized(mixed.select("hub", "node", "component").distinct())
     hopeful = _able_to_link(sets.join(waiting, "node", "left_semi"), min_percent)
@@ -192,9 +196,8 @@ def _tiles(waiting: DataFrame, block_sets: int) -> DataFrame:
         waiting,
         "hub",
         spread="node",
-        having=F.col("lowest") != F.col("highest"),
-        lowest=F.min("component"),
-        highest=F.max("component"),
+        having=F.col("is_mixed"),
+        is_mixed=F.min("component") < F.max("component"),
         outer=block_count(F.sum(F.when(~inside, weight).otherwise(0)), block_sets),
         inner=block_count(F.sum(F.when(inside, weight).otherwise(0)), block_sets),
     )
