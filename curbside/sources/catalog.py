@@ -4,10 +4,11 @@ import re
 from collections.abc import Collection
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NullType, StructType
 
-from curbside.schemas import record
+from curbside.schemas import TEXT, record
 from curbside.sources import files, mixed_files
 from curbside.sources.tables import StoredTable
 from curbside.workspace import run_together
@@ -54,11 +55,16 @@ class Catalog:
         return self.spark.sql(f"SHOW PARTITIONS {self.name_of(table)}").toDF("partition_spec")
 
     def _discover(self, folder: str) -> str | None:
-        data_files, partitions = mixed_files.layout(self.spark, folder)
-        if not data_files:
-            return None
-        columns = mixed_files.united(mixed_files.schema_groups(self.spark, folder)).schema
-        table = StoredTable(self.spark, folder, record(columns, partitions), partitions.names)
+        try:
+            groups = mixed_files.schema_groups(self.spark, folder)
+        except AnalysisException as error:
+            if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+                return None
+            raise
+        columns = mixed_files.united(groups).schema
+        untyped = {field.name: TEXT for field in columns if field.dataType == NullType()}
+        partition_by = mixed_files.partition_names(groups[0], folder)
+        table = StoredTable(self.spark, folder, record(columns, **untyped), partition_by)
         self._declare(table, table.schema)
         return self.name_of(table)
 

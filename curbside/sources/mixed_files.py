@@ -6,16 +6,9 @@ from urllib.parse import unquote
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import NullType, StructType
+from pyspark.sql.types import StructType
 
-from curbside.schemas import TEXT, record
-
-
-def layout(spark: SparkSession, folder: str) -> tuple[list[str], StructType]:
-    """The data files below ``folder`` and the partition columns in their paths; none is opened."""
-    listed = spark.read.schema(StructType()).parquet(folder)
-    all_null = {field.name: TEXT for field in listed.schema if field.dataType == NullType()}
-    return sorted(map(unquote, listed.inputFiles())), record(listed.schema, **all_null)
+from curbside.sources import files
 
 
 def schema_groups(spark: SparkSession, folder: str) -> list[DataFrame]:
@@ -32,7 +25,7 @@ def schema_groups(spark: SparkSession, folder: str) -> list[DataFrame]:
         except (PySparkException, Py4JJavaError) as error:
             if "CANNOT_MERGE" not in str(error):
                 raise
-        paths = paths or layout(spark, folder)[0]
+        paths = paths or _data_files(spark, folder)
         return groups(*paths[: len(paths) // 2]) + groups(*paths[len(paths) // 2 :])
 
     return groups()
@@ -41,3 +34,15 @@ def schema_groups(spark: SparkSession, folder: str) -> list[DataFrame]:
 def united(groups: list[DataFrame]) -> DataFrame:
     """All rows and all columns by name: null where a group lacks one, and in the wider type."""
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), groups)
+
+
+def partition_names(group: DataFrame, folder: str) -> list[str]:
+    """The columns that the paths of a group's files spell below ``folder``."""
+    spark = group.sparkSession
+    path = files.uri_path(spark, unquote(group.inputFiles()[0]))
+    below = path.removeprefix(files.uri_path(spark, folder)).split("/")[:-1]
+    return [unquote(part.partition("=")[0]) for part in below if "=" in part]
+
+
+def _data_files(spark: SparkSession, folder: str) -> list[str]:
+    return sorted(map(unquote, spark.read.schema(StructType()).parquet(folder).inputFiles()))
