@@ -113,9 +113,7 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
     that tends to be the original, which links with more of them than any copy does.
     """
     placed = nodes.select(F.col("number").alias("node"), F.explode("buckets").alias("bucket"))
-    members = materialized(
-        with_group_totals(placed, "bucket", "node", having=F.col("size") > 1, size=F.count("*"))
-    )
+    members = with_group_totals(placed, "bucket", "node", F.col("size") > 1, size=F.count("*"))
     # A node has one row per band, so this window is small.
     ranked = members.withColumn("company", F.sum("size").over(Window.partitionBy("node")))
     pivot = F.max(F.struct("company", "node"))["node"]
@@ -161,7 +159,7 @@ def _links_across(
     )
     waiting = materialized(mixed.select("hub", "node", "component").distinct())
     hopeful = _able_to_link(sets.join(waiting, "node", "left_semi"), min_percent)
-    tiled = _tiles(materialized(waiting.join(hopeful, "node")), block_sets).join(sets, "node")
+    tiled = _tiles(waiting.join(hopeful, "node"), block_sets).join(sets, "node")
     tiles = tiled.select("hub", F.inline("tiles"), "component", "shingles")
     edges = tiles.groupBy("hub", "low", "high").applyInArrow(
         lambda tile: _edges_in_tile(tile, min_percent), EDGES
