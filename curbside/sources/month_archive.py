@@ -2,6 +2,7 @@
 
 import json
 import math
+import re
 import uuid
 from collections import defaultdict
 from collections.abc import Collection, Iterable
@@ -79,6 +80,14 @@ class MonthArchive:
         numbers = sorted({day[-2:] for day in wanted})
         return trips.where(F.col("day").isin(numbers) & _day().isin(sorted(wanted)))
 
+    def dates(self) -> set[date]:
+        """The days that have rows, going by the records and the names of the files alone."""
+        days = set()
+        for month in self._months():
+            record = self._record(month)
+            days |= {*record.editions, *map(_parent, self._live_files(month, record))}
+        return {date(*map(int, re.findall("[0-9]+", day))) for day in days}
+
     def holds(self, dates: Collection[date]) -> set[date]:
         """Those of ``dates`` that have archived rows."""
         records = map(self._record, _by_month(map(day_folder_of, dates)))

@@ -93,14 +93,9 @@ class StoredTable:
         self.recover()
         self._writer(rows).mode("append").parquet(self.path)
 
-    def append_missing(self, rows: DataFrame, key: str, among: Column | None = None) -> None:
-        """Add the rows whose ``key`` is not in their partition yet, so a retry adds none twice.
-
-        ``among`` narrows the stored rows that have to be searched.
-        """
-        stored = self.read_partitions_of(rows)
-        searched = stored if among is None else stored.where(among)
-        self.append(rows.join(searched.select(key), key, "left_anti"))
+    def append_missing(self, rows: DataFrame, key: str) -> None:
+        """Add the rows whose ``key`` is not in their partition yet, so a retry adds none twice."""
+        self.append(rows.join(self.read_partitions_of(rows).select(key), key, "left_anti"))
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """In the partitions that ``rows`` touch, put them in place of the rows with their keys.

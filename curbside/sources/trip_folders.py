@@ -61,7 +61,7 @@ class TripFolders:
 
     def read_folders_of(self, trips: DataFrame) -> DataFrame:
         """What is stored in the folders into which ``trips`` belong."""
-        dates = _distinct(trips, pickup_date())
+        dates = _pickup_dates(trips)
         dated = self.archive.read(dates - {None})
         return self._with_undated(dated) if None in dates else dated
 
@@ -72,7 +72,7 @@ class TripFolders:
         """
         dated = with_day_folder(trips.where(_is_dated()))
         if not self.archive.is_empty():
-            if archived := self.archive.holds(_distinct(dated, pickup_date())):
+            if archived := self.archive.holds(_pickup_dates(dated)):
                 is_archived = on_dates("pickup_datetime", archived)
                 self.archive.supersede(archived, dated.where(is_archived))
                 dated = dated.where(~is_archived)
@@ -84,12 +84,12 @@ class TripFolders:
 
     def store(self, trips: DataFrame) -> None:
         """Make ``trips`` all that is stored; days on which they have no trip become empty."""
-        earlier = _distinct(self.archive.read(), folder_date())
+        earlier = self.archive.dates()
         run_together(
             self.spark, lambda: self.replace_days(trips), lambda: self.replace_undated(trips)
         )
         if earlier:
-            self.archive.supersede(earlier - _distinct(trips, pickup_date()))
+            self.archive.supersede(earlier - _pickup_dates(trips))
 
     def missing(self, trips: DataFrame, among: Column) -> DataFrame:
         """The trips that their folder lacks, searching only stored rows that match ``among``."""
@@ -113,8 +113,8 @@ class TripFolders:
         return dated.unionByName(self.undated.read_or_empty(), allowMissingColumns=True)
 
 
-def _distinct(trips: DataFrame, day: Column) -> set[date | None]:
-    return {found for (found,) in trips.select(day).distinct().collect()}
+def _pickup_dates(trips: DataFrame) -> set[date | None]:
+    return {day for (day,) in trips.select(pickup_date()).distinct().collect()}
 
 
 def _is_dated() -> Column:

@@ -145,6 +145,13 @@ def test_backfill_fails_when_a_folder_has_rows_that_the_source_lacks(lake, trips
         backfill(lake, trips.where("trip_id != 1"))
 
 
+def test_backfill_replaces_damaged_day_files(lake, trips):
+    lake.booked.store(trips)
+    spoil_files(lake.booked.path)
+    backfill(lake, trips)
+    assert trip_ids(lake.booked.read()) == [1, 2, 3, 4, 5]
+
+
 def test_backfill_reads_its_source_once(lake, trips):
     source, reads = metered(trips)
     backfill(lake, source).collect()
