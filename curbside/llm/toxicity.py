@@ -25,6 +25,7 @@ from curbside.llm.block_max import BlockMaxIndex
 from curbside.llm.expressions import text_of
 from curbside.llm.fitting import Calibration, labelled_sample
 from curbside.llm.strings import Words, alphanumeric_words
+from curbside.schemas import LONG, TEXT, record
 from curbside.workspace import temporary_table
 
 STEM_LENGTHS = (4, 6)
@@ -37,6 +38,8 @@ SCORED = (
     "struct<score: double, terms: array<string>,"
     " evidence: array<struct<doc_id: long, similarity: double, toxic: boolean>>>"
 )
+# Uses of a term in all examples, in the toxic ones, and in the one of those that has the most.
+_TERM_USES = record(term=TEXT, total=LONG, toxic=LONG, most=LONG, toxic_examples=LONG)
 
 
 @dataclass(frozen=True)
@@ -166,27 +169,41 @@ def _count_columns(words: Words, columns: np.ndarray) -> SparseRows:
     return SparseRows.counting(text_of_word[np.concatenate(places)], found, len(words.offsets) - 1)
 
 
-def _documents_per_term(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _uses_per_term(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for toxic in (False, True):
             texts = batch["text"].filter(pc.equal(batch["toxic"], toxic)).cast(pa.string())
-            for words in map(alphanumeric_words, slices(texts)):
-                forms = _term_forms(words)
-                terms = pa.concat_arrays(forms).dictionary_encode()
-                columns = terms.indices.to_numpy().reshape(len(forms), len(words.distinct))
-                total = np.bincount(_count_columns(words, columns).columns)
-                counts = {"term": terms.dictionary, "toxic": total * toxic, "total": total}
-                yield pa.record_batch(counts)
+            for part in slices(texts):
+                terms, uses = _term_uses(part)
+                total, most = np.zeros((2, len(terms)), np.int64)
+                np.add.at(total, uses.columns, uses.values)
+                np.maximum.at(most, uses.columns, uses.values)
+                if_toxic = (each * toxic for each in (total, most, np.bincount(uses.columns)))
+                yield pa.record_batch([terms, total, *if_toxic], _TERM_USES.names)
+
+
+def _term_uses(texts: pa.Array) -> tuple[pa.Array, SparseRows]:
+    """All terms of the texts, and for each text how many different words of it bear them."""
+    words = alphanumeric_words(pc.utf8_lower(texts))
+    once = SparseRows.counting(arrays.owners(words.offsets), words.codes, len(texts))
+    forms = _term_forms(words)
+    terms = pa.concat_arrays(forms).dictionary_encode()
+    columns = terms.indices.to_numpy().reshape(len(forms), len(words.distinct))
+    different = Words(once.offsets, once.columns, words.distinct)
+    return terms.dictionary, _count_columns(different, columns)
 
 
 def _telling_terms(examples: DataFrame, max_terms: int) -> pa.Table:
     """The terms that are far more common in toxic examples than chance explains, strongest first.
 
-    A ``marginal`` term would not have qualified with one toxic example fewer.
+    Every different word of an example that bears a stem is one use of it, so a language with few
+    examples still reveals its insults through their inflections. The toxic example with the most
+    uses counts as one, so that it cannot establish a term alone. A ``marginal`` term would not
+    have qualified with one toxic example fewer.
     """
-    parts = examples.mapInArrow(_documents_per_term, "term string, toxic long, total long")
-    sums = F.sum("toxic").alias("toxic"), F.sum("total").alias("total")
-    with temporary_table(parts.groupBy("term").agg(*sums)) as terms:
+    parts = examples.mapInArrow(_uses_per_term, _TERM_USES)
+    sums = [F.sum(name).alias(name) for name in ("total", "toxic", "toxic_examples")]
+    with temporary_table(parts.groupBy("term").agg(*sums, F.max("most").alias("most"))) as terms:
         overall = terms.agg(*sums).first()
         chance = ((overall.toxic or 0) + 1) / ((overall.total or 0) + 2)
         # One nat of evidence for each factor e of examples, and odds several times those of chance.
@@ -198,11 +215,16 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> pa.Table:
             clean = F.coalesce((total - toxic) * F.ln((1 - share) / (1 - chance)), F.lit(0))
             return F.when(share >= min_share, toxic * F.ln(share / chance) + clean).otherwise(0)
 
-        ranked = terms.select(
-            "term",
-            evidence(terms.toxic, terms.total).alias("evidence"),
-            (evidence(terms.toxic - 1, terms.total - 1) <= min_evidence).alias("marginal"),
-        ).where(F.col("evidence") > min_evidence)
+        def without(uses: Column) -> Column:
+            return evidence(terms.toxic - uses, terms.total - uses)
+
+        surplus, one_example = terms.most - 1, F.try_divide(terms.toxic, terms.toxic_examples)
+        marginal = (terms.toxic_examples <= 2) | (without(surplus + one_example) <= min_evidence)
+        ranked = (
+            terms.where("toxic_examples > 1")
+            .select("term", without(surplus).alias("evidence"), marginal.alias("marginal"))
+            .where(F.col("evidence") > min_evidence)
+        )
         return ranked.orderBy(F.desc("evidence"), "term").limit(max_terms).toArrow()
 
 

@@ -45,6 +45,19 @@ def test_scores_come_with_evidence_and_odd_rows_are_clean(spark):
     assert score_toxicity(documents(spark, []), model).isEmpty()
 
 
+def test_a_few_examples_reveal_an_inflected_insult_but_a_single_one_does_not(spark):
+    def inflected(seed, stem):
+        return prose(seed, 40) + "".join(f" {stem}{seed}{ending}" for ending in "abcde")
+
+    texts = [prose(n, 40) + " grobwit" * (n < 30) for n in range(300)]
+    texts += [inflected(300, "zibber"), inflected(301, "zibber"), inflected(302, "harbour")]
+    marks = [(n, int(n < 30 or n >= 300)) for n in range(len(texts))]
+    model = train_toxicity(documents(spark, enumerate(texts)), labels(spark, "toxic", marks))
+    unseen = documents(spark, [(1, inflected(400, "Zibber")), (2, inflected(401, "harbour"))])
+    found = score_toxicity(unseen, model).select("doc_id", F.col("score") >= 0.5)
+    assert_same_rows(found, [(1, True), (2, False)])
+
+
 @pytest.mark.parametrize("rows", [ODD_ROWS, []], ids=["odd", "empty"])
 def test_without_examples_every_score_is_zero(spark, rows):
     docs = documents(spark, rows)
