@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbside.llm.batches import prepare_workers
+from curbside.llm.joins import salted_join
 from curbside.workspace import materialized
 
 EDGES = "node long, parent long"
@@ -53,7 +54,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         if _only_stars(edges):
             return edges
         above = edges.groupBy("node").agg(F.min("parent")).toDF("parent", "grandparent")
-        edges = edges.join(above, "parent", "left").select(
+        edges = salted_join(edges, above, "parent", "node", "left").select(
             "node", F.coalesce("grandparent", "parent").alias("parent")
         )
 

@@ -40,6 +40,20 @@ def with_group_totals(
     return salted.join(per_salt, [key, "_salt"]).drop("_salt")
 
 
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, key: str, spread: str, how: str = "inner"
+) -> DataFrame:
+    """Join ``lookup``, which has one row per ``key``, to rows of which many may share a key.
+
+    The rows are salted by the column ``spread``, and a row of ``lookup`` is repeated for exactly
+    the salts that ask for it, so its copies never outnumber the rows.
+    """
+    salted = rows.withColumn("_salt", salt_of(spread))
+    asked = salted.groupBy(key).agg(salts_seen("_salt").alias("_salts"))
+    per_salt = lookup.join(asked, key).withColumn("_salt", each_salt("_salts")).drop("_salts")
+    return salted.join(per_salt, [key, "_salt"], how).drop("_salt")
+
+
 def block_count(size: Column, block_size: int) -> Column:
     """How many blocks of ``block_size`` it takes to hold ``size``."""
     return F.ceil(size / block_size).cast("int")

@@ -20,7 +20,14 @@ from curbside.llm.arrays import from_lists
 from curbside.llm.batches import batch_function
 from curbside.llm.components import EDGES, connected_components, spanning_edges, with_component
 from curbside.llm.expressions import text_of
-from curbside.llm.joins import block_count, block_of, broadcast_if_few, numbered, with_group_totals
+from curbside.llm.joins import (
+    block_count,
+    block_of,
+    broadcast_if_few,
+    numbered,
+    salted_join,
+    with_group_totals,
+)
 from curbside.llm.superminhash import SKETCH, Sketcher, overlaps
 from curbside.workspace import materialized
 
@@ -135,7 +142,7 @@ def _shingle_sets(
 def _links_to_pivots(members: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
     """The verified links between nodes and the pivots of their buckets."""
     pairs = members.where("node != pivot").select("node", "pivot").distinct()
-    both = pairs.join(sets, "node").join(sets.toDF("pivot", "others"), "pivot")
+    both = salted_join(pairs, sets.toDF("pivot", "others"), "pivot", "node").join(sets, "node")
     common = F.size(F.array_intersect("shingles", "others")).cast("long")
     total = F.size("shingles").cast("long") + F.size("others")
     return both.where((100 + min_percent) * common >= min_percent * total).select("node", "pivot")

@@ -99,3 +99,17 @@ def test_components_are_found_across_many_partitions(spark):
     edges = frame(session, record(a=LONG, b=LONG), [{"a": a, "b": b} for a, b in links])
     expected = [(n, 0) for n in range(1, 100)] + [(n, 500) for n in [*range(501, 600), 999]]
     assert_same_rows(connected_components(edges.repartition(7)), expected)
+
+
+def test_the_rows_of_a_hot_key_meet_their_lookup_row_in_many_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 8)
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    rows = session.range(4_000).selectExpr("id", "if(id < 3, nullif(id, 0), 7) AS pivot")
+    lookup = session.range(2, 9).selectExpr("id AS pivot", "-id AS value")
+    joined = joins.salted_join(rows, lookup, "pivot", spread="id", how="left")
+    found = joined.selectExpr("id", "value", "spark_partition_id() AS task").collect()
+    expected = [(0, None), (1, None), (2, -2), *((n, -7) for n in range(3, 4_000))]
+    assert_same_rows([row[:2] for row in found], expected)
+    assert np.bincount([row.task for row in found]).max() < len(found) / 3
