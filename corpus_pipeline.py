@@ -4,8 +4,15 @@ Each stage takes (spark, docs, sf_dir), where ``sf_dir`` is the snapshot folder,
 that the stage before it kept. Every stage but the last returns the columns of ``documents``,
 and passes any further ones through, whatever their names. All stages read whole texts, accept null
 in every column, and give an empty result for an empty table.
+
+Run it with ``spark-submit corpus_pipeline.py SNAPSHOT OUTPUT``.
 """
 
+import argparse
+import hashlib
+import uuid
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +21,10 @@ from curbside.llm.exact_dedup import drop_copies
 from curbside.llm.near_dedup import drop_near_copies
 from curbside.llm.quality import keep_quality, train_quality
 from curbside.llm.queries import packing_plan
-from curbside.sources.snapshots import load_as_delivered
-from curbside.workspace import materialized
+from curbside.session import build_session
+from curbside.sources import files
+from curbside.sources.snapshots import load_as_delivered, table_path
+from curbside.workspace import new_folder
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,9 +78,44 @@ STAGES = [
 ]
 
 
+def store_stages(spark: SparkSession, sf_dir: str, output: str) -> dict[str, str]:
+    """Write each stage's result as Parquet below ``output``, and give the folders by stage.
+
+    A run that was stopped goes on after its last finished stage. Every attempt gets a new folder,
+    named after the one that it reads, so nothing is overwritten and a result is reused only for
+    the same input folder. A snapshot whose files have changed needs a new ``output``.
+    """
+    source, folders = files.qualified(spark, table_path(sf_dir, "documents")), {}
+    for name, stage in STAGES:
+        prefix = f"{output}/{name}/{hashlib.sha256(source.encode()).hexdigest()[:16]}"
+        finished = files.finished_folders(spark, f"{prefix}-*")
+        if finished:
+            folders[name] = finished[0]
+        else:
+            folders[name] = files.qualified(spark, f"{prefix}-{uuid.uuid4().hex}")
+            result = stage(spark, spark.read.parquet(source), sf_dir)
+            files.marking_writer(result).parquet(folders[name])
+        source = folders[name]
+    return folders
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``, storing each result as Parquet on shared storage."""
-    docs = load_as_delivered(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialized(stage(spark, docs, sf_dir))
-    return docs
+    *_, last = store_stages(spark, sf_dir, new_folder(spark, "corpus")).values()
+    return spark.read.parquet(last)
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run or resume the pipeline, and print each stage's number of rows and its folder."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training sequences.")
+    parser.add_argument("snapshot", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="folder for the results; name it again to resume")
+    parser.add_argument("--local-cores", type=int, help="run on this machine with so many cores")
+    args = parser.parse_args(argv)
+    spark = spark or build_session(args.local_cores)
+    for name, folder in store_stages(spark, args.snapshot, args.output).items():
+        print(name, spark.read.parquet(folder).count(), folder, sep="\t")
+
+
+if __name__ == "__main__":
+    main()

@@ -48,5 +48,30 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, corpus):
     count_sequences(packed)
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(
+    spark, corpus, tmp_path, monkeypatch, capsys
+):
+    ran = []
+
+    def keeping(name, condition):
+        def stage(spark, docs, sf_dir):
+            ran.append(name)
+            return docs.where(condition)
+
+        return name, stage
+
+    arguments = [corpus(CLEAN)[1], str(tmp_path / "output")]
+    even = keeping("even", "doc_id % 2 = 0")
+    broken = keeping("low", "assert_true(doc_id < 110) IS NULL")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [even, broken])
+    with pytest.raises(Exception, match="is not true"):
+        corpus_pipeline.main(arguments, spark)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [even, keeping("low", "doc_id < 110")])
+    for _ in range(2):
+        corpus_pipeline.main(arguments, spark)
+    printed = [line.split("\t")[:2] for line in capsys.readouterr().out.splitlines()]
+    assert ran == ["even", "low", "low"] and printed == [["even", "15"], ["low", "5"]] * 2
+
+
 def test_an_empty_corpus_gives_no_sequence(spark, corpus):
     assert corpus_pipeline.run(spark, corpus([])[1]).isEmpty()
