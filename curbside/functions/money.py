@@ -17,21 +17,25 @@ def _column(value: Column | str) -> Column:
 
 
 def cents(amount: Column | str) -> Column:
-    """An amount or distance as whole hundredths."""
-    return F.rint(_column(amount) * 100).cast("long")
+    """An amount or distance as whole hundredths, in a double so that an absurd one fits too."""
+    return F.rint(_column(amount) * 100)
 
 
-def sum_of_cents(amount: Column | str) -> Column:
-    """Aggregate: the sum of an amount or distance as whole hundredths, in a wide decimal.
+def whole_sum(hundredths: Column | str) -> Column:
+    """Aggregate: the exact sum of ``cents``, in a wide decimal.
 
     Each value is added in two parts, so that an absurd one cannot overflow 64 bits.
     """
-    hundredths = F.rint(_column(amount) * 100)
-    high = F.rint(hundredths / _CARRY)
-    low = (hundredths - high * _CARRY).cast("long")
+    high = F.rint(_column(hundredths) / _CARRY)
+    low = (_column(hundredths) - high * _CARRY).cast("long")
     return F.sum(high).cast(_WIDE) * _CARRY + F.sum(low)
 
 
+def sum_of_cents(amount: Column | str) -> Column:
+    """Aggregate: the sum of an amount or distance as whole hundredths."""
+    return whole_sum(cents(amount))
+
+
 def dollars(hundredths: Column | str) -> Column:
     """Whole hundredths as the nearest double."""
     return _column(hundredths).cast("double") / 100

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbside.functions.money import dollars
+from curbside.functions.money import dollars, whole_sum
 from curbside.operators.changes import VALID_CHANGED_TRIPS_SQL, latest_changes
 from curbside.operators.trips import VALID_BOOKED_SQL, valid_booked
 from curbside.schemas import BOOKED_TRIP, BOOLEAN, DATE, LONG, record
@@ -91,8 +91,8 @@ def restated_days(trips: DataFrame, change_log: DataFrame) -> DataFrame:
     days = versions.groupBy("pickup_date").agg(
         F.count_if("in_old").alias("old_trips"),
         F.count_if("in_new").alias("new_trips"),
-        F.sum(F.when(F.col("in_old"), F.col("total_cents")).otherwise(0)).alias("old_cents"),
-        F.sum(F.when(F.col("in_new"), F.col("total_cents")).otherwise(0)).alias("new_cents"),
+        whole_sum(F.when(F.col("in_old"), F.col("total_cents")).otherwise(0)).alias("old_cents"),
+        whole_sum(F.when(F.col("in_new"), F.col("total_cents")).otherwise(0)).alias("new_cents"),
     )
     return days.where("old_trips != new_trips OR old_cents != new_cents").select(
         "pickup_date",

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curbside.functions.clock import SECONDS_PER_DAY, business_date, month_label
-from curbside.functions.money import cents, dollars
+from curbside.functions.money import cents, dollars, whole_sum
 from curbside.operators.calendar import TRIPS_PER_CALENDAR_DAY_SQL, trips_per_calendar_day
 from curbside.operators.weather_files import DATED_WEATHER_SQL, parse_files
 from curbside.sources.snapshots import load
@@ -19,7 +19,7 @@ def reconcile_extracts(trips: DataFrame, runs: DataFrame) -> DataFrame:
         F.max("started_at").alias("last_run_at")
     )
     missed = F.col("last_run_at").isNull() | (F.col("created_at") > F.col("last_run_at"))
-    missed_cents = F.coalesce(F.sum(F.when(missed, cents("total_amount"))), F.lit(0))
+    missed_cents = F.coalesce(whole_sum(F.when(missed, cents("total_amount"))), F.lit(0))
     status = (
         F.when(F.col("last_run_at").isNull(), "never_extracted")
         .when(F.col("missed_trips") > 0, "incomplete")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from curbside.errors import ReconciliationError
 from curbside.functions.clock import month_label
-from curbside.functions.money import dollars
+from curbside.functions.money import dollars, whole_sum
 from curbside.operators.trips import (
     DISTINCT_YELLOW_SQL,
     MEASURED_TRIPS_SQL,
@@ -92,7 +92,7 @@ def vendor_quality(records: DataFrame) -> DataFrame:
             _failures(rules["total_amount"]).alias("bad_total"),
             _failures(rules["duration"]).alias("bad_duration"),
             F.count_if(~dropped).alias("valid_trips"),
-            dollars(F.sum(dropped_cents)).alias("dropped_revenue"),
+            dollars(whole_sum(dropped_cents)).alias("dropped_revenue"),
         )
         .withColumn("month", F.coalesce(month_label("month"), F.lit("unknown")))
     )
@@ -116,8 +116,8 @@ def net_of_reversals(records: DataFrame) -> DataFrame:
         .where(F.col("trips") > 0)
         .withColumn("reversed", F.least("trips", "reversals"))
     )
-    gross = F.sum(F.col("trips") * F.col("amount"))
-    refunded = F.sum(F.col("reversed") * F.col("amount"))
+    gross = whole_sum(F.col("trips") * F.col("amount"))
+    refunded = whole_sum(F.col("reversed") * F.col("amount"))
     return matched.groupBy(F.col(YELLOW_TIMES.pickup).cast("date").alias("pickup_date")).agg(
         F.sum("trips").alias("total_trips"),
         F.sum("reversed").alias("reversed_trips"),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbside.functions.clock import on_dates
-from curbside.functions.money import cents, dollars
+from curbside.functions.money import cents, dollars, whole_sum
 from curbside.operators.trips import (
     MEASURED_TRIPS_SQL,
     VALID_YELLOW_SQL,
@@ -34,7 +34,7 @@ def near_copies(records: DataFrame, ignored: str = "store_and_fwd_flag") -> Data
         .agg(
             F.sum("count").alias("total_trips"),
             F.sum(surplus).alias("surplus_trips"),
-            dollars(F.sum(surplus * cents("total_amount"))).alias("surplus_revenue"),
+            dollars(whole_sum(surplus * cents("total_amount"))).alias("surplus_revenue"),
         )
         .where(F.col("surplus_trips") > 0)
     )
@@ -49,6 +49,7 @@ def preview_delivery(stored: DataFrame, delivery: DataFrame) -> DataFrame:
     known = stored.where(on_dates(YELLOW_TIMES.pickup, valid_pickup_dates(delivery)))
     is_invalid = fails(is_valid(YELLOW_TIMES))
     is_new = ~is_invalid & ~F.col("is_stored")
+    new_cents = F.when(is_new, cents("total_amount")).otherwise(0)
     invalid_rows = F.sum(F.when(is_invalid, F.col("rows")).otherwise(0))
     return (
         known.withColumn("delivered", F.lit(False))
@@ -62,7 +63,7 @@ def preview_delivery(stored: DataFrame, delivery: DataFrame) -> DataFrame:
             invalid_rows.alias("invalid_rows"),
             (F.sum("rows") - invalid_rows - F.count_if(is_new)).alias("repeated_rows"),
             F.count_if(is_new).alias("new_trips"),
-            dollars(F.sum(F.when(is_new, cents("total_amount")).otherwise(0))).alias("new_revenue"),
+            dollars(whole_sum(new_cents)).alias("new_revenue"),
         )
     )
 
