@@ -117,6 +117,21 @@ def test_copies_of_one_record_are_quarantined_in_chunks(spark):
     assert_same_rows(rejected.groupBy("reason").count(), [("duplicate", 100), ("duration", 1)])
 
 
+def test_rejected_records_get_more_tasks_as_they_grow(spark, configure):
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+
+    def tasks(records):
+        judged = spark.range(records, numPartitions=16).selectExpr(
+            "xxhash64(id) AS vendor_id", "1L AS count", "'duration' AS broken_rule"
+        )
+        rejected = meter_records.rejected_records(judged)
+        placed = rejected.selectExpr("spark_partition_id() AS task", "vendor_id").toArrow()
+        assert len(placed) == records
+        return len(placed["task"].unique())
+
+    assert tasks(300) < spark.sparkContext.defaultParallelism < tasks(300_000)
+
+
 @pytest.mark.parametrize("events_per_piece", [1, 5, 10_000])
 def test_the_as_of_join_is_the_same_however_slots_are_split(spark, events_per_piece):
     draw, max_age = random.Random(5), timedelta(minutes=7)
