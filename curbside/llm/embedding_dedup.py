@@ -4,6 +4,8 @@ Equal vectors become one weighted *node*. A node resides in its nearest cell of
 visits its next nearest ones too. Neighbouring cells form a shard, so that a vector travels once
 per shard, and a crowded shard is cut into tiles of bounded size. A tile compares its visitors
 with the residents of their cells and passes on only link counts and a spanning forest.
+
+A crowd of nearly equal vectors is a *clique*, whose inner links are counted and never compared.
 """
 
 import math
@@ -16,6 +18,7 @@ from pyspark.sql import functions as F
 
 from curbside.llm.arrays import from_lists
 from curbside.llm.batches import batch_function
+from curbside.llm.cliques import NO_CLIQUE, Cliques
 from curbside.llm.components import connected_components, union_find, with_component
 from curbside.llm.fitting import bounded_sample
 from curbside.llm.joins import block_count, block_of, numbered, with_group_totals
@@ -55,8 +58,9 @@ def mark_similar_vectors(
     )
     nodes = equal.where("number = node").select("node", "weight", "vector")
 
-    index = _fit_index(nodes, min_cosine, target_recall, max_sample)
-    found = materialized(_links(nodes, index, min_cosine, block_vectors))
+    placed = _placed(nodes, *_fit_index(nodes, min_cosine, target_recall, max_sample))
+    compared = _links_in_tiles(placed, min_cosine, block_vectors)
+    found = materialized(compared.union(_links_in_cliques(placed)))
     components = connected_components(found.where("node != parent").select("node", "parent"))
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
     linked = with_component(equal.drop("vector").join(degrees, "node", "left"), components)
@@ -105,43 +109,77 @@ def _count_similar(asked: tuple[pa.Array, float], vectors: pa.Array) -> pa.Array
 
 def _fit_index(
     nodes: DataFrame, min_cosine: float, target_recall: float, max_sample: int
-) -> MultiIndex:
+) -> tuple[MultiIndex, Cliques]:
     """An index whose grid grows with the number of nodes, as far as the sample can shape it."""
     drawn = bounded_sample(nodes.select("vector"), "vector", max_sample)
-    sample = drawn.withColumn("order", F.xxhash64("vector")).toArrow().sort_by("order")
+    shuffled = drawn.withColumn("order", F.xxhash64("vector")).toArrow().sort_by("order")
+    sample = shuffled["vector"].combine_chunks()
+    cliques = Cliques.fit(sample, min_cosine)
     if not len(sample):
-        return MultiIndex(np.zeros((1, 1)), np.zeros((1, 1)))
+        return MultiIndex(np.zeros((1, 1)), np.zeros((1, 1))), cliques
     wanted = math.sqrt(nodes.count() / VECTORS_PER_CELL)
     centroids = math.ceil(min(wanted, len(sample) / SAMPLES_PER_CENTROID))
-    return MultiIndex.fit(sample["vector"].combine_chunks(), centroids, min_cosine, target_recall)
+    return MultiIndex.fit(sample, centroids, min_cosine, target_recall), cliques
 
 
-def _links(nodes: DataFrame, index: MultiIndex, min_cosine: float, block_vectors: int) -> DataFrame:
-    """For each tile and linked node, its ``parent`` there and its number of ``links`` to rows."""
+def _placed(nodes: DataFrame, index: MultiIndex, cliques: Cliques) -> DataFrame:
+    """The nodes with the ``cells`` that they visit, their own first, and their ``clique``."""
     probe = batch_function(nodes.sparkSession, MultiIndex.probe, index, "array<long>")
-    probed = materialized(nodes.withColumn("cells", probe(F.col("vector"))))
+    assign = batch_function(nodes.sparkSession, Cliques.assign, cliques, "int")
+    vector = F.col("vector")
+    return materialized(nodes.withColumns({"cells": probe(vector), "clique": assign(vector)}))
+
+
+def _links_in_cliques(placed: DataFrame) -> DataFrame:
+    """For each member of a clique, its ``parent`` there and its number of ``links`` to rows."""
+    members = placed.select("node", "weight", "clique")
+    sized = with_group_totals(members, "clique", "node", parent=F.min("node"), size=F.sum("weight"))
+    return sized.select("node", "parent", (F.col("size") - F.col("weight")).alias("links"))
+
+
+def _links_in_tiles(placed: DataFrame, min_cosine: float, block_vectors: int) -> DataFrame:
+    """The same for each tile and linked node, leaving out the links inside a clique."""
+    tiles = _tiles(placed, block_vectors).join(placed.fillna({"clique": NO_CLIQUE}), "node")
+    return tiles.groupBy("shard", "home_block", "visit_block").applyInArrow(
+        lambda tile: _compare_tile(tile, min_cosine), "node long, parent long, links long"
+    )
+
+
+def _tiles(placed: DataFrame, block_vectors: int) -> DataFrame:
+    """Each node in every tile of which it is a ``resident`` or a visitor.
+
+    The members of the largest clique that lives in a shard get blocks of their own, numbered after
+    the others. Those never meet each other, so a huge crowd with a few outsiders costs linear work.
+    """
     shards = F.expr(f"transform(cells, cell -> (size(vector), cell div {CELLS_PER_SHARD}))")
-    stops = probed.select("node", F.posexplode(F.array_distinct(shards)).alias("stop", "shard"))
+    route = F.posexplode(F.array_distinct(shards)).alias("stop", "shard")
+    at_home, inside = F.col("stop") == 0, F.col("inside")
+    largest = F.min(F.when(at_home, F.col("clique")))
+    stops = with_group_totals(placed.select("node", "clique", route), "shard", "node", own=largest)
     sized = with_group_totals(
-        stops,
+        stops.withColumn("inside", F.coalesce(F.col("clique") == F.col("own"), F.lit(False))),
         "shard",
         spread="node",
-        having=F.col("homes") > 0,
-        homes=block_count(F.count_if(F.col("stop") == 0), block_vectors),
-        visits=block_count(F.count("*"), 4 * block_vectors),
-    )
-    residents = (
-        sized.where("stop = 0")
-        .withColumns({"resident": F.lit(True), "home_block": block_of("node", "homes")})
-        .withColumn("visit_block", F.expr("explode(sequence(0, visits - 1))"))
-    )
-    visitors = sized.withColumns(
-        {"resident": F.lit(False), "visit_block": block_of("node", "visits")}
-    ).withColumn("home_block", F.expr("explode(sequence(0, homes - 1))"))
-    tiles = residents.unionByName(visitors).drop("stop", "homes", "visits").join(probed, "node")
-    return tiles.groupBy("shard", "home_block", "visit_block").applyInArrow(
-        lambda tile: _compare_tile(tile, min_cosine), "node long, parent long, links long"
+        outer_homes=block_count(F.count_if(at_home & ~inside), block_vectors),
+        inner_homes=block_count(F.count_if(at_home & inside), block_vectors),
+        outer_visits=block_count(F.count_if(~inside), 4 * block_vectors),
+        inner_visits=block_count(F.count_if(inside), 4 * block_vectors),
     )
+    sized = materialized(sized)
+
+    def dealt(rows: DataFrame, side: str, other: str) -> DataFrame:
+        outer, inner = f"outer_{side}s", f"inner_{side}s"
+        own = F.when(inside, F.col(outer) + block_of("node", inner))
+        met = F.col(f"outer_{other}s") + F.when(inside, 0).otherwise(F.col(f"inner_{other}s"))
+        return rows.select(
+            "shard",
+            "node",
+            F.lit(side == "home").alias("resident"),
+            own.otherwise(block_of("node", outer)).alias(f"{side}_block"),
+            F.explode(F.when(met > 0, F.sequence(F.lit(0), met - 1))).alias(f"{other}_block"),
+        )
+
+    return dealt(sized.where(at_home), "home", "visit").unionByName(dealt(sized, "visit", "home"))
 
 
 def _compare_tile(tile: pa.Table, min_cosine: float) -> pa.Table:
@@ -149,7 +187,7 @@ def _compare_tile(tile: pa.Table, min_cosine: float) -> pa.Table:
     weights, resident = tile["weight"].to_numpy(), tile["resident"].to_numpy()
     cells = from_lists(tile["cells"])[0].reshape(len(tile), -1)
     vectors = as_matrix(tile["vector"], pc.list_value_length(tile["vector"])[0].as_py())
-    norms = np.linalg.norm(vectors, axis=1)
+    norms, cliques = np.linalg.norm(vectors, axis=1), tile["clique"].to_numpy()
     roots, links = np.arange(len(nodes)), np.zeros(len(nodes), np.int64)
     for cell in np.unique(cells[resident, 0]):
         hosts = np.flatnonzero(resident & (cells[:, 0] == cell))
@@ -157,7 +195,8 @@ def _compare_tile(tile: pa.Table, min_cosine: float) -> pa.Table:
         callers = callers[~resident[callers]]
         for guests in np.array_split(callers, len(callers) // _VISITORS_AT_ONCE + 1):
             cosines = vectors[guests] @ vectors[hosts].T / np.outer(norms[guests], norms[hosts])
-            linked = cosines >= min_cosine
+            counted = (cliques[guests, None] == cliques[hosts]) & (cliques[hosts] != NO_CLIQUE)
+            linked = (cosines >= min_cosine) & ~counted
             guests, linked = guests[linked.any(axis=1)], linked[linked.any(axis=1)]
             # Two nodes that visit each other's cells meet twice; the smaller one's visit counts.
             homes, home_of = np.unique(cells[guests, 0], return_inverse=True)

@@ -3,9 +3,12 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql.types import ArrayType
 
+from curbside.llm import embedding_dedup
+from curbside.llm.cliques import Cliques
 from curbside.llm.embedding_dedup import link_recall, mark_similar_vectors
 from curbside.llm.multi_index import MultiIndex
 from curbside.llm.queries import similar_embeddings
@@ -60,6 +63,34 @@ def test_links_are_counted_once_in_a_crowd_that_spans_many_cells_and_tiles(spark
     assert_same_rows(marked, brute_force(rows))
 
 
+def test_a_crowd_of_near_copies_is_counted_exactly_without_being_tiled(spark, monkeypatch):
+    tiled, tiles = [], embedding_dedup._tiles
+
+    def noting(*arguments):
+        tiled.append(tiles(*arguments))
+        return tiled[-1]
+
+    monkeypatch.setattr(embedding_dedup, "_tiles", noting)
+    random = np.random.default_rng(6)
+    crowd, fringe = 1 + 0.02 * random.normal(size=(800, 8)), 1 + 0.5 * random.normal(size=(6, 8))
+    rows = list(enumerate(np.vstack([crowd, crowd[:9], fringe])))
+    marked = mark_similar_vectors(embeddings(spark, rows), target_recall=1, block_vectors=8)
+    assert_same_rows(marked, brute_force(rows))
+    assert tiled[0].count() < 4 * len(rows)
+
+
+@pytest.mark.parametrize("min_cosine", [0.0, 0.9, 0.99])
+def test_all_members_of_a_clique_are_linked(min_cosine):
+    random = np.random.default_rng(7)
+    noise = 2 * math.acos(min_cosine) * random.random((900, 1)) * random.normal(size=(900, 3))
+    points = random.normal(size=(3, 3)).repeat(300, axis=0) + noise
+    vectors = pa.array([*points.tolist(), [*points[0], 0.0]])
+    *found, longer = Cliques.fit(vectors, min_cosine).assign(vectors).to_numpy(False)
+    together = np.equal.outer(found, found)
+    assert np.isnan(longer) and together.sum() > 10 * len(points)
+    assert (unit(points) @ unit(points).T)[together].min() >= min_cosine
+
+
 def test_odd_vectors_and_ids(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     alone = [*enumerate(unusable * 2), (12, [1.0, 0.0, 0.0]), (13, [-1.0, 0.0])]
