@@ -2,10 +2,12 @@
 
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
+from dataclasses import dataclass
 from functools import lru_cache
 from html import unescape
 from itertools import chain
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +21,7 @@ INLINE = frozenset(
     " rp rt ruby s samp small source span strike strong sub sup svg time tt u var wbr".split()
 )
 WITHOUT_SCOPE = frozenset("area base body col embed head hr html input link meta track".split())
+LANDMARKS = frozenset(("h1", "main"))
 # The open elements that a start tag ends, if they are innermost. Any block ends a paragraph.
 IMPLIED_ENDS = {
     "li": {"p", "li"},
@@ -55,7 +58,7 @@ class Blocks:
     """The blocks of a batch of pages, with ``offsets`` marking the pages among them."""
 
     def __init__(self, pages: Iterable[str]):
-        found = [list(read_blocks(page)) for page in pages]
+        found = list(map(read_blocks, pages))
         self.offsets = offsets_of(list(map(len, found)))
         texts, paths, shares, entered = zip(*chain(*found)) if any(found) else [()] * 4
         numbers = {path: number for number, path in enumerate(dict.fromkeys(paths))}
@@ -66,14 +69,14 @@ class Blocks:
         self.entered = np.array(entered, np.int64)
 
 
-def read_blocks(page: str) -> Iterator[tuple[str, Path, float, int]]:
+def read_blocks(page: str) -> list[tuple[str, Path, float, int]]:
     """Each block's decoded and trimmed text, its path, and the share of it that is in links.
 
     Last comes the number of elements around the block that were not around the one before it.
     """
     first, *parts = _MARKUP.split(page)
     parts += [None, "hr", "", ""]
-    elements = _OpenElements()
+    tree, found = _Tree(), []
     pending, linked, in_link, hiding = [first], 0, False, []
     for name, attributes, text in zip(parts[1::4], parts[2::4], parts[3::4]):
         tag, closing, words = _element(name, attributes)
@@ -89,48 +92,80 @@ def read_blocks(page: str) -> Iterator[tuple[str, Path, float, int]]:
                 hiding.append(tag)
         elif tag:
             if pending and (block := " ".join("".join(map(_decoded, pending)).split())):
-                yield block, elements.paths[-1], min(linked / len(block), 1), elements.take_new()
+                found.append((block, min(linked / len(block), 1), *tree.add_block(len(block))))
             pending, linked, hiding = [], 0, []
             if closing:
-                elements.close(tag)
+                tree.close(tag)
             elif tag not in WITHOUT_SCOPE:
-                elements.open(tag, words)
+                tree.open(tag, words)
         if text and not hiding:
             pending.append(text)
             linked += in_link and len(text)
+    tree.finish()
+    return [(block, node.path, share, entered) for block, share, node, entered in found]
 
 
-class _OpenElements:
-    """The elements around the current place in a page, forgiving of missing and stray end tags."""
+@dataclass(slots=True)
+class _Node:
+    """An element, with the ``size`` of the text in it and whether it holds a landmark."""
+
+    tag: str
+    words: frozenset[str]
+    parent: "_Node | None"
+    holds_landmark: bool = False
+    size: int = 0
+    path: Path = ("", frozenset())
+
+
+class _Tree:
+    """The elements of a page as it is read, forgiving of missing and stray end tags."""
 
     def __init__(self):
-        self.paths: list[Path] = [("", frozenset())]
-        self._counts: defaultdict[str, int] = defaultdict(int)
+        self._innermost = _Node("", frozenset(), None)
+        self._nodes: list[_Node] = []
+        self._open: defaultdict[str, int] = defaultdict(int)
         self._new = 0
 
-    def take_new(self) -> int:
-        """How many of the open elements were opened since the last call."""
+    def add_block(self, size: int) -> tuple[_Node, int]:
+        """The element of a block, and how many around it were opened since the block before."""
         count, self._new = self._new, 0
-        return count
+        self._innermost.size += size
+        return self._innermost, count
 
     def open(self, tag: str, words: frozenset[str]) -> None:
-        while self.paths[-1][0] in IMPLIED_ENDS.get(tag, ("p",)):
+        while self._innermost.tag in IMPLIED_ENDS.get(tag, ("p",)):
             self._pop()
-        inherited = self.paths[-1][1]
-        adds = not words <= inherited and len(inherited) < _MAX_PATH_WORDS
-        self.paths.append((tag, inherited | words if adds else inherited))
-        self._counts[tag] += 1
+        self._innermost = _Node(tag, words, self._innermost, tag in LANDMARKS)
+        self._nodes.append(self._innermost)
+        self._open[tag] += 1
         self._new += 1
 
     def close(self, tag: str) -> None:
-        while self._counts[tag] and self._pop() != tag:
+        while self._open[tag] and self._pop() != tag:
             continue
 
+    def finish(self) -> None:
+        """Give every element with text its path.
+
+        An element around a landmark and most of the text wraps the page. Its names tell what the
+        page has, as in ``with-sidebar``, and not what a block is, so they become other words.
+        """
+        while self._innermost.parent:
+            self._pop()
+        for node in filter(attrgetter("size"), self._nodes):
+            words, inherited = node.words, node.parent.path[1]
+            if node.holds_landmark and 2 * node.size > self._innermost.size:
+                words = {f"wrapping {word}" for word in words}
+            adds = not words <= inherited and len(inherited) < _MAX_PATH_WORDS
+            node.path = node.tag, inherited | words if adds else inherited
+
     def _pop(self) -> str:
-        tag = self.paths.pop()[0]
-        self._counts[tag] -= 1
+        node, self._innermost = self._innermost, self._innermost.parent
+        node.parent.size += node.size
+        node.parent.holds_landmark |= node.holds_landmark
+        self._open[node.tag] -= 1
         self._new -= self._new > 0
-        return tag
+        return node.tag
 
 
 def _decoded(text: str) -> str:

@@ -21,7 +21,8 @@ REGIONS = {
     "article": ("article article main", "article content post entry story main post-body text"),
 }
 LAYOUT_NAMES = "container wrapper page row col inner box layout grid site".split()
-MISLEADING_WRAPPERS = ['<form id="form">', '<div class="has-sidebar">', '<div class="top-header">']
+# How the class of a wrapper mentions a part of the page without being that part.
+WRAPPER_NAMES = "has-{} with-{} no-{} top-{} {}-left {}-open".split()
 # What these parts tend to say, and words that are common anywhere.
 PHRASES = {
     "menu": "Home|About us|Contact|News|Shop|Log in|Next page|Skip to content",
@@ -60,11 +61,13 @@ class _PageWriter:
         left = self._some("sidebar", "advert", chance=0.2)
         right = self._some("tools", "advert", "comments", "form", "sidebar", chance=0.35)
         middle = self._nested(left + article + right)
+        if article:
+            middle = self._wrapped(middle, chance=0.1)
         if not self._unmarked and self._maybe(0.3):
             middle = self._region("article", middle)
         bottom = self._part("footer") * self._maybe(0.85) + self._some("notice", chance=0.2)
-        wrapper = self._draw.choice(MISLEADING_WRAPPERS) * self._maybe(0.12)
-        return wrapper + self._nested(top + middle + bottom), "\n\n".join(self._main)
+        whole = self._wrapped(self._nested(top + middle + bottom), chance=0.2)
+        return whole, "\n\n".join(self._main)
 
     def _article(self) -> str:
         title = f"<h1>{self._kept(1, 14)}</h1>" if self._maybe(0.9) else ""
@@ -120,7 +123,10 @@ class _PageWriter:
             inside = f"{heading}{text}<label>{says(3)}</label><input><button>{says(2)}</button>"
         elif role == "comments":
             tag = self._draw.choice(["div", "div", "li", "article"])
-            remarks = (f"<{tag}>{says(9)}<p>{self._prose(3, 50)}</p></{tag}>" for _ in links)
+            count = self._draw.randint(20, 80) if self._maybe(0.1) else len(links)
+            remarks = [f"<p>{self._prose(3, 50)}</p>" for _ in range(count)]
+            if self._unmarked or self._maybe(0.7):
+                remarks = [f"<{tag}>{says(9)}{remark}</{tag}>" for remark in remarks]
             inside = heading + "".join(remarks)
         else:
             inside = self._draw.choice([text, text, heading + text + listed, heading + listed])
@@ -143,6 +149,13 @@ class _PageWriter:
             inside = f'<{tag} class="{name}">{inside}</{tag}>'
         return inside
 
+    def _wrapped(self, inside: str, chance: float) -> str:
+        while self._maybe(chance):
+            part = self._draw.choice(REGIONS[self._draw.choice(list(PHRASES))][1].split()[:2])
+            tag, name = self._draw.choice(["div", "div", "form"]), self._draw.choice(WRAPPER_NAMES)
+            inside = f'<{tag} class="{name.format(part)}">{inside}</{tag}>'
+        return inside
+
     def _some(self, *roles: str, chance: float) -> str:
         return "".join(self._part(role) for role in roles if self._maybe(chance))
 

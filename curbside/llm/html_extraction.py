@@ -34,7 +34,7 @@ _MAX_EMBEDDINGS, _MIN_BLOCKS = 1_000, 20
 _WIDTH = 16
 _MEASURES = 4
 _BATCH_PAGES = 24
-_TRAINING_STEPS = 400
+_TRAINING_STEPS = 600
 
 
 @dataclass(frozen=True)

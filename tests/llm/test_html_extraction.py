@@ -2,6 +2,7 @@
 
 import html
 import re
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,14 @@ LAYOUTS = [
     '<div class="footer">Imprint</div>',
     f'<form id="pageForm"><table><tr><td>{LINKS}<td>{BODY}<tr><td>&copy; All rights reserved',
 ]
+WRAPPERS = [
+    '<form id="aspnetForm">',
+    '<div class="layout with-sidebar">',
+    '<div class="sticky-header">',
+    '<div class="menu-closed">',
+    '<div class="comments-open has-ads">',
+    '<div class="footer-fixed">',
+]
 
 
 def pages(spark, sources):
@@ -61,6 +70,19 @@ def test_all_but_the_article_is_left_out(layout):
     assert default_extractor().main_text(pa.array([page])).to_pylist() == ["\n\n".join(ARTICLE)]
 
 
+@pytest.mark.parametrize("layout", LAYOUTS, ids=["semantic", "classes", "table"])
+def test_wrappers_that_are_named_after_other_parts_do_not_hide_the_article(layout):
+    page = layout.replace("@", '<div class="ad-slot">Warm boots at half the price.</div>')
+    wrapped = ["".join(outer) + page for n in (1, 2, 3) for outer in combinations(WRAPPERS, n)]
+    extracted = default_extractor().main_text(pa.array(wrapped))
+    assert extracted.unique().to_pylist() == ["\n\n".join(ARTICLE)]
+
+
+def test_comments_that_outweigh_the_article_are_still_left_out():
+    page = LAYOUTS[0].replace("@", "").replace(REMARK * 2, REMARK * 300)
+    assert default_extractor().main_text(pa.array([page])).to_pylist() == ["\n\n".join(ARTICLE)]
+
+
 def test_blocks_of_unseen_pages_are_labelled_well():
     sources, wanted = zip(*example_pages(300, seed=1))
     extracted = default_extractor().main_text(pa.array(sources)).to_pylist()
