@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbside.llm.arrays import from_lists
-from curbside.llm.batches import batch_function
+from curbside.llm.batches import batch_function, slices
 from curbside.llm.cliques import NO_CLIQUE, Cliques
 from curbside.llm.components import connected_components, union_find, with_component
 from curbside.llm.fitting import bounded_sample
@@ -110,16 +110,20 @@ def _count_similar(asked: tuple[pa.Array, float], vectors: pa.Array) -> pa.Array
 def _fit_index(
     nodes: DataFrame, min_cosine: float, target_recall: float, max_sample: int
 ) -> tuple[MultiIndex, Cliques]:
-    """An index whose grid grows with the number of nodes, as far as the sample can shape it."""
+    """An index whose grid grows with the number of nodes, as far as the sample can shape it.
+
+    Members of cliques are left out of the fit, or they would draw most centroids to themselves.
+    """
     drawn = bounded_sample(nodes.select("vector"), "vector", max_sample)
     shuffled = drawn.withColumn("order", F.xxhash64("vector")).toArrow().sort_by("order")
     sample = shuffled["vector"].combine_chunks()
     cliques = Cliques.fit(sample, min_cosine)
-    if not len(sample):
+    loose = [part.filter(cliques.assign(part).is_null()) for part in slices(sample)]
+    if not (count := sum(map(len, loose))):
         return MultiIndex(np.zeros((1, 1)), np.zeros((1, 1))), cliques
-    wanted = math.sqrt(nodes.count() / VECTORS_PER_CELL)
-    centroids = math.ceil(min(wanted, len(sample) / SAMPLES_PER_CENTROID))
-    return MultiIndex.fit(sample, centroids, min_cosine, target_recall), cliques
+    wanted = math.sqrt(nodes.count() * count / len(sample) / VECTORS_PER_CELL)
+    centroids = math.ceil(min(wanted, count / SAMPLES_PER_CENTROID))
+    return MultiIndex.fit(pa.concat_arrays(loose), centroids, min_cosine, target_recall), cliques
 
 
 def _placed(nodes: DataFrame, index: MultiIndex, cliques: Cliques) -> DataFrame:
