@@ -5,14 +5,18 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from curbside.functions.clock import time_slot
+from curbside.functions.clock import time_slot, whole_seconds
 from curbside.workspace import materialized
 
 EVENTS_PER_PIECE = 20_000
+READINGS_PER_SLOT = 20_000
 
 # Events without a time share a slot that no reading can reach.
 _NO_SLOT = -(2**62)
 _SLOTS_PER_BLOCK = 10_000
+# One reading per microsecond is kept, so a slice cannot hold more than 20,000.
+_SLICES_PER_SECOND = 50
+_SLICE = ["slot", "slice"]
 
 
 def join_latest(
@@ -24,6 +28,7 @@ def join_latest(
     max_age: timedelta,
     slot_seconds: int = 120,
     events_per_piece: int = EVENTS_PER_PIECE,
+    readings_per_slot: int = READINGS_PER_SLOT,
 ) -> DataFrame:
     """Give each event the columns of the latest reading at or before it, or nulls.
 
@@ -33,6 +38,8 @@ def join_latest(
     Time is cut into short slots, each sorted on its own with its events, its readings and the
     last reading before it. The events of a crowded slot are dealt into pieces that each get a
     copy of those readings. Events are thus shuffled once, and any number may share an instant.
+    A slot with more than ``readings_per_slot`` readings is first cut into slices of a fraction of
+    a second; any other slot is a single slice.
     """
     others = [name for name in readings.columns if name not in (reading_time, tie_break)]
     at_instants = materialized(
@@ -41,20 +48,25 @@ def join_latest(
         .agg(F.max(F.struct(reading_time, tie_break, *others)).alias("reading"))
         .withColumn("slot", _slot(slot_seconds))
     )
+    sizes = at_instants.groupBy("slot").agg((F.count("*") > readings_per_slot).alias("is_dense"))
+    dense = materialized(sizes.where("is_dense"))
     slotted = events.withColumn("at", F.col(event_time)).withColumn("slot", _slot(slot_seconds))
-    crowded = materialized(_crowded_slots(slotted, at_instants, events_per_piece))
+    sliced = _sliced(slotted, dense, slot_seconds)
+    reach = int(max_age.total_seconds()) // slot_seconds + 1
+    known = materialized(_sliced(_carried_forward(at_instants, reach), dense, slot_seconds))
+    crowded = materialized(_crowded_slices(sliced, known, events_per_piece))
     pieces = F.coalesce("pieces", F.lit(1))
-    dealt = slotted.join(crowded, "slot", "left").withColumn(
+    dealt = sliced.join(crowded, _SLICE, "left").withColumn(
         "piece", F.pmod(F.xxhash64(*events.columns), pieces)
     )
     copied = (
-        _carried_forward(at_instants, reach=int(max_age.total_seconds()) // slot_seconds + 1)
-        .join(crowded, "slot", "left")
+        _carried_through_slices(known, slot_seconds)
+        .join(crowded, _SLICE, "left")
         .withColumn("piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
     )
     is_event = F.col("reading").isNull()
     so_far = (
-        Window.partitionBy("slot", "piece")
+        Window.partitionBy(*_SLICE, "piece")
         .orderBy("at", is_event)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
@@ -72,17 +84,26 @@ def _slot(seconds: int) -> Column:
     return F.coalesce(time_slot("at", seconds), F.lit(_NO_SLOT))
 
 
-def _crowded_slots(events: DataFrame, readings: DataFrame, events_per_piece: int) -> DataFrame:
-    """The slots that need several ``pieces``.
+def _sliced(rows: DataFrame, dense: DataFrame, slot_seconds: int) -> DataFrame:
+    """Number the ``slice`` of each row in its slot; readings carried into it are in the first."""
+    fraction = F.date_part(F.lit("SECOND"), "at") % 1
+    seconds = whole_seconds("at") - F.col("slot") * slot_seconds + fraction
+    number = F.greatest(F.floor(seconds * _SLICES_PER_SECOND), F.lit(0)).cast("int")
+    marked = rows.join(dense, "slot", "left")
+    return marked.withColumn("slice", F.when(F.col("is_dense"), number).otherwise(0))
 
-    A piece takes at least as many events as the slot has readings, so that the copies of the
+
+def _crowded_slices(events: DataFrame, readings: DataFrame, events_per_piece: int) -> DataFrame:
+    """The slices that need several ``pieces``.
+
+    A piece takes at least as many events as the slice has readings, so that the copies of the
     readings never outnumber the events.
     """
     piece_size = F.greatest(F.count_if(~F.col("is_event")), F.lit(events_per_piece))
     return (
-        events.select("slot", F.lit(True).alias("is_event"))
-        .union(readings.select("slot", F.lit(False)))
-        .groupBy("slot")
+        events.select(*_SLICE, F.lit(True).alias("is_event"))
+        .union(readings.select(*_SLICE, F.lit(False)))
+        .groupBy(*_SLICE)
         .agg(F.ceil(F.count_if("is_event") / piece_size).alias("pieces"))
         .where(F.col("pieces") > 1)
     )
@@ -104,3 +125,18 @@ def _carried_forward(readings: DataFrame, reach: int) -> DataFrame:
         .select("at", "reading", F.explode(F.sequence(slot + 1, "until")).alias("slot"))
     )
     return readings.unionByName(carried)
+
+
+def _carried_through_slices(readings: DataFrame, slot_seconds: int) -> DataFrame:
+    """Repeat each slice's last reading in the later slices of its slot, up to the next reading."""
+    last = slot_seconds * _SLICES_PER_SECOND - 1
+    until = F.lead("slice", default=last).over(Window.partitionBy("slot").orderBy("slice"))
+    carried = (
+        readings.where("is_dense")
+        .groupBy(*_SLICE)
+        .agg(F.max("at").alias("at"), F.max("reading").alias("reading"))
+        .withColumn("until", until)
+        .where(F.col("slice") < last)
+        .withColumn("slice", F.explode(F.sequence(F.col("slice") + 1, "until")))
+    )
+    return readings.drop("is_dense").unionByName(carried.drop("until"))

@@ -132,12 +132,17 @@ def test_rejected_records_get_more_tasks_as_they_grow(spark, configure):
     assert tasks(300) < spark.sparkContext.defaultParallelism < tasks(300_000)
 
 
+@pytest.mark.parametrize("readings_per_slot", [1, 10_000])
 @pytest.mark.parametrize("events_per_piece", [1, 5, 10_000])
-def test_the_as_of_join_is_the_same_however_slots_are_split(spark, events_per_piece):
+def test_the_as_of_join_is_the_same_however_slots_are_split(
+    spark, events_per_piece, readings_per_slot
+):
     draw, max_age = random.Random(5), timedelta(minutes=7)
     moments = [datetime(1970, 1, 1) + timedelta(seconds=30 * n) for n in range(-120, 120)]
     read_at = [*draw.choices(moments, k=15), *moments[118:122], moments[120], None]
     asked_at = [*moments, *[moments[120]] * 150, *[None] * 50]
+    burst = [moments[120] + timedelta(milliseconds=n) for n in range(-200, 200, 5)]
+    read_at, asked_at = read_at + draw.sample(burst, 12), asked_at + burst
 
     def latest(asked):
         known = [(at, n) for n, at in enumerate(read_at) if at and asked]
@@ -155,5 +160,6 @@ def test_the_as_of_join_is_the_same_however_slots_are_split(spark, events_per_pi
         tie_break="call",
         max_age=max_age,
         events_per_piece=events_per_piece,
+        readings_per_slot=readings_per_slot,
     )
     assert_same_rows(joined, [(at, n, *latest(at)) for n, at in enumerate(asked_at)])
