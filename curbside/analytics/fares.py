@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curbside.functions.clock import month_label
-from curbside.functions.money import exact_sum_of, sum_of_cents
+from curbside.functions.money import exact_sum_of
 from curbside.operators.trips import VALID_BOOKED_SQL, valid_booked
 from curbside.sources.snapshots import load
 
@@ -18,7 +18,7 @@ def payment_mix(trips: DataFrame) -> DataFrame:
         F.try_divide(exact_sum_of("tip_amount"), F.count(tip)).alias("avg_tip"),
         F.try_divide(F.count_if(tip > 0), F.count(tip)).alias("tipped_share"),
         F.try_divide(
-            sum_of_cents(F.when(rated, tip)), sum_of_cents(F.when(rated, F.col("fare_amount")))
+            exact_sum_of(F.when(rated, tip)), exact_sum_of(F.when(rated, F.col("fare_amount")))
         ).alias("tip_rate"),
     )
     trips_in_month = F.sum("total_trips").over(Window.partitionBy("month_start"))
