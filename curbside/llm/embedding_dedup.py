@@ -9,6 +9,7 @@ A crowd of nearly equal vectors is a *clique*, whose inner links are counted and
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +17,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbside.llm.arrays import from_lists
-from curbside.llm.batches import batch_function, slices
+from curbside.llm.arrays import SparseRows, from_lists, owners
+from curbside.llm.batches import batch_function, prepare_workers, slices
 from curbside.llm.cliques import NO_CLIQUE, Cliques
 from curbside.llm.components import connected_components, union_find, with_component
 from curbside.llm.fitting import bounded_sample
@@ -31,6 +32,9 @@ SAMPLES_PER_CENTROID = 8
 # A tile holds about so many residents, and four times as many visitors.
 BLOCK_VECTORS = 2_048
 _VISITORS_AT_ONCE = 512
+# So many sample vectors are compared with all nodes, to measure the index on true links.
+RECALL_QUERIES = 2_000
+_NODES_AT_ONCE = 512
 
 
 def mark_similar_vectors(
@@ -44,7 +48,8 @@ def mark_similar_vectors(
 
     Rows are linked if the index brings them together and their cosine, in double precision, is
     at least ``min_cosine``. The index is fitted on at most ``max_sample`` distinct vectors and
-    holds all of them; it finds ``target_recall`` of the pairs right at the threshold.
+    holds all of them. It probes enough cells to find ``target_recall`` both of made-up pairs right
+    at the threshold and of the true links that sample vectors have with all other vectors.
     ``component_id`` is the smallest id that links lead to, and ``kept`` marks rows that bear it.
 
     A vector that is null, empty, zero or has a null or non-finite component links with nothing,
@@ -98,13 +103,19 @@ def _vectors(embeddings: DataFrame) -> DataFrame:
 
 
 def _count_similar(asked: tuple[pa.Array, float], vectors: pa.Array) -> pa.Array:
-    queries, min_cosine = asked
-    lengths, counts = vectors.value_lengths().to_numpy(), np.zeros(len(vectors), np.int64)
-    for length in np.unique(lengths):
-        others = directions(queries.filter(pc.equal(queries.value_lengths(), length)), length)
-        cosines = directions(vectors.filter(lengths == length), length) @ others.T
-        counts[lengths == length] = np.sum(cosines >= min_cosine, axis=1)
-    return pa.array(counts)
+    return pa.array(_similar(vectors, *asked).sum(axis=1))
+
+
+def _similar(vectors: pa.Array, queries: pa.Array, min_cosine: float) -> np.ndarray:
+    """Whether each vector is linked with each query, by brute force."""
+    lengths, asked = vectors.value_lengths().to_numpy(), queries.value_lengths().to_numpy()
+    linked = np.zeros((len(vectors), len(queries)), bool)
+    for length in np.intersect1d(lengths, asked):
+        rows, columns = lengths == length, asked == length
+        others = directions(queries.filter(columns), length)
+        cosines = directions(vectors.filter(rows), length) @ others.T
+        linked[np.outer(rows, columns)] = cosines.ravel() >= min_cosine
+    return linked
 
 
 def _fit_index(
@@ -123,7 +134,66 @@ def _fit_index(
         return MultiIndex(np.zeros((1, 1)), np.zeros((1, 1))), cliques
     wanted = math.sqrt(nodes.count() * count / len(sample) / VECTORS_PER_CELL)
     centroids = math.ceil(min(wanted, count / SAMPLES_PER_CENTROID))
-    return MultiIndex.fit(pa.concat_arrays(loose), centroids, min_cosine, target_recall), cliques
+    # Vectors that shaped the codebooks lie nearer to centroids, and would flatter the recall.
+    vectors, asked = pa.concat_arrays(loose), min(count // 2, RECALL_QUERIES)
+    index = MultiIndex.fit(vectors[asked:], centroids, min_cosine, target_recall)
+    queries = vectors.take(np.arange(asked))
+    return _reaching_true_links(index, nodes, queries, min_cosine, target_recall), cliques
+
+
+def _reaching_true_links(
+    index: MultiIndex, nodes: DataFrame, queries: pa.Array, min_cosine: float, target_recall: float
+) -> MultiIndex:
+    """Raise the probes until the queries' recall is two standard errors above the target."""
+    query, needed, links = _true_links(nodes, queries, index, min_cosine)
+    if not len(links):
+        return index
+    degrees, target = np.bincount(query, links), min(target_recall, 1)
+    margin = 2 * math.sqrt(target * (1 - target) / np.count_nonzero(degrees))
+    # Also with one vote per query, or the many links in a crowd would hide the misses elsewhere.
+    for weights in (links, links / degrees[query]):
+        index = index.reaching(target + margin, needed, weights)
+    return index
+
+
+def _true_links(
+    nodes: DataFrame, queries: pa.Array, index: MultiIndex, min_cosine: float
+) -> list[np.ndarray]:
+    """Columns of a query's number, a number of probes, and how many of its links need those."""
+    prepare_workers(nodes.sparkSession)
+    shared = nodes.sparkSession.sparkContext.broadcast((queries, index, min_cosine))
+    found = nodes.select("vector").mapInArrow(
+        lambda batches: _probes_of_links(batches, *shared.value), "query long, needed long, n long"
+    )
+    totals = found.groupBy("query", "needed").agg(F.sum("n")).toArrow()
+    in_order = totals.sort_by([("query", "ascending"), ("needed", "ascending")])
+    return [column.to_numpy() for column in in_order.columns]
+
+
+def _probes_of_links(
+    batches: Iterator[pa.RecordBatch], queries: pa.Array, index: MultiIndex, min_cosine: float
+) -> Iterator[pa.RecordBatch]:
+    def content(vector: pa.Scalar) -> bytes:
+        return vector.values.to_numpy(zero_copy_only=False).astype(float).tobytes()
+
+    asked = directions(queries, index.width)
+    numbers = {content(query): number for number, query in enumerate(queries)}
+    for batch in batches:
+        for start in range(0, len(batch), _NODES_AT_ONCE):
+            vectors = batch["vector"][start : start + _NODES_AT_ONCE]
+            linked = _similar(vectors, queries, min_cosine)
+            # Every query is a node too, and is not linked with itself.
+            for row in np.flatnonzero(linked.any(axis=1)):
+                if (itself := numbers.get(content(vectors[row]))) is not None:
+                    linked[row, itself] = False
+            rows, columns = linked.any(axis=1), np.flatnonzero(linked.any(axis=0))
+            left, right = np.nonzero(linked[rows][:, columns])
+            if len(left):
+                points = directions(vectors.filter(rows), index.width)
+                needed = index.probes_needed(points, asked[columns], left, right)
+                counts = SparseRows.counting(columns[right], needed, len(queries))
+                found = [owners(counts.offsets), counts.columns, counts.values]
+                yield pa.record_batch(found, ["query", "needed", "n"])
 
 
 def _placed(nodes: DataFrame, index: MultiIndex, cliques: Cliques) -> DataFrame:

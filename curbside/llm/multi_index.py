@@ -10,6 +10,8 @@ from curbside.llm import arrays
 _KMEANS_STEPS = 10
 _TRIAL_PAIRS = 4_000
 _DISTANCES_AT_ONCE = 1 << 21
+# Cells whose distances differ only by rounding may be visited in either order.
+_TIE = 1e-12
 
 
 @dataclass(frozen=True)
@@ -24,10 +26,12 @@ class MultiIndex:
     def fit(
         cls, sample: pa.Array, centroids: int, min_cosine: float, target_recall: float
     ) -> "MultiIndex":
-        """Learn the codebooks, and the fewest probes that reach ``target_recall``.
+        """Learn the codebooks, and the fewest probes that find ``target_recall`` of trial pairs.
 
-        Recall is measured on the hardest pairs there are: sample vectors and random directions
-        at exactly ``min_cosine`` from them. Closer pairs are found more often.
+        A trial pair is a sample vector and a made-up partner at exactly ``min_cosine`` from it.
+        Partners in random directions and partners along differences of sample vectors must each
+        reach the target. The latter cross more cells where a few directions hold most variance.
+        Real pairs can be harder than both; ``reaching`` raises the probes for them.
         """
         random = np.random.default_rng(0)
         usual_length = np.bincount(sample.value_lengths().to_numpy()).argmax()
@@ -35,22 +39,39 @@ class MultiIndex:
         halves = np.array_split(points, 2, axis=1)
         index = cls(*(_kmeans(half, centroids, random) for half in halves))
 
-        points = points[random.integers(len(points), size=_TRIAL_PAIRS)]
-        aside = random.standard_normal(points.shape)
-        aside = _unit(aside - points * np.sum(aside * points, axis=1, keepdims=True))
-        partners = min_cosine * points + np.sqrt(1 - min_cosine**2) * aside
-        while True:
-            index = replace(index, probes=min(4 * index.probes, centroids**2))
-            here, there = index.nearest_cells(points), index.nearest_cells(partners)
-            meets = (here == there[:, :1]) | (there == here[:, :1])
-            enough = np.logical_or.accumulate(meets, axis=1).mean(axis=0) >= min(target_recall, 1)
-            if enough.any():
-                return replace(index, probes=int(enough.argmax()) + 1)
+        starts, heads, tails = points[random.integers(len(points), size=(3, _TRIAL_PAIRS))]
+        for shift in (random.standard_normal(starts.shape), heads - tails):
+            aside = _unit(shift - starts * np.sum(shift * starts, axis=1, keepdims=True))
+            partners = min_cosine * starts + np.sqrt(1 - min_cosine**2) * aside
+            moved = np.flatnonzero(aside.any(axis=1))
+            needed = index.probes_needed(starts, partners, moved, moved)
+            index = index.reaching(target_recall, needed)
+        return index
+
+    def reaching(
+        self, target_recall: float, needed: np.ndarray, weights: np.ndarray | None = None
+    ) -> "MultiIndex":
+        """The index with its probes raised to what ``target_recall`` of some pairs ``needed``."""
+        found = np.cumsum(np.bincount(needed, weights, minlength=1))
+        enough = np.searchsorted(found, min(target_recall, 1) * found[-1])
+        return replace(self, probes=max(self.probes, int(enough)))
+
+    def probes_needed(
+        self, points: np.ndarray, partners: np.ndarray, left: np.ndarray, right: np.ndarray
+    ) -> np.ndarray:
+        """With how many probes ``points[left]`` or ``partners[right]`` visits the other's cell."""
+        stored = replace(self, probes=1)
+        there = self._ranks(points, left, stored.nearest_cells(partners)[right, 0])
+        back = self._ranks(partners, right, stored.nearest_cells(points)[left, 0])
+        return np.minimum(there, back)
+
+    @property
+    def width(self) -> int:
+        return self.first.shape[1] + self.second.shape[1]
 
     def probe(self, vectors: pa.Array) -> pa.Array:
         """For each vector, the list of cells to search; the first is the one it is stored in."""
-        points = directions(vectors, self.first.shape[1] + self.second.shape[1])
-        return arrays.matrix_to_lists(self.nearest_cells(points))
+        return arrays.matrix_to_lists(self.nearest_cells(directions(vectors, self.width)))
 
     def nearest_cells(self, points: np.ndarray) -> np.ndarray:
         """The multi-sequence traversal: each point's ``probes`` nearest cells, nearest first.
@@ -73,6 +94,21 @@ class MultiIndex:
             frontier[each, row] = row_distances[each, row] + column_distances[each, column + 1]
         return cells
 
+    def _ranks(self, points: np.ndarray, asking: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        """How many cells are as near to each of ``points[asking]`` as its one of ``cells``."""
+        ranks, order = np.empty(len(cells), np.int64), np.argsort(asking)
+        runs, half = arrays.run_offsets(asking[order]), self.first.shape[1]
+        row_squares, column_squares = np.sum(self.first**2, axis=1), np.sum(self.second**2, axis=1)
+        for start, stop in zip(runs[:-1], runs[1:]):
+            point, places = points[asking[order[start]]], order[start:stop]
+            rows = row_squares - 2 * (self.first @ point[:half])
+            columns = column_squares - 2 * (self.second @ point[half:])
+            wanted, which = np.unique(cells[places], return_inverse=True)
+            reach = rows[wanted // len(columns)] + columns[wanted % len(columns)] + _TIE
+            nearer = np.searchsorted(np.sort(columns), reach[:, None] - rows)
+            ranks[places] = nearer.sum(axis=1)[which]
+        return ranks
+
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """Vectors as rows of doubles, cut or filled with zeros to ``width``.

@@ -1,6 +1,7 @@
 """Near-duplicate embeddings against comparing all pairs."""
 
 import math
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -55,6 +56,45 @@ def test_pairs_just_above_the_threshold_are_recalled_and_none_below_it(spark):
     assert link_recall(given, marked, max_queries=len(rows)) == found.sum() / true.sum()
 
 
+def decaying(random, count, width=64):
+    """Vectors whose variance falls off quickly from one direction to the next."""
+    rotation = np.linalg.qr(np.random.default_rng(0).normal(size=(width, width)))[0]
+    return (random.normal(size=(count, width)) / np.arange(1, width + 1)) @ rotation
+
+
+def test_pairs_at_the_threshold_are_recalled_when_few_directions_hold_most_variance():
+    random = np.random.default_rng(8)
+    base, aside = unit(decaying(random, 4_000)), decaying(random, 4_000)
+    aside = unit(aside - base * np.sum(base * aside, axis=1, keepdims=True))
+    index = MultiIndex.fit(pa.array(base.tolist()), 16, min_cosine=0.9, target_recall=0.97)
+    here, there = map(index.nearest_cells, (base, 0.9 * base + math.sqrt(1 - 0.9**2) * aside))
+    assert ((here == there[:, :1]) | (there == here[:, :1])).any(axis=1).mean() >= 0.96
+
+
+def test_true_links_are_recalled_when_few_directions_hold_most_variance(spark):
+    given = embeddings(spark, enumerate(decaying(np.random.default_rng(9), 8_000, width=256)))
+    assert 0.97 <= link_recall(given, mark_similar_vectors(given), max_queries=8_000) <= 1
+
+
+def test_true_links_beyond_the_sample_raise_the_probes_if_trial_pairs_are_easy(spark, monkeypatch):
+    fit = MultiIndex.fit
+    monkeypatch.setattr(MultiIndex, "fit", lambda *given: replace(fit(*given), probes=1))
+    random = np.random.default_rng(10)
+    base = random.normal(size=(2_000, 64))
+    given = embeddings(spark, enumerate([*base, *(base + 0.4 * random.normal(size=base.shape))]))
+    marked = mark_similar_vectors(given, max_sample=1_000)
+    assert 0.96 <= link_recall(given, marked, max_queries=4_000) <= 1
+
+
+def test_a_pair_meets_with_the_probes_that_it_needs_and_no_fewer():
+    random = np.random.default_rng(11)
+    first, second, points = (random.normal(size=shape) for shape in ((6, 3), (6, 2), (50, 5)))
+    index, (left, right) = MultiIndex(first, second, 36), random.integers(50, size=(2, 300))
+    cells = index.nearest_cells(points)
+    meets = (cells[left] == cells[right, :1]) | (cells[right] == cells[left, :1])
+    assert (index.probes_needed(points, points, left, right) == meets.argmax(axis=1) + 1).all()
+
+
 def test_links_are_counted_once_in_a_crowd_that_spans_many_cells_and_tiles(spark):
     random = np.random.default_rng(4)
     crowd = 1 + 0.3 * random.normal(size=(300, 8))
