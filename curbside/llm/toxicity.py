@@ -106,10 +106,9 @@ def train_toxicity(
     labels: DataFrame,
     label_column: str = "toxic",
     max_examples: int = 20_000,
-    max_terms: int = 4_096,
     neighbours: int = 9,
 ) -> ToxicityModel:
-    """Index at most ``max_examples`` labelled documents under at most ``max_terms`` terms.
+    """Index at most ``max_examples`` labelled documents under all their telling terms.
 
     A label above 0 means toxic. Null labels and labels of absent documents are ignored; an id or
     a text counts once, with its highest label. Without any example, every score is 0.
@@ -118,7 +117,7 @@ def train_toxicity(
     sample = labelled_sample(docs, labels, label_column, max_examples).groupBy("text")
     once = sample.agg(F.min("doc_id").cast("long"), F.max("label") > 0)
     with temporary_table(once.toDF("text", "doc_id", "toxic")) as stored:
-        vocabulary = _telling_terms(stored, max_terms)
+        vocabulary = _telling_terms(stored)
         counter = TermCounter(vocabulary["term"].combine_chunks())
         count = batch_function(docs.sparkSession, TermCounter.vectors, counter, SPARSE_VECTOR)
         examples = stored.select("doc_id", "toxic", count(F.col("text")).alias("counts")).toArrow()
@@ -193,7 +192,7 @@ def _term_uses(texts: pa.Array) -> tuple[pa.Array, SparseRows]:
     return terms.dictionary, _count_columns(different, columns)
 
 
-def _telling_terms(examples: DataFrame, max_terms: int) -> pa.Table:
+def _telling_terms(examples: DataFrame) -> pa.Table:
     """The terms that are far more common in toxic examples than chance explains, strongest first.
 
     Every different word of an example that bears a stem is one use of it, so a language with few
@@ -225,7 +224,7 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> pa.Table:
             .select("term", without(surplus).alias("evidence"), marginal.alias("marginal"))
             .where(F.col("evidence") > min_evidence)
         )
-        return ranked.orderBy(F.desc("evidence"), "term").limit(max_terms).toArrow()
+        return ranked.orderBy(F.desc("evidence"), "term").toArrow()
 
 
 def _inverse_document_frequencies(docs: DataFrame, counts: Column, n_columns: int) -> np.ndarray:

@@ -1,5 +1,7 @@
 """Toxicity scores and their index. The insults are made up for the tests."""
 
+from itertools import product
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -58,6 +60,19 @@ def test_a_few_examples_reveal_an_inflected_insult_but_a_single_one_does_not(spa
     assert_same_rows(found, [(1, True), (2, False)])
 
 
+def test_every_one_of_thousands_of_telling_terms_is_kept(spark):
+    # Made up for the test: 1,500 insults, each of which has two stems of its own.
+    insults = ["".join(start) + "wump" for start in product("jkqvwxz", repeat=4)][:1_500]
+    rants = [" ".join(insults[start : start + 10]) for start in range(0, len(insults), 10)]
+    texts = rants * 8 + [prose(n, 40) for n in range(3_000)]
+    docs = documents(spark, [(n, f"{text} {prose(n, 5)}") for n, text in enumerate(texts)])
+    marks = [(n, int(n < 8 * len(rants))) for n in range(len(texts))]
+    model = train_toxicity(docs, labels(spark, "toxic", marks))
+    scored = score_toxicity(documents(spark, enumerate(rants)), model).collect()
+    assert sum(row.score >= 0.5 for row in scored) == len(rants)
+    assert len({term for row in scored for term in row.terms}) == 3 * len(insults)
+
+
 @pytest.mark.parametrize("rows", [ODD_ROWS, []], ids=["odd", "empty"])
 def test_without_examples_every_score_is_zero(spark, rows):
     docs = documents(spark, rows)
