@@ -1,7 +1,7 @@
 """Cutting pages into their blocks of visible text, each with the path of elements above it."""
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import lru_cache
@@ -48,31 +48,57 @@ _NAMING = re.compile(r"""\s(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S+
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDDEN = re.compile(r"display\s*:\s*none|\shidden(?:=|\s*/?$|\s+[\w-]+=)", re.IGNORECASE)
 
-# A block's innermost tag, and the tags and class words of all the elements around it.
-Path = tuple[str, frozenset[str]]
-# Only runaway nesting gets this far, and its paths would take quadratic memory.
-_MAX_PATH_WORDS = 256
+# The number of the path around an element, then the element's own tag and its tag and class words.
+# A path does not repeat the words further out, which would take memory quadratic in the nesting.
+Path = tuple[int, str, frozenset[str]]
+_PAGE: Path = (-1, "", frozenset())
 
 
 class Blocks:
     """The blocks of a batch of pages, with ``offsets`` marking the pages among them."""
 
     def __init__(self, pages: Iterable[str]):
-        found = list(map(read_blocks, pages))
+        numbers = {_PAGE: 0}
+        found = [read_blocks(page, numbers) for page in pages]
         self.offsets = offsets_of(list(map(len, found)))
         texts, paths, shares, entered = zip(*chain(*found)) if any(found) else [()] * 4
-        numbers = {path: number for number, path in enumerate(dict.fromkeys(paths))}
         self.texts = pa.array(texts, pa.string())
         self.paths: list[Path] = list(numbers)
-        self.path_numbers = np.fromiter(map(numbers.get, paths), np.int64)
+        self.path_numbers = np.array(paths, np.int64)
         self.link_shares = np.array(shares, np.float32)
         self.entered = np.array(entered, np.int64)
 
-
-def read_blocks(page: str) -> list[tuple[str, Path, float, int]]:
+    def path_word_uses(self) -> Counter[str]:
+        """How many blocks have each innermost tag, and how many have each word around them."""
+        own = np.bincount(self.path_numbers, minlength=len(self.paths)).tolist()
+        below, inner = own.copy(), defaultdict(list)
+        for number in range(len(self.paths) - 1, 0, -1):
+            outer = self.paths[number][0]
+            below[outer] += below[number]
+            inner[outer].append(number)
+        # Depth first: a word counts at the outermost element that has it, until that is left.
+        uses, around, waiting = Counter(), set(), [(0, None)]
+        while waiting:
+            number, leaving = waiting.pop()
+            if leaving is not None:
+                around -= leaving
+                continue
+            _, tag, words = self.paths[number]
+            added = words - around
+            around |= added
+            uses[tag] += own[number]
+            uses.update(dict.fromkeys(added, below[number]))
+            waiting += [(number, added), *((each, None) for each in inner[number])]
+        return uses
+
+
+def read_blocks(
+    page: str, numbers: dict[Path, int] | None = None
+) -> list[tuple[str, int, float, int]]:
     """Each block's decoded and trimmed text, its path, and the share of it that is in links.
 
     Last comes the number of elements around the block that were not around the one before it.
+    Paths are given by their ``numbers``, which pages can share and to which new ones are added.
     """
     first, *parts = _MARKUP.split(page)
     parts += [None, "hr", "", ""]
@@ -101,7 +127,7 @@ def read_blocks(page: str) -> list[tuple[str, Path, float, int]]:
         if text and not hiding:
             pending.append(text)
             linked += in_link and len(text)
-    tree.finish()
+    tree.finish(numbers or {_PAGE: 0})
     return [(block, node.path, share, entered) for block, share, node, entered in found]
 
 
@@ -114,7 +140,7 @@ class _Node:
     parent: "_Node | None"
     holds_landmark: bool = False
     size: int = 0
-    path: Path = ("", frozenset())
+    path: int = 0
 
 
 class _Tree:
@@ -144,8 +170,8 @@ class _Tree:
         while self._open[tag] and self._pop() != tag:
             continue
 
-    def finish(self) -> None:
-        """Give every element with text its path.
+    def finish(self, numbers: dict[Path, int]) -> None:
+        """Give every element with text the number of its path.
 
         An element around a landmark and most of the text wraps the page. Its names tell what the
         page has, as in ``with-sidebar``, and not what a block is, so they become other words.
@@ -153,11 +179,10 @@ class _Tree:
         while self._innermost.parent:
             self._pop()
         for node in filter(attrgetter("size"), self._nodes):
-            words, inherited = node.words, node.parent.path[1]
+            words = node.words
             if node.holds_landmark and 2 * node.size > self._innermost.size:
-                words = {f"wrapping {word}" for word in words}
-            adds = not words <= inherited and len(inherited) < _MAX_PATH_WORDS
-            node.path = node.tag, inherited | words if adds else inherited
+                words = frozenset(f"wrapping {word}" for word in words)
+            node.path = numbers.setdefault((node.parent.path, node.tag, words), len(numbers))
 
     def _pop(self) -> str:
         node, self._innermost = self._innermost, self._innermost.parent

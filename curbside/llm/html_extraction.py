@@ -1,6 +1,6 @@
 """The main text of web pages, by a recurrent labeller of their blocks.
 
-A page is a sequence of text blocks. Each block is described by the hashed tags and class words
+A page is a sequence of text blocks. Each block is described by the known tags and class words
 above it and by its hashed words, and a bidirectional LSTM reads the sequence, so that every block
 is judged in the light of the whole page (Leonhardt et al., 2020).
 
@@ -8,6 +8,7 @@ The model is fitted on a bounded number of pages, has a fixed size and is broadc
 one pass without a shuffle.
 """
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cache
@@ -39,45 +40,49 @@ _TRAINING_STEPS = 600
 
 @dataclass(frozen=True)
 class Extractor:
-    """The network, and for each bag the row of each bucket's embedding, or -1 for none."""
+    """The network, and the rows of the embeddings of path words and of buckets of text words.
 
-    embedded: dict[str, np.ndarray]
+    A bucket without one has the row -1. Path words go by name, or among hundreds of unknown class
+    words some would share a bucket with a cue.
+    """
+
+    path_rows: dict[str, int]
+    word_rows: np.ndarray
     weights: lstm.Weights
 
     @classmethod
     def fit(cls, examples: Sequence[tuple[str, str]]) -> "Extractor":
         """Learn from pairs of a page and its main text, with blocks as ``main_text`` joins them."""
-        batches = []
+        batches, path_uses, word_uses = [], Counter(), np.zeros(_BUCKETS)
         for start in range(0, len(examples), _BATCH_PAGES):
             pages, texts = zip(*examples[start : start + _BATCH_PAGES])
             blocks, wanted = Blocks(pages), [set(text.split(BLOCK_SEPARATOR)) for text in texts]
             placed = zip(blocks.texts.to_pylist(), arrays.owners(blocks.offsets))
             if labels := [block in wanted[page] for block, page in placed]:
-                batches.append((_hashed(blocks), np.array(labels)))
-        embedded = {
-            name: _frequent_buckets([batch.bags[name] for batch, _ in batches])
-            for name in ("path", "words")
-        }
-        sizes = {name: rows.max() + 1 for name, rows in embedded.items()}
-        model = cls(embedded, lstm.initial_weights(sizes, _MEASURES, _WIDTH))
-        known = [(model._known(batch), labels) for batch, labels in batches]
+                batches.append((blocks, np.array(labels)))
+                path_uses.update(blocks.path_word_uses())
+                np.add.at(word_uses, _word_shares(blocks).columns, 1)
+        path_rows, word_rows = _frequent_names(path_uses), _frequent_buckets(word_uses)
+        sizes = {"path": len(set(path_rows.values())), "words": word_rows.max() + 1}
+        model = cls(path_rows, word_rows, lstm.initial_weights(sizes, _MEASURES, _WIDTH))
+        known = [(model._described(blocks), labels) for blocks, labels in batches]
         lstm.train(model.weights, known, _TRAINING_STEPS)
         return model
 
     def main_text(self, pages: pa.Array) -> pa.Array:
         blocks = Blocks(pages.to_pylist())
-        kept = lstm.log_odds(self.weights, self._known(_hashed(blocks))) > 0
+        kept = lstm.log_odds(self.weights, self._described(blocks)) > 0
         parts = arrays.to_lists(blocks.texts.filter(kept), arrays.offsets_of(kept)[blocks.offsets])
         return pc.binary_join(parts, BLOCK_SEPARATOR)
 
-    def _known(self, batch: lstm.Sequences) -> lstm.Sequences:
-        """The batch with embedding rows in place of buckets."""
-        bags = {}
-        for name, (offsets, buckets, values) in batch.bags.items():
-            rows = self.embedded[name][buckets]
-            known = rows >= 0
-            bags[name] = SparseRows(arrays.offsets_of(known)[offsets], rows[known], values[known])
-        return batch._replace(bags=bags)
+    def _described(self, blocks: Blocks) -> lstm.Sequences:
+        """The network's input, with embedding rows in place of buckets."""
+        offsets, buckets, shares = _word_shares(blocks)
+        rows = self.word_rows[buckets]
+        known = rows >= 0
+        words = SparseRows(arrays.offsets_of(known)[offsets], rows[known], shares[known])
+        bags = {"path": _path_counts(blocks, self.path_rows), "words": words}
+        return lstm.Sequences(blocks.offsets, bags, _measures(blocks))
 
 
 @cache
@@ -104,33 +109,55 @@ def extract_main_text(pages: DataFrame, model: Extractor) -> DataFrame:
     return pages.withColumn("text", extract(text_of("html")))
 
 
-def _hashed(blocks: Blocks) -> lstm.Sequences:
-    names = pa.array([[tag, *around] for tag, around in blocks.paths], pa.list_(pa.string()))
-    of_path = arrays.owners(names.offsets.to_numpy())
-    paths = SparseRows.counting(of_path, _buckets(names.flatten()), len(names))
+def _path_counts(blocks: Blocks, known: dict[str, int]) -> SparseRows:
+    """The embedding rows of each block's innermost tag and of the words of all its ancestors.
 
+    Words without an embedding mean nothing to the network. They are not passed down, which keeps
+    a path small however deep it is.
+    """
+    around: list[frozenset[str]] = []
+    for outer, _, words in blocks.paths:
+        inherited = around[outer] if around else frozenset()
+        added = [word for word in words - inherited if word in known]
+        around.append(inherited.union(added) if added else inherited)
+
+    used, places = np.unique(blocks.path_numbers, return_inverse=True)
+    bags: dict[tuple[str, frozenset[str]], int] = {}
+    numbers = [bags.setdefault((blocks.paths[path][1], around[path]), len(bags)) for path in used]
+    listed = [[known[name] for name in (tag, *words) if name in known] for tag, words in bags]
+    columns, offsets = arrays.from_lists(pa.array(listed, pa.list_(pa.int64())))
+    counts = SparseRows.counting(arrays.owners(offsets), columns, len(bags))
+    return counts.take(np.array(numbers, np.int64)[places])
+
+
+def _word_shares(blocks: Blocks) -> SparseRows:
     words = split_words(blocks.texts)
     buckets = _buckets(pc.utf8_trim(pc.utf8_lower(words.distinct), ".,:;!?"))[words.codes]
     counts = SparseRows.counting(arrays.owners(words.offsets), buckets, len(blocks.texts))
     lengths = np.diff(words.offsets)
-    shares = counts._replace(values=counts.values / lengths.repeat(np.diff(counts.offsets)))
+    return counts._replace(values=counts.values / lengths.repeat(np.diff(counts.offsets)))
 
+
+def _measures(blocks: Blocks) -> np.ndarray:
     last = pc.utf8_slice_codeunits(blocks.texts, -1)
     is_sentence = pc.is_in(last, pa.array(list(".!?。"))).to_numpy(zero_copy_only=False)
     size = pc.binary_length(blocks.texts).to_numpy()
-    measures = np.column_stack(
+    return np.column_stack(
         [2 * size / (size + 100), blocks.link_shares, is_sentence, blocks.entered.clip(max=4) - 1]
     )
-    bags = {"path": paths.take(blocks.path_numbers), "words": shares}
-    return lstm.Sequences(blocks.offsets, bags, measures)
 
 
 def _buckets(strings: pa.Array) -> np.ndarray:
     return (hash_strings(strings) % _BUCKETS).view(np.int64)
 
 
-def _frequent_buckets(bags: list[SparseRows]) -> np.ndarray:
-    uses = sum((np.bincount(bag.columns, minlength=_BUCKETS) for bag in bags), np.zeros(_BUCKETS))
+def _frequent_names(uses: Counter[str]) -> dict[str, int]:
+    buckets = _buckets(pa.array(list(uses), pa.string()))
+    rows = _frequent_buckets(np.bincount(buckets, list(uses.values()), _BUCKETS))[buckets]
+    return {name: row for name, row in zip(uses, rows.tolist()) if row >= 0}
+
+
+def _frequent_buckets(uses: np.ndarray) -> np.ndarray:
     frequent = np.argsort(-uses, kind="stable")[: min(_MAX_EMBEDDINGS, np.sum(uses >= _MIN_BLOCKS))]
     rows = np.full(_BUCKETS, -1, np.int16)
     rows[frequent] = np.arange(len(frequent))

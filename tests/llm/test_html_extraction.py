@@ -2,7 +2,7 @@
 
 import html
 import re
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +10,7 @@ import pytest
 
 from curbside.llm import lstm
 from curbside.llm.arrays import SparseRows
-from curbside.llm.html_blocks import read_blocks
+from curbside.llm.html_blocks import Blocks, read_blocks
 from curbside.llm.html_examples import example_pages
 from curbside.llm.html_extraction import default_extractor, extract_main_text, train_extractor
 from curbside.llm.queries import page_texts
@@ -78,6 +78,32 @@ def test_wrappers_that_are_named_after_other_parts_do_not_hide_the_article(layou
     assert extracted.unique().to_pylist() == ["\n\n".join(ARTICLE)]
 
 
+@pytest.mark.parametrize("between", [" ", '"><div class="'], ids=["listed", "nested"])
+@pytest.mark.parametrize("count", [300, 3_000])
+def test_hundreds_of_outer_class_words_do_not_hide_the_nearest_ones(count, between):
+    names = ["".join(letters) for letters in product("jkqxz", repeat=5)][:count]
+    advert = '<div class="ad-slot">Warm boots at half the price.</div>'
+    outer = f'<div class="{between.join(names)}">'
+    wrapped = [outer + layout.replace("@", advert) for layout in LAYOUTS]
+    extracted = default_extractor().main_text(pa.array(wrapped))
+    assert extracted.unique().to_pylist() == ["\n\n".join(ARTICLE)]
+
+
+def test_hundreds_of_inner_class_words_do_not_hide_the_outer_ones():
+    names = ["".join(letters) for letters in product("jkqxz", repeat=4)][:300]
+    nested = "".join(f'<div class="{name}">' for name in names)
+    page = LAYOUTS[0].replace("@", "").replace(REMARK * 2, nested + REMARK * 2)
+    assert default_extractor().main_text(pa.array([page])).to_pylist() == ["\n\n".join(ARTICLE)]
+
+
+def test_training_counts_a_word_once_for_every_block_below_it_at_any_depth():
+    names = ["".join(letters) for letters in product("jkqxz", repeat=5)]
+    page = "".join(f'<div class="{name}">text' for name in names)
+    uses = Blocks([page, page, f'<p class="{names[0]}">text']).path_word_uses()
+    expected = {f".{name}": 2 * (len(names) - n) + (n == 0) for n, name in enumerate(names)}
+    assert +uses == expected | {"div": 2 * len(names), "<div>": 2 * len(names), "p": 1, "<p>": 1}
+
+
 def test_comments_that_outweigh_the_article_are_still_left_out():
     page = LAYOUTS[0].replace("@", "").replace(REMARK * 2, REMARK * 300)
     assert default_extractor().main_text(pa.array([page])).to_pylist() == ["\n\n".join(ARTICLE)]
